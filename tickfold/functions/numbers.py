@@ -1,0 +1,32 @@
+"""Arithmetic that gives null or false on bad values instead of raising."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_finite(value: Column | str) -> Column:
+    """False for the infinities and for NaN, which Spark ranks above them."""
+    return F.abs(value) < float("inf")
+
+
+def is_finite_positive(*values: Column | str) -> Column:
+    """Whether every one of ``values`` is usable as a price or an amount."""
+    usable = F.lit(True)
+    for value in values:
+        usable &= (_column(value) > 0) & is_finite(value)
+    return usable
+
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """Divide as doubles, since decimal division keeps few digits. Null for a zero denominator."""
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+
+
+def floor_div(dividend: Column | str, divisor: Column | int) -> Column:
+    """Exact division of integers or decimals by a positive divisor, rounded down."""
+    dividend, divisor = _column(dividend), F.lit(divisor)
+    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)

@@ -1,0 +1,87 @@
+"""Small marker and schema files, on whichever file system Spark is configured to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str | int) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether a file, not a folder, is there."""
+        return self._files.isFile(self._path)
+
+    def uri(self) -> str:
+        """The full address, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to here."""
+        return self._files.makeQualified(self._path).depth()
+
+    def is_empty(self) -> bool:
+        """Whether this folder is missing or holds nothing."""
+        return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
+
+    def names(self) -> list[str]:
+        """The names directly inside this folder; none if it is missing."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a new file that appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"could not create {self.path}")
+
+    def touch(self) -> None:
+        """Leave an empty marker file."""
+        self._files.createNewFile(self._path)
+
+    def new_temporary_folder(self, label: str) -> "TemporaryFolder":
+        """Make a uniquely named folder inside this one."""
+        return TemporaryFolder(self, label)
+
+
+class TemporaryFolder(Location):
+    """A folder made by this run, and so the only kind of location that can be removed."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder and its content when the application ends."""
+        self._files.deleteOnExit(self._path)

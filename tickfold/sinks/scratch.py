@@ -1,0 +1,35 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickfold.sinks.files import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickfold-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = Location(spark, _shared_folder(spark)).new_temporary_folder(label)
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and read them back, with their lineage cut and their size known."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
