@@ -66,3 +66,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def data_files(table, partition: str = "") -> set[Path]:
+    """The Parquet files of a stored table or of one partition, of which there must be some."""
+    files = set(Path(table.data.path, partition).rglob("*.parquet"))
+    assert files
+    return files

@@ -20,6 +20,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# Reads the text of an object into a struct of the given fields.
+Parser = Callable[[Column, str], Column]
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` a single time, however often ``use`` mentions it."""
@@ -59,19 +62,19 @@ def is_object(text: Column) -> Column:
     return parse_exact(text, "unused string").isNotNull()
 
 
-def _parse_forgiving(text: Column, fields: str) -> Column:
-    """Only the rare messages with a member of another shape pay for the slower variant reader."""
+def parse_shape(text: Column, fields: str) -> Column:
+    """The struct of ``fields`` in a well-formed object; null for any other text.
+
+    A member of an unexpected shape becomes null and leaves the others intact. Only such rare
+    messages pay for the slower variant reader.
+    """
     from_variant = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{fields}>")
     return F.coalesce(parse_exact(text, fields), F.when(is_object(text), from_variant))
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The struct of ``fields`` in a well-formed object; null for any other text.
-
-    Declare the leaves of ``fields`` as strings; a bare number reads as its text. A member of an
-    unexpected shape becomes null and leaves the others intact.
-    """
-    return _once(_quote_numbers(text), lambda quoted: _parse_forgiving(quoted, fields))
+def parse_values(text: Column, fields: str) -> Column:
+    """Like ``parse_shape``, and at the cost of a search, a bare number reads as it is written."""
+    return _once(_quote_numbers(text), lambda quoted: parse_shape(quoted, fields))
 
 
 def string_member(text: Column, name: str) -> Column:
@@ -88,4 +91,4 @@ def object_elements(text: Column, name: str, members: Sequence[str]) -> Column:
     Other elements are skipped. Null if the text is malformed or has no such array.
     """
     element = "struct<" + ", ".join(f"`{member}` variant" for member in members) + ">"
-    return F.array_compact(_parse_forgiving(text, f"{name} array<{element}>")[name])
+    return F.array_compact(parse_shape(text, f"{name} array<{element}>")[name])

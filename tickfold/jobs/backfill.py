@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.hashes import digest
+from tickfold.functions.json import parse_exact
 from tickfold.functions.wire import read_decimal
 from tickfold.jobs.fan_out import await_rule_counts, start_silver
 from tickfold.plans.feed.envelopes import envelopes
@@ -53,7 +54,7 @@ def lost_messages(files: DataFrame, known: DataFrame) -> DataFrame:
     )
     keep = [MESSAGE, "content", "source_path", "copies"]
     lost = distinct.join(known.distinct(), "content", "left_anti")
-    return events(lost, KINDS, keep=keep).select(*keep, "event_type")
+    return events(lost, KINDS, keep=keep, parse=parse_exact).select(*keep, "event_type")
 
 
 def recover_lost(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> DataFrame:

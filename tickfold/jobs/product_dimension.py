@@ -9,6 +9,7 @@ from tickfold.functions.times import HOUR, bucket_number
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, previous, row_number, running
+from tickfold.operators.slices import fixed_slices
 from tickfold.plans.feed.silver import PRODUCTS
 from tickfold.sinks.tables import cached, partition_values
 from tickfold.sinks.warehouse import Warehouse
@@ -32,7 +33,7 @@ def setting_changes(settings: DataFrame) -> DataFrame:
         greatest_per_key(settings, _SNAPSHOT_KEY, TRACKED),
         ["product_id"],
         ["ingested_at"],
-        bucket_number("ingested_at", HOUR),
+        fixed_slices(bucket_number("ingested_at", HOUR)),
         {"before": previous("ingested_at", F.struct(*TRACKED).alias("settings"))},
     )
     return sequence.filter(~F.col("before.settings").eqNullSafe(F.struct(*TRACKED))).drop("before")
@@ -44,7 +45,7 @@ def number_versions(changes: DataFrame) -> DataFrame:
         changes.withColumnRenamed("ingested_at", "valid_from"),
         ["product_id"],
         ["valid_from"],
-        bucket_number("valid_from", HOUR),
+        fixed_slices(bucket_number("valid_from", HOUR)),
         {
             "valid_to": Running(F.min, F.col("valid_from"), Span.BEFORE),
             "from_last": row_number(),

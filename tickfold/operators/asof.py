@@ -1,15 +1,16 @@
 """The as-of join: each row meets the latest version that was known at its time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.running import Running, running
+from tickfold.operators.slices import Slicer
 
 MATCH = "match"
 
 
 def asof_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, slice_number: Column
+    rows: DataFrame, versions: DataFrame, key: str, time: str, slices: Slicer
 ) -> DataFrame:
     """Add the struct ``match``: the version of the row's ``key`` that was latest at its ``time``.
 
@@ -18,7 +19,7 @@ def asof_join(
     version, a key or a time stay, with a null match.
 
     The sides are merged into one sequence instead of joined, so no row meets many candidates.
-    ``slice_number`` cuts that sequence by time. It may cut a crowded instant further by a column
+    ``slices`` cut that sequence by time. They may cut a crowded instant further by a column
     of ``rows``, which is null, and so least, in the versions.
     """
     content = [name for name in versions.columns if name not in (key, time)]
@@ -27,4 +28,4 @@ def asof_join(
     )
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     latest = {MATCH: Running(F.max, F.col(MATCH))}
-    return running(merged, [key], [time], slice_number, latest).filter("_asks").drop("_asks")
+    return running(merged, [key], [time], slices, latest).filter("_asks").drop("_asks")

@@ -2,22 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.running import previous, running
+from tickfold.operators.slices import Slicer
 
 
-def integer_gaps(
-    rows: DataFrame, keys: Sequence[str], number: str, slice_number: Column
-) -> DataFrame:
+def integer_gaps(rows: DataFrame, keys: Sequence[str], number: str, slices: Slicer) -> DataFrame:
     """One row per maximal run of integers missing between two of a key's distinct ``number``s.
 
     It is the row above the run, plus ``first_missing``, ``last_missing``, ``missing_count`` and,
     in the struct ``below``, the row beneath the run.
     """
     details = [name for name in rows.columns if name not in (*keys, number)]
-    neighbours = running(rows, keys, [number], slice_number, {"below": previous(number, *details)})
+    neighbours = running(rows, keys, [number], slices, {"below": previous(number, *details)})
     lower, upper = F.col("below")[number], F.col(number)
     return neighbours.filter(upper - lower > 1).withColumns(
         {"first_missing": lower + 1, "last_missing": upper - 1, "missing_count": upper - lower - 1}

@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.running import Running, Span, running
+from tickfold.operators.slices import Slicer, fixed_slices
 
 _SLICES_PER_E_FOLD = 32
 
 
-def _magnitude_slice(value: str) -> Column:
-    """A slice number that never falls as ``value`` rises; a slice spans about 3 percent."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_E_FOLD)
+def _by_magnitude(value: str) -> Slicer:
+    """Slices in each of which ``value`` varies by about 3 percent."""
+    return fixed_slices(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_E_FOLD))
 
 
 def rank_histogram(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Prepare a frame with one row per key and ``value`` for ``exact_percentile``."""
     counted = F.when(F.isnotnull(value), F.col(count))
     ranks = {"_reached": Running(F.sum, counted), "_all": Running(F.sum, counted, Span.WHOLE)}
-    return running(histogram, keys, [value], _magnitude_slice(value), ranks)
+    return running(histogram, keys, [value], _by_magnitude(value), ranks)
 
 
 def exact_percentile(value: str, percent: int) -> Column:

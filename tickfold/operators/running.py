@@ -12,7 +12,8 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "_slice"
+from tickfold.operators.slices import SLICE, Slicer
+
 _IS_ROW = "_is_row"
 
 
@@ -53,14 +54,14 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    slice_number: Column,
+    slices: Slicer,
     measures: Mapping[str, Running],
     descending: bool = False,
 ) -> DataFrame:
-    """Add one column per measure. ``slice_number`` must never fall as ``order`` rises in a key."""
+    """Add one column per measure, as a window over ``keys`` in ``order`` would."""
     direction = F.desc if descending else F.asc
-    across_slices = Window.partitionBy(*keys).orderBy(direction(_SLICE))
-    within_slice = Window.partitionBy(_SLICE, *keys).orderBy(_IS_ROW, *map(direction, order))
+    across_slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
+    within_slice = Window.partitionBy(SLICE, *keys).orderBy(_IS_ROW, *map(direction, order))
 
     def seed(name: str, measure: Running) -> Column:
         end = Window.unboundedFollowing if measure.span is Span.WHOLE else -1
@@ -75,9 +76,9 @@ def running(
         return aggregate(name).over(within_slice.rowsBetween(Window.unboundedPreceding, -1))
 
     values = {name: measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({**values, _SLICE: slice_number, _IS_ROW: F.lit(True)})
+    sliced = slices(rows).withColumns({**values, _IS_ROW: F.lit(True)})
     seeds = (
-        sliced.groupBy(_SLICE, *keys)
+        sliced.groupBy(SLICE, *keys)
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
         .withColumns({name: seed(name, measure) for name, measure in measures.items()})
         .withColumn(_IS_ROW, F.lit(False))
@@ -86,5 +87,5 @@ def running(
         sliced.unionByName(seeds, allowMissingColumns=True)
         .withColumns({name: result(name, measure) for name, measure in measures.items()})
         .filter(_IS_ROW)
-        .drop(_SLICE, _IS_ROW)
+        .drop(SLICE, _IS_ROW)
     )

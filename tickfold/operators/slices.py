@@ -1,41 +1,58 @@
-"""Cutting ordered rows into consecutive slices of similar size, however they are distributed."""
+"""Ways to cut each key's ordered rows into consecutive slices that tasks can share."""
+
+import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+SLICE = "_slice"
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
+# Adds the column SLICE, a number that never falls along the order of a key's rows.
+Slicer = Callable[[DataFrame], DataFrame]
+
+
+def fixed_slices(number: Column) -> Slicer:
+    """Slices by a formula, for rows of which a slice can hold only so many, such as minutes."""
+    return lambda rows: rows.withColumn(SLICE, number)
+
 
-def range_slice(population: DataFrame, *order: Column | str) -> Column:
-    """An expression that numbers a row's slice, never falling as ``order`` rises.
+def balanced_slices(population: DataFrame, *order: Column | str) -> Slicer:
+    """Slices of similar size along ``order``, however the rows crowd into keys or moments.
 
-    The cuts come from a sample of fixed size, and only decide how work is shared. They are
-    constants in the expression, so unlike the partitions of ``repartitionByRange`` they are the
-    same in every branch of a plan and after any retry. ``population`` can be any cheap frame that
-    is distributed like the rows to be sliced, such as a table before deduplication.
+    The cuts come from a sample of bounded size, and only decide how work is shared. They are
+    constants in the plan, so unlike the partitions of ``repartitionByRange`` they are the same in
+    every branch of it and after any retry. ``population`` can be any cheap frame that is
+    distributed like the rows to be sliced, such as a table before deduplication.
     """
-    partitions = int(population.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     columns = (F.col(column) if isinstance(column, str) else column for column in order)
     position = F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
+    positions = population.select(position.alias("position"))
+    cuts, cuts_type = _sample_cuts(positions), ArrayType(positions.schema[0].dataType)
 
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(population.count(), 1))
-    sample = population.sample(fraction, seed=0).select(position.alias("position"))
-    chosen = F.filter(
+    def binary_search(rows: DataFrame) -> DataFrame:
+        # Each step finds one more bit of the number of cuts that lie at or before the row.
+        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        for bit in reversed(range(len(cuts).bit_length())):
+            middles = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cuts_type)
+            passed = F.when(F.get(middles, SLICE) <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
+        return rows.drop("_position")
+
+    return binary_search
+
+
+def _sample_cuts(positions: DataFrame) -> list[dict]:
+    """Evenly spaced positions in rising order, as JSON values."""
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
+    sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
+    cuts = F.filter(
         F.sort_array(F.collect_list("position")), lambda _, rank: rank % SAMPLES_PER_SLICE == 0
     )
-    cuts_text, cut_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
-    cuts = F.sort_array(F.from_json(F.lit(cuts_text), ArrayType(sample.schema[0].dataType)))
-
-    # A binary search for the number of cuts at or before the row.
-    steps = [2**power for power in range(cut_count.bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.get(cuts, passed + step - 1) <= position, passed + step
-        ).otherwise(passed),
-    )
+    to_the_microsecond = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return json.loads(sample.agg(F.to_json(cuts, to_the_microsecond)).first()[0])

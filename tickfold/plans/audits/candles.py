@@ -8,6 +8,7 @@ from tickfold.functions.times import DAY, MINUTE, bucket_number, bucket_start, e
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.ranking import varies
+from tickfold.operators.slices import fixed_slices
 from tickfold.plans.candles.series import CANDLE_KEY, newest_candles
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
@@ -42,11 +43,11 @@ def uncovered_stretches(candles: DataFrame, trades: DataFrame) -> DataFrame:
     Only the distinct traded minutes are matched to the gaps, and then only the few trades in
     uncovered minutes are counted, so there is no range join.
     """
-    day = floor_div("minute", DAY // MINUTE)
+    days = fixed_slices(floor_div("minute", DAY // MINUTE))
     covered = candles.dropna(subset=CANDLE_KEY).select(
         "product_id", bucket_number("start", MINUTE).alias("minute")
     )
-    gaps = integer_gaps(covered.distinct(), ["product_id"], "minute", day).select(
+    gaps = integer_gaps(covered.distinct(), ["product_id"], "minute", days).select(
         "product_id", F.col("first_missing").alias("minute"), "missing_count"
     )
     traded = trades.dropna(subset="trade_timestamp").select(
@@ -54,7 +55,7 @@ def uncovered_stretches(candles: DataFrame, trades: DataFrame) -> DataFrame:
     )
     gap = F.col(MATCH)
     lost_minutes = asof_join(
-        traded.drop("trade_id").distinct(), gaps, "product_id", "minute", day
+        traded.drop("trade_id").distinct(), gaps, "product_id", "minute", days
     ).filter(F.col("minute") < gap["minute"] + gap["missing_count"])
     inside = (
         traded.join(lost_minutes, ["product_id", "minute"])

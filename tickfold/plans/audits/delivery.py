@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.hashes import digest
+from tickfold.functions.json import parse_exact
 from tickfold.functions.numbers import floor_div
 from tickfold.functions.times import HOUR, SECOND, bucket_start, elapsed
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.quantiles import exact_percentile, rank_histogram
 from tickfold.operators.running import Running, running
-from tickfold.operators.slices import range_slice
+from tickfold.operators.slices import balanced_slices, fixed_slices
 from tickfold.plans.feed.envelopes import is_usable
 from tickfold.plans.feed.routing import events
 from tickfold.schemas import KINDS, POSITION
@@ -28,7 +29,7 @@ def broker_lag(bronze: DataFrame, goal: int = SECOND) -> DataFrame:
     """Exact percentiles of the delay from poller to broker, in microseconds, per kind and hour."""
     keys, lag, count = ["event_type", "time_hour"], F.col("lag"), F.col("count")
     histogram = (
-        events(bronze, KINDS, keep=["record_timestamp"])
+        events(bronze, KINDS, keep=["record_timestamp"], parse=parse_exact)
         .withColumn("time_hour", bucket_start("record_timestamp", HOUR))
         .groupBy(*keys, elapsed("ingested_at", "record_timestamp").alias("lag"))
         .count()
@@ -55,9 +56,9 @@ def partition_health(records: DataFrame) -> DataFrame:
         F.min("record_offset").alias("first_offset"),
         F.max("record_offset").alias("last_offset"),
     )
-    slice_number = floor_div("record_offset", _OFFSETS_PER_SLICE)
+    slices = fixed_slices(floor_div("record_offset", _OFFSETS_PER_SLICE))
     holes = (
-        integer_gaps(records.select(*POSITION), ["record_partition"], "record_offset", slice_number)
+        integer_gaps(records.select(*POSITION), ["record_partition"], "record_offset", slices)
         .groupBy("record_partition")
         .agg(
             F.sum("missing_count").alias("missing_offsets"),
@@ -95,9 +96,9 @@ def failure_runs(responses: DataFrame) -> DataFrame:
     keys, order = ["product_id", "endpoint"], ["fetched_at", "response_id"]
     outcomes = materialize(responses.select(*keys, *order, "status_code", is_usable().alias("ok")))
     next_success = {"recovery": Running(F.min, F.when(F.col("ok"), F.struct(*order)))}
-    slice_number = range_slice(outcomes, *keys, *order)
+    slices = balanced_slices(outcomes, *keys, *order)
     return (
-        running(outcomes, keys, order, slice_number, next_success, descending=True)
+        running(outcomes, keys, order, slices, next_success, descending=True)
         .filter(~F.col("ok"))
         .groupBy(*keys, "recovery")
         .agg(

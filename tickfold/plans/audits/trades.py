@@ -10,7 +10,7 @@ from tickfold.functions.times import HOUR, bucket_number, utc_date
 from tickfold.functions.trades import total_volume
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.ranking import varies
-from tickfold.operators.slices import range_slice
+from tickfold.operators.slices import balanced_slices
 from tickfold.plans.trades.unique import timed_trades, unique_trades
 from tickfold.sources.dataset import read_table
 
@@ -48,8 +48,8 @@ def missing_ids(deliveries: DataFrame) -> DataFrame:
         .groupBy("product_id", "number")
         .agg(F.min("trade_timestamp").alias("earliest"), F.max("trade_timestamp").alias("latest"))
     )
-    slice_number = range_slice(numbered, "product_id", "number")
-    return integer_gaps(ids, ["product_id"], "number", slice_number).select(
+    slices = balanced_slices(numbered, "product_id", "number")
+    return integer_gaps(ids, ["product_id"], "number", slices).select(
         "product_id",
         F.col("first_missing").alias("first_missing_id"),
         F.col("last_missing").alias("last_missing_id"),

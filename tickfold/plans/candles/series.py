@@ -9,6 +9,7 @@ from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.times import DAY, MINUTE, bucket_number, shift
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, running
+from tickfold.operators.slices import fixed_slices
 
 # The start leads because it sorts far faster than the few product names.
 CANDLE_KEY = ("start", "product_id")
@@ -35,7 +36,8 @@ def closes(deliveries: DataFrame) -> DataFrame:
 
 def along_series(candles: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
     """Add running measures over each product's whole series, computed a day at a time."""
-    return running(candles, ["product_id"], ["start"], bucket_number("start", DAY), measures)
+    days = fixed_slices(bucket_number("start", DAY))
+    return running(candles, ["product_id"], ["start"], days, measures)
 
 
 def minute_returns(deliveries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.json import NUMBER_TOKEN, STRING_TOKEN, string_member
+from tickfold.functions.json import NUMBER_TOKEN, STRING_TOKEN, parse_shape, string_member
 from tickfold.operators.expectations import violation_report
 from tickfold.operators.shipping import ship_with_tasks
 from tickfold.plans.feed.routing import events, trade_members
@@ -116,13 +116,14 @@ def key_drift(bronze: DataFrame) -> DataFrame:
     declared = F.coalesce(
         *(F.when(kind == name, _names(fields)) for name, fields in PAYLOAD_FIELDS.items())
     )
-    trades = F.coalesce(F.when(kind == TICKER, F.array_compact(trade_members())), F.array())
+    objects = F.array_compact(trade_members(parse_shape))
+    trades = F.coalesce(F.when(kind == TICKER, objects), F.array())
     findings = F.array_union(
         _key_drift("payload", F.col("payload"), declared),
         F.flatten(F.transform(trades, lambda one: _key_drift("trade", one, _names(TRADE_FIELDS)))),
     )
     return (
-        events(bronze, KINDS, MEMBERS, keep=[MESSAGE, "record_timestamp"])
+        events(bronze, KINDS, MEMBERS, keep=[MESSAGE, "record_timestamp"], parse=parse_shape)
         .select("event_type", "record_timestamp", F.inline(findings))
         .groupBy("event_type", "scope", "field_name", "drift")
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.json import parse_exact, parse_object
+from tickfold.functions.json import Parser, parse_exact, parse_shape, parse_values
 from tickfold.functions.wire import read_timestamp
 from tickfold.schemas import KINDS, MEMBERS, MESSAGE, POSITION, TICKER
 from tickfold.sources.records import read_bronze
@@ -25,6 +25,7 @@ def events(
     kinds: Sequence[str],
     payload_type: str | None = None,
     keep: Sequence[str] = (),
+    parse: Parser = parse_values,
 ) -> DataFrame:
     """The well-formed messages of ``kinds``: ``keep``, the envelope and, if typed, ``payload``.
 
@@ -36,7 +37,7 @@ def events(
     for kind in kinds:
         may_match = text.contains(f'"{kind}"') | may_match
     fields = "event_type string, product_id string, ingested_at string"
-    envelope = parse_object(text, f"{fields}, payload {payload_type}" if payload_type else fields)
+    envelope = parse(text, f"{fields}, payload {payload_type}" if payload_type else fields)
     matching = F.filter(F.array(envelope), lambda parsed: parsed["event_type"].isin(*kinds))
     return (
         bronze.filter(may_match)
@@ -47,19 +48,19 @@ def events(
 
 def payload_members() -> Column:
     """Every member of a message's payload, declared or not, as a map of text."""
-    return parse_object(F.col(MESSAGE), f"payload {MEMBERS}")["payload"]
+    return parse_values(F.col(MESSAGE), f"payload {MEMBERS}")["payload"]
 
 
-def trade_members() -> Column:
+def trade_members(parse: Parser = parse_values) -> Column:
     """The members of each of a ticker's trades; null for an element that is no object."""
-    envelope = parse_object(F.col(MESSAGE), f"payload struct<trades array<{MEMBERS}>>")
+    envelope = parse(F.col(MESSAGE), f"payload struct<trades array<{MEMBERS}>>")
     return envelope["payload"]["trades"]
 
 
 def dead_letters(bronze: DataFrame) -> DataFrame:
     """The records that give no silver row of any kind, each with the first reason that applies."""
     text = F.col(MESSAGE)
-    envelope = parse_object(
+    envelope = parse_shape(
         text, "event_type string, payload struct<trades array<struct<trade_id string>>>"
     )
 

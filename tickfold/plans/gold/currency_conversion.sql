@@ -14,5 +14,7 @@ rates AS (
     LEFT JOIN products ON product_id = currency_id || '-USD'
     GROUP BY currency_id
 )
-SELECT *, value_usd / usd_per_unit AS converted_value
+SELECT
+    product_id, trade_day, currency_id, value_usd, usd_per_unit,
+    value_usd / usd_per_unit AS converted_value
 FROM (SELECT *, unnest((SELECT list(rates) FROM rates), recursive := true) FROM amounts)

@@ -7,7 +7,7 @@ from tickfold.functions.numbers import floor_div
 from tickfold.functions.times import MINUTE, bucket_start
 from tickfold.functions.trades import signed, trade_order
 from tickfold.operators.running import Running, Span, running
-from tickfold.operators.slices import range_slice
+from tickfold.operators.slices import balanced_slices
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 
@@ -43,10 +43,10 @@ def equal_volume_bars(deliveries: DataFrame, bar_volume: int = 100) -> DataFrame
 
     A trade isn't split: it belongs to the bar that the volume before it has reached.
     """
-    slice_number = range_slice(deliveries, "product_id", *trade_order())
+    slices = balanced_slices(deliveries, "product_id", *trade_order())
     volume_before = {"volume_before": Running(F.sum, F.col("size"), Span.BEFORE)}
     trades = running(
-        timed_trades(deliveries), ["product_id"], trade_order(), slice_number, volume_before
+        timed_trades(deliveries), ["product_id"], trade_order(), slices, volume_before
     )
     bar_number = F.zeroifnull(floor_div("volume_before", bar_volume))
     return trades.groupBy("product_id", bar_number.alias("bar_number")).agg(

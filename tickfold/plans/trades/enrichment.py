@@ -8,7 +8,7 @@ from tickfold.functions.trades import is_usd_quoted, traded_value, usd_pair
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.levels import aggregate_levels
 from tickfold.operators.ranking import greatest_per_key
-from tickfold.operators.slices import range_slice
+from tickfold.operators.slices import balanced_slices
 from tickfold.plans.trades.unique import timed_trades, unique_trades
 from tickfold.sources.dataset import read_table
 
@@ -27,8 +27,8 @@ def _as_of_trade(
     population = like_trades.select(key, "trade_timestamp", "trade_id").unionByName(
         versions.select(key, "trade_timestamp"), allowMissingColumns=True
     )
-    slice_number = range_slice(population, *population.columns)
-    return asof_join(trades, versions, key, "trade_timestamp", slice_number)
+    slices = balanced_slices(population, *population.columns)
+    return asof_join(trades, versions, key, "trade_timestamp", slices)
 
 
 def with_snapshot_in_force(deliveries: DataFrame, products: DataFrame) -> DataFrame:

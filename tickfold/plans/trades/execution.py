@@ -11,20 +11,20 @@ from tickfold.functions.trades import BUY, SELL, VOLUME_TYPE, signed, traded_val
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, running
-from tickfold.operators.slices import range_slice
+from tickfold.operators.slices import balanced_slices
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 
 
 def cumulative_vwap(deliveries: DataFrame) -> DataFrame:
     """For each trade, the volume and VWAP of its product's UTC day up to and including its time."""
-    slice_number = range_slice(deliveries, "product_id", "trade_timestamp")
+    slices = balanced_slices(deliveries, "product_id", "trade_timestamp")
     totals = {"volume": Running(F.sum, F.col("size")), "value": Running(F.sum, traded_value())}
     trades = running(
         timed_trades(deliveries),
         ["product_id", "trade_day"],
         ["trade_timestamp"],
-        slice_number,
+        slices,
         totals,
     )
     return trades.select(
@@ -55,8 +55,8 @@ def markouts(deliveries: DataFrame, horizons_seconds: Sequence[int] = (60, 300))
             "trade_timestamp", shift("traded_at", F.col("horizon_seconds").cast("bigint") * SECOND)
         )
     )
-    slice_number = range_slice(deliveries, "product_id", "trade_timestamp", "trade_id")
-    marked = asof_join(positions, marks, "product_id", "trade_timestamp", slice_number)
+    slices = balanced_slices(deliveries, "product_id", "trade_timestamp", "trade_id")
+    marked = asof_join(positions, marks, "product_id", "trade_timestamp", slices)
 
     mark = F.col(MATCH)
     is_marked = mark["trade_timestamp"] > F.col("traded_at")
@@ -87,7 +87,7 @@ def time_weighted_quotes(deliveries: DataFrame, max_hold: int = 5 * MINUTE) -> D
         greatest_per_key(sound, ["ingested_at", "product_id"], ["best_bid", "best_ask"]),
         ["product_id"],
         ["ingested_at"],
-        range_slice(deliveries, "product_id", "ingested_at"),
+        balanced_slices(deliveries, "product_id", "ingested_at"),
         {"next_at": Running(F.min, F.col("ingested_at"), Span.BEFORE)},
         descending=True,
     ).withColumn("held_until", F.least("next_at", shift("ingested_at", max_hold)))

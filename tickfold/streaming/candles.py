@@ -90,11 +90,12 @@ def start_trade_matching(
     trade_log = EventLog(warehouse, f"{MATCHES}_trades", "trade_timestamp")
     candle_log = EventLog(warehouse, f"{MATCHES}_candles", "start")
     matches = warehouse.append_table(MATCHES)
+    is_trade, own_time = F.isnull("start"), F.coalesce("trade_timestamp", "start")
+    partner_times = F.array(shift(own_time, -MINUTE), shift(own_time, MINUTE))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            times = batch.select(F.coalesce("trade_timestamp", "start").alias("time"))
-            reach, is_trade = Reach.of(times, "time"), F.isnull("start")
+            reach = Reach.of(batch.select(F.explode(partner_times).alias("time")), "time")
             arrived_trades = batch.filter(is_trade).select(*_TRADE_COLUMNS)
             arrived_candles = batch.filter(~is_trade).select(*_CANDLE_COLUMNS)
             new_trades = trade_log.add_unseen(batch_id, arrived_trades, reach)

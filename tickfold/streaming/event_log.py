@@ -30,6 +30,14 @@ class Reach:
         found = keys.withColumn(_DAY, F.col(_DAY).cast("string")).collect()
         return cls(frozenset(day for day, _ in found), frozenset(hour for _, hour in found))
 
+    def hour_filter(self) -> str:
+        """The hours as SQL ranges. Parquet would widen a long list of values to a single range."""
+        hours = self.hours - {None}
+        firsts = sorted(hour for hour in hours if hour - 1 not in hours)
+        lasts = sorted(hour for hour in hours if hour + 1 not in hours)
+        ranges = (f"{_HOUR} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts))
+        return " OR ".join([f"{_HOUR} IS NULL", *ranges])
+
 
 class EventLog:
     """An append-only table with a folder per event day, whose files are skipped by event hour."""
@@ -57,9 +65,7 @@ class EventLog:
 
     def within(self, reach: Reach) -> DataFrame:
         """The logged rows in those hours, each with its ``batch``."""
-        hour = F.col(_HOUR)
-        rows = self.table.read_partitions(reach.days)
-        return rows.filter(hour.isNull() | hour.isin(sorted(reach.hours - {None}))).drop(_DAY, _HOUR)
+        return self.table.read_partitions(reach.days).filter(reach.hour_filter()).drop(_DAY, _HOUR)
 
     def read(self) -> DataFrame:
         """All logged rows."""

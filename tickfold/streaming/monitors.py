@@ -1,5 +1,7 @@
 """Small live tables fed straight from the multiplexed topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,22 @@ MARKET_BOARD = "market_board"
 PRICE_ALERTS = "price_alerts"
 
 
+def _store_updates(
+    warehouse: Warehouse, name: str, aggregate: DataFrame, keys: Sequence[str], partition_by: str
+) -> StreamingQuery:
+    """Upsert the groups of a streaming aggregate that each batch changes."""
+    table = warehouse.merge_table(name, partition_by)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if table.needs(batch_id):
+            table.merge(batch_id, changed, keys)
+        else:
+            # Spark's own state advances only if the batch is computed, even one already stored.
+            changed.write.format("noop").mode("append").save()
+
+    return warehouse.for_each_batch(name, aggregate, upsert)
+
+
 def start_route_counts(
     warehouse: Warehouse, bronze: DataFrame, width: int = 5 * MINUTE
 ) -> StreamingQuery:
@@ -32,12 +50,8 @@ def start_route_counts(
         F.sum(size).alias("total_bytes"),
         F.max(size).alias("max_bytes"),
     )
-    table = warehouse.merge_table(ROUTE_COUNTS, "day")
-    return warehouse.for_each_batch(
-        ROUTE_COUNTS,
-        counts.withColumn("day", utc_date("window_start")),
-        lambda changed, batch_id: table.merge(batch_id, changed, ["route", "window_start"]),
-    )
+    by_day = counts.withColumn("day", utc_date("window_start"))
+    return _store_updates(warehouse, ROUTE_COUNTS, by_day, ["route", "window_start"], "day")
 
 
 def market_board(bronze: DataFrame) -> DataFrame:
@@ -72,12 +86,8 @@ def market_board(bronze: DataFrame) -> DataFrame:
 
 def start_market_board(warehouse: Warehouse, bronze: DataFrame, buckets: int = 8) -> StreamingQuery:
     """Keep the market board stored; each batch upserts the products that it touches."""
-    table = warehouse.merge_table(MARKET_BOARD, "bucket")
-    return warehouse.for_each_batch(
-        MARKET_BOARD,
-        market_board(bronze).withColumn("bucket", hash_bucket("product_id", buckets)),
-        lambda changed, batch_id: table.merge(batch_id, changed, ["product_id"]),
-    )
+    board = market_board(bronze).withColumn("bucket", hash_bucket("product_id", buckets))
+    return _store_updates(warehouse, MARKET_BOARD, board, ["product_id"], "bucket")
 
 
 def close_ranges(history: DataFrame) -> DataFrame:
