@@ -164,10 +164,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
         rows += dice.choices(rows, k=count // 4)
         return dice.sample(rows, len(rows))
 
-    def file_text():
+    def capture_file(number):
         lines = dice.choices([*messages, *["", " \t"] * 20], k=dice.randrange(12))
         lines += dice.choice([[], [], [], *([text] for text in fatal)])
-        return "".join(line + dice.choice(["\n", "\r\n", "\r"]) for line in lines).rstrip("\n")
+        text = "".join(line + dice.choice(["\n", "\r\n", "\r"]) for line in lines).rstrip("\n")
+        path = f"feed/{number % 3}/a b+{number}%.jsonl"
+        return {"file_path": path, "modified_at": at(), "file_text": text}
 
     messages = with_copies(_message, 500)
     fatal = [
@@ -183,10 +185,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
             record(offset // 3, dice.rarely(text, None), offset % 3, dice.instant())
             for offset, text in zip(offsets, messages)
         ],
-        "capture_files": [
-            {"file_path": f"feed/{n % 3}/a b+{n}%.jsonl", "modified_at": at(), "file_text": file_text()}
-            for n in range(25)
-        ],
+        "capture_files": [capture_file(number) for number in range(25)],
         "api_responses": [_response(dice, number) for number in range(300)],
         "report_currencies": [{"currency_id": name} for name in ("USD", "EUR", "GBP", "AAA")],
     }

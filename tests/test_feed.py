@@ -39,7 +39,8 @@ def test_published_messages_parse_back_to_their_responses(spark, data_dir):
         body, kind = as_object(row["body"]), row["endpoint"]
         if row["status_code"] != 200 or body is None or kind not in PAYLOAD_FIELDS:
             continue
-        candles = [{key: c.get(key) for key in CANDLE_FIELDS} for c in objects_in(body.get("candles"))]
+        elements = objects_in(body.get("candles"))
+        candles = [{key: one.get(key) for key in CANDLE_FIELDS} for one in elements]
         header = {
             "event_type": kind,
             "product_id": row["product_id"],
@@ -58,8 +59,8 @@ def test_published_messages_parse_back_to_their_responses(spark, data_dir):
 
 
 def test_publishing_takes_a_product_list_and_counts_what_it_sent(spark, tmp_path):
-    shared = {"endpoint": "product", "fetched_at": at(), "status_code": 200, "body": '{\n"a": 1.10}'}
-    rows = [{"product_id": name, **shared} for name in ('A"}', "B", "C")]
+    shared = {"endpoint": "product", "fetched_at": at(), "status_code": 200}
+    rows = [{"product_id": name, "body": '{\n"a": 1.10}', **shared} for name in ('A"}', "B", "C")]
     folder = MessageFolder(str(tmp_path))
     assert publish(frame(spark, "api_responses", rows), folder, products=['A"}', "Z"]) == 1
     ((text,),) = tuples(spark.read.parquet(folder.path).select("message"))
@@ -121,7 +122,8 @@ def test_a_tag_counts_when_escaped_but_not_when_nested(spark):
         b'\xff{"event_type": "candle"}',
     )
     assert_rows(typed_candles(rows).select("close"), [(1.0,)])
-    assert_rows(dead_letters(rows).select("record_offset", "reason"), [(1, "untagged"), (2, "malformed")])
+    reasons = dead_letters(rows).select("record_offset", "reason")
+    assert_rows(reasons, [(1, "untagged"), (2, "malformed")])
 
 
 def test_the_product_comes_from_the_payload_except_for_candles(spark):

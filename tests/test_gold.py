@@ -48,7 +48,8 @@ def test_market_summary_has_the_newest_price_and_the_highest_quotes(spark):
     )
     summary = market_summary(products, quotes)
     assert summary.columns == ["product_id", "updated_at", "price", "max_bid", "max_ask"]
-    assert_rows(summary.drop("updated_at"), [("AAA", 595.0, 596.0, 605.0), ("BBB", 20.0, 19.0, 21.0)])
+    expected = [("AAA", at(5), 595.0, 596.0, 605.0), ("BBB", at(6), 20.0, 19.0, 21.0)]
+    assert_rows(summary, expected)
 
 
 def test_the_hourly_report_closes_at_the_last_open_unless_told_otherwise(spark):

@@ -28,7 +28,9 @@ def topic(spark, tmp_path):
 
 
 def test_broker_options_come_from_the_session_and_keep_the_secret_quoted(spark, setting):
-    for name, value in {"servers": "broker.invalid:9093", "topic": "feed", "password": 'a"b'}.items():
+    # The address and the password are made up for the test.
+    settings = {"servers": "broker.invalid:9093", "topic": "feed", "password": 'a"b'}
+    for name, value in settings.items():
         setting(SETTINGS_PREFIX + name, value)
     kafka = KafkaTopic.from_conf(spark)
     expected = {
@@ -53,14 +55,15 @@ def test_rows_shaped_like_the_kafka_source_land_unchanged(spark):
     assert_rows(land(broker_records(source)), [(None, b"A\xff", "feed", 3, 9, at(), 1, "A�")])
 
 
-def test_rule_counts_add_up_over_batches_and_start_afresh_after_a_restart(warehouse, topic, setting):
+def test_rule_counts_add_up_over_the_batches_of_one_run(warehouse, topic, setting):
     def load():
         return await_rule_counts(start_silver(warehouse, TRADES, land(topic.stream())))
 
     setting(BATCH_BYTES_SETTING, "1")
     topic.publish(ticker(wire_trade("1"), wire_trade("2", size="0", price=None)))
     topic.publish(ticker(wire_trade("3", side=None), wire_trade("4", product_id=None)))
-    assert load() == {rule.name: 1 for rule in TRADES.rules} | {"checked_rows": 4, "unique_trade": 0}
+    once_each = {rule.name: 1 for rule in TRADES.rules}
+    assert load() == once_each | {"checked_rows": 4, "unique_trade": 0}
     topic.publish(ticker(wire_trade("5")))
     assert load()["checked_rows"] == 1
     assert_rows(warehouse.read(TRADES.name).select("trade_id"), [("1",), ("3",), ("5",)])

@@ -31,7 +31,7 @@ def trades(spark):
     return lambda *rows: frame(spark, "trade_history", list(rows))
 
 
-def test_every_trade_is_either_accepted_or_quarantined_with_its_raw_text(spark, warehouse, tmp_path):
+def test_every_trade_is_accepted_or_quarantined_with_its_raw_text(spark, warehouse, tmp_path):
     topic = Feed(spark, tmp_path, "topic_records")
     topic.publish(ticker(wire_trade("1", side="?"), wire_trade("2", price="1,5"), 42))
     for _ in range(2):
@@ -64,7 +64,11 @@ def test_a_file_loads_whole_or_not_at_all_and_never_twice(spark, warehouse, tmp_
     assert_rows(loaded(TRADES), [("good",), ("bad",)])
     assert_rows(
         warehouse.read(file_gate.LEDGER).select("file_path", "status", "broken_rules"),
-        [("good", "loaded", ""), ("bad", "rejected", "price_greater_than_zero"), ("bad", "loaded", "")],
+        [
+            ("good", "loaded", ""),
+            ("bad", "rejected", "price_greater_than_zero"),
+            ("bad", "loaded", ""),
+        ],
     )
 
 
@@ -91,7 +95,7 @@ def test_a_late_trade_rewrites_only_its_own_day_of_the_report(warehouse, trades)
     report.load_history()
     untouched = data_files(report.table, "trade_day=2026-01-02")
     for _ in range(2):
-        report.add(trades(trade(3, at(5))), batch_id=0)
+        report.add(0, trades(trade(3, at(5))))
     assert_rows(
         report.table.read().select("trade_day", "buy_trades_count", "refreshed"),
         [(date(2026, 1, 1), 2, True), (date(2026, 1, 2), 1, False)],
@@ -101,10 +105,10 @@ def test_a_late_trade_rewrites_only_its_own_day_of_the_report(warehouse, trades)
 
 def test_a_trade_stays_one_row_when_a_newer_delivery_moves_it_to_another_day(warehouse, trades):
     ledger = TradeLedger(warehouse)
-    ledger.merge(trades(trade(1, at(days=1)), trade(2, None)), "first", source="history")
+    ledger.merge("first", trades(trade(1, at(days=1)), trade(2, None)), source="history")
     arrivals = trades(trade(1, at(days=3), "11"), trade(1, at(), "9"), trade(2, at()))
     for _ in range(2):
-        ledger.merge(arrivals, "second")
+        ledger.merge("second", arrivals)
     assert_rows(
         ledger.read().select("trade_id", "price", "deliveries", "first_ingested_at", "seen_in"),
         [("1", 11, 3, at(), "both"), ("2", 10, 2, at(), "both")],
@@ -113,10 +117,10 @@ def test_a_trade_stays_one_row_when_a_newer_delivery_moves_it_to_another_day(war
 
 def test_an_upsert_leaves_other_days_of_candles_as_stored(spark, warehouse):
     store = CandleStore(warehouse)
-    store.upsert(frame(spark, "candle_history", [candle(at()), candle(at(days=1))]), "history")
+    store.upsert("history", frame(spark, "candle_history", [candle(at()), candle(at(days=1))]))
     untouched = data_files(store.table, "candle_day=2026-01-02")
     for batch_id, close in enumerate([11.0, 12.0, 5.0]):
-        store.upsert(frame(spark, "candle_history", [candle(at(), close)]), batch_id)
+        store.upsert(batch_id, frame(spark, "candle_history", [candle(at(), close)]))
     assert_rows(
         store.read().select("close", "merge_action", "previous_close"),
         [(12.0, "updated", 10.0), (10.0, "unchanged", None)],
@@ -130,8 +134,8 @@ def test_a_late_snapshot_splits_a_version(spark, warehouse):
         return frame(spark, "product_history", rows)
 
     dimension = ProductDimension(warehouse)
-    dimension.merge(snapshots("online", 0, 1, 3, 4), 0)
-    dimension.merge(snapshots("offline", 2), 1)
+    dimension.merge(0, snapshots("online", 0, 1, 3, 4))
+    dimension.merge(1, snapshots("offline", 2))
     assert_rows(
         dimension.read().select("version", "status", "valid_from", "valid_to"),
         [
@@ -148,8 +152,8 @@ def test_the_archive_holds_every_row_in_bounded_files_after_a_rerun(spark, wareh
         table = archive.archive(warehouse, history, rows_per_file=1000)
     assert_rows(table.read().drop("trade_day"), tuples(history))
     _, expected = run_sql(
-        """SELECT trade_timestamp::DATE, count(*), count(DISTINCT (product_id, trade_id)), sum(size),
-                  min(trade_timestamp), max(trade_timestamp), (count(*) + 999) // 1000
+        """SELECT trade_timestamp::DATE, count(*), count(DISTINCT (product_id, trade_id)),
+                  sum(size), min(trade_timestamp), max(trade_timestamp), (count(*) + 999) // 1000
            FROM trade_history GROUP BY ALL""",
         data_dir,
     )

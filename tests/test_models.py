@@ -35,7 +35,8 @@ def test_every_held_out_candle_with_a_predecessor_gets_a_finite_forecast(spark,
     expected = []
     series = by_product(newest_candles(read_table(spark, data_dir, "candle_history")))
     for product, rows in series.items():
-        logs = [(r["start"], math.log(r["volume"])) for r in rows if 0 < (r["volume"] or 0) < math.inf]
+        sound = (row for row in rows if 0 < (row["volume"] or 0) < math.inf)
+        logs = [(row["start"], math.log(row["volume"])) for row in sound]
         pairs = zip(logs, logs[1:])
         expected += [(product, *now, before[1]) for before, now in pairs if now[0] >= CUTOFF]
     predictions = volume_forecast(spark, data_dir)
@@ -109,7 +110,8 @@ def test_garch_reports_a_true_likelihood_that_no_grid_point_beats(spark, odd_dir
         return long_run, likelihood, np.sqrt(variance)
 
     extra = random_walks(["LONG"], 5000) + [candle(at(n), product="FLAT") for n in range(30)]
-    candles = read_table(spark, odd_dir, "candle_history").union(frame(spark, "candle_history", extra))
+    odd_candles = read_table(spark, odd_dir, "candle_history")
+    candles = odd_candles.union(frame(spark, "candle_history", extra))
     returns = {name: list(moves.values()) for name, moves in returns_by_product(candles).items()}
     fits = {row[0]: row[1:] for row in tuples(fit_garch(candles))}
     assert set(fits) == {name for name, moves in returns.items() if len(moves) >= 10 and any(moves)}
@@ -118,7 +120,8 @@ def test_garch_reports_a_true_likelihood_that_no_grid_point_beats(spark, odd_dir
     for product, (count, long_run, alpha, beta, likelihood, volatility) in fits.items():
         moves = returns[product]
         assert count == len(moves) and min(alpha, beta) >= 0 and alpha + beta <= 0.999
-        assert (long_run, likelihood, volatility) == pytest.approx(evaluate(moves, alpha, beta), 1e-9)
+        expected = pytest.approx(evaluate(moves, alpha, beta), rel=1e-9)
+        assert (long_run, likelihood, volatility) == expected
         assert likelihood >= evaluate(moves, *grid)[1].max() - 1e-6
     assert fits["LONG"][2:4] == pytest.approx((0.15, 0.8), abs=0.06)
 
@@ -132,11 +135,12 @@ def test_a_planted_anomaly_ranks_first_within_its_own_product(spark):
             time, close = at(hours=hour), dice.uniform(99, 101)
             candles.append(candle(time, close, product, open=100.0, high=102.0, volume=volume))
             quote = {"best_bid": 99.0, "best_ask": dice.uniform(100, 101)}
-            trades.append(trade(hour, time, side=dice.choice(["BUY", "SELL"]), product=product, **quote))
+            side = dice.choice(["BUY", "SELL"])
+            trades.append(trade(hour, time, side=side, product=product, **quote))
     features = anomalies.hourly_features(
         frame(spark, "trade_history", trades), frame(spark, "candle_history", candles)
     )
-    first, second = sorted(dicts(anomalies.score_hours(features)), key=lambda r: -r["anomaly_score"])[:2]
+    first, second = dicts(anomalies.score_hours(features).orderBy(F.desc("anomaly_score")))[:2]
     assert (first["product_id"], first["time_hour"]) == ("SMALL-USD", at(hours=17))
     assert (first["place"], first["main_cause"]) == (1, "log_volume")
     assert first["anomaly_score"] > 3 * second["anomaly_score"]

@@ -32,9 +32,10 @@ def test_a_key_that_holds_most_rows_at_one_instant_is_still_split(spark):
         F.timestamp_micros(F.when(hot, 1).otherwise(F.col("id"))).alias("time"),
         "id",
     )
-    sliced = balanced_slices(rows, *rows.columns)(rows).orderBy(*rows.columns)
+    slices = balanced_slices(rows, *rows.columns)
+    sliced = slices.number(rows.filter(slices.is_cut)).orderBy(*rows.columns)
     numbers = [number for (number,) in tuples(sliced.select(SLICE))]
-    assert numbers == sorted(numbers)
+    assert len(numbers) == 15_000 and numbers == sorted(numbers)
     assert max(Counter(numbers).values()) < 2_000
 
 
@@ -95,7 +96,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, setting):
     # Tiny batches keep the local contraction from doing the work of the shuffled steps.
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     chain = random.Random(3).sample(range(100, 140), 40)
-    edges = [*zip(chain, chain[1:]), *((250, leaf) for leaf in range(200, 300)), (7, 7), (8, 9), (9, 8)]
+    hub = [(250, leaf) for leaf in range(200, 300)]
+    edges = [*zip(chain, chain[1:]), *hub, (7, 7), (8, 9), (9, 8)]
     expected = [(n, 100) for n in chain] + [(n, 200) for n in range(200, 300)]
     components = connected_components(spark.createDataFrame(edges, ["one", "other"]))
     assert_rows(components, [*expected, (7, 7), (8, 8), (9, 8)])

@@ -96,4 +96,5 @@ def test_a_worse_breach_updates_an_alert_without_raising_it_again(spark, warehou
         feed.deliver(row)
         monitors.start_price_alerts(warehouse, feed.stream(), history).awaitTermination()
     alerts = warehouse.read(monitors.PRICE_ALERTS)
-    assert_rows(alerts.select("first_start", "extreme_close", "raised_in_batch"), [(at(10), 12.0, 0)])
+    columns = ["first_start", "extreme_close", "raised_in_batch"]
+    assert_rows(alerts.select(columns), [(at(10), 12.0, 0)])

@@ -1,6 +1,5 @@
 """Indicators, correlations, rates and sketches against plain loops."""
 
-import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -47,7 +46,8 @@ def test_macd_equals_the_recurrences(candles):
 def test_rsi_and_atr_equal_wilders_smoothing(candles):
     expected = []
     for product, rows in by_product(newest_candles(candles)).items():
-        rows = [r for r in rows if is_sound(r["high"], r["low"], r["close"]) and r["high"] >= r["low"]]
+        rows = [r for r in rows if is_sound(r["high"], r["low"], r["close"])]
+        rows = [r for r in rows if r["high"] >= r["low"]]
         expected += [(product, row["start"], None, None) for row in rows[:14]]
         smoothed = [0.0, 0.0, 0.0]
         for moves, (before, row) in enumerate(zip(rows, rows[1:]), 1):
@@ -110,8 +110,17 @@ def test_rates_follow_a_breadth_first_search(spark, data_dir):
 def test_a_pair_listed_both_ways_uses_the_listing_of_the_currency_being_priced(spark):
     prices = {"A-USD": 2.0, "USD-A": 10.0, "USD-B": 4.0, "C-B": 8.0, "A-C": 5.0, "X-Y": 1.0}
     products = frame(spark, "product_history", [snapshot(k, at(), v) for k, v in prices.items()])
-    reached = [("USD", 0, None, 1.0), ("A", 1, "USD", 2.0), ("B", 1, "USD", 0.25), ("C", 2, "A", 0.4)]
-    assert_rows(shortest_routes(products), reached + [(name, None, None, None) for name in "XY"])
+    assert_rows(
+        shortest_routes(products),
+        [
+            ("USD", 0, None, 1.0),
+            ("A", 1, "USD", 2.0),
+            ("B", 1, "USD", 0.25),
+            ("C", 2, "A", 0.4),
+            ("X", None, None, None),
+            ("Y", None, None, None),
+        ],
+    )
 
 
 def test_distinct_estimates_are_close_at_every_level(spark, data_dir):

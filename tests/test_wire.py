@@ -20,7 +20,7 @@ def test_only_a_single_strict_object_is_well_formed(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"error": 1, "closed": 0}']
     bad = [None, "", " ", "null", "[]", "[{}]", '"{}"', "7", "{", '{"a": 1', '{"a": 1,}', "{}x"]
     bad += ["{}{}", "{},{}", "{}]", "{}]}", "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}']
-    bad += ['{"a": "\t"}', '{"a": "\\q"}', '{"a": {"b": tru}}', '{"a": 1} // note', "﻿{}"]
+    bad += ['{"a": "\t"}', '{"a": "\\q"}', '{"a": {"b": tru}}', '{"a": 1} // note', "\ufeff{}"]
     cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert evaluate(spark, is_object, cases) == cases
     assert evaluate(spark, lambda text: parse_values(text, "a string").isNotNull(), cases) == cases
@@ -93,7 +93,11 @@ def test_epoch_seconds_must_be_whole_and_within_the_calendar(spark):
 
 
 def test_calendar_arithmetic_is_utc_before_the_epoch_and_in_a_daylight_saving_gap(spark):
-    texts = ["1969-12-31T23:59:59.999999", "2026-03-08T02:30:00.000000", "2026-11-01T04:00:00.000001"]
+    texts = [
+        "1969-12-31T23:59:59.999999",
+        "2026-03-08T02:30:00.000000",
+        "2026-11-01T04:00:00.000001",
+    ]
 
     def parts(text):
         time = wire.read_timestamp(text)

@@ -17,7 +17,8 @@ def archive(warehouse: Warehouse, trades: DataFrame, rows_per_file: int = ROWS_P
 
     A quiet day becomes one file; a busy day is written by many tasks, in files of bounded size.
     """
-    table = Table(warehouse.spark, warehouse.path(ARCHIVE), "trade_day", rows_per_file=rows_per_file)
+    path = warehouse.path(ARCHIVE)
+    table = Table(warehouse.spark, path, TRADES.day_column, rows_per_file=rows_per_file)
     table.replace_partitions(TRADES.with_day(trades))
     return table
 

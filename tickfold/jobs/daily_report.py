@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.functions.times import DAY, shift
 from tickfold.plans.feed.silver import TRADES
 from tickfold.plans.gold.trading import daily_summary
-from tickfold.sinks.tables import cached, partition_values
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -48,11 +47,10 @@ class DailyReport:
             report = daily_summary(self.history).withColumn("refreshed", F.lit(False))
             self.table.commit("history", report)
 
-    def add(self, trades: DataFrame, batch_id: int) -> None:
+    def add(self, batch_id: int, trades: DataFrame) -> None:
         """Append a batch of trades to silver and replace the days that it touches."""
-        with cached(TRADES.with_day(trades)) as new:
-            days = partition_values(new, "trade_day")
-            self.added.append(batch_id, new)
+        self.added.append(batch_id, TRADES.with_day(trades))
+        days = self.added.partitions_of(batch_id)
         affected = self.history.filter(_on_days(days)).unionByName(
             self.added.read_partitions(days), allowMissingColumns=True
         )

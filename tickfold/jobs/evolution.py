@@ -19,7 +19,8 @@ from tickfold.operators.expectations import enforce
 from tickfold.plans.feed.routing import payload_members, trade_members
 from tickfold.plans.feed.silver import SILVER_TABLES, SilverTable, raw_trades, type_trades
 from tickfold.schemas import MESSAGE, PAYLOAD_FIELDS, TICKER, TRADE_FIELDS
-from tickfold.sinks.tables import AppendTable, cached
+from tickfold.sinks.scratch import materialized
+from tickfold.sinks.tables import AppendTable
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.records import stream_bronze
 
@@ -63,7 +64,7 @@ def _column_name(source_field: str, taken: Collection[str]) -> str:
 
 
 def append_evolving(
-    target: AppendTable, rows: DataFrame, batch_id: int, max_added: int = MAX_ADDED_COLUMNS
+    target: AppendTable, batch_id: int, rows: DataFrame, max_added: int = MAX_ADDED_COLUMNS
 ) -> None:
     """Append ``rows``, giving their ``other_fields`` columns of their own, most frequent first."""
     added = {
@@ -97,11 +98,11 @@ def start_evolving_silver(
 ) -> StreamingQuery:
     """Feed the three evolving silver tables from a stream of bronze rows."""
 
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
+    def fan_out(batch_id: int, batch: DataFrame) -> None:
         def load(table: SilverTable) -> None:
             target = warehouse.append_table(evolving_name(table), table.day_column)
-            with cached(table.with_day(with_other_fields(table, batch))) as rows:
-                append_evolving(target, rows, batch_id, max_added)
+            with materialized(table.with_day(with_other_fields(table, batch))) as rows:
+                append_evolving(target, batch_id, rows, max_added)
 
         side_by_side(warehouse.spark, load, SILVER_TABLES)
 

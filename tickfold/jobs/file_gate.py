@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.jobs.concurrency import side_by_side
 from tickfold.operators.expectations import Action, enforce, is_rejected, with_action
 from tickfold.plans.feed.silver import SILVER_TABLES, SilverTable
-from tickfold.sinks.tables import cached
+from tickfold.sinks.scratch import materialized
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.capture import split_lines
 from tickfold.sources.dataset import stream_table
@@ -25,7 +26,7 @@ def gated_name(table: SilverTable) -> str:
 
 
 def verdicts(files: DataFrame, typed: Mapping[SilverTable, DataFrame]) -> DataFrame:
-    """Per file: its ``status``, the violations of each fail rule, and the rows it adds to silver."""
+    """Per file: its ``status``, its violations of each fail rule and its rows for silver."""
     counts, fatal_names = files.select("file_path"), []
     for table, rows in typed.items():
         fatal = with_action(table.rules, Action.FAIL)
@@ -47,7 +48,7 @@ def verdicts(files: DataFrame, typed: Mapping[SilverTable, DataFrame]) -> DataFr
     )
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
+def load_files(warehouse: Warehouse, batch_id: int, files: DataFrame) -> None:
     """Load those of a batch of files that pass and weren't loaded before, and record verdicts.
 
     A rejected file may be delivered again under the same path once it is repaired.
@@ -58,11 +59,12 @@ def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
         files = files.join(done, "file_path", "left_anti")
 
     with ExitStack() as stack:
-        typed = {
-            table: stack.enter_context(cached(table.typed(split_lines(files), ["file_path"])))
-            for table in SILVER_TABLES
-        }
-        judged = stack.enter_context(cached(verdicts(files, typed)))
+
+        def parse(table: SilverTable) -> DataFrame:
+            return stack.enter_context(materialized(table.typed(split_lines(files), ["file_path"])))
+
+        typed = dict(zip(SILVER_TABLES, side_by_side(warehouse.spark, parse, SILVER_TABLES)))
+        judged = stack.enter_context(materialized(verdicts(files, typed)))
         rejected = judged.filter(F.col("status") == REJECTED)
 
         def load(table: SilverTable) -> None:
@@ -76,9 +78,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
 
 def start_file_gate(warehouse: Warehouse, files: DataFrame) -> StreamingQuery:
     """Gate a stream of whole files, given as ``file_path`` and ``file_text``."""
-    return warehouse.for_each_batch(
-        LEDGER, files, lambda batch, batch_id: load_files(warehouse, batch, batch_id)
-    )
+    return warehouse.for_each_batch(LEDGER, files, partial(load_files, warehouse))
 
 
 def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tickfold.operators.ranking import greatest_per_key, varies
 from tickfold.plans.candles.series import CANDLE_KEY, VERSION_ORDER, newest_candles
 from tickfold.plans.feed.silver import CANDLES, TRADES
 from tickfold.plans.trades.unique import DELIVERY_ORDER, TRADE_KEY, unique_trades
-from tickfold.sinks.tables import cached
+from tickfold.sinks.scratch import materialized
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -30,7 +30,7 @@ class TradeLedger:
         self.warehouse = warehouse
         self.table = warehouse.merge_table(self.NAME, "home_day")
 
-    def merge(self, deliveries: DataFrame, batch_id: int | str, source: str = "topic") -> None:
+    def merge(self, batch_id: int | str, deliveries: DataFrame, source: str = "topic") -> None:
         """Insert new trades and update known ones. The same batch a second time does nothing."""
         if not self.table.needs(batch_id):
             return
@@ -40,8 +40,8 @@ class TradeLedger:
         if self.table.is_new():
             self.table.commit(batch_id, trades)
             return
-        with cached(trades):
-            self.table.merge(batch_id, self._at_stored_homes(trades), TRADE_KEY, self._fold)
+        with materialized(trades) as arrived:
+            self.table.merge(batch_id, self._at_stored_homes(arrived), TRADE_KEY, self._fold)
 
     def _at_stored_homes(self, trades: DataFrame) -> DataFrame:
         key = list(TRADE_KEY)
@@ -62,7 +62,7 @@ class TradeLedger:
 
     def start(self, history: DataFrame, trades: DataFrame) -> StreamingQuery:
         """Load the history unless that was done, then follow a stream of silver trades."""
-        self.merge(history, HISTORY, source=HISTORY)
+        self.merge(HISTORY, history, source=HISTORY)
         needed = trades.select(*TRADE_KEY, *DELIVERY_ORDER)
         return self.warehouse.for_each_batch(self.NAME, needed, self.merge)
 
@@ -87,7 +87,7 @@ class CandleStore:
         self.warehouse = warehouse
         self.table = warehouse.merge_table(self.NAME, CANDLES.day_column)
 
-    def upsert(self, deliveries: DataFrame, batch_id: int | str) -> None:
+    def upsert(self, batch_id: int | str, deliveries: DataFrame) -> None:
         """Store the versions that are newer than those held, rewriting only their days."""
         is_history = F.lit(batch_id == HISTORY)
         candles = newest_candles(deliveries).withColumns(
@@ -104,7 +104,7 @@ class CandleStore:
 
     def start(self, history: DataFrame, candles: DataFrame) -> StreamingQuery:
         """Load the history unless that was done, then follow a stream of silver candles."""
-        self.upsert(history, HISTORY)
+        self.upsert(HISTORY, history)
         return self.warehouse.for_each_batch(self.NAME, candles, self.upsert)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, previous, row_number, running
 from tickfold.operators.slices import fixed_slices
 from tickfold.plans.feed.silver import PRODUCTS
-from tickfold.sinks.tables import cached, partition_values
+from tickfold.sinks.scratch import materialized
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -79,20 +79,20 @@ class ProductDimension:
         self.log = warehouse.append_table("product_settings", PRODUCTS.day_column)
         self.table = warehouse.merge_table(self.NAME, "bucket")
 
-    def merge(self, snapshots: DataFrame, batch_id: int) -> None:
+    def merge(self, batch_id: int, snapshots: DataFrame) -> None:
         """Log a batch of snapshots and revise the versions of its products."""
         if not self.table.needs(batch_id):
             return
-        with cached(PRODUCTS.with_day(tracked_settings(snapshots))) as new:
-            self.log.append(batch_id, new)
-            settings = new if self.table.is_new() else self._settings_around(new)
-            with cached(setting_changes(settings)) as changes:
-                bucket = hash_bucket("product_id", self.buckets)
-                versions = number_versions(changes).withColumn("bucket", bucket)
-                self.table.merge(batch_id, versions, ["product_id"])
-
-    def _settings_around(self, new: DataFrame) -> DataFrame:
-        days = partition_values(new, PRODUCTS.day_column)
+        self.log.append(batch_id, PRODUCTS.with_day(tracked_settings(snapshots)))
+        with materialized(setting_changes(self._settings_around(batch_id))) as changes:
+            bucket = hash_bucket("product_id", self.buckets)
+            versions = number_versions(changes).withColumn("bucket", bucket)
+            self.table.merge(batch_id, versions, ["product_id"])
+
+    def _settings_around(self, batch_id: int) -> DataFrame:
+        new, days = self.log.read_batch(batch_id), self.log.partitions_of(batch_id)
+        if self.table.is_new():
+            return new
         since = new.groupBy("product_id").agg(F.min("ingested_at").alias("since"))
         is_recent = F.col("ingested_at") >= F.col("since")
         logged = self.log.read_partitions(self.log.partitions_from(days))
@@ -103,7 +103,7 @@ class ProductDimension:
 
     def start(self, history: DataFrame, snapshots: DataFrame) -> StreamingQuery:
         """Load the history unless that was done, then follow a stream of snapshots."""
-        self.merge(history, _HISTORY_BATCH)
+        self.merge(_HISTORY_BATCH, history)
         return self.warehouse.for_each_batch(self.NAME, tracked_settings(snapshots), self.merge)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.operators.expectations import Action, broken_names, with_action
 from tickfold.plans.feed.silver import TRADES, raw_trades, type_trades
 from tickfold.schemas import POSITION, TRADE_FIELDS
-from tickfold.sinks.tables import cached
+from tickfold.sinks.scratch import cached
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.records import stream_bronze
 
@@ -32,7 +32,7 @@ def start_quarantine(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     quarantine = warehouse.append_table(QUARANTINE)
     passes = F.col("failed_rules") == ""
 
-    def split(trades: DataFrame, batch_id: int) -> None:
+    def split(batch_id: int, trades: DataFrame) -> None:
         with cached(trades):
             quarantine.append(batch_id, trades.filter(~passes))
             clean = trades.filter(passes).drop("raw", "failed_rules")

@@ -81,7 +81,7 @@ def score_hours(features: DataFrame) -> DataFrame:
         sum(F.col(name) * weight for name, weight in zip(deviations, weights))
         for weights in _whitening(hours, deviations).tolist()
     )
-    causes = (F.struct(F.abs(z), F.lit(name).alias("name")) for z, name in zip(deviations, FEATURES))
+    causes = (F.struct(F.abs(f"{name}_z"), F.lit(name).alias("name")) for name in FEATURES)
     most_unusual = Window.partitionBy("product_id").orderBy(F.desc("anomaly_score"), "time_hour")
     return (
         hours.withColumn("anomaly_score", F.sqrt(sum(F.pow(part, 2) for part in uncorrelated)))

@@ -100,13 +100,14 @@ def fit_garch(deliveries: DataFrame, steps: int = 20, min_observations: int = 10
         )
     )
     alpha, beta = (F.get(F.lit(multiples), "point") for multiples in _grid(steps))
-    reaction = alpha / (steps - beta)
     candidates = (
         days.join(openings, ["product_id", "trade_day"])
         .select(*product, "closing", F.posexplode(_day_likelihoods(steps)).alias("point", "part"))
         .groupBy(*product, "point")
         .agg(F.sum("part").alias("log_likelihood"), F.max(F.get("closing", beta)).alias("average"))
     )
+    reaction = alpha / (steps - beta)
+    next_variance = (1 - reaction) * long_run + reaction * F.col("average")
     best = F.max(F.struct("log_likelihood", -F.col("point"), "point", "average"))
     return (
         candidates.groupBy(*product)
@@ -117,7 +118,7 @@ def fit_garch(deliveries: DataFrame, steps: int = 20, min_observations: int = 10
             (alpha / steps).alias("alpha"),
             (beta / steps).alias("beta"),
             "log_likelihood",
-            F.sqrt((1 - reaction) * long_run + reaction * F.col("average")).alias("next_volatility"),
+            F.sqrt(next_variance).alias("next_volatility"),
         )
     )
 

@@ -14,8 +14,7 @@ from tickfold.functions.trades import BUY, SELL
 from tickfold.models.training import DEFAULT_CUTOFF, LinearScore
 from tickfold.operators.joins import lookup_join
 from tickfold.plans.trades.unique import timed_trades
-from tickfold.sinks.scratch import materialize
-from tickfold.sinks.tables import cached
+from tickfold.sinks.scratch import cached, materialize
 from tickfold.sources.dataset import read_table
 
 logger = logging.getLogger(__name__)
@@ -40,7 +39,7 @@ def _graded(value: Column, limit: float) -> Column:
 
 
 def side_features(deliveries: DataFrame) -> DataFrame:
-    """Where each trade's price lies within its quote, and among its product's trades that minute."""
+    """Where each trade's price lies within its quote, and within its product's minute."""
     price, bid, ask = F.col("price").cast("double"), F.col("best_bid"), F.col("best_ask")
     keys = ["minute", "product_id"]
     trades = timed_trades(deliveries, also=["best_bid", "best_ask"]).withColumn(

@@ -66,10 +66,12 @@ def forecast_volume(deliveries: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) ->
     """Fit on the candles before ``cutoff`` and predict each later one, a step ahead."""
     candles = materialize(volume_features(deliveries))
     actual = F.col("log_volume")
-    training = candles.filter(F.col("start") < cutoff).withColumn("label", actual - F.col("long_run"))
+    excess = actual - F.col("long_run")
+    training = candles.filter(F.col("start") < cutoff).withColumn("label", excess)
     model = LinearScore(0.0, {})
     if training.count() >= MIN_TRAINING_ROWS:
-        model = LinearScore.fit(LinearRegression(solver="normal", regParam=1e-3), training, FEATURES)
+        single_pass = LinearRegression(solver="normal", regParam=1e-3)
+        model = LinearScore.fit(single_pass, training, FEATURES)
 
     predictions = candles.filter(F.col("start") >= cutoff).select(
         "product_id",

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.running import Running, running
-from tickfold.operators.slices import Slicer
+from tickfold.operators.slices import Slices
 
 MATCH = "match"
 
 
 def asof_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, slices: Slicer
+    rows: DataFrame, versions: DataFrame, key: str, time: str, slices: Slices
 ) -> DataFrame:
     """Add the struct ``match``: the version of the row's ``key`` that was latest at its ``time``.
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.running import previous, running
-from tickfold.operators.slices import Slicer
+from tickfold.operators.slices import Slices
 
 
-def integer_gaps(rows: DataFrame, keys: Sequence[str], number: str, slices: Slicer) -> DataFrame:
+def integer_gaps(rows: DataFrame, keys: Sequence[str], number: str, slices: Slices) -> DataFrame:
     """One row per maximal run of integers missing between two of a key's distinct ``number``s.
 
     It is the row above the run, plus ``first_missing``, ``last_missing``, ``missing_count`` and,

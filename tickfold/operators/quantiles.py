@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.running import Running, Span, running
-from tickfold.operators.slices import Slicer, fixed_slices
+from tickfold.operators.slices import Slices, fixed_slices
 
 _SLICES_PER_E_FOLD = 32
 
 
-def _by_magnitude(value: str) -> Slicer:
+def _by_magnitude(value: str) -> Slices:
     """Slices in each of which ``value`` varies by about 3 percent."""
     return fixed_slices(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_E_FOLD))
 

@@ -1,7 +1,7 @@
 """Running aggregates along each key's rows, without sending a whole key to one task.
 
 A window partitioned by product would sort a third of all rows in a single task if one product is
-that busy. Here each key is cut into consecutive slices. The slices are summarised, the summaries
+that busy. Here such a key is cut into consecutive slices. The slices are summarised, the summaries
 are accumulated, and each slice then starts from a seed row that stands for all that came before.
 """
 
@@ -9,10 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.operators.slices import SLICE, Slicer
+from tickfold.operators.slices import SLICE, Slices
 
 _IS_ROW = "_is_row"
 
@@ -54,38 +54,43 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    slices: Slicer,
+    slices: Slices,
     measures: Mapping[str, Running],
     descending: bool = False,
 ) -> DataFrame:
     """Add one column per measure, as a window over ``keys`` in ``order`` would."""
     direction = F.desc if descending else F.asc
     across_slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
-    within_slice = Window.partitionBy(SLICE, *keys).orderBy(_IS_ROW, *map(direction, order))
+    within_slice = Window.partitionBy(*keys, SLICE).orderBy(_IS_ROW, *map(direction, order))
 
-    def seed(name: str, measure: Running) -> Column:
-        end = Window.unboundedFollowing if measure.span is Span.WHOLE else -1
-        return measure.aggregate(name).over(
-            across_slices.rowsBetween(Window.unboundedPreceding, end)
-        )
+    def up_to(end: int, window: WindowSpec, name: str) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, end)
+        return measures[name].aggregate(name).over(frame)
 
-    def result(name: str, measure: Running) -> Column:
-        if measure.span is Span.THROUGH:
-            return measure.aggregate(name).over(within_slice)
-        aggregate = F.first if measure.span is Span.WHOLE else measure.aggregate
-        return aggregate(name).over(within_slice.rowsBetween(Window.unboundedPreceding, -1))
+    def seed(name: str) -> Column:
+        end = Window.unboundedFollowing if measures[name].span is Span.WHOLE else -1
+        return up_to(end, across_slices, name)
+
+    def result(name: str) -> Column:
+        if measures[name].span is Span.THROUGH:
+            return measures[name].aggregate(name).over(within_slice)
+        if measures[name].span is Span.BEFORE:
+            return up_to(-1, within_slice, name)
+        uncut = up_to(Window.unboundedFollowing, within_slice, name)
+        return F.when(slices.is_cut, F.first(name).over(within_slice)).otherwise(uncut)
 
     values = {name: measure.value for name, measure in measures.items()}
-    sliced = slices(rows).withColumns({**values, _IS_ROW: F.lit(True)})
+    rows = rows.withColumns({**values, _IS_ROW: F.lit(True)})
+    cut = slices.number(rows.filter(slices.is_cut))
     seeds = (
-        sliced.groupBy(SLICE, *keys)
+        cut.groupBy(SLICE, *keys)
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
-        .withColumns({name: seed(name, measure) for name, measure in measures.items()})
-        .withColumn(_IS_ROW, F.lit(False))
+        .withColumns({**{name: seed(name) for name in measures}, _IS_ROW: F.lit(False)})
     )
     return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: result(name, measure) for name, measure in measures.items()})
+        cut.unionByName(rows.filter(~slices.is_cut), allowMissingColumns=True)
+        .unionByName(seeds, allowMissingColumns=True)
+        .withColumns({name: result(name) for name in measures})
         .filter(_IS_ROW)
         .drop(SLICE, _IS_ROW)
     )

@@ -1,7 +1,9 @@
-"""Ways to cut each key's ordered rows into consecutive slices that tasks can share."""
+"""Ways to cut a key's ordered rows into consecutive slices that tasks can share."""
 
 import json
+from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +14,22 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
-# Adds the column SLICE, a number that never falls along the order of a key's rows.
-Slicer = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Slices:
+    """Which keys are cut, and how to add ``SLICE``, which never falls along a key's order."""
 
-def fixed_slices(number: Column) -> Slicer:
-    """Slices by a formula, for rows of which a slice can hold only so many, such as minutes."""
-    return lambda rows: rows.withColumn(SLICE, number)
+    is_cut: Column
+    number: Callable[[DataFrame], DataFrame]
 
 
-def balanced_slices(population: DataFrame, *order: Column | str) -> Slicer:
-    """Slices of similar size along ``order``, however the rows crowd into keys or moments.
+def fixed_slices(number: Column) -> Slices:
+    """Cut every key by a formula, for rows of which a slice can hold only so many."""
+    return Slices(F.lit(True), lambda rows: rows.withColumn(SLICE, number))
+
+
+def balanced_slices(population: DataFrame, key: str, *order: Column | str) -> Slices:
+    """Cut the busy values of ``key`` into slices of similar size, however their rows crowd.
 
     The cuts come from a sample of bounded size, and only decide how work is shared. They are
     constants in the plan, so unlike the partitions of ``repartitionByRange`` they are the same in
@@ -30,9 +37,11 @@ def balanced_slices(population: DataFrame, *order: Column | str) -> Slicer:
     distributed like the rows to be sliced, such as a table before deduplication.
     """
     columns = (F.col(column) if isinstance(column, str) else column for column in order)
-    position = F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
+    position = F.struct(key, *(column.alias(f"_{index}") for index, column in enumerate(columns)))
     positions = population.select(position.alias("position"))
-    cuts, cuts_type = _sample_cuts(positions), ArrayType(positions.schema[0].dataType)
+    samples, cuts_type = _evenly_spaced(positions), ArrayType(positions.schema[0].dataType)
+    busy = {value for value, count in Counter(one.get(key) for one in samples).items() if count > 1}
+    cuts = [one for one in samples if one.get(key) in busy]
 
     def binary_search(rows: DataFrame) -> DataFrame:
         # Each step finds one more bit of the number of cuts that lie at or before the row.
@@ -43,16 +52,17 @@ def balanced_slices(population: DataFrame, *order: Column | str) -> Slicer:
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
         return rows.drop("_position")
 
-    return binary_search
+    is_busy = F.coalesce(F.col(key).isin(sorted(busy - {None})), F.lit(False))
+    return Slices(is_busy | (F.isnull(key) & F.lit(None in busy)), binary_search)
 
 
-def _sample_cuts(positions: DataFrame) -> list[dict]:
-    """Evenly spaced positions in rising order, as JSON values."""
+def _evenly_spaced(positions: DataFrame) -> list[dict]:
+    """Positions in rising order with a slice's worth of rows between them, as JSON values."""
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
     sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
-    cuts = F.filter(
+    spaced = F.filter(
         F.sort_array(F.collect_list("position")), lambda _, rank: rank % SAMPLES_PER_SLICE == 0
     )
     to_the_microsecond = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    return json.loads(sample.agg(F.to_json(cuts, to_the_microsecond)).first()[0])
+    return json.loads(sample.agg(F.to_json(spaced, to_the_microsecond)).first()[0])

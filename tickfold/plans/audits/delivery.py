@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.hashes import digest
@@ -34,13 +34,18 @@ def broker_lag(bronze: DataFrame, goal: int = SECOND) -> DataFrame:
         .groupBy(*keys, elapsed("ingested_at", "record_timestamp").alias("lag"))
         .count()
     )
-    conditions = {"untimed": lag.isNull(), "negative_lags": lag < 0, "slow_lags": lag >= goal}
+
+    def messages_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
     return (
         rank_histogram(histogram, keys, "lag", "count")
         .groupBy(*keys)
         .agg(
             F.sum(count).alias("messages"),
-            *(F.sum(F.when(met, count).otherwise(0)).alias(name) for name, met in conditions.items()),
+            messages_with(lag.isNull()).alias("untimed"),
+            messages_with(lag < 0).alias("negative_lags"),
+            messages_with(lag >= goal).alias("slow_lags"),
             exact_percentile("lag", 50).alias("p50_us"),
             exact_percentile("lag", 99).alias("p99_us"),
             F.max(lag).alias("max_us"),

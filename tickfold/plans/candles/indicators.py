@@ -115,7 +115,7 @@ def strength_and_range(deliveries: DataFrame, length: int = 14) -> DataFrame:
     moves, decay = F.col("number") - 1, (length - 1) / length
 
     def smoothed(value: Column) -> Decayed:
-        # The first result is a plain mean, so early values are raised by the decay they will suffer.
+        # The first result is a plain mean, so early values are raised to offset their decay.
         head_start = F.pow(F.lit(decay), F.least(moves - length, F.lit(0)))
         return Decayed(F.when(moves > 0, value * head_start / length).otherwise(0.0), decay)
 

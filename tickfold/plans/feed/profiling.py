@@ -87,7 +87,7 @@ def first_of_each_kind(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _key_drift(scope: str, members: Column, declared: Column) -> Column:
+def _key_drift(scope: str, present: Column, declared: Column) -> Column:
     def labelled(names: Column, drift: str) -> Column:
         return F.transform(
             names,
@@ -96,7 +96,6 @@ def _key_drift(scope: str, members: Column, declared: Column) -> Column:
             ),
         )
 
-    present = F.map_keys(members)
     return F.concat(
         labelled(F.array_except(present, declared), "extra"),
         labelled(F.array_except(declared, present), "missing"),
@@ -111,25 +110,38 @@ def key_drift(bronze: DataFrame) -> DataFrame:
     """Keys of payloads and trades that are undeclared or absent, how often, and from when to when.
 
     A key that holds null is present. A message counts once however many of its trades drift.
+    Messages are first counted by their lists of keys, of which a feed has few.
     """
     kind = F.col("event_type")
+    trade_keys = F.array_distinct(F.transform(trade_members(parse_shape), F.map_keys))
+    layouts = (
+        events(bronze, KINDS, MEMBERS, keep=[MESSAGE, "record_timestamp"], parse=parse_shape)
+        .groupBy(
+            kind,
+            F.map_keys("payload").alias("payload"),
+            F.when(kind == TICKER, trade_keys).alias("trades"),
+        )
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("record_timestamp").alias("first_seen"),
+            F.max("record_timestamp").alias("last_seen"),
+        )
+    )
     declared = F.coalesce(
         *(F.when(kind == name, _names(fields)) for name, fields in PAYLOAD_FIELDS.items())
     )
-    objects = F.array_compact(trade_members(parse_shape))
-    trades = F.coalesce(F.when(kind == TICKER, objects), F.array())
+    trades = F.coalesce(F.array_compact("trades"), F.array())
     findings = F.array_union(
         _key_drift("payload", F.col("payload"), declared),
         F.flatten(F.transform(trades, lambda one: _key_drift("trade", one, _names(TRADE_FIELDS)))),
     )
     return (
-        events(bronze, KINDS, MEMBERS, keep=[MESSAGE, "record_timestamp"], parse=parse_shape)
-        .select("event_type", "record_timestamp", F.inline(findings))
+        layouts.select("*", F.inline(findings))
         .groupBy("event_type", "scope", "field_name", "drift")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("record_timestamp").alias("first_seen"),
-            F.max("record_timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

@@ -4,7 +4,7 @@ Everything here is stateless and free of shuffles, and works on batches and stre
 ``keep`` names bronze columns to carry along, such as a record's position or its source file.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -96,13 +96,12 @@ def typed_candles(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def typed_products(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per product snapshot. The product is the payload's."""
-    products = events(bronze, [PRODUCT], text_struct(PRODUCT_TYPES), keep)
-    fields = (
-        read_as(F.col("payload")[name], data_type).alias(name)
-        for name, data_type in PRODUCT_TYPES.items()
-    )
+def typed_products(
+    bronze: DataFrame, keep: Sequence[str] = (), types: Mapping[str, str] = PRODUCT_TYPES
+) -> DataFrame:
+    """One row per snapshot, with the payload fields in ``types``. The product is the payload's."""
+    products = events(bronze, [PRODUCT], text_struct(types), keep)
+    fields = (read_as(F.col("payload")[name], kind).alias(name) for name, kind in types.items())
     return products.select(*keep, "event_type", "ingested_at", *fields)
 
 

@@ -18,7 +18,8 @@ def currency_links(products: DataFrame) -> DataFrame:
     Where a pair is listed both ways, a currency uses the listing of which it ``is_base``.
     """
     base, quote = F.col("base_currency_id"), F.col("quote_currency_id")
-    pairs = products.dropna(subset="product_id").filter((base != quote) & is_finite_positive("price"))
+    is_link = (base != quote) & is_finite_positive("price")
+    pairs = products.dropna(subset="product_id").filter(is_link)
     both_ways = F.stack(F.lit(2), base, quote, F.lit(True), quote, base, F.lit(False))
     directed = pairs.select(
         both_ways.alias("currency_id", "via_currency", "is_base"), "ingested_at", "price"

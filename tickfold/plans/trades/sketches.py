@@ -70,10 +70,11 @@ def hot_products(deliveries: DataFrame, share: float = 0.015, error: float = 0.0
     frequent = F.call_function(
         "approx_top_k", F.col("product_id"), F.lit(math.ceil(2 / share)), F.lit(counters)
     )
+    estimates = F.inline("frequent").alias("product_id", "estimated_rows")
     return (
         deliveries.groupBy(utc_date("ingested_at").alias("ingest_day"))
         .agg(frequent.alias("frequent"), F.count("*").alias("day_rows"))
-        .select("ingest_day", F.inline("frequent").alias("product_id", "estimated_rows"), "day_rows")
+        .select("ingest_day", estimates, "day_rows")
         .filter(F.col("estimated_rows") >= share * F.col("day_rows"))
     )
 

@@ -96,7 +96,7 @@ class TradeTypes:
     size: str
 
 
-# The stored history rounds prices to cents and can't hold a size of 100 or more.
+# The stored history has prices in whole cents and can't hold a size of 100 or more.
 NARROW = TradeTypes(price="decimal(18,2)", size="decimal(12,10)")
 # Eighteen digits each is the most at which price times size stays exact.
 WIDE = TradeTypes(price="decimal(18,8)", size="decimal(18,10)")

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit this package. Any other session gives the same results."""
+"""A Spark session with settings that suit this package. Results don't depend on them."""
 
 from pyspark.sql import SparkSession
 

@@ -43,6 +43,11 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def folders_with(self, name: str) -> list[str]:
+        """The names of the folders inside this one that hold something called ``name``."""
+        found = self._files.globStatus(self._path.suffix(f"/*/{name}")) or []
+        return [status.getPath().getParent().getName() for status in found]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

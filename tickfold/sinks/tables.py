@@ -6,8 +6,7 @@ batch that has been applied. Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +14,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickfold.sinks.files import Location
+from tickfold.sinks.scratch import materialized
 
 ROWS_PER_FILE = 5_000_000
 BATCH = "batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several writes use them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def partition_values(rows: DataFrame, partition: str) -> list[str | None]:
     """The distinct days or buckets in ``rows``, as text. Their number doesn't grow with traffic."""
     return [row[0] for row in rows.select(F.col(partition).cast("string")).distinct().collect()]
@@ -82,7 +72,9 @@ class Table:
 
     def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
         """The rows with these values of the first partition column. No other folder is listed."""
-        folders = sorted(self._folder_names(values) & set(self.data.names()))
+        return self._read_folders(sorted(self._folder_names(values) & set(self.data.names())))
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.data.path) if folders else self.spark.read
         return self._load(reader, *(f"{self.data.path}/{name}" for name in folders))
 
@@ -149,6 +141,16 @@ class AppendTable(BatchedTable):
         self._write(self._clustered(rows), self.data, "dynamic", BATCH)
         self._mark_applied(batch_id)
 
+    def partitions_of(self, batch_id: int) -> list[str | None]:
+        """The values of the partition column, as text, for which a batch has rows."""
+        stored = (name.partition("=")[2] for name in self.data.folders_with(f"{BATCH}={batch_id}"))
+        return [None if value == _NULL_PARTITION else value for value in stored]
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch of a partitioned table. No other folder is listed."""
+        name = f"{BATCH}={batch_id}"
+        return self._read_folders([f"{folder}/{name}" for folder in self.data.folders_with(name)])
+
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches, without those of an interrupted attempt at this one."""
         return self.read().filter(F.col(BATCH) < batch_id)
@@ -186,12 +188,12 @@ class MergeTable(BatchedTable):
         if self.is_new():
             self.commit(batch_id, changes)
             return
-        with cached(changes):
-            stored = self.read_partitions(partition_values(changes, self.partition_columns[0]))
-            changed = changes
+        with materialized(changes) as new:
+            stored = self.read_partitions(partition_values(new, self.partition_columns[0]))
+            kept = stored.join(new, list(keys), "left_anti")
             if reduce is not None:
-                changed = reduce(stored.join(changes, list(keys), "left_semi").unionByName(changes))
-            self.commit(batch_id, stored.join(changes, list(keys), "left_anti").unionByName(changed))
+                new = reduce(stored.join(new, list(keys), "left_semi").unionByName(new))
+            self.commit(batch_id, kept.unionByName(new))
 
     def commit(self, batch_id: int | str, rows: DataFrame, replaces: Iterable[str] = ()) -> None:
         """Store ``rows`` as the whole content of their partitions, for a batch it ``needs``.

@@ -74,10 +74,11 @@ class Warehouse:
         return self._start(name, writer.partitionBy(*partition_by))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, handle: Callable[[int, DataFrame], object]
     ) -> StreamingQuery:
-        """Pass each batch of a stream and its id to ``handle``; after a stop, the same again."""
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        """Pass each batch's id and rows to ``handle``. An interrupted batch is passed again."""
+        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: handle(batch_id, batch))
+        return self._start(name, writer.outputMode("update"))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = Location(self.spark, f"{self.checkpoints_root}/{name}")

@@ -14,11 +14,11 @@ from tickfold.functions.times import (
     utc_date,
 )
 from tickfold.plans.candles.charts import bar_prices, roll_up
-from tickfold.plans.candles.series import newest_candles
-from tickfold.sinks.tables import BATCH, cached
+from tickfold.plans.candles.series import CANDLE_KEY, VERSION_ORDER, newest_candles
+from tickfold.sinks.tables import BATCH
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import stream_table
-from tickfold.streaming.event_log import EventLog, Reach
+from tickfold.streaming.event_log import EventLog
 from tickfold.streaming.trades import is_on_time
 
 HOURLY_BARS = "gold_live_ohlc_hourly"
@@ -41,11 +41,9 @@ def start_hourly_bars(warehouse: Warehouse, candles: DataFrame) -> StreamingQuer
     bars = warehouse.merge_table(HOURLY_BARS, "day")
     keys, hour = ["time_hour", "product_id"], bucket_start("start", HOUR)
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_candles(batch)) as arrived:
-            reach = Reach.of(arrived, log.time)
-            log.add(batch_id, arrived)
-        versions = newest_candles(log.within(reach), last_batch=F.max(BATCH))
+    def advance(batch_id: int, batch: DataFrame) -> None:
+        arrived = log.add(batch_id, batch)
+        versions = newest_candles(log.around(arrived, "start"), last_batch=F.max(BATCH))
         rebuilt = roll_up(versions, hour.alias("time_hour"), last_batch=F.max("last_batch"))
         touched = rebuilt.filter(F.col("last_batch") == batch_id).select(
             *keys,
@@ -56,7 +54,8 @@ def start_hourly_bars(warehouse: Warehouse, candles: DataFrame) -> StreamingQuer
         )
         bars.merge(batch_id, touched, keys)
 
-    return warehouse.for_each_batch(HOURLY_BARS, candles, advance)
+    keyed = candles.dropna(subset=CANDLE_KEY).select(*CANDLE_KEY, *VERSION_ORDER)
+    return warehouse.for_each_batch(HOURLY_BARS, keyed, advance)
 
 
 def match_minutes(trades: DataFrame, candles: DataFrame) -> DataFrame:
@@ -90,19 +89,17 @@ def start_trade_matching(
     trade_log = EventLog(warehouse, f"{MATCHES}_trades", "trade_timestamp")
     candle_log = EventLog(warehouse, f"{MATCHES}_candles", "start")
     matches = warehouse.append_table(MATCHES)
-    is_trade, own_time = F.isnull("start"), F.coalesce("trade_timestamp", "start")
-    partner_times = F.array(shift(own_time, -MINUTE), shift(own_time, MINUTE))
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            reach = Reach.of(batch.select(F.explode(partner_times).alias("time")), "time")
-            arrived_trades = batch.filter(is_trade).select(*_TRADE_COLUMNS)
-            arrived_candles = batch.filter(~is_trade).select(*_CANDLE_COLUMNS)
-            new_trades = trade_log.add_unseen(batch_id, arrived_trades, reach)
-            new_candles = candle_log.add_unseen(batch_id, arrived_candles, reach)
-        waiting_trades = trade_log.within(reach).filter(F.col(BATCH) < batch_id)
-        found = match_minutes(new_trades, candle_log.within(reach))
-        matches.append(batch_id, found.unionByName(match_minutes(waiting_trades, new_candles)))
+    is_trade = F.isnull("start")
+
+    def advance(batch_id: int, batch: DataFrame) -> None:
+        new_trades = trade_log.add_unseen(batch_id, batch.filter(is_trade).select(*_TRADE_COLUMNS))
+        new_candles = candle_log.add_unseen(
+            batch_id, batch.filter(~is_trade).select(*_CANDLE_COLUMNS)
+        )
+        known_candles = candle_log.around(new_trades, "trade_timestamp", margin=-MINUTE)
+        known_trades = trade_log.around(new_candles, "start", margin=MINUTE)
+        waited = match_minutes(known_trades.filter(F.col(BATCH) < batch_id), new_candles)
+        matches.append(batch_id, match_minutes(new_trades, known_candles).unionByName(waited))
 
     prompt_trades = trades.filter(is_on_time(allowed_delay)).select(*_TRADE_COLUMNS)
     finished = candles.filter(elapsed("start", "ingested_at").between(MINUTE, allowed_delay))

@@ -1,42 +1,26 @@
 """What a stream has seen so far, kept as a table and looked up by event time."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.times import HOUR, bucket_number, utc_date
+from tickfold.functions.times import HOUR, bucket_number, shift, utc_date
+from tickfold.sinks.scratch import materialized
 from tickfold.sinks.tables import BATCH
 from tickfold.sinks.warehouse import Warehouse
 
 _DAY, _HOUR = "event_day", "event_hour"
 
 
-def _with_time_keys(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumns({_DAY: utc_date(time), _HOUR: bucket_number(time, HOUR)})
-
-
-@dataclass(frozen=True)
-class Reach:
-    """The days and hours that a batch touches. The calendar bounds them, not the traffic."""
+def _time_keys(time: str) -> dict[str, Column]:
+    return {_DAY: utc_date(time), _HOUR: bucket_number(time, HOUR)}
 
-    days: frozenset[str | None]
-    hours: frozenset[int | None]
 
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> "Reach":
-        """Where the column ``time`` of ``rows`` falls."""
-        keys = _with_time_keys(rows, time).select(_DAY, _HOUR).distinct()
-        found = keys.withColumn(_DAY, F.col(_DAY).cast("string")).collect()
-        return cls(frozenset(day for day, _ in found), frozenset(hour for _, hour in found))
-
-    def hour_filter(self) -> str:
-        """The hours as SQL ranges. Parquet would widen a long list of values to a single range."""
-        hours = self.hours - {None}
-        firsts = sorted(hour for hour in hours if hour - 1 not in hours)
-        lasts = sorted(hour for hour in hours if hour + 1 not in hours)
-        ranges = (f"{_HOUR} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts))
-        return " OR ".join([f"{_HOUR} IS NULL", *ranges])
+def _in_hours(hours: set[int]) -> str:
+    """A filter with a range per run of hours. Parquet would widen a long list to a single range."""
+    firsts = sorted(hour for hour in hours if hour - 1 not in hours)
+    lasts = sorted(hour for hour in hours if hour + 1 not in hours)
+    ranges = (f"{_HOUR} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts))
+    return " OR ".join([f"{_HOUR} IS NULL", *ranges])
 
 
 class EventLog:
@@ -46,26 +30,34 @@ class EventLog:
         self.table = warehouse.append_table(name, _DAY)
         self.time = time
 
-    def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Log a batch, once."""
-        self.table.append(batch_id, _with_time_keys(rows, self.time))
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Log a batch unless that was done, and return it as logged."""
+        self.table.append(batch_id, rows.withColumns(_time_keys(self.time)))
+        return self.table.read_batch(batch_id).select(*rows.columns)
 
-    def add_unseen(self, batch_id: int, rows: DataFrame, reach: Reach) -> DataFrame:
+    def add_unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Log and return the distinct rows that no earlier batch had. Null equals null.
 
         A batch that is repeated after a stop gets the same answer as the first time.
         """
-        unseen = rows.distinct().alias("new")
-        if not self.table.is_new():
-            seen = self.within(reach).filter(F.col(BATCH) < batch_id).alias("old")
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
-            unseen = unseen.join(seen, same, "left_anti")
-        self.add(batch_id, unseen)
-        return self.within(reach).filter(F.col(BATCH) == batch_id).select(*rows.columns)
-
-    def within(self, reach: Reach) -> DataFrame:
-        """The logged rows in those hours, each with its ``batch``."""
-        return self.table.read_partitions(reach.days).filter(reach.hour_filter()).drop(_DAY, _HOUR)
+        if self.table.is_new() or self.table.has_applied(batch_id):
+            return self.add(batch_id, rows.distinct())
+        with materialized(rows.distinct()) as arrived:
+            seen = self.around(arrived, self.time).filter(F.col(BATCH) < batch_id)
+            same = [arrived[name].eqNullSafe(seen[name]) for name in rows.columns]
+            return self.add(batch_id, arrived.join(seen, same, "left_anti"))
+
+    def around(self, rows: DataFrame, time: str, margin: int = 0) -> DataFrame:
+        """The logged rows, with their ``batch``, of the hours that ``time`` of ``rows`` falls in.
+
+        With a ``margin`` of under an hour, also of the hours that ``time + margin`` falls in.
+        Only the hours are collected; the calendar bounds their number, not the traffic.
+        """
+        times = rows.select(F.explode(F.array(time, shift(time, margin))).alias(time))
+        hours = times.withColumns(_time_keys(time)).drop(time).distinct()
+        touched = hours.withColumn(_DAY, F.col(_DAY).cast("string")).collect()
+        days = self.table.read_partitions(day for day, _ in touched)
+        return days.filter(_in_hours({hour for day, hour in touched if day})).drop(_DAY, _HOUR)
 
     def read(self) -> DataFrame:
         """All logged rows."""

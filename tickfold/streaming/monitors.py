@@ -28,7 +28,7 @@ def _store_updates(
     """Upsert the groups of a streaming aggregate that each batch changes."""
     table = warehouse.merge_table(name, partition_by)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(batch_id: int, changed: DataFrame) -> None:
         if table.needs(batch_id):
             table.merge(batch_id, changed, keys)
         else:
@@ -139,7 +139,7 @@ def start_price_alerts(
             utc_date("alert_hour").alias("day"),
         )
 
-    def raise_alerts(found: DataFrame, batch_id: int) -> None:
+    def raise_alerts(batch_id: int, found: DataFrame) -> None:
         alerts = fold(found.withColumn("raised_in_batch", F.lit(batch_id).cast("bigint")))
         table.merge(batch_id, alerts, keys, fold)
 

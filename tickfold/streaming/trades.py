@@ -16,11 +16,11 @@ from tickfold.functions.times import (
 )
 from tickfold.functions.trades import total_volume, traded_value
 from tickfold.plans.feed.silver import TRADES
-from tickfold.sinks.tables import cached, partition_values
+from tickfold.sinks.tables import partition_values
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import stream_table
 from tickfold.sources.records import stream_bronze
-from tickfold.streaming.event_log import EventLog, Reach
+from tickfold.streaming.event_log import EventLog
 
 DISTINCT_TRADES = "distinct_trades"
 SLIDING_VWAP = "sliding_vwap"
@@ -39,13 +39,8 @@ def is_on_time(allowed_delay: int = HOUR) -> Column:
 def start_deduplication(warehouse: Warehouse, trades: DataFrame) -> StreamingQuery:
     """Append each trade in the batch that first delivers it. An amended trade is a further row."""
     log = EventLog(warehouse, DISTINCT_TRADES, "trade_timestamp")
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            log.add_unseen(batch_id, batch, Reach.of(batch, log.time))
-
     content = trades.select("product_id", "trade_id", "trade_timestamp", "side", "price", "size")
-    return warehouse.for_each_batch(DISTINCT_TRADES, content, append_unseen)
+    return warehouse.for_each_batch(DISTINCT_TRADES, content, log.add_unseen)
 
 
 def _sum_windows(parts: DataFrame) -> DataFrame:
@@ -60,7 +55,8 @@ def _sum_windows(parts: DataFrame) -> DataFrame:
 
 def sliding_windows(trades: DataFrame, slide: int, slides_per_window: int) -> DataFrame:
     """Totals and VWAP per product and window. Trades are summed per slide before being repeated."""
-    slides = trades.groupBy("product_id", bucket_start("trade_timestamp", slide).alias("slide")).agg(
+    slide_start = bucket_start("trade_timestamp", slide).alias("slide")
+    slides = trades.groupBy("product_id", slide_start).agg(
         F.count("*").alias("trade_count"),
         F.sum("size").alias("volume"),
         F.sum(traded_value()).alias("value"),
@@ -86,11 +82,11 @@ def start_sliding_vwap(
     log = EventLog(warehouse, f"{SLIDING_VWAP}_trades", "trade_timestamp")
     late = warehouse.append_table(LATE_TRADES)
     windows = warehouse.merge_table(SLIDING_VWAP, "day")
+    on_time = is_on_time(allowed_delay)
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        late.append(batch_id, batch.filter(~is_on_time(allowed_delay)))
-        with cached(batch.filter(is_on_time(allowed_delay)).select(*_IDENTITY)) as on_time:
-            unseen = log.add_unseen(batch_id, on_time, Reach.of(on_time, log.time))
+    def advance(batch_id: int, batch: DataFrame) -> None:
+        late.append(batch_id, batch.filter(~on_time))
+        unseen = log.add_unseen(batch_id, batch.filter(on_time).select(*_IDENTITY))
         increments = sliding_windows(unseen, slide, slides_per_window)
         windows.merge(batch_id, increments, ["product_id", "window_start"], _sum_windows)
 
@@ -133,7 +129,9 @@ def _join_up(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def start_sessions(warehouse: Warehouse, trades: DataFrame, gap: int = 5 * MINUTE) -> StreamingQuery:
+def start_sessions(
+    warehouse: Warehouse, trades: DataFrame, gap: int = 5 * MINUTE
+) -> StreamingQuery:
     """Keep each product's bursts of trades that no pause longer than ``gap`` interrupts.
 
     Sessions are stored by the day they end, since a trade can only affect those that end no more
@@ -142,11 +140,10 @@ def start_sessions(warehouse: Warehouse, trades: DataFrame, gap: int = 5 * MINUT
     log = EventLog(warehouse, f"{SESSIONS}_trades", "trade_timestamp")
     sessions = warehouse.merge_table(SESSIONS, "end_day")
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
+    def advance(batch_id: int, batch: DataFrame) -> None:
         if not sessions.needs(batch_id):
             return
-        with cached(batch):
-            unseen = log.add_unseen(batch_id, batch, Reach.of(batch, log.time))
+        unseen = log.add_unseen(batch_id, batch)
         pieces, days = _bursts(unseen, gap), []
         if not sessions.is_new():
             reached = unseen.select(utc_date(shift("trade_timestamp", -gap)).alias("day"))
