@@ -15,6 +15,7 @@ def spark():
     # A zone with a half-hour offset and daylight saving exposes any reliance on the session's.
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

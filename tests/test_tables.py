@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, data_files
-from tickfold.sinks.scratch import CHECKPOINT_SETTING, materialize
+from tickfold.scratch import CHECKPOINT_SETTING, materialize
 from tickfold.sinks.tables import Table
 
 

@@ -1,5 +1,7 @@
 """Strict JSON and typed values. The broken text here is made up for the tests."""
 
+import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -26,6 +28,40 @@ def test_only_a_single_strict_object_is_well_formed(spark):
     assert evaluate(spark, lambda text: parse_values(text, "a string").isNotNull(), cases) == cases
 
 
+def test_randomly_damaged_messages_read_as_they_do_in_plain_python(spark):
+    sound = '{"a": "x\\"1.5,", "p": [{"b": 1.50}, {"b": -2e3}], "z": {"y": [true, null, 0.5]}}'
+    dice = random.Random(7)
+
+    def damaged():
+        text = sound
+        for _ in range(dice.randrange(1, 3)):
+            start = dice.randrange(len(text))
+            patch = dice.choice(["", "", *'{}[]",:.-0e\\ ', "{}", "[]", '"s"', "7"])
+            text = text[:start] + patch + text[start + dice.choice([0, 1, 1, 4, 11]) :]
+        return text
+
+    def expected(text):
+        try:
+            value = json.loads(text, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        elements = value.get("p") if isinstance(value.get("p"), list) else []
+        return [value.get("a"), *(one.get("b") for one in elements if isinstance(one, dict))]
+
+    def read(text):
+        parsed = parse_values(text, "a string, p array<struct<b string>>")
+        members = F.coalesce(F.array_compact(parsed["p"])["b"], F.array())
+        return F.when(parsed.isNotNull(), F.array_prepend(members, parsed["a"]))
+
+    def as_text(value):
+        return json.dumps(value) if isinstance(value, (dict, list)) else value
+
+    readings = {text: expected(text) for text in (damaged() for _ in range(20_000))}
+    cases = {text: values and list(map(as_text, values)) for text, values in readings.items()}
+    results = evaluate(spark, read, cases)
+    assert [(text, results[text]) for text in cases if results[text] != cases[text]] == []
+
+
 def test_bare_numbers_read_as_written(spark):
     cases = {
         '{"a": 0.000000010}': "0.000000010",

@@ -14,6 +14,7 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER_TOKEN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 _VALUE_END = r"\s*+[,}\]]"
+_BARE_FRACTION = rf"[:,\[]\s*+-?\d++[.eE][\d.eE+-]*+{_VALUE_END}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,10 +32,9 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _quote_numbers(text: Column) -> Column:
     """Turn bare numbers into strings if any is a fraction, so that they stay as written."""
-    bare_fraction = rf"[:,\[]\s*+-?\d++[.eE][\d.eE+-]*+{_VALUE_END}"
     up_to_number = rf'\G((?:[^"\d-]++|{STRING_TOKEN})*+)({NUMBER_TOKEN})(?={_VALUE_END})'
     quoted = F.regexp_replace(text, up_to_number, '$1"$2"')
-    return F.when(text.rlike(bare_fraction), quoted).otherwise(text)
+    return F.when(text.rlike(_BARE_FRACTION), quoted).otherwise(text)
 
 
 def parse_exact(text: Column, fields: str) -> Column:

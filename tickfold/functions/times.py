@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import floor_div
+from tickfold.functions.values import floor_div
 
 # Durations, in microseconds.
 SECOND = 1_000_000

@@ -1,4 +1,8 @@
-"""Arithmetic that gives null or false on bad values instead of raising."""
+"""Tests of values, and arithmetic that gives null on bad ones instead of raising."""
+
+import operator
+import sys
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,17 +12,20 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for the infinities and for NaN, which Spark ranks above them."""
-    return F.abs(value) < float("inf")
+    return _column(value).between(-sys.float_info.max, sys.float_info.max)
 
 
 def is_finite_positive(*values: Column | str) -> Column:
     """Whether every one of ``values`` is usable as a price or an amount."""
-    usable = F.lit(True)
-    for value in values:
-        usable &= (_column(value) > 0) & is_finite(value)
-    return usable
+    usable = ((value > 0) & (value <= sys.float_info.max) for value in map(_column, values))
+    return reduce(operator.and_, usable)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -8,8 +8,8 @@ or too large for its type becomes null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite
 from tickfold.functions.times import SECOND
+from tickfold.functions.values import is_finite
 
 _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?\z"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.hashes import digest
 from tickfold.functions.json import parse_exact
+from tickfold.functions.values import is_known
 from tickfold.functions.wire import read_decimal
 from tickfold.jobs.fan_out import await_rule_counts, start_silver
 from tickfold.plans.feed.envelopes import envelopes
@@ -87,7 +88,7 @@ def precision_loss(bronze: DataFrame) -> DataFrame:
     narrow, wide = F.col("narrow"), F.col("wide")
     return (
         raw_trades(bronze)
-        .dropna(subset="product_id")
+        .filter(is_known("product_id"))
         .withColumns({"narrow": reading(NARROW), "wide": reading(WIDE)})
         .groupBy("product_id")
         .agg(

@@ -19,7 +19,7 @@ from tickfold.operators.expectations import enforce
 from tickfold.plans.feed.routing import payload_members, trade_members
 from tickfold.plans.feed.silver import SILVER_TABLES, SilverTable, raw_trades, type_trades
 from tickfold.schemas import MESSAGE, PAYLOAD_FIELDS, TICKER, TRADE_FIELDS
-from tickfold.sinks.scratch import materialized
+from tickfold.scratch import materialized
 from tickfold.sinks.tables import AppendTable
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.records import stream_bronze

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.jobs.concurrency import side_by_side
 from tickfold.operators.expectations import Action, enforce, is_rejected, with_action
 from tickfold.plans.feed.silver import SILVER_TABLES, SilverTable
-from tickfold.sinks.scratch import materialized
+from tickfold.scratch import materialized
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.capture import split_lines
 from tickfold.sources.dataset import stream_table

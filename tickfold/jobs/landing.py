@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.functions.times import utc_date
 from tickfold.plans.feed.routing import dead_letters
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.capture import stream_lines
@@ -15,14 +14,17 @@ BRONZE = "bronze_ingest"
 BRONZE_FILES = "bronze_files"
 PREVIEW = "bronze_preview"
 DEAD_LETTERS = "dead_letters"
-ARRIVAL_DAY = "arrival_day"
+RUN_NUMBER = "run_number"
 
 
-def start_landing(warehouse: Warehouse, records: DataFrame, **labels: int) -> StreamingQuery:
-    """Append broker records to bronze, partitioned by arrival day and any constant ``labels``."""
-    rows = land(records).withColumn(ARRIVAL_DAY, utc_date("record_timestamp"))
-    labelled = rows.withColumns({name: F.lit(value) for name, value in labels.items()})
-    return warehouse.append_stream(BRONZE, labelled, ARRIVAL_DAY, *labels)
+def start_landing(
+    warehouse: Warehouse, records: DataFrame, run_number: int | None = None
+) -> StreamingQuery:
+    """Append broker records to bronze. A table that scheduled runs feed has a folder per run."""
+    if run_number is None:
+        return warehouse.append_stream(BRONZE, land(records))
+    rows = land(records).withColumn(RUN_NUMBER, F.lit(run_number))
+    return warehouse.append_stream(BRONZE, rows, RUN_NUMBER)
 
 
 def start_file_landing(warehouse: Warehouse, capture_root: str) -> StreamingQuery:
@@ -45,7 +47,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after landing the whole topic."""
     warehouse = Warehouse.scratch(spark)
     start_landing(warehouse, stream_table(spark, data_dir, "topic_records")).awaitTermination()
-    return warehouse.read(BRONZE).drop(ARRIVAL_DAY)
+    return warehouse.read(BRONZE)
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.jobs.concurrency import side_by_side
 from tickfold.jobs.fan_out import await_rule_counts, start_silver
-from tickfold.jobs.landing import BRONZE, start_landing
+from tickfold.jobs.landing import BRONZE, RUN_NUMBER, start_landing
 from tickfold.plans.feed.silver import CANDLES, PRODUCTS, SILVER_TABLES, TRADES, SilverTable
 from tickfold.plans.gold.market import market_summary
 from tickfold.plans.gold.ohlc import hourly_ohlc
@@ -28,7 +28,6 @@ from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import stream_table
 
 RUN_LOG = "run_log"
-RUN_NUMBER = "run_number"
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from tickfold.operators.ranking import greatest_per_key, varies
 from tickfold.plans.candles.series import CANDLE_KEY, VERSION_ORDER, newest_candles
 from tickfold.plans.feed.silver import CANDLES, TRADES
 from tickfold.plans.trades.unique import DELIVERY_ORDER, TRADE_KEY, unique_trades
-from tickfold.sinks.scratch import materialized
+from tickfold.scratch import materialized
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -35,7 +35,7 @@ class TradeLedger:
         if not self.table.needs(batch_id):
             return
         trades = unique_trades(
-            deliveries, deliveries_of=F.count("*"), first_ingested_at=F.min("ingested_at")
+            deliveries, deliveries=F.count("*"), first_ingested_at=F.min("ingested_at")
         ).withColumns({"seen_in": F.lit(source), "home_day": utc_date("first_ingested_at")})
         if self.table.is_new():
             self.table.commit(batch_id, trades)
@@ -54,7 +54,7 @@ class TradeLedger:
     def _fold(trades: DataFrame) -> DataFrame:
         return unique_trades(
             trades,
-            deliveries_of=F.sum("deliveries_of"),
+            deliveries=F.sum("deliveries"),
             first_ingested_at=F.min("first_ingested_at"),
             seen_in=F.when(varies("seen_in"), "both").otherwise(F.min("seen_in")),
             home_day=F.min("home_day"),
@@ -69,12 +69,7 @@ class TradeLedger:
     def read(self) -> DataFrame:
         """The stored trades."""
         return self.table.read().select(
-            "product_id",
-            "trade_id",
-            *DELIVERY_ORDER,
-            F.col("deliveries_of").alias("deliveries"),
-            "first_ingested_at",
-            "seen_in",
+            "product_id", "trade_id", *DELIVERY_ORDER, "deliveries", "first_ingested_at", "seen_in"
         )
 
 

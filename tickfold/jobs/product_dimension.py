@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.hashes import hash_bucket
 from tickfold.functions.times import HOUR, bucket_number
+from tickfold.functions.values import is_known
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, previous, row_number, running
 from tickfold.operators.slices import fixed_slices
 from tickfold.plans.feed.silver import PRODUCTS
-from tickfold.sinks.scratch import materialized
+from tickfold.scratch import materialized
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -24,7 +25,7 @@ _HISTORY_BATCH = -1
 
 def tracked_settings(snapshots: DataFrame) -> DataFrame:
     """The tracked columns of the snapshots that have a product and a time."""
-    return snapshots.dropna(subset=_SNAPSHOT_KEY).select(*_SNAPSHOT_KEY, *TRACKED)
+    return snapshots.filter(is_known(*_SNAPSHOT_KEY)).select(*_SNAPSHOT_KEY, *TRACKED)
 
 
 def setting_changes(settings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.plans.feed.envelopes import envelopes
-from tickfold.sinks.scratch import scratch_folder
+from tickfold.scratch import scratch_folder
 from tickfold.sources.dataset import read_table
 from tickfold.sources.kafka import KafkaTopic
 

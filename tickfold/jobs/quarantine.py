@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickfold.operators.expectations import Action, broken_names, with_action
 from tickfold.plans.feed.silver import TRADES, raw_trades, type_trades
 from tickfold.schemas import POSITION, TRADE_FIELDS
-from tickfold.sinks.scratch import cached
+from tickfold.scratch import cached
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.records import stream_bronze
 

@@ -10,12 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite, is_finite_positive, ratio
 from tickfold.functions.times import HOUR, bucket_start
 from tickfold.functions.trades import signed
+from tickfold.functions.values import is_finite, is_finite_positive, ratio
 from tickfold.models.regimes import hourly_moves
 from tickfold.plans.trades.unique import timed_trades
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 
 FEATURES = ("log_return", "log_range", "log_volume", "spread_bps", "order_flow")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.shipping import ship_with_tasks
 from tickfold.plans.candles.series import daily_return_arrays
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 
 ship_with_tasks(__name__)

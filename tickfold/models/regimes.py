@@ -4,12 +4,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.times import HOUR, bucket_start
+from tickfold.functions.values import is_finite_positive
 from tickfold.models.training import with_feature_vector
 from tickfold.plans.candles.charts import roll_up
 from tickfold.plans.candles.series import newest_candles
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 
 FEATURES = ("log_range", "log_return", "log_activity")

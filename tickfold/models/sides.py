@@ -8,13 +8,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive, ratio
 from tickfold.functions.times import MINUTE, bucket_number
 from tickfold.functions.trades import BUY, SELL
+from tickfold.functions.values import is_finite_positive, ratio
 from tickfold.models.training import DEFAULT_CUTOFF, LinearScore
 from tickfold.operators.joins import lookup_join
 from tickfold.plans.trades.unique import timed_trades
-from tickfold.sinks.scratch import cached, materialize
+from tickfold.scratch import cached, materialize
 from tickfold.sources.dataset import read_table
 
 logger = logging.getLogger(__name__)

@@ -13,13 +13,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive, ratio
 from tickfold.functions.times import MINUTE, elapsed
+from tickfold.functions.values import is_finite_positive, ratio
 from tickfold.models.training import DEFAULT_CUTOFF, LinearScore
 from tickfold.operators.running import Running, Span, row_number
 from tickfold.operators.trailing import over_trailing_rows
 from tickfold.plans.candles.series import along_series, newest_candles
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 
 logger = logging.getLogger(__name__)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.values import is_known
 from tickfold.operators.running import Running, running
 from tickfold.operators.slices import Slices
 
@@ -23,9 +24,8 @@ def asof_join(
     of ``rows``, which is null, and so least, in the versions.
     """
     content = [name for name in versions.columns if name not in (key, time)]
-    marks = versions.dropna(subset=[key, time]).select(
-        key, time, F.struct(time, *content).alias(MATCH)
-    )
+    version = F.when(is_known(key, time), F.struct(time, *content))
+    marks = versions.select(key, time, version.alias(MATCH))
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     latest = {MATCH: Running(F.max, F.col(MATCH))}
     return running(merged, [key], [time], slices, latest).filter("_asks").drop("_asks")

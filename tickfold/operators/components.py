@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.shipping import ship_with_tasks
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 
 ship_with_tasks(__name__)
 

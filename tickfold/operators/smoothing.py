@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import floor_div
+from tickfold.functions.values import floor_div
 from tickfold.operators.trailing import BLOCK_ROWS
 
 # How far weights may shrink within a block; it leaves most of a double's range to the values.

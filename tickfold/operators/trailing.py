@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import floor_div
+from tickfold.functions.values import floor_div
 
 BLOCK_ROWS = 4096
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import floor_div, is_finite_positive
 from tickfold.functions.times import DAY, MINUTE, bucket_number, bucket_start, elapsed, utc_date
+from tickfold.functions.values import floor_div, is_finite_positive, is_known
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.ranking import varies
@@ -44,13 +44,13 @@ def uncovered_stretches(candles: DataFrame, trades: DataFrame) -> DataFrame:
     uncovered minutes are counted, so there is no range join.
     """
     days = fixed_slices(floor_div("minute", DAY // MINUTE))
-    covered = candles.dropna(subset=CANDLE_KEY).select(
+    covered = candles.filter(is_known(*CANDLE_KEY)).select(
         "product_id", bucket_number("start", MINUTE).alias("minute")
     )
     gaps = integer_gaps(covered.distinct(), ["product_id"], "minute", days).select(
         "product_id", F.col("first_missing").alias("minute"), "missing_count"
     )
-    traded = trades.dropna(subset="trade_timestamp").select(
+    traded = trades.filter(is_known("trade_timestamp")).select(
         "product_id", "trade_id", bucket_number("trade_timestamp", MINUTE).alias("minute")
     )
     gap = F.col(MATCH)

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.hashes import digest
 from tickfold.functions.json import parse_exact
-from tickfold.functions.numbers import floor_div
 from tickfold.functions.times import HOUR, SECOND, bucket_start, elapsed
+from tickfold.functions.values import floor_div, is_known
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.quantiles import exact_percentile, rank_histogram
 from tickfold.operators.running import Running, running
@@ -17,7 +17,7 @@ from tickfold.operators.slices import balanced_slices, fixed_slices
 from tickfold.plans.feed.envelopes import is_usable
 from tickfold.plans.feed.routing import events
 from tickfold.schemas import KINDS, POSITION
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import read_bronze
 
@@ -53,16 +53,9 @@ def broker_lag(bronze: DataFrame, goal: int = SECOND) -> DataFrame:
     )
 
 
-def partition_health(records: DataFrame) -> DataFrame:
-    """Per partition, the holes in its offsets and how many of its messages were seen before."""
-    has_content = F.octet_length("record_value") > 0
-    extent = records.groupBy("record_partition").agg(
-        F.count("*").alias("records"),
-        F.min("record_offset").alias("first_offset"),
-        F.max("record_offset").alias("last_offset"),
-    )
+def _offset_holes(records: DataFrame) -> DataFrame:
     slices = fixed_slices(floor_div("record_offset", _OFFSETS_PER_SLICE))
-    holes = (
+    return (
         integer_gaps(records.select(*POSITION), ["record_partition"], "record_offset", slices)
         .groupBy("record_partition")
         .agg(
@@ -71,26 +64,34 @@ def partition_health(records: DataFrame) -> DataFrame:
             F.max("missing_count").alias("longest_hole"),
         )
     )
-    sightings = (
-        records.filter(has_content)
-        .groupBy(digest("record_value").alias("content"), "record_partition")
-        .agg(F.count("*").alias("copies"), F.min("record_timestamp").alias("first_at"))
-    )
-    # Every copy counts as resent, less one in the partition that had the message first.
-    first = F.min(F.struct("first_at", "record_partition", "copies"))["record_partition"]
-    originals = sightings.groupBy("content").agg(
-        first.alias("record_partition"), F.lit(-1).alias("copies")
+
+
+def partition_health(records: DataFrame) -> DataFrame:
+    """Per partition, the holes in its offsets and how many of its messages were seen before.
+
+    Messages are read once and shuffled as digests, with one row per partition that has a copy.
+    """
+    content = F.when(F.octet_length("record_value") > 0, digest("record_value"))
+    sightings = records.groupBy(content.alias("content"), "record_partition").agg(
+        F.count("*").alias("copies"),
+        F.min("record_timestamp").alias("first_at"),
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
     )
-    resent = (
-        sightings.unionByName(originals, allowMissingColumns=True)
+    by_arrival = Window.partitionBy("content").orderBy("first_at", "record_partition")
+    originals = F.when(F.row_number().over(by_arrival) == 1, 1).otherwise(0)
+    partitions = (
+        sightings.withColumn("resent", F.when(is_known("content"), F.col("copies") - originals))
         .groupBy("record_partition")
-        .agg(F.sum("copies").alias("resent_records"))
-    )
-    return (
-        extent.join(holes, "record_partition", "left")
-        .join(resent, "record_partition", "left")
-        .fillna(0)
+        .agg(
+            F.sum("copies").alias("records"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum("resent").alias("resent_records"),
+        )
     )
+    health = partitions.join(_offset_holes(records), "record_partition", "left").fillna(0)
+    return health.selectExpr("* EXCEPT (resent_records)", "resent_records")
 
 
 def failure_runs(responses: DataFrame) -> DataFrame:
@@ -136,8 +137,12 @@ def freshness(feeds: Mapping[str, DataFrame], stale_after_seconds: int = 3600) -
         )
         for name in feeds
     )
-    deliveries = reduce(DataFrame.unionByName, tagged)
-    now = deliveries.agg(F.max("ingested_at")).scalar()
+    products = materialize(
+        reduce(DataFrame.unionByName, tagged)
+        .groupBy("product_id")
+        .agg(F.array(*per_feed).alias("feeds"), F.max("ingested_at").alias("latest"))
+    )
+    now = products.agg(F.max("latest")).scalar()
     status = (
         F.when(F.col("row_count") == 0, "absent")
         .when(F.isnull("age_seconds"), "untimed")
@@ -145,9 +150,7 @@ def freshness(feeds: Mapping[str, DataFrame], stale_after_seconds: int = 3600) -
         .otherwise("fresh")
     )
     return (
-        deliveries.dropna(subset="product_id")
-        .groupBy("product_id")
-        .agg(F.array(*per_feed).alias("feeds"))
+        products.filter(is_known("product_id"))
         .select("product_id", F.inline("feeds"))
         .withColumn("age_seconds", floor_div(elapsed("last_ingested_at", now), SECOND))
         .withColumn("status", status)

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import ratio
 from tickfold.functions.times import HOUR, bucket_number, utc_date
 from tickfold.functions.trades import total_volume
+from tickfold.functions.values import is_known, ratio
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.ranking import varies
 from tickfold.operators.slices import balanced_slices
@@ -22,7 +22,7 @@ def repeat_inflation(deliveries: DataFrame) -> DataFrame:
     """
     trades = unique_trades(
         deliveries,
-        deliveries_of=F.count("*"),
+        deliveries=F.count("*"),
         delivered=F.sum("size"),
         conflicting=varies("trade_timestamp", "price", "size", "side"),
     )
@@ -30,7 +30,7 @@ def repeat_inflation(deliveries: DataFrame) -> DataFrame:
         trades.groupBy("product_id", utc_date("trade_timestamp").alias("trade_day"))
         .agg(
             F.count("*").alias("trade_count"),
-            F.sum("deliveries_of").alias("deliveries"),
+            F.sum("deliveries").alias("deliveries"),
             F.count_if("conflicting").alias("conflicting_trades"),
             F.sum("size").alias("true_volume"),
             total_volume("delivered").alias("delivered_volume"),
@@ -44,7 +44,7 @@ def missing_ids(deliveries: DataFrame) -> DataFrame:
     number = F.when(F.col("trade_id").rlike(r"\A\d{1,18}\z"), F.col("trade_id").try_cast("bigint"))
     numbered = deliveries.withColumn("number", number)
     ids = (
-        numbered.dropna(subset="number")
+        numbered.filter(is_known("number"))
         .groupBy("product_id", "number")
         .agg(F.min("trade_timestamp").alias("earliest"), F.max("trade_timestamp").alias("latest"))
     )

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.times import HOUR, MINUTE, bucket_number, bucket_start, utc_date
+from tickfold.functions.values import is_finite_positive
 from tickfold.operators.ranking import top_per_key
 from tickfold.plans.candles.series import closes, newest_candles
 from tickfold.sources.dataset import read_table

@@ -21,7 +21,7 @@ from tickfold.functions.hashes import hash_bucket
 from tickfold.operators.ranking import top_per_key
 from tickfold.operators.shipping import ship_with_tasks
 from tickfold.plans.candles.series import NEGLIGIBLE_SPREAD, daily_return_arrays
-from tickfold.sinks.scratch import materialize
+from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 
 ship_with_tasks(__name__)
@@ -152,7 +152,8 @@ def closest_peers(
     """
     days = materialize(daily_return_arrays(deliveries))
     products = days.select("product_id").distinct()
-    blocks = max(1, math.ceil(products.count() / block_products))
+    a_tile_per_core = math.isqrt(2 * deliveries.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(a_tile_per_core, math.ceil(products.count() / block_products))
     block = Window.partitionBy("block")
     roster = products.withColumn("block", hash_bucket("product_id", blocks)).withColumns(
         {

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.times import DAY, bucket_number, bucket_offset
+from tickfold.functions.values import is_finite_positive
 from tickfold.operators.running import previous, row_number
 from tickfold.operators.smoothing import Decayed, decayed_sums
 from tickfold.operators.trailing import over_trailing_rows
@@ -21,35 +21,44 @@ def trailing_stats(deliveries: DataFrame) -> DataFrame:
     """
     is_today = F.col("days_ago") == 0
     day = Window.partitionBy("product_id", "day")
-    today = day.orderBy(F.asc("time_of_day")).rangeBetween(Window.unboundedPreceding, 0)
-    yesterday = day.orderBy(F.desc("time_of_day")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def parts(aggregate, value: Column) -> tuple[Column, Column]:
-        return (
-            aggregate(F.when(is_today, value)).over(today),
-            aggregate(F.when(~is_today, value)).over(yesterday),
-        )
-
-    def total(value: Column) -> Column:
-        recent, earlier = parts(F.sum, value)
-        return F.coalesce(recent + earlier, recent, earlier)
-
-    stats = {
-        "candles_24h": total(F.lit(1)),
-        "high_24h": F.greatest(*parts(F.max, F.col("high"))),
-        "low_24h": F.least(*parts(F.min, F.col("low"))),
-        "volume_24h": total(F.col("volume")),
-    }
-    first_open = F.least(*parts(F.min, F.struct("start", "open")))["open"]
-    change = F.when(is_finite_positive("close", "first_open"), F.col("close") / F.col("first_open"))
+    up_to_now = day.orderBy(F.asc("time_of_day")).rangeBetween(Window.unboundedPreceding, 0)
+    after_now = day.orderBy(F.desc("time_of_day")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def summary(of: Column, window: WindowSpec) -> Column:
+        measures = {
+            "count": F.sum(F.when(of, 1)),
+            "high": F.max(F.when(of, F.col("high"))),
+            "low": F.min(F.when(of, F.col("low"))),
+            "volume": F.sum(F.when(of, F.col("volume"))),
+            "open": F.min_by("open", F.when(of, F.col("start"))),
+        }
+        return F.struct(*(measure.over(window).alias(name) for name, measure in measures.items()))
+
+    today, yesterday = F.col("today"), F.col("yesterday")
+
+    def total(name: str) -> Column:
+        return F.coalesce(today[name] + yesterday[name], today[name], yesterday[name])
+
+    first_open = F.when(yesterday["count"] > 0, yesterday["open"]).otherwise(today["open"])
+    change = F.when(is_finite_positive("close", first_open), F.col("close") / first_open)
     return (
         newest_candles(deliveries)
         .withColumn("days_ago", F.explode(F.lit([0, 1])))
         .withColumn("day", bucket_number("start", DAY) + F.col("days_ago"))
         .withColumn("time_of_day", bucket_offset("start", DAY))
-        .withColumns({**stats, "first_open": first_open})
+        .withColumn("today", summary(is_today, up_to_now))
+        .withColumn("yesterday", summary(~is_today, after_now))
         .filter(is_today)
-        .select("product_id", "start", "close", *stats, change.alias("price_ratio_24h"))
+        .select(
+            "product_id",
+            "start",
+            "close",
+            total("count").alias("candles_24h"),
+            F.greatest(today["high"], yesterday["high"]).alias("high_24h"),
+            F.least(today["low"], yesterday["low"]).alias("low_24h"),
+            total("volume").alias("volume_24h"),
+            change.alias("price_ratio_24h"),
+        )
     )
 
 

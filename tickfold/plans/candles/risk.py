@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import ratio
 from tickfold.functions.trades import USD, is_usd_quoted, usd_pair
+from tickfold.functions.values import ratio
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.running import Running, Span
 from tickfold.plans.candles.series import NEGLIGIBLE_SPREAD, along_series, closes, minute_returns

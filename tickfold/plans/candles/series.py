@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.times import DAY, MINUTE, bucket_number, shift
+from tickfold.functions.values import is_finite_positive, is_known
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, running
 from tickfold.operators.slices import fixed_slices
@@ -25,7 +25,8 @@ def newest_candles(deliveries: DataFrame, up_to: str = "low", **aggregates: Colu
     Later columns can't change the winner's earlier ones, so they needn't be read.
     """
     order = VERSION_ORDER[: VERSION_ORDER.index(up_to) + 1]
-    return greatest_per_key(deliveries.dropna(subset=CANDLE_KEY), CANDLE_KEY, order, **aggregates)
+    keyed = deliveries.filter(is_known(*CANDLE_KEY))
+    return greatest_per_key(keyed, CANDLE_KEY, order, **aggregates)
 
 
 def closes(deliveries: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ def first_of_each_kind(bronze: DataFrame) -> DataFrame:
         .groupBy("event_type")
         .agg(example.alias("example"), F.count("*").alias("messages"))
         .select("event_type", "example.*", "messages")
+        .withColumn("message", F.make_valid_utf8("message"))
     )
 
 

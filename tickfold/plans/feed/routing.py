@@ -76,7 +76,10 @@ def dead_letters(bronze: DataFrame) -> DataFrame:
 
     reasons = F.array_compact(F.transform(F.array(envelope), reason))
     return bronze.select(
-        *POSITION, "record_timestamp", F.explode(reasons).alias("reason"), text.alias("message")
+        *POSITION,
+        "record_timestamp",
+        F.explode(reasons).alias("reason"),
+        F.make_valid_utf8(text).alias("message"),
     )
 
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import ratio
 from tickfold.functions.times import utc_date
 from tickfold.functions.trades import USD, is_usd_quoted, traded_value, usd_pair
+from tickfold.functions.values import ratio
 from tickfold.operators.joins import repeat_for_each
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.sinks.warehouse import Warehouse

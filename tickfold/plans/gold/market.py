@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.functions.values import is_known
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.schemas import PRODUCT_TYPES
 from tickfold.sinks.warehouse import Warehouse
@@ -19,7 +20,7 @@ def newest_snapshots(products: DataFrame) -> DataFrame:
     declared = ["event_type", "ingested_at", *PRODUCT_TYPES]
     columns = [name for name in declared if name in products.columns and name != "product_id"]
     order = _NEWEST_FIRST + [name for name in columns if name not in _NEWEST_FIRST]
-    newest = greatest_per_key(products.dropna(subset="product_id"), ["product_id"], order)
+    newest = greatest_per_key(products.filter(is_known("product_id")), ["product_id"], order)
     return newest.select("product_id", *columns).withColumnRenamed("ingested_at", "updated_at")
 
 

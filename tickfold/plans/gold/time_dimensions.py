@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.times import MINUTE, bucket_start, utc_date, utc_hour, utc_minute
+from tickfold.functions.values import is_known
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 
@@ -39,7 +40,7 @@ def trade_times(trades: DataFrame, parts: Sequence[str] = TRADE_TIME_PARTS) -> D
 def traded_minutes(trades: DataFrame) -> DataFrame:
     """One row per minute that has a trade, so that joining on it never multiplies rows."""
     minute = bucket_start("trade_timestamp", MINUTE).alias("minute_start")
-    minutes = trades.dropna(subset="trade_timestamp").select(minute).distinct()
+    minutes = trades.filter(is_known("trade_timestamp")).select(minute).distinct()
     return minutes.withColumns(calendar_parts("minute_start"))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import ratio
 from tickfold.functions.times import HOUR, MINUTE, bucket_start, shift, utc_date
 from tickfold.functions.trades import BUY, SELL, on_side, traded_value
+from tickfold.functions.values import is_known, ratio
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 
@@ -43,7 +43,7 @@ def daily_summary(trades: DataFrame, *further_measures: Column) -> DataFrame:
 def vwap(trades: DataFrame, width: int = HOUR, bucket_name: str = "time_hour") -> DataFrame:
     """The volume-weighted average price per product and time bucket."""
     return (
-        trades.dropna(subset="trade_timestamp")
+        trades.filter(is_known("trade_timestamp"))
         .groupBy("product_id", bucket_start("trade_timestamp", width).alias(bucket_name))
         .agg(
             F.count("*").alias("trade_count"),
@@ -57,7 +57,7 @@ def vwap(trades: DataFrame, width: int = HOUR, bucket_name: str = "time_hour") -
 def trading_metrics(trades: DataFrame, width: int = 15 * MINUTE) -> DataFrame:
     """The measures of the daily summary, plus trade count and VWAP, per product and window."""
     return (
-        trades.dropna(subset="trade_timestamp")
+        trades.filter(is_known("trade_timestamp"))
         .withColumn("window_start", bucket_start("trade_timestamp", width))
         .groupBy("product_id", "window_start")
         .agg(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.trades import USD
+from tickfold.functions.values import is_finite_positive, is_known
 from tickfold.operators.ranking import greatest_per_key
-from tickfold.sinks.scratch import materialize, scratch_folder
+from tickfold.scratch import materialize, scratch_folder
 from tickfold.sources.dataset import read_table
 
 _ROUTE = "currency_id string, hops int, via_currency string, usd_per_unit double"
@@ -19,7 +19,7 @@ def currency_links(products: DataFrame) -> DataFrame:
     """
     base, quote = F.col("base_currency_id"), F.col("quote_currency_id")
     is_link = (base != quote) & is_finite_positive("price")
-    pairs = products.dropna(subset="product_id").filter(is_link)
+    pairs = products.filter(is_known("product_id")).filter(is_link)
     both_ways = F.stack(F.lit(2), base, quote, F.lit(True), quote, base, F.lit(False))
     directed = pairs.select(
         both_ways.alias("currency_id", "via_currency", "is_base"), "ingested_at", "price"

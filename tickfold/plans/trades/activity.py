@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import floor_div, ratio
 from tickfold.functions.times import utc_hour
 from tickfold.functions.trades import total_volume
+from tickfold.functions.values import floor_div, ratio
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.ranking import top_per_key
 from tickfold.plans.trades.unique import timed_trades

@@ -3,22 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import floor_div
 from tickfold.functions.times import MINUTE, bucket_start
 from tickfold.functions.trades import signed, trade_order
+from tickfold.functions.values import floor_div
 from tickfold.operators.running import Running, Span, running
 from tickfold.operators.slices import balanced_slices
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 
 
-def _prices_and_volume() -> list[Column]:
-    priced = F.struct(*trade_order(), "price")
+def _prices_and_volume(order: Column) -> list[Column]:
     return [
-        F.min(priced)["price"].alias("open_price"),
+        F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.max(priced)["price"].alias("close_price"),
+        F.max_by("price", order).alias("close_price"),
         F.sum("size").alias("volume"),
     ]
 
@@ -30,7 +29,7 @@ def time_bars(deliveries: DataFrame, width: int = MINUTE) -> DataFrame:
         timed_trades(deliveries)
         .groupBy(bucket_start("trade_timestamp", width).alias("bar_start"), "product_id")
         .agg(
-            *_prices_and_volume(),
+            *_prices_and_volume(F.struct(*trade_order())),
             F.sum(signed(F.col("size")).otherwise(no_size)).alias("net_volume"),
             F.count("*").alias("trade_count"),
         )
@@ -44,15 +43,14 @@ def equal_volume_bars(deliveries: DataFrame, bar_volume: int = 100) -> DataFrame
     A trade isn't split: it belongs to the bar that the volume before it has reached.
     """
     slices = balanced_slices(deliveries, "product_id", *trade_order())
-    volume_before = {"volume_before": Running(F.sum, F.col("size"), Span.BEFORE)}
-    trades = running(
-        timed_trades(deliveries), ["product_id"], trade_order(), slices, volume_before
-    )
-    bar_number = F.zeroifnull(floor_div("volume_before", bar_volume))
-    return trades.groupBy("product_id", bar_number.alias("bar_number")).agg(
+    earlier = {"earlier_volume": Running(F.sum, F.col("size"), Span.BEFORE)}
+    trades = running(timed_trades(deliveries), ["product_id"], trade_order(), slices, earlier)
+    volume_before = F.zeroifnull("earlier_volume")
+    bar_number = floor_div(volume_before, bar_volume).alias("bar_number")
+    return trades.groupBy("product_id", bar_number).agg(
         F.min("trade_timestamp").alias("opened_at"),
         F.max("trade_timestamp").alias("closed_at"),
-        *_prices_and_volume(),
+        *_prices_and_volume(volume_before),
         F.count("*").alias("trade_count"),
     )
 

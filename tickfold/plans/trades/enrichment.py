@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.times import DAY, elapsed
 from tickfold.functions.trades import is_usd_quoted, traded_value, usd_pair
+from tickfold.functions.values import is_known
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.levels import aggregate_levels
 from tickfold.operators.ranking import greatest_per_key
@@ -88,7 +89,7 @@ def turnover_by_currency(deliveries: DataFrame, products: DataFrame) -> DataFram
     A product's currencies come from its latest snapshot that names both.
     """
     currencies = greatest_per_key(
-        products.dropna(subset=["base_currency_id", "quote_currency_id"]),
+        products.filter(is_known("base_currency_id", "quote_currency_id")),
         ["product_id"],
         ["ingested_at", "price", "base_currency_id", "quote_currency_id"],
     )

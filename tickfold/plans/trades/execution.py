@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.numbers import is_finite_positive, ratio
 from tickfold.functions.times import HOUR, MINUTE, SECOND, bucket_number, shift
 from tickfold.functions.trades import BUY, SELL, VOLUME_TYPE, signed, traded_value
+from tickfold.functions.values import is_finite_positive, is_known, ratio
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, running
@@ -37,6 +37,16 @@ def cumulative_vwap(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _after_horizons(trades: DataFrame, horizons_seconds: Sequence[int]) -> DataFrame:
+    """Each trade once per horizon, moved on by it; ``traded_at`` keeps its own time."""
+    horizon = F.col("horizon_seconds").cast("bigint") * SECOND
+    return (
+        trades.withColumnRenamed("trade_timestamp", "traded_at")
+        .withColumn("horizon_seconds", F.explode(F.lit(list(horizons_seconds))))
+        .withColumn("trade_timestamp", shift("traded_at", horizon))
+    )
+
+
 def markouts(deliveries: DataFrame, horizons_seconds: Sequence[int] = (60, 300)) -> DataFrame:
     """What buys and sells had gained after each horizon, per product and side.
 
@@ -47,15 +57,9 @@ def markouts(deliveries: DataFrame, horizons_seconds: Sequence[int] = (60, 300))
     marks = trades.select(
         "product_id", "trade_timestamp", F.length("trade_id").alias("digits"), "trade_id", "price"
     )
-    positions = (
-        trades.filter(F.col("side").isin(BUY, SELL))
-        .withColumn("horizon_seconds", F.explode(F.lit(list(horizons_seconds))))
-        .withColumn("traded_at", F.col("trade_timestamp"))
-        .withColumn(
-            "trade_timestamp", shift("traded_at", F.col("horizon_seconds").cast("bigint") * SECOND)
-        )
-    )
-    slices = balanced_slices(deliveries, "product_id", "trade_timestamp", "trade_id")
+    positions = _after_horizons(trades.filter(F.col("side").isin(BUY, SELL)), horizons_seconds)
+    marks_and_positions = _after_horizons(deliveries, [0, *horizons_seconds])
+    slices = balanced_slices(marks_and_positions, "product_id", "trade_timestamp", "trade_id")
     marked = asof_join(positions, marks, "product_id", "trade_timestamp", slices)
 
     mark = F.col(MATCH)
@@ -72,7 +76,7 @@ def markouts(deliveries: DataFrame, horizons_seconds: Sequence[int] = (60, 300))
 
 def sound_quotes(deliveries: DataFrame) -> DataFrame:
     """The deliveries with a poll time and a quote that is finite, positive and not crossed."""
-    return deliveries.dropna(subset="ingested_at").filter(
+    return deliveries.filter(is_known("ingested_at")).filter(
         is_finite_positive("best_bid", "best_ask") & (F.col("best_ask") >= F.col("best_bid"))
     )
 

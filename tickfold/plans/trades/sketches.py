@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.times import utc_date
+from tickfold.functions.values import is_known
 from tickfold.operators.levels import aggregate_levels
 from tickfold.plans.trades.unique import TRADE_KEY, unique_trades
 from tickfold.sinks.warehouse import Warehouse
@@ -26,7 +27,7 @@ _LEVELS = {
 def daily_trade_sketches(deliveries: DataFrame) -> DataFrame:
     """Per product and day, the number of deliveries and a HyperLogLog sketch of their trades."""
     return (
-        deliveries.dropna(subset="trade_timestamp")
+        deliveries.filter(is_known("trade_timestamp"))
         .groupBy("product_id", utc_date("trade_timestamp").alias("trade_day"))
         .agg(
             F.count("*").alias("deliveries"),

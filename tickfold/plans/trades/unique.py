@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tickfold.functions.times import utc_date
+from tickfold.functions.values import is_known
 from tickfold.operators.ranking import greatest_per_key
 
 # Ids recur across products. The id leads because it sorts far faster than the few product names.
@@ -14,7 +15,7 @@ DELIVERY_ORDER = ("ingested_at", "trade_timestamp", "price", "size", "side")
 
 
 def unique_trades(
-    deliveries: DataFrame, also: Sequence[str] = (), **aggregates: Column
+    deliveries: DataFrame, /, also: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """Each trade once, as last delivered, with the columns in ``also`` from that delivery."""
     return greatest_per_key(deliveries, TRADE_KEY, [*DELIVERY_ORDER, *also], **aggregates)
@@ -22,5 +23,5 @@ def unique_trades(
 
 def timed_trades(deliveries: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The unique trades whose time is known, with their UTC ``trade_day``."""
-    trades = unique_trades(deliveries, also).dropna(subset="trade_timestamp")
+    trades = unique_trades(deliveries, also).filter(is_known("trade_timestamp"))
     return trades.withColumn("trade_day", utc_date("trade_timestamp"))

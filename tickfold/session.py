@@ -1,15 +1,23 @@
 """A Spark session with settings that suit this package. Results don't depend on them."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied only where the deployment hasn't chosen a value itself.
 SUGGESTED_SETTINGS = {
     # Unlike the default INT96, these timestamps have statistics by which readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rows arrive nearly in time order, so a task can keep its few days open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # By default a stream of small files spends a task on listing each one.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+_SETTING_LOCK = threading.Lock()
+
 
 def build_session(app_name: str = "tickfold") -> SparkSession:
     """The session that ``spark-submit`` has configured, or a local one."""
@@ -18,3 +26,20 @@ def build_session(app_name: str = "tickfold") -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give streams first started in this block ``count`` state stores.
+
+    A stream otherwise has one per shuffle partition, and commits each in every batch, which for
+    a small state on a large cluster is nearly all of its work.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTING_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

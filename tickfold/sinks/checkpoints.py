@@ -8,7 +8,7 @@ import json
 from collections.abc import Iterator
 from urllib.parse import unquote
 
-from tickfold.sinks.files import Location
+from tickfold.files import Location
 
 _OFFSET_HEADER_LINES = 2
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tickfold.sinks.files import Location
-from tickfold.sinks.scratch import materialized
+from tickfold.files import Location
+from tickfold.scratch import materialized
 
 ROWS_PER_FILE = 5_000_000
 BATCH = "batch"

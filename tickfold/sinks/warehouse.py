@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickfold.files import Location
+from tickfold.scratch import scratch_folder
 from tickfold.sinks.checkpoints import require_pending_files
-from tickfold.sinks.files import Location
-from tickfold.sinks.scratch import scratch_folder
 from tickfold.sinks.tables import AppendTable, MergeTable, Table
 from tickfold.sources.dataset import file_stream_options
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.files import Location
 from tickfold.schemas import MESSAGE
-from tickfold.sinks.files import Location
 from tickfold.sources.dataset import file_stream_options
 
-_LINE_ENDING = r"\r\n|\r|\n"
 _NOT_BLANK = r"[^ \t]"
 
 
@@ -28,5 +27,7 @@ def stream_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The non-blank lines of whole files held as rows of ``file_path`` and ``file_text``."""
-    lines = files.select("file_path", F.explode(F.split("file_text", _LINE_ENDING)).alias(MESSAGE))
+    # CRLF turns into a blank line here; splitting on one character needs no regular expression.
+    text = F.replace("file_text", F.lit("\r"), F.lit("\n"))
+    lines = files.select("file_path", F.explode(F.split(text, "\n")).alias(MESSAGE))
     return lines.filter(F.col(MESSAGE).rlike(_NOT_BLANK))

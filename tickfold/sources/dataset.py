@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.sinks.files import Location
+from tickfold.files import Location
 
 DEFAULT_BATCH_BYTES = 4 * 1024**3
 BATCH_BYTES_SETTING = "spark.tickfold.batchBytes"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 SETTINGS_PREFIX = "spark.tickfold.kafka."
 DEFAULT_BATCH_RECORDS = 4500
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
+# The user name by which hosted brokers know that the password is a connection string.
+CONNECTION_STRING_USER = "$ConnectionString"
 
 # Consumer timeouts, in milliseconds, that suit a hosted broker.
 CONSUMER_TIMEOUTS = {
@@ -41,7 +43,7 @@ class KafkaTopic:
 
     servers: str
     topic: str
-    username: str = "$ConnectionString"
+    username: str = CONNECTION_STRING_USER
     password: str | None = field(default=None, repr=False)
     batch_records: int = DEFAULT_BATCH_RECORDS
     login_module: str = PLAIN_LOGIN_MODULE

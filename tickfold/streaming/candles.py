@@ -13,6 +13,7 @@ from tickfold.functions.times import (
     shift,
     utc_date,
 )
+from tickfold.functions.values import is_known
 from tickfold.plans.candles.charts import bar_prices, roll_up
 from tickfold.plans.candles.series import CANDLE_KEY, VERSION_ORDER, newest_candles
 from tickfold.sinks.tables import BATCH
@@ -54,7 +55,7 @@ def start_hourly_bars(warehouse: Warehouse, candles: DataFrame) -> StreamingQuer
         )
         bars.merge(batch_id, touched, keys)
 
-    keyed = candles.dropna(subset=CANDLE_KEY).select(*CANDLE_KEY, *VERSION_ORDER)
+    keyed = candles.filter(is_known(*CANDLE_KEY)).select(*CANDLE_KEY, *VERSION_ORDER)
     return warehouse.for_each_batch(HOURLY_BARS, keyed, advance)
 
 
@@ -104,7 +105,7 @@ def start_trade_matching(
     prompt_trades = trades.filter(is_on_time(allowed_delay)).select(*_TRADE_COLUMNS)
     finished = candles.filter(elapsed("start", "ingested_at").between(MINUTE, allowed_delay))
     both = prompt_trades.unionByName(
-        finished.select(*_CANDLE_COLUMNS).filter("low IS NOT NULL AND high IS NOT NULL"),
+        finished.select(*_CANDLE_COLUMNS).filter(is_known("low", "high")),
         allowMissingColumns=True,
     )
     return warehouse.for_each_batch(MATCHES, both, advance)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.times import HOUR, bucket_number, shift, utc_date
-from tickfold.sinks.scratch import materialized
+from tickfold.scratch import materialized
 from tickfold.sinks.tables import BATCH
 from tickfold.sinks.warehouse import Warehouse
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.hashes import hash_bucket
-from tickfold.functions.numbers import is_finite_positive
 from tickfold.functions.times import HOUR, MINUTE, bucket_start, utc_date
+from tickfold.functions.values import is_finite_positive, is_known
 from tickfold.functions.wire import read_double, read_epoch_seconds
 from tickfold.plans.feed.routing import events, route
 from tickfold.plans.feed.silver import typed_candles
 from tickfold.schemas import CANDLE, KINDS, POSITION, PRODUCT, TICKER, text_struct
+from tickfold.session import state_partitions
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -20,6 +21,8 @@ from tickfold.sources.records import stream_bronze
 ROUTE_COUNTS = "route_counts"
 MARKET_BOARD = "market_board"
 PRICE_ALERTS = "price_alerts"
+# These aggregates hold a row per product, or four per window, whatever the traffic.
+STATE_PARTITIONS = 8
 
 
 def _store_updates(
@@ -35,7 +38,8 @@ def _store_updates(
             # Spark's own state advances only if the batch is computed, even one already stored.
             changed.write.format("noop").mode("append").save()
 
-    return warehouse.for_each_batch(name, aggregate, upsert)
+    with state_partitions(warehouse.spark, STATE_PARTITIONS):
+        return warehouse.for_each_batch(name, aggregate, upsert)
 
 
 def start_route_counts(
@@ -60,7 +64,7 @@ def market_board(bronze: DataFrame) -> DataFrame:
     payload = F.col("payload")
     messages = (
         events(bronze, KINDS, text_struct([*prices, "start"]), POSITION)
-        .dropna(subset=["product_id", "ingested_at"])
+        .filter(is_known("product_id", "ingested_at"))
         .withColumns({name: read_double(payload[name]) for name in prices})
         .withColumn("start", read_epoch_seconds(payload["start"]))
     )
@@ -69,10 +73,10 @@ def market_board(bronze: DataFrame) -> DataFrame:
         return F.max(F.when((F.col("event_type") == kind) & usable, F.struct(*columns)))
 
     arrival = ("ingested_at", *POSITION)
-    has_quotes = F.isnotnull("best_bid") & F.isnotnull("best_ask")
+    has_quotes = is_known("best_bid", "best_ask")
     quote = newest(TICKER, has_quotes, *arrival, "best_bid", "best_ask")
     snapshot = newest(PRODUCT, F.col("price") > 0, *arrival, "price")
-    candle = newest(CANDLE, F.isnotnull("start") & F.isnotnull("close"), "start", *arrival, "close")
+    candle = newest(CANDLE, is_known("start", "close"), "start", *arrival, "close")
     return messages.groupBy("product_id").agg(
         quote["ingested_at"].alias("quoted_at"),
         quote["best_bid"].alias("best_bid"),

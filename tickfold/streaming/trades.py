@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.functions.numbers import ratio
 from tickfold.functions.times import (
     HOUR,
     MINUTE,
@@ -15,6 +14,7 @@ from tickfold.functions.times import (
     utc_date,
 )
 from tickfold.functions.trades import total_volume, traded_value
+from tickfold.functions.values import is_known, ratio
 from tickfold.plans.feed.silver import TRADES
 from tickfold.sinks.tables import partition_values
 from tickfold.sinks.warehouse import Warehouse
@@ -152,7 +152,7 @@ def start_sessions(
         revised = _join_up(pieces, gap).withColumn("end_day", utc_date("session_end"))
         sessions.commit(batch_id, revised, replaces=days)
 
-    timed = trades.dropna(subset="trade_timestamp").select(*_IDENTITY)
+    timed = trades.filter(is_known("trade_timestamp")).select(*_IDENTITY)
     return warehouse.for_each_batch(SESSIONS, timed, advance)
 
 
