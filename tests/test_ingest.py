@@ -10,7 +10,7 @@ from tests.builders import Feed, at, message, ticker, wire_trade
 from tests.compare import assert_rows, data_files, tuples
 from tickfold import cli
 from tickfold.jobs import landing, medallion
-from tickfold.jobs.fan_out import await_rule_counts, start_silver
+from tickfold.jobs.fan_out import load_silver, rule_history, start_silver
 from tickfold.plans.feed.silver import PRODUCTS, TRADES
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import BATCH_BYTES_SETTING
@@ -57,7 +57,7 @@ def test_rows_shaped_like_the_kafka_source_land_unchanged(spark):
 
 def test_rule_counts_add_up_over_the_batches_of_one_run(warehouse, topic, setting):
     def load():
-        return await_rule_counts(start_silver(warehouse, TRADES, land(topic.stream())))
+        return load_silver(warehouse, TRADES, land(topic.stream()))
 
     setting(BATCH_BYTES_SETTING, "1")
     topic.publish(ticker(wire_trade("1"), wire_trade("2", size="0", price=None)))
@@ -67,6 +67,8 @@ def test_rule_counts_add_up_over_the_batches_of_one_run(warehouse, topic, settin
     topic.publish(ticker(wire_trade("5")))
     assert load()["checked_rows"] == 1
     assert_rows(warehouse.read(TRADES.name).select("trade_id"), [("1",), ("3",), ("5",)])
+    history = rule_history(warehouse, TRADES).filter("rule_name = 'size_value'")
+    assert_rows(history.select("checked_rows", "failed_rows"), [(2, 1), (2, 0), (1, 0)])
 
 
 @pytest.mark.parametrize(
@@ -100,6 +102,13 @@ def test_finished_input_may_vanish(warehouse, topic):
     assert_rows(warehouse.read(landing.BRONZE).select("trades"), [("a",), (None,), ("b",)])
 
 
+def test_a_stream_refuses_a_table_that_another_job_laid_out(warehouse, topic):
+    topic.publish("a")
+    landing.start_landing(warehouse, topic.stream()).awaitTermination()
+    with pytest.raises(ValueError, match="other columns"):
+        medallion.run(warehouse, topic.stream())
+
+
 def test_capture_files_land_once_however_old_or_oddly_named(warehouse, tmp_path):
     root = tmp_path / "capture é"
     (root / "a=1/b c").mkdir(parents=True)

@@ -10,7 +10,7 @@ from tests.builders import Feed, at, candle, trade
 from tests.compare import assert_matches_sql, assert_rows
 from tickfold.catalog import queries, specification
 from tickfold.sinks.tables import BatchedTable
-from tickfold.sinks.warehouse import Warehouse
+from tickfold.sinks.warehouse import WAREHOUSE_SETTING
 from tickfold.sources.dataset import BATCH_BYTES_SETTING
 from tickfold.streaming import candles, monitors, trades
 
@@ -36,7 +36,7 @@ def two_batches(tmp_path_factory):
 
 @pytest.mark.parametrize("name", RESTARTED)
 def test_a_stop_between_writing_a_batch_and_recording_it_changes_nothing(
-    spark, warehouse, two_batches, setting, monkeypatch, name
+    spark, tmp_path, two_batches, setting, monkeypatch, name
 ):
     stopped_at, mark_applied = set(), BatchedTable._mark_applied
 
@@ -47,8 +47,8 @@ def test_a_stop_between_writing_a_batch_and_recording_it_changes_nothing(
         mark_applied(table, batch_id)
 
     setting(BATCH_BYTES_SETTING, "1")
+    setting(WAREHOUSE_SETTING, str(tmp_path))
     monkeypatch.setattr(BatchedTable, "_mark_applied", stop_the_first_time)
-    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
     query, result, attempts = queries()[name], None, 0
     while result is None and attempts == len(stopped_at):
         attempts += 1

@@ -5,18 +5,21 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.catalog import queries
 from tickfold.jobs import medallion
+from tickfold.jobs.concurrency import await_all
+from tickfold.jobs.fan_out import record_rule_counts
 from tickfold.jobs.landing import start_file_landing
 from tickfold.jobs.publish import MessageFolder, publish
 from tickfold.session import build_session
-from tickfold.sinks.warehouse import Warehouse
+from tickfold.sinks.warehouse import WAREHOUSE_SETTING, Warehouse
 from tickfold.sources.dataset import stream_parquet
 from tickfold.sources.kafka import KafkaTopic
-from tickfold.streaming.views import LIVE_VIEWS, await_all, start_view
+from tickfold.streaming.views import LIVE_VIEWS, start_view
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -32,7 +35,7 @@ def _ingest(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     records = _records(warehouse.spark, options.records)
     if options.every:
-        await_all(medallion.start_live(warehouse, records))
+        await_all(medallion.start_live(warehouse, records), partial(record_rule_counts, warehouse))
         return
     report = medallion.run(warehouse, records, gold=not options.no_gold)
     print(json.dumps({"run_number": report.run_number, "rule_counts": report.rule_counts}))
@@ -70,7 +73,10 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query over a dataset."""
-    result = queries()[options.name](build_session(), options.data)
+    spark = build_session()
+    if options.keep:
+        spark.conf.set(WAREHOUSE_SETTING, f"{options.keep}/{options.name}")
+    result = queries()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -110,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=list(queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder of <table>.parquet")
+    query.add_argument("--keep", help="folder that keeps its tables, so that a rerun carries on")
     query.add_argument("--output", help="new folder for the result (default: show its first rows)")
     return parser
 

@@ -49,4 +49,4 @@ def manifest(table: Table) -> DataFrame:
 
 def trades_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the trade history by day and return the manifest of what was stored."""
-    return manifest(archive(Warehouse.scratch(spark), read_table(spark, data_dir, "trade_history")))
+    return manifest(archive(Warehouse.of(spark), read_table(spark, data_dir, "trade_history")))

@@ -7,7 +7,7 @@ from tickfold.functions.hashes import digest
 from tickfold.functions.json import parse_exact
 from tickfold.functions.values import is_known
 from tickfold.functions.wire import read_decimal
-from tickfold.jobs.fan_out import await_rule_counts, start_silver
+from tickfold.jobs.fan_out import load_silver
 from tickfold.plans.feed.envelopes import envelopes
 from tickfold.plans.feed.routing import events
 from tickfold.plans.feed.silver import raw_trades, trades_table
@@ -32,8 +32,7 @@ def backfill_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """
     messages = envelopes(responses).select("response_id", F.col("message").alias(MESSAGE))
     warehouse.append_stream(RESPONSES_BRONZE, messages).awaitTermination()
-    bronze = warehouse.read_stream(RESPONSES_BRONZE)
-    await_rule_counts(start_silver(warehouse, BACKFILLED_TRADES, bronze))
+    load_silver(warehouse, BACKFILLED_TRADES, warehouse.read_stream(RESPONSES_BRONZE))
     report = daily_summary(
         warehouse.read(BACKFILLED_TRADES.name),
         F.count("*").alias("deliveries"),
@@ -106,7 +105,7 @@ def precision_loss(bronze: DataFrame) -> DataFrame:
 def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily buy and sell report of the archived responses, built without a broker."""
     responses = stream_table(spark, data_dir, "api_responses")
-    return backfill_responses(Warehouse.scratch(spark), responses).select(
+    return backfill_responses(Warehouse.of(spark), responses).select(
         "product_id",
         "trade_day",
         "deliveries",
@@ -120,7 +119,7 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the topic lost, as recovered from the capture files into bronze."""
     recovered = recover_lost(
-        Warehouse.scratch(spark),
+        Warehouse.of(spark),
         read_table(spark, data_dir, "capture_files"),
         read_table(spark, data_dir, "topic_records"),
     )
@@ -129,6 +128,5 @@ def capture_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_wide_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into a silver table with wide decimals, and report what that gains."""
-    bronze = stream_bronze(spark, data_dir)
-    await_rule_counts(start_silver(Warehouse.scratch(spark), WIDE_TRADES, bronze))
+    load_silver(Warehouse.of(spark), WIDE_TRADES, stream_bronze(spark, data_dir))
     return precision_loss(read_bronze(spark, data_dir))

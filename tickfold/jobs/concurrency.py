@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that none leaves the cluster idle."""
+"""Running independent actions and streams side by side, so that none leaves the cluster idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+_POLL_SECONDS = 1
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,3 +21,27 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def await_all(
+    streams: Iterable[StreamingQuery], inspect: Callable[[StreamingQuery], object] | None = None
+) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error.
+
+    ``inspect`` is called with each stream every few seconds, and once more when it has ended.
+    """
+    running = list(streams)
+
+    def has_ended(stream: StreamingQuery) -> bool:
+        try:
+            return stream.awaitTermination(_POLL_SECONDS)
+        finally:
+            if inspect is not None:
+                inspect(stream)
+
+    try:
+        while running:
+            running = [stream for stream in running if not has_ended(stream)]
+    finally:
+        for stream in running:
+            stream.stop()

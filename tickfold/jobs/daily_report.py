@@ -64,6 +64,6 @@ class DailyReport:
 
 def trade_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report of the history after the topic's trades have been added to it."""
-    report = DailyReport(Warehouse.scratch(spark), read_table(spark, data_dir, "trade_history"))
+    report = DailyReport(Warehouse.of(spark), read_table(spark, data_dir, "trade_history"))
     report.start(TRADES.accepted(stream_bronze(spark, data_dir))).awaitTermination()
     return report.table.read()

@@ -130,7 +130,7 @@ def column_catalog(warehouse: Warehouse, name: str) -> DataFrame:
 
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the evolving silver tables after streaming the whole topic into them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_evolving_silver(warehouse, stream_bronze(spark, data_dir)).awaitTermination()
     catalogs = (column_catalog(warehouse, evolving_name(table)) for table in SILVER_TABLES)
     return reduce(DataFrame.unionByName, catalogs)

@@ -83,7 +83,7 @@ def start_file_gate(warehouse: Warehouse, files: DataFrame) -> StreamingQuery:
 
 def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each capture file, whether it was loaded or refused, and why."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_file_gate(warehouse, stream_table(spark, data_dir, "capture_files")).awaitTermination()
     return warehouse.read(LEDGER).select(
         "file_path",

@@ -45,20 +45,20 @@ def start_dead_letters(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuer
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after landing the whole topic."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_landing(warehouse, stream_table(spark, data_dir, "topic_records")).awaitTermination()
     return warehouse.read(BRONZE)
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records as readable text, with their positions."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_preview(warehouse, stream_table(spark, data_dir, "topic_records")).awaitTermination()
     return warehouse.read(PREVIEW)
 
 
 def unroutable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter table: every message that would vanish on the way to silver."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_dead_letters(warehouse, stream_bronze(spark, data_dir)).awaitTermination()
     return warehouse.read(DEAD_LETTERS)

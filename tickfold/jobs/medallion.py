@@ -132,8 +132,9 @@ def run(warehouse: Warehouse, records: DataFrame, gold: bool = True) -> RunRepor
     start_landing(warehouse, records, run_number=report.run_number).awaitTermination()
 
     def load(table: SilverTable) -> None:
+        stream = _start_from_bronze(warehouse, table)
         try:
-            report.rule_counts[table.name] = await_rule_counts(_start_from_bronze(warehouse, table))
+            report.rule_counts[table.name] = await_rule_counts(warehouse, stream)
         except StreamingQueryException as failure:
             report.failures[table.name] = failure
 
@@ -177,6 +178,6 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of all eight tables after one run over the whole topic."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     run(warehouse, stream_table(spark, data_dir, "topic_records"))
     return control_totals(warehouse)

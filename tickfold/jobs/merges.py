@@ -118,7 +118,7 @@ class CandleStore:
 
 def trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade after merging the topic's deliveries into the history's."""
-    ledger = TradeLedger(Warehouse.scratch(spark))
+    ledger = TradeLedger(Warehouse.of(spark))
     history = read_table(spark, data_dir, "trade_history")
     ledger.start(history, TRADES.accepted(stream_bronze(spark, data_dir))).awaitTermination()
     return ledger.read()
@@ -126,7 +126,7 @@ def trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every candle after upserting the topic's into the history's."""
-    store = CandleStore(Warehouse.scratch(spark))
+    store = CandleStore(Warehouse.of(spark))
     history = read_table(spark, data_dir, "candle_history")
     store.start(history, CANDLES.accepted(stream_bronze(spark, data_dir))).awaitTermination()
     return store.read()

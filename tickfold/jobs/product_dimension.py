@@ -114,7 +114,7 @@ class ProductDimension:
 
 def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product's status and order limits were valid, over the history and the topic."""
-    dimension = ProductDimension(Warehouse.scratch(spark))
+    dimension = ProductDimension(Warehouse.of(spark))
     history = read_table(spark, data_dir, "product_history")
     dimension.start(history, PRODUCTS.typed(stream_bronze(spark, data_dir))).awaitTermination()
     return dimension.read()

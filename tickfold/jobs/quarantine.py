@@ -43,7 +43,7 @@ def start_quarantine(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
 
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's trades that break a drop or fail rule, with their positions and those rules."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_quarantine(warehouse, stream_bronze(spark, data_dir)).awaitTermination()
     return warehouse.read(QUARANTINE).select(
         *POSITION, "trade_index", "trade_id", "product_id", "price", "size", "failed_rules"

@@ -3,36 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.times import DAY, MINUTE, bucket_number, bucket_start, elapsed, utc_date
-from tickfold.functions.values import floor_div, is_finite_positive, is_known
+from tickfold.functions.times import DAY, MINUTE, bucket_number, bucket_start, shift, utc_date
+from tickfold.functions.values import floor_div, is_finite_positive, is_known, ratio
 from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.ranking import varies
-from tickfold.operators.slices import fixed_slices
+from tickfold.operators.running import Running, running
+from tickfold.operators.slices import balanced_slices, fixed_slices
+from tickfold.plans.candles.repair import VALUES, faults
 from tickfold.plans.candles.series import CANDLE_KEY, newest_candles
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 
-_PRICES = ("open", "high", "low", "close")
-_VALUES = (*_PRICES, "volume")
-
 
 def candle_faults(deliveries: DataFrame) -> DataFrame:
     """Per product and day, the candles that were revised, or whose newest version is faulty."""
-    high, low = F.col("high"), F.col("low")
-    impossible = (F.col("volume") < 0) | F.exists(
-        F.array(*_PRICES), lambda price: (price > high) | (price < low) | (price <= 0)
-    )
     return (
-        newest_candles(deliveries, versions=F.count("*"), revised=varies(*_VALUES))
+        newest_candles(deliveries, versions=F.count("*"), revised=varies(*VALUES))
         .groupBy("product_id", utc_date("start").alias("candle_day"))
         .agg(
             F.count("*").alias("candles"),
             F.sum("versions").alias("deliveries"),
             F.count_if("revised").alias("revised"),
-            F.count_if(elapsed("start", "ingested_at") < MINUTE).alias("unfinished"),
-            F.count_if(F.exists(F.array(*_VALUES), F.isnull)).alias("incomplete"),
-            F.count_if(impossible).alias("impossible"),
+            *(F.count_if(failed).alias(name) for name, failed in faults().items()),
         )
     )
 
@@ -100,6 +93,43 @@ def reconcile(candles: DataFrame, trades: DataFrame, tolerance: float = 1e-6) ->
     )
 
 
+def volume_coverage(candles: DataFrame, products: DataFrame) -> DataFrame:
+    """For each snapshot, how much of the exchange's own 24-hour volume the stored candles hold.
+
+    A candle's volume is added when it starts and taken off a day later, so one running sum gives
+    every trailing total. It is summed as a decimal, in which the two cancel exactly.
+    """
+    claims = (
+        products.filter(is_known("product_id", "ingested_at", "volume_24h"))
+        .groupBy("product_id", F.col("ingested_at").alias("time"))
+        .agg(F.max("volume_24h").alias("reported_volume"))
+    )
+    volume = F.col("volume").try_cast("decimal(28,10)")
+    in_and_out = F.stack(F.lit(2), "start", volume, shift("start", DAY), -volume)
+    changes = (
+        newest_candles(candles, up_to="volume")
+        .filter(is_finite_positive("volume"))
+        .select("product_id", in_and_out.alias("time", "change"))
+    )
+    polls = products.select("product_id", F.col("ingested_at").alias("time"))
+    times = polls.union(candles.select("product_id", "start"))
+    totals = running(
+        claims.unionByName(changes, allowMissingColumns=True),
+        ["product_id"],
+        ["time"],
+        balanced_slices(times, "product_id", "time"),
+        {"total": Running(F.sum, F.col("change"))},
+    )
+    held = F.zeroifnull("total").cast("double")
+    return totals.filter(is_known("reported_volume")).select(
+        "product_id",
+        F.col("time").alias("snapshot_at"),
+        "reported_volume",
+        held.alias("candle_volume"),
+        ratio(held, "reported_volume").alias("coverage"),
+    )
+
+
 def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("candle_history", "trade_history")]
 
@@ -117,3 +147,9 @@ def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured trades against the exchange's candles, minute by minute."""
     return reconcile(*_tables(spark, data_dir))
+
+
+def reported_volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the exchange's reported 24-hour volume that the stored candles account for."""
+    candles = read_table(spark, data_dir, "candle_history")
+    return volume_coverage(candles, read_table(spark, data_dir, "product_history"))

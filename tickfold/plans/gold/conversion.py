@@ -59,4 +59,4 @@ def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "product_history"),
         read_table(spark, data_dir, "report_currencies"),
     )
-    return Warehouse.scratch(spark).refresh("currency_conversion", report)
+    return Warehouse.of(spark).refresh("currency_conversion", report)

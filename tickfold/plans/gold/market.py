@@ -44,7 +44,7 @@ def gold_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     report = market_summary(
         read_table(spark, data_dir, "product_history"), read_table(spark, data_dir, "trade_history")
     )
-    return Warehouse.scratch(spark).refresh("gold_market_summary", report)
+    return Warehouse.of(spark).refresh("gold_market_summary", report)
 
 
 def latest_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def hourly_ohlc(candles: DataFrame, close_from: str = "open") -> DataFrame:
 def gold_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly bars of the established report, which close at the last candle's open."""
     report = hourly_ohlc(read_table(spark, data_dir, "candle_history"))
-    return Warehouse.scratch(spark).refresh("gold_ohlc_hourly", report)
+    return Warehouse.of(spark).refresh("gold_ohlc_hourly", report)
 
 
 def ohlc_hourly_true_close(spark: SparkSession, data_dir: str) -> DataFrame:

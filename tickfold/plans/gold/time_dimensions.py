@@ -47,7 +47,7 @@ def traded_minutes(trades: DataFrame) -> DataFrame:
 def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar fields of every delivered trade."""
     report = trade_times(read_table(spark, data_dir, "trade_history"))
-    return Warehouse.scratch(spark).refresh("gold_dim_time", report)
+    return Warehouse.of(spark).refresh("gold_dim_time", report)
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,16 +72,16 @@ def trading_metrics(trades: DataFrame, width: int = 15 * MINUTE) -> DataFrame:
 def gold_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of how much of each product was bought and sold per day."""
     report = daily_summary(read_table(spark, data_dir, "trade_history"))
-    return Warehouse.scratch(spark).refresh("gold_trade_summary", report)
+    return Warehouse.of(spark).refresh("gold_trade_summary", report)
 
 
 def vwap_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored volume-weighted average price of each product per hour."""
     report = vwap(read_table(spark, data_dir, "trade_history"))
-    return Warehouse.scratch(spark).refresh("vwap_hourly", report)
+    return Warehouse.of(spark).refresh("vwap_hourly", report)
 
 
 def trading_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table of trading per product and quarter hour."""
     report = trading_metrics(read_table(spark, data_dir, "trade_history"))
-    return Warehouse.scratch(spark).refresh("trading_metrics_15m", report)
+    return Warehouse.of(spark).refresh("trading_metrics_15m", report)

@@ -50,22 +50,26 @@ def shortest_routes(products: DataFrame) -> DataFrame:
     """
     spark = products.sparkSession
     links = materialize(currency_links(products))
-    dollar = spark.range(1).select(
+    dollar = spark.range(1, numPartitions=1).select(
         F.lit(USD).alias("currency_id"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("via_currency"),
         F.lit(1.0).alias("usd_per_unit"),
     )
     folder, levels = scratch_folder(spark, "routes"), []
-    behind = frontier = dollar
+
+    def add_level(routes: DataFrame) -> DataFrame:
+        levels.append(f"{folder}/{len(levels)}")
+        routes.write.parquet(levels[-1])
+        return spark.read.schema(_ROUTE).parquet(levels[-1])
+
+    behind = frontier = add_level(dollar)
     while not frontier.isEmpty():
         seen = frontier.unionByName(behind)
-        levels.append(f"{folder}/{len(levels) + 1}")
         reached = _one_hop_further(frontier, links).join(seen, "currency_id", "left_anti")
-        reached.write.parquet(levels[-1])
-        behind, frontier = frontier, spark.read.schema(_ROUTE).parquet(levels[-1])
+        behind, frontier = frontier, add_level(reached)
 
-    routes = dollar.unionByName(spark.read.schema(_ROUTE).parquet(*levels))
+    routes = spark.read.schema(_ROUTE).parquet(*levels)
     return links.select("currency_id").distinct().join(routes, "currency_id", "full")
 
 

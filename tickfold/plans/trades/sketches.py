@@ -83,7 +83,7 @@ def hot_products(deliveries: DataFrame, share: float = 0.015, error: float = 0.0
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trades at four levels, answered from stored daily sketches."""
     sketches = daily_trade_sketches(read_table(spark, data_dir, "trade_history"))
-    return distinct_trade_estimates(Warehouse.scratch(spark).refresh("trade_sketches", sketches))
+    return distinct_trade_estimates(Warehouse.of(spark).refresh("trade_sketches", sketches))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from tickfold.sinks.checkpoints import require_pending_files
 from tickfold.sinks.tables import AppendTable, MergeTable, Table
 from tickfold.sources.dataset import file_stream_options
 
+WAREHOUSE_SETTING = "spark.tickfold.warehouse"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -32,9 +34,10 @@ class Warehouse:
         return cls(spark, f"{root}/tables", f"{root}/checkpoints")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse on shared storage that lasts as long as the application."""
-        return cls.at(spark, scratch_folder(spark, "warehouse"))
+    def of(cls, spark: SparkSession) -> "Warehouse":
+        """The warehouse that the session names, or else a new one in scratch space."""
+        root = spark.conf.get(WAREHOUSE_SETTING, None) or scratch_folder(spark, "warehouse")
+        return cls.at(spark, root)
 
     def path(self, name: str) -> str:
         """The folder of the table ``name``."""
@@ -69,6 +72,9 @@ class Warehouse:
     def append_stream(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append a stream to the table ``name``, each batch exactly once and all or nothing."""
         table = self.table(name)
+        stored = table.schema()
+        if stored and stored.simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{table.folder.path} was written with other columns, by another job")
         table.declare(rows.schema)
         writer = rows.writeStream.format("parquet").option("path", table.data.path)
         return self._start(name, writer.partitionBy(*partition_by))

@@ -113,14 +113,14 @@ def start_trade_matching(
 
 def stream_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly bars after streaming the candle history."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_hourly_bars(warehouse, stream_table(spark, data_dir, "candle_history")).awaitTermination()
     return warehouse.read(HOURLY_BARS).drop("day")
 
 
 def stream_trade_candle_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades matched with the finished candle of their minute, after streaming both histories."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     trades = stream_table(spark, data_dir, "trade_history")
     candles = stream_table(spark, data_dir, "candle_history")
     start_trade_matching(warehouse, trades, candles).awaitTermination()

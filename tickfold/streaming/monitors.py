@@ -152,21 +152,21 @@ def start_price_alerts(
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per route and five minutes, after streaming the whole topic."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_route_counts(warehouse, stream_bronze(spark, data_dir)).awaitTermination()
     return warehouse.read(ROUTE_COUNTS).drop("day")
 
 
 def stream_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's newest quote, price and close, after streaming the whole topic."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_market_board(warehouse, stream_bronze(spark, data_dir)).awaitTermination()
     return warehouse.read(MARKET_BOARD).drop("bucket")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by the topic's candles that close outside their historical range."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     candles = typed_candles(stream_bronze(spark, data_dir))
     history = read_table(spark, data_dir, "candle_history")
     start_price_alerts(warehouse, candles, history).awaitTermination()

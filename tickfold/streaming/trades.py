@@ -158,7 +158,7 @@ def start_sessions(
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trade of the topic once, however many polls delivered it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     trades = TRADES.accepted(stream_bronze(spark, data_dir))
     start_deduplication(warehouse, trades).awaitTermination()
     return EventLog(warehouse, DISTINCT_TRADES, "trade_timestamp").read()
@@ -166,13 +166,13 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute VWAP every five minutes, after streaming the trade history."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_sliding_vwap(warehouse, stream_table(spark, data_dir, "trade_history")).awaitTermination()
     return warehouse.read(SLIDING_VWAP).drop("value", "day")
 
 
 def stream_trade_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's bursts of trading, after streaming the trade history."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of(spark)
     start_sessions(warehouse, stream_table(spark, data_dir, "trade_history")).awaitTermination()
     return warehouse.read(SESSIONS).drop("end_day")

@@ -1,7 +1,5 @@
 """Attaching the live views to the bronze and silver tables of a warehouse."""
 
-from collections.abc import Sequence
-
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.jobs.evolution import start_evolving_silver
@@ -32,14 +30,3 @@ def start_view(warehouse: Warehouse, name: str) -> StreamingQuery:
     """Start one of ``LIVE_VIEWS`` from where it last stopped."""
     start, sources = LIVE_VIEWS[name]
     return start(warehouse, *map(warehouse.read_stream, sources))
-
-
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(streams)
-    try:
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
-    finally:
-        for stream in running:
-            stream.stop()
