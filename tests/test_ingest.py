@@ -114,10 +114,10 @@ def test_capture_files_land_once_however_old_or_oddly_named(warehouse, tmp_path)
     (root / "a=1/b c").mkdir(parents=True)
     (root / "a=1/b c/1+1%.jsonl").write_bytes(b"x\r\n \t\n\nx\r{cut")
     (root / "empty.jsonl").touch()
-    landing.start_file_landing(warehouse, str(root)).awaitTermination()
+    landing.land_files(warehouse, str(root))
     (root / "old.jsonl").write_text(" é\n", encoding="utf-8")
     os.utime(root / "old.jsonl", (1, 1))
-    landing.start_file_landing(warehouse, str(root)).awaitTermination()
+    landing.land_files(warehouse, str(root))
 
     first = [("a=1/b c/1+1%.jsonl", 13, line) for line in ("x", "x", "{cut")]
     stored = warehouse.read(landing.BRONZE_FILES).dropna().drop("loaded_at")

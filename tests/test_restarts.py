@@ -1,18 +1,19 @@
 """Streams that are stopped in the middle of every batch still end with the right table."""
 
+from collections import defaultdict
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_data
-from tests.builders import Feed, at, candle, trade
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql
+from tests.overlap import overlapped
 from tickfold.catalog import queries, specification
 from tickfold.sinks.tables import BatchedTable
 from tickfold.sinks.warehouse import WAREHOUSE_SETTING
 from tickfold.sources.dataset import BATCH_BYTES_SETTING
-from tickfold.streaming import candles, monitors, trades
 
 RESTARTED = [
     "stream_route_counts",
@@ -25,76 +26,43 @@ RESTARTED = [
     "stream_trade_candle_join",
     "trade_summary_incremental",
     "trades_merge",
+    "candles_upsert",
     "product_versions",
+    "trade_quarantine",
 ]
 
 
 @pytest.fixture(scope="module")
-def two_batches(tmp_path_factory):
-    return odd_data.write_dataset(tmp_path_factory.mktemp("two"), odd_data.tables(seed=2), parts=2)
-
-
-@pytest.mark.parametrize("name", RESTARTED)
-def test_a_stop_between_writing_a_batch_and_recording_it_changes_nothing(
-    spark, tmp_path, two_batches, setting, monkeypatch, name
-):
-    stopped_at, mark_applied = set(), BatchedTable._mark_applied
+def restarts(request, spark, tmp_path_factory):
+    """Each query, rerun until it ends, while every write stops once just before it is recorded."""
+    data_dir = odd_data.write_dataset(tmp_path_factory.mktemp("data"), odd_data.tables(2), parts=2)
+    root, by_name = tmp_path_factory.mktemp("warehouses"), queries()
+    stops, mark_applied = defaultdict(set), BatchedTable._mark_applied
 
     def stop_the_first_time(table, batch_id):
-        if (table.folder.path, batch_id) not in stopped_at:
-            stopped_at.add((table.folder.path, batch_id))
+        name, *_, table_name = Path(table.folder.path).relative_to(root).parts
+        if (table_name, batch_id) not in stops[name]:
+            stops[name].add((table_name, batch_id))
             raise InterruptedError
         mark_applied(table, batch_id)
 
-    setting(BATCH_BYTES_SETTING, "1")
-    setting(WAREHOUSE_SETTING, str(tmp_path))
-    monkeypatch.setattr(BatchedTable, "_mark_applied", stop_the_first_time)
-    query, result, attempts = queries()[name], None, 0
-    while result is None and attempts == len(stopped_at):
-        attempts += 1
-        with suppress(InterruptedError, StreamingQueryException):
-            result = query(spark, two_batches)
-    assert attempts > 2
-    assert_matches_sql(result, specification(query), two_batches)
-
-
-def test_a_late_trade_joins_two_sessions_across_midnight(spark, warehouse, tmp_path):
-    feed = Feed(spark, tmp_path, "trade_history")
-    for rows in ([trade(1, at(-4)), trade(3, at(6))], [trade(2, at(1)), trade(1, at(-4))]):
-        feed.deliver(*rows)
-        trades.start_sessions(warehouse, feed.stream()).awaitTermination()
-    sessions = warehouse.read(trades.SESSIONS).select("session_start", "session_end", "trade_count")
-    assert_rows(sessions, [(at(-4), at(6), 3)])
+    def run_to_the_end(name):
+        session, result, attempts = spark.newSession(), None, 0
+        session.conf.set(BATCH_BYTES_SETTING, "1")
+        session.conf.set(WAREHOUSE_SETTING, str(root / name))
+        while result is None:
+            assert attempts == len(stops[name]), "an attempt failed without being stopped"
+            attempts += 1
+            with suppress(InterruptedError, StreamingQueryException):
+                result = by_name[name](session, data_dir)
+        assert attempts > 2
+        assert_matches_sql(result, specification(by_name[name]), data_dir)
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchedTable, "_mark_applied", stop_the_first_time)
+        yield from overlapped(request, run_to_the_end)
 
-def test_rows_that_come_too_late_for_the_vwap_are_kept_aside(spark, warehouse, tmp_path):
-    feed = Feed(spark, tmp_path, "trade_history")
-    delays = {1: at(60), 2: at(60, microseconds=1), 3: None}
-    feed.deliver(*(trade(number, at(), ingested_at=time) for number, time in delays.items()))
-    trades.start_sliding_vwap(warehouse, feed.stream()).awaitTermination()
-    assert_rows(warehouse.read(trades.LATE_TRADES).select("trade_id"), [("2",), ("3",)])
-    assert_rows(warehouse.read(trades.SLIDING_VWAP).select("trade_count"), [(1,)] * 3)
 
-
-@pytest.mark.parametrize("candle_first", [True, False])
-def test_a_trade_finds_a_candle_from_before_midnight_in_another_batch(
-    spark, warehouse, tmp_path, candle_first
-):
-    feeds = [Feed(spark, tmp_path, name) for name in ("trade_history", "candle_history")]
-    for brings_candle in (candle_first, not candle_first):
-        feeds[0].deliver(*[] if brings_candle else [trade(1, at(seconds=10))])
-        feeds[1].deliver(*[candle(at(seconds=-30))] if brings_candle else [])
-        candles.start_trade_matching(warehouse, *(one.stream() for one in feeds)).awaitTermination()
-    matches = warehouse.read(candles.MATCHES).select("trade_id", "candle_start")
-    assert_rows(matches, [("1", at(seconds=-30))])
-
-
-def test_a_worse_breach_updates_an_alert_without_raising_it_again(spark, warehouse, tmp_path):
-    feed = Feed(spark, tmp_path, "candle_history")
-    history = spark.sql("SELECT 'AAA-USD' product_id, 10D close")
-    for row in (candle(at(30), 11.0), candle(at(10), 12.0)):
-        feed.deliver(row)
-        monitors.start_price_alerts(warehouse, feed.stream(), history).awaitTermination()
-    alerts = warehouse.read(monitors.PRICE_ALERTS)
-    columns = ["first_start", "extreme_close", "raised_in_batch"]
-    assert_rows(alerts.select(columns), [(at(10), 12.0, 0)])
+@pytest.mark.parametrize("name", RESTARTED)
+def test_a_stop_between_writing_a_batch_and_recording_it_changes_nothing(restarts, name):
+    restarts[name].result()

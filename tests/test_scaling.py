@@ -62,7 +62,9 @@ def test_a_lookup_too_large_to_broadcast_still_has_its_hot_key_split(spark, sett
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.greatest("id", F.lit(40_000)))
-    assert "skew=true" in final_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"]))
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))
 
 
 def test_one_busy_minute_of_one_product_is_shared_among_tasks(spark, sample_dir, setting):

@@ -1,10 +1,9 @@
 """Every query that SQL can state returns what its SQL returns, on usual, odd and empty data."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.overlap import overlapped
 from tickfold.catalog import queries, specification
 from tickfold.sources.dataset import BATCH_BYTES_SETTING
 
@@ -13,19 +12,15 @@ SPECIFIED = {name: query for name, query in queries().items() if specification(q
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def comparisons(request, spark):
-    """The selected comparisons on one dataset. They mostly wait on planning, so they overlap."""
+    """The comparisons on one dataset, with streams taking one file per batch."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    session = spark.newSession()
-    session.conf.set(BATCH_BYTES_SETTING, "1")
 
-    def compare(query):
+    def compare(name):
+        session, query = spark.newSession(), SPECIFIED[name]
+        session.conf.set(BATCH_BYTES_SETTING, "1")
         assert_matches_sql(query(session, data_dir), specification(query), data_dir)
 
-    cases = (one.callspec.params for one in request.session.items if one.module is request.module)
-    names = [case["name"] for case in cases if case["comparisons"] == request.param]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(compare, SPECIFIED[name]) for name in names}
-    pool.shutdown(cancel_futures=True)
+    yield from overlapped(request, compare, comparisons=request.param)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)

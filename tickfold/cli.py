@@ -13,7 +13,7 @@ from tickfold.catalog import queries
 from tickfold.jobs import medallion
 from tickfold.jobs.concurrency import await_all
 from tickfold.jobs.fan_out import record_rule_counts
-from tickfold.jobs.landing import start_file_landing
+from tickfold.jobs.landing import land_files
 from tickfold.jobs.publish import MessageFolder, publish
 from tickfold.session import build_session
 from tickfold.sinks.warehouse import WAREHOUSE_SETTING, Warehouse
@@ -48,7 +48,7 @@ def _gold(options: argparse.Namespace) -> None:
 
 def _land_files(options: argparse.Namespace) -> None:
     """Land new capture files in bronze."""
-    start_file_landing(_warehouse(options), options.capture).awaitTermination()
+    land_files(_warehouse(options), options.capture)
 
 
 def _views(options: argparse.Namespace) -> None:

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickfold.functions.json import parse_values
 from tickfold.jobs.concurrency import side_by_side
 from tickfold.operators.expectations import enforce
-from tickfold.plans.feed.routing import payload_members, trade_members
 from tickfold.plans.feed.silver import SILVER_TABLES, SilverTable, raw_trades, type_trades
-from tickfold.schemas import MESSAGE, PAYLOAD_FIELDS, TICKER, TRADE_FIELDS
+from tickfold.schemas import MEMBERS, MESSAGE, PAYLOAD_FIELDS, TICKER, TRADE_FIELDS
 from tickfold.scratch import materialized
 from tickfold.sinks.tables import AppendTable
 from tickfold.sinks.warehouse import Warehouse
@@ -45,11 +45,16 @@ def _undeclared(members: Column, scope: str, declared: Collection[str]) -> Colum
 
 def with_other_fields(table: SilverTable, bronze: DataFrame) -> DataFrame:
     """The accepted rows of ``table``, with their undeclared fields as ``key`` and ``value``."""
-    in_payload = _undeclared(payload_members(), "payload", PAYLOAD_FIELDS[table.kind])
+    bronze = bronze.withColumn("members", parse_values(F.col(MESSAGE), f"payload {MEMBERS}"))
+    members = F.col("members.payload")
+    in_payload = _undeclared(members, "payload", PAYLOAD_FIELDS[table.kind])
     bronze = bronze.withColumn(OTHER_FIELDS, in_payload)
     if table.kind != TICKER:
         return table.accepted(bronze, [OTHER_FIELDS])
-    in_trades = F.transform(trade_members(), lambda one: _undeclared(one, "trade", TRADE_FIELDS))
+    in_trades = F.transform(
+        F.from_json(members["trades"], f"array<{MEMBERS}>"),
+        lambda trade: _undeclared(trade, "trade", TRADE_FIELDS),
+    )
     trades = raw_trades(bronze.withColumn("in_trades", in_trades), [OTHER_FIELDS, "in_trades"])
     own = F.concat(OTHER_FIELDS, F.get("in_trades", "trade_index"))
     typed = type_trades(trades).withColumn(OTHER_FIELDS, own).drop("in_trades", "trade_index")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.plans.feed.routing import dead_letters
+from tickfold.session import overridden
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.capture import stream_lines
 from tickfold.sources.dataset import stream_table
@@ -16,6 +17,8 @@ PREVIEW = "bronze_preview"
 DEAD_LETTERS = "dead_letters"
 RUN_NUMBER = "run_number"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_landing(
     warehouse: Warehouse, records: DataFrame, run_number: int | None = None
@@ -27,10 +30,13 @@ def start_landing(
     return warehouse.append_stream(BRONZE, rows, RUN_NUMBER)
 
 
-def start_file_landing(warehouse: Warehouse, capture_root: str) -> StreamingQuery:
+def land_files(warehouse: Warehouse, capture_root: str) -> None:
     """Append the lines of each capture file once, with their source and the time of loading."""
-    lines = stream_lines(warehouse.spark, capture_root)
-    return warehouse.append_stream(BRONZE_FILES, lines.withColumn("loaded_at", F.now()))
+    spark = warehouse.spark
+    lines = stream_lines(spark, capture_root).withColumn("loaded_at", F.now())
+    # Left alone, Spark spends a whole task on looking up each of these small files.
+    with overridden(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        warehouse.append_stream(BRONZE_FILES, lines).awaitTermination()
 
 
 def start_preview(warehouse: Warehouse, records: DataFrame) -> StreamingQuery:

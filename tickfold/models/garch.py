@@ -3,123 +3,146 @@
 With long-run variance V, the variance of a return is ``V + alpha / (1 - beta) * (m - V)``, where
 ``m`` is an exponential average of the earlier squared returns that decays by beta and starts at
 V. That average is linear, so each day's effect on it is summarised independently and carried from
-day to day. The days are then scored in parallel, on the whole parameter grid at once.
+day to day. The days are then scored in parallel, on a whole grid of parameters at once. A coarse
+grid over all parameters finds the right region, and finer grids close in on its best point.
 """
 
-import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.shipping import ship_with_tasks
 from tickfold.plans.candles.series import daily_return_arrays
 from tickfold.scratch import materialize
+from tickfold.session import shuffle_partitions
 from tickfold.sources.dataset import read_table
 
 ship_with_tasks(__name__)
 
 MAX_PERSISTENCE = 0.999
 
+_PRODUCT = ("product_id", "observations", "long_run_variance")
 
-def _grid(steps: int) -> tuple[list[int], list[int]]:
-    """All allowed alphas and betas, pair by pair, in multiples of ``1 / steps``."""
-    most = math.floor(MAX_PERSISTENCE * steps)
-    pairs = [(alpha, beta) for alpha in range(most + 1) for beta in range(most + 1 - alpha)]
-    return [alpha for alpha, _ in pairs], [beta for _, beta in pairs]
 
-
-def _averages_before(squares: np.ndarray, opening: np.ndarray, decays: np.ndarray) -> np.ndarray:
-    """The average ahead of each return, a column per decay, by a scan that doubles its reach."""
-    averages = np.vstack([opening, np.outer(squares[:-1], 1 - decays)])
+def _averages_before(squares: np.ndarray, opening: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    """The average ahead of each return, a column per beta, by a scan that doubles its reach."""
+    averages = np.vstack([opening, np.outer(squares[:-1], 1 - betas)])
     reach = 1
     while reach < len(averages):
-        averages[reach:] += averages[:-reach] * decays**reach
+        averages[reach:] += averages[:-reach] * betas**reach
         reach *= 2
     return averages
 
 
-def _day_likelihoods(steps: int) -> Column:
-    """A day's log-likelihood at every point of the grid."""
-    alphas, betas = map(np.array, _grid(steps))
-    decays, reactions = np.arange(steps) / steps, alphas / (steps - betas)
-
-    def score(squares: np.ndarray, opening: np.ndarray, long_run: float) -> np.ndarray:
-        averages = _averages_before(squares, opening, decays)[:, betas]
-        variances = (1 - reactions) * long_run + reactions * averages
-        return -0.5 * (np.log(2 * np.pi * variances) + squares[:, None] / variances).sum(axis=0)
-
-    @F.pandas_udf("array<double>")
-    def likelihoods(squares: pd.Series, opening: pd.Series, long_run: pd.Series) -> pd.Series:
-        return pd.Series(map(score, squares, opening, long_run))
+def _day_likelihoods(
+    squares: np.ndarray, opening: np.ndarray, long_run: float, alphas: np.ndarray, betas: np.ndarray
+) -> np.ndarray:
+    """A day's log-likelihood for each alpha and, within it, each beta; NaN where not allowed."""
+    rows, columns = np.nonzero(alphas[:, None] + betas <= MAX_PERSISTENCE)
+    reactions = alphas[rows] / (1 - betas[columns])
+    averages = _averages_before(squares, opening, betas)[:, columns]
+    variances = (1 - reactions) * long_run + reactions * averages
+    terms = np.log(2 * np.pi * variances) + squares[:, None] / variances
+    grid = np.full((len(alphas), len(betas)), np.nan)
+    grid[rows, columns] = -0.5 * terms.sum(axis=0)
+    return grid.ravel()
 
-    return likelihoods("squares", "opening", "long_run_variance")
 
+def _openings(days: DataFrame, grids: DataFrame) -> DataFrame:
+    """Each product's grid for each of its days, with the averages before it and after the last."""
 
-def _carry_averages(days: DataFrame, steps: int) -> DataFrame:
-    """Per product: its variance, its ``days``, and the ``averages`` before each and after all."""
-    decays = F.lit([beta / steps for beta in range(steps)])
-
-    def contribution(decay: Column) -> Column:
-        return (1 - decay) * F.aggregate("squares", F.lit(0.0), lambda m, x: m * decay + x)
+    def added(beta: Column) -> Column:
+        return (1 - beta) * F.aggregate("squares", F.lit(0.0), lambda m, x: m * beta + x)
 
     def after_day(history: Column, day: Column) -> Column:
-        kept = F.zip_with(F.element_at(history, -1), decays, lambda m, d: m * F.pow(d, day["n"]))
+        kept = F.zip_with(F.element_at(history, -1), "betas", lambda m, b: m * F.pow(b, day["n"]))
         return F.array_append(history, F.zip_with(kept, day["added"], lambda m, x: m + x))
 
-    n, total = F.size("squares"), F.aggregate("squares", F.lit(0.0), lambda so_far, x: so_far + x)
-    day = F.struct("trade_day", n.alias("n"), F.transform(decays, contribution).alias("added"))
-    start = F.array(F.array_repeat("long_run_variance", steps))
+    effect = F.struct(
+        "trade_day", F.size("squares").alias("n"), F.transform("betas", added).alias("added")
+    )
+    start = F.array(F.array_repeat("long_run_variance", F.size("betas")))
     return (
-        days.groupBy("product_id")
+        days.join(grids, "product_id")
+        .groupBy(*grids.columns)
+        .agg(F.sort_array(F.collect_list(effect)).alias("days"))
+        .withColumn("averages", F.aggregate("days", start, after_day))
+        .withColumn("closing", F.element_at("averages", -1))
+        .select(
+            *grids.columns,
+            "closing",
+            F.inline(F.arrays_zip("days.trade_day", "averages")).alias("trade_day", "opening"),
+        )
+    )
+
+
+def _best_points(days: DataFrame, products: DataFrame, alphas: Column, betas: Column) -> DataFrame:
+    """Each product's most likely pair of its ``alphas`` and ``betas``, and its last ``average``."""
+
+    @F.pandas_udf("array<double>")
+    def likelihoods(inputs: pd.DataFrame) -> pd.Series:
+        return pd.Series([_day_likelihoods(*day) for day in inputs.itertuples(index=False)])
+
+    grids = products.select(*_PRODUCT, alphas.alias("alphas"), betas.alias("betas"))
+    scores = likelihoods(F.struct("squares", "opening", "long_run_variance", "alphas", "betas"))
+    row, column = (F.col("point") / F.size("betas")).cast("int"), F.col("point") % F.size("betas")
+    points = (
+        days.join(_openings(days, grids), ["product_id", "trade_day"])
+        # These rows are small but costly, so their number of tasks mustn't follow their size.
+        .repartition(shuffle_partitions(days.sparkSession), "product_id", "trade_day")
+        .select("*", F.posexplode(scores).alias("point", "part"))
+        .withColumns({"alpha": F.get("alphas", row), "beta": F.get("betas", column)})
+        .filter(F.col("alpha") + F.col("beta") <= MAX_PERSISTENCE)
+        .groupBy(*_PRODUCT, "alpha", "beta")
         .agg(
-            F.sum(n).alias("observations"),
-            (F.sum(total) / F.sum(n)).alias("long_run_variance"),
-            F.sort_array(F.collect_list(day)).alias("days"),
+            F.sum("part").alias("log_likelihood"), F.max(F.get("closing", column)).alias("average")
         )
-        .withColumn("averages", F.aggregate("days", start, after_day))
     )
+    return greatest_per_key(points, _PRODUCT, ["log_likelihood", "alpha", "beta", "average"])
 
 
-def fit_garch(deliveries: DataFrame, steps: int = 20, min_observations: int = 10) -> DataFrame:
-    """Each product's most likely alpha and beta among the multiples of ``1 / steps``."""
+def _multiples(step: float, near: Column, reach: float) -> Column:
+    """The values ``near`` plus multiples of ``step`` that lie within ``reach`` and in [0, 1)."""
+    count = round(reach / step) - 1
+    offsets = F.sequence(F.lit(-count), F.lit(count))
+    values = F.transform(offsets, lambda offset: F.round(near + offset * step, 9))
+    return F.filter(values, lambda value: (value >= 0) & (value < 1))
+
+
+def fit_garch(
+    deliveries: DataFrame, steps: Sequence[float] = (0.05, 0.01), min_observations: int = 10
+) -> DataFrame:
+    """Each product's most likely alpha and beta, from one pass over its returns per step."""
     squares = F.transform("returns", lambda move: move * move).alias("squares")
     days = materialize(daily_return_arrays(deliveries).select("product_id", "trade_day", squares))
-    product = ["product_id", "observations", "long_run_variance"]
-    long_run = F.col("long_run_variance")
-    openings = (
-        _carry_averages(days, steps)
-        .filter((F.col("observations") >= min_observations) & (long_run > 0))
-        .select(*product, "averages", F.posexplode("days.trade_day").alias("index", "trade_day"))
-        .select(
-            *product,
-            "trade_day",
-            F.get("averages", "index").alias("opening"),
-            F.element_at("averages", -1).alias("closing"),
-        )
-    )
-    alpha, beta = (F.get(F.lit(multiples), "point") for multiples in _grid(steps))
-    candidates = (
-        days.join(openings, ["product_id", "trade_day"])
-        .select(*product, "closing", F.posexplode(_day_likelihoods(steps)).alias("point", "part"))
-        .groupBy(*product, "point")
-        .agg(F.sum("part").alias("log_likelihood"), F.max(F.get("closing", beta)).alias("average"))
+    count, total = F.size("squares"), F.aggregate("squares", F.lit(0.0), lambda sum_, x: sum_ + x)
+    fits = (
+        days.groupBy("product_id")
+        .agg(F.sum(count), F.sum(total) / F.sum(count))
+        .toDF(*_PRODUCT)
+        .filter((F.col("observations") >= min_observations) & (F.col("long_run_variance") > 0))
+        .withColumns({"alpha": F.lit(0.0), "beta": F.lit(0.0)})
     )
-    reaction = alpha / (steps - beta)
-    next_variance = (1 - reaction) * long_run + reaction * F.col("average")
-    best = F.max(F.struct("log_likelihood", -F.col("point"), "point", "average"))
-    return (
-        candidates.groupBy(*product)
-        .agg(best.alias("best"))
-        .select(*product, "best.*")
-        .select(
-            *product,
-            (alpha / steps).alias("alpha"),
-            (beta / steps).alias("beta"),
-            "log_likelihood",
-            F.sqrt(next_variance).alias("next_volatility"),
-        )
+    alpha, beta = F.col("alpha"), F.col("beta")
+    for reach, step in pairwise([1.0, *steps]):
+        grid = _multiples(step, alpha, reach), _multiples(step, beta, reach)
+        # Stored first, because the variance is a grouping key and a retry could change its digits.
+        fits = _best_points(days, materialize(fits), *grid)
+
+    reaction = alpha / (1 - beta)
+    next_variance = (1 - reaction) * F.col("long_run_variance") + reaction * F.col("average")
+    # Without any reaction to returns the variance is constant, and beta has no meaning.
+    return fits.select(
+        *_PRODUCT,
+        alpha,
+        F.when(alpha > 0, beta).otherwise(0.0).alias("beta"),
+        "log_likelihood",
+        F.sqrt(next_variance).alias("next_volatility"),
     )
 
 

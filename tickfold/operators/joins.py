@@ -17,10 +17,11 @@ def lookup_join(
     """Join ``rows``, in which a key may be hot, to an aggregate with one row per key.
 
     Adaptive execution broadcasts the aggregate if it turns out small, and otherwise splits hot
-    keys, but only if both sides come straight from a shuffle of the join's own. An aggregate
-    would reuse its partitioning, so it is rebalanced first.
+    keys, but not where the steps before or after share the join's partitioning. Joining on a hash
+    of the keys as well keeps them from doing so.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def repeat_for_each(rows: DataFrame, options: DataFrame, key: str, at_most: int) -> DataFrame:

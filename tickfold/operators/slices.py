@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickfold.session import shuffle_partitions
+
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
@@ -58,7 +60,7 @@ def balanced_slices(population: DataFrame, key: str, *order: Column | str) -> Sl
 
 def _evenly_spaced(positions: DataFrame) -> list[dict]:
     """Positions in rising order with a slice's worth of rows between them, as JSON values."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(positions.sparkSession)
     wanted = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * SAMPLES_PER_SLICE
     sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0)
     spaced = F.filter(

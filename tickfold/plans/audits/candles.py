@@ -51,7 +51,8 @@ def uncovered_stretches(candles: DataFrame, trades: DataFrame) -> DataFrame:
         traded.drop("trade_id").distinct(), gaps, "product_id", "minute", days
     ).filter(F.col("minute") < gap["minute"] + gap["missing_count"])
     inside = (
-        traded.join(lost_minutes, ["product_id", "minute"])
+        traded.distinct()
+        .join(lost_minutes, ["product_id", "minute"])
         .groupBy("product_id", gap["minute"].alias("minute"))
         .agg(F.count_distinct("trade_id").alias("trades"))
     )

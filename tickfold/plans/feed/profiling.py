@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.json import NUMBER_TOKEN, STRING_TOKEN, parse_shape, string_member
 from tickfold.operators.expectations import violation_report
 from tickfold.operators.shipping import ship_with_tasks
-from tickfold.plans.feed.routing import events, trade_members
+from tickfold.plans.feed.routing import events
 from tickfold.plans.feed.silver import SILVER_TABLES
 from tickfold.schemas import KINDS, MEMBERS, MESSAGE, PAYLOAD_FIELDS, POSITION, TICKER, TRADE_FIELDS
 from tickfold.sources.records import read_bronze
@@ -114,7 +114,8 @@ def key_drift(bronze: DataFrame) -> DataFrame:
     Messages are first counted by their lists of keys, of which a feed has few.
     """
     kind = F.col("event_type")
-    trade_keys = F.array_distinct(F.transform(trade_members(parse_shape), F.map_keys))
+    as_ticker = parse_shape(F.col(MESSAGE), f"payload struct<trades array<{MEMBERS}>>")
+    trade_keys = F.array_distinct(F.transform(as_ticker["payload"]["trades"], F.map_keys))
     layouts = (
         events(bronze, KINDS, MEMBERS, keep=[MESSAGE, "record_timestamp"], parse=parse_shape)
         .groupBy(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.json import Parser, parse_exact, parse_shape, parse_values
 from tickfold.functions.wire import read_timestamp
-from tickfold.schemas import KINDS, MEMBERS, MESSAGE, POSITION, TICKER
+from tickfold.schemas import KINDS, MESSAGE, POSITION, TICKER
 from tickfold.sources.records import read_bronze
 
 UNROUTED = "unrouted"
@@ -46,17 +46,6 @@ def events(
     )
 
 
-def payload_members() -> Column:
-    """Every member of a message's payload, declared or not, as a map of text."""
-    return parse_values(F.col(MESSAGE), f"payload {MEMBERS}")["payload"]
-
-
-def trade_members(parse: Parser = parse_values) -> Column:
-    """The members of each of a ticker's trades; null for an element that is no object."""
-    envelope = parse(F.col(MESSAGE), f"payload struct<trades array<{MEMBERS}>>")
-    return envelope["payload"]["trades"]
-
-
 def dead_letters(bronze: DataFrame) -> DataFrame:
     """The records that give no silver row of any kind, each with the first reason that applies."""
     text = F.col(MESSAGE)

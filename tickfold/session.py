@@ -12,11 +12,10 @@ SUGGESTED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Rows arrive nearly in time order, so a task can keep its few days open instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # By default a stream of small files spends a task on listing each one.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
-_SETTING_LOCK = threading.Lock()
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING_STREAM = threading.Lock()
 
 
 def build_session(app_name: str = "tickfold") -> SparkSession:
@@ -28,6 +27,25 @@ def build_session(app_name: str = "tickfold") -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session shares a shuffle among."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    usual = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, usual)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give streams first started in this block ``count`` state stores.
@@ -35,11 +53,5 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     A stream otherwise has one per shuffle partition, and commits each in every batch, which for
     a small state on a large cluster is nearly all of its work.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTING_LOCK:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+    with _STARTING_STREAM, overridden(spark, _SHUFFLE_PARTITIONS, count):
+        yield
