@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tickfold.schemas import PRODUCT_TYPES
+from tickfold.schemas import TABLE_COLUMNS
 from tickfold.sources.dataset import stream_parquet
 from tickfold.sources.records import land
 
@@ -25,30 +25,6 @@ _TYPES = {
     "decimal(18,10)": pa.decimal128(18, 10),
     "decimal(12,10)": pa.decimal128(12, 10),
 }
-_COLUMNS = {
-    "topic_records": (
-        "record_offset bigint, record_partition bigint, topic string, record_timestamp timestamp, "
-        "timestamp_type int, record_key binary, record_value binary"
-    ),
-    "capture_files": "file_path string, modified_at timestamp, file_text string",
-    "api_responses": (
-        "response_id bigint, cycle_id bigint, endpoint string, product_id string, "
-        "fetched_at timestamp, status_code int, body string"
-    ),
-    "trade_history": (
-        "trade_id string, product_id string, trade_timestamp timestamp, time string, side string, "
-        "price decimal(18,2), size decimal(12,10), best_bid double, best_ask double, bid string, "
-        "ask string, exchange string, ingested_at timestamp, event_type string"
-    ),
-    "candle_history": (
-        "product_id string, start timestamp, open double, high double, low double, close double, "
-        "volume double, ingested_at timestamp, event_type string"
-    ),
-    "product_history": ", ".join(f"{name} {kind}" for name, kind in PRODUCT_TYPES.items())
-    + ", ingested_at timestamp, event_type string",
-    "report_currencies": "currency_id string, currency_name string",
-}
-TABLE_NAMES = tuple(_COLUMNS)
 
 
 def at(minutes=0, **more) -> datetime:
@@ -62,7 +38,7 @@ def epoch_seconds(time: datetime) -> int:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of the table ``name``; columns that a row leaves out are null."""
-    columns = (column.split(" ") for column in _COLUMNS[name].split(", "))
+    columns = (column.split(" ") for column in TABLE_COLUMNS[name].split(", "))
     return pa.Table.from_pylist(rows, pa.schema((key, _TYPES[kind]) for key, kind in columns))
 
 
@@ -168,4 +144,4 @@ class Feed:
         self.deliver(*(record(*entry) for entry in enumerate(values, len(self.rows))))
 
     def stream(self):
-        return stream_parquet(self.spark, str(self.folder))
+        return stream_parquet(self.spark, str(self.folder), self.name)

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.builders import TABLE_NAMES
+from tickfold.schemas import TABLE_COLUMNS
 
 
 def _plain(value):
@@ -53,7 +53,7 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over a dataset."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_NAMES:
+        for name in TABLE_COLUMNS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")

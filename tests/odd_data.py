@@ -10,7 +10,6 @@ from datetime import timedelta
 from pathlib import Path
 
 from tests.builders import (
-    TABLE_NAMES,
     Feed,
     at,
     candle,
@@ -21,6 +20,7 @@ from tests.builders import (
     trade,
     wire_trade,
 )
+from tickfold.schemas import TABLE_COLUMNS
 
 INF, NAN = float("inf"), float("nan")
 PRODUCTS = ["AAA-USD"] * 5 + ["EUR-USD", "AAA-EUR"] * 2 + ["aaa-usd", "Ü-GBP", "PLAIN", "A-B-EUR"]
@@ -193,7 +193,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
 def write_dataset(folder: Path, rows: dict[str, list[dict]], parts: int = 1) -> str:
     """Write every table as a folder of ``parts`` files; those missing from ``rows`` are empty."""
-    for name in TABLE_NAMES:
+    for name in TABLE_COLUMNS:
         feed = Feed(None, folder, name)
         for part in range(parts):
             feed.deliver(*rows.get(name, [])[part::parts])

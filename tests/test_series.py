@@ -66,6 +66,12 @@ def test_a_flat_series_stays_exactly_flat(spark):
     assert tuples(strength_and_range(flat).dropna().select("rsi", "atr")) == [(50.0, 0.0)] * 8
 
 
+def test_rsi_keeps_its_value_through_days_of_unchanged_closes(spark):
+    closes = [1.0, 1.03, *[1.02] * 8000]
+    pegged = frame(spark, "candle_history", [candle(at(n), one) for n, one in enumerate(closes)])
+    assert_rows(strength_and_range(pegged).dropna().select("rsi"), [(75.0,)] * (len(closes) - 14))
+
+
 def test_tiled_correlations_equal_a_comparison_of_all_pairs(spark):
     rows = random_walks([f"P{n}" for n in range(9)], minutes=60, first=1410)
     twins = [{**row, "product_id": name} for row in rows[:50] for name in ("É", "Z", "a")]

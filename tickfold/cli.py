@@ -27,7 +27,9 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _records(spark: SparkSession, path: str | None) -> DataFrame:
-    return stream_parquet(spark, path) if path else KafkaTopic.from_conf(spark).read_stream(spark)
+    if path:
+        return stream_parquet(spark, path, "topic_records")
+    return KafkaTopic.from_conf(spark).read_stream(spark)
 
 
 def _ingest(options: argparse.Namespace) -> None:

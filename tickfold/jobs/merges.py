@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.functions.times import utc_date
 from tickfold.operators.ranking import greatest_per_key, varies
-from tickfold.plans.candles.series import CANDLE_KEY, VERSION_ORDER, newest_candles
+from tickfold.plans.candles.series import CANDLE_KEY, VALUES, VERSION_ORDER, newest_candles
 from tickfold.plans.feed.silver import CANDLES, TRADES
 from tickfold.plans.trades.unique import DELIVERY_ORDER, TRADE_KEY, unique_trades
 from tickfold.scratch import materialized
@@ -110,7 +110,10 @@ class CandleStore:
             .otherwise("updated")
         )
         return self.table.read().select(
-            *("product_id", "start", "open", "high", "low", "close", "volume", "ingested_at"),
+            "product_id",
+            "start",
+            *VALUES,
+            "ingested_at",
             action.alias("merge_action"),
             F.when(~F.col("is_history"), F.col("history.close")).alias("previous_close"),
         )

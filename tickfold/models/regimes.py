@@ -8,7 +8,7 @@ from tickfold.functions.times import HOUR, bucket_start
 from tickfold.functions.values import is_finite_positive
 from tickfold.models.training import with_feature_vector
 from tickfold.plans.candles.charts import roll_up
-from tickfold.plans.candles.series import newest_candles
+from tickfold.plans.candles.series import PRICES, newest_candles
 from tickfold.scratch import materialize
 from tickfold.sources.dataset import read_table
 
@@ -17,7 +17,7 @@ FEATURES = ("log_range", "log_return", "log_activity")
 
 def hourly_moves(deliveries: DataFrame) -> DataFrame:
     """Per product and hour, the ``FEATURES`` and the ``volume`` of its soundly priced candles."""
-    candles = newest_candles(deliveries).filter(is_finite_positive("open", "high", "low", "close"))
+    candles = newest_candles(deliveries).filter(is_finite_positive(*PRICES))
     return roll_up(candles, bucket_start("start", HOUR).alias("time_hour")).select(
         "product_id",
         "time_hour",

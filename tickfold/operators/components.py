@@ -4,7 +4,7 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 needs a number of passes that is logarithmic in the length of the longest chain.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,7 +29,7 @@ def _contract_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(stars, columns=["node", "parent"])
 
 
-def _root(parents: dict, node):
+def _root(parents: dict, node: Hashable) -> Hashable:
     while node in parents:
         parents[node] = parents.get(parents[node], parents[node])
         node = parents[node]

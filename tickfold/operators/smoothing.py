@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tickfold.functions.values import floor_div
 from tickfold.operators.trailing import BLOCK_ROWS
 
-# How far weights may shrink within a block; it leaves most of a double's range to the values.
-_LEAST_BLOCK_WEIGHT = 1e-100
+# How far weights may shrink within a block; it leaves nearly a double's range to the values.
+_LEAST_BLOCK_WEIGHT = 1e-15
 
 
 @dataclass(frozen=True)

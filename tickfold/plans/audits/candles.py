@@ -10,8 +10,8 @@ from tickfold.operators.gaps import integer_gaps
 from tickfold.operators.ranking import varies
 from tickfold.operators.running import Running, running
 from tickfold.operators.slices import balanced_slices, fixed_slices
-from tickfold.plans.candles.repair import VALUES, faults
-from tickfold.plans.candles.series import CANDLE_KEY, newest_candles
+from tickfold.plans.candles.repair import faults
+from tickfold.plans.candles.series import CANDLE_KEY, VALUES, newest_candles
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 

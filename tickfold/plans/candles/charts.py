@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.times import HOUR, MINUTE, bucket_number, bucket_start, utc_date
 from tickfold.functions.values import is_finite_positive
 from tickfold.operators.ranking import top_per_key
-from tickfold.plans.candles.series import closes, newest_candles
+from tickfold.plans.candles.series import PRICES, closes, newest_candles
 from tickfold.sources.dataset import read_table
 
 
@@ -33,7 +33,7 @@ def roll_up(candles: DataFrame, *buckets: Column | str, **aggregates: Column) ->
 
 def bar_prices() -> list[Column]:
     """The four prices of a candle, under the names that reports use."""
-    return [F.col(name).alias(f"{name}_price") for name in ("open", "high", "low", "close")]
+    return [F.col(name).alias(f"{name}_price") for name in PRICES]
 
 
 def chart_bars(deliveries: DataFrame, minutes: Sequence[int] = (5, 15, 60, 1440)) -> DataFrame:

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.times import MINUTE, elapsed
 from tickfold.functions.values import is_known
-from tickfold.plans.candles.series import CANDLE_KEY, newest_candles
+from tickfold.plans.candles.series import CANDLE_KEY, PRICES, VALUES, newest_candles
 from tickfold.plans.trades.bars import time_bars
 from tickfold.sources.dataset import read_table
 
-PRICES = ("open", "high", "low", "close")
-VALUES = (*PRICES, "volume")
-
 
 def faults() -> dict[str, Column]:
     """The tests that a candle can fail, by name. A test that can't be made is null."""

@@ -1,4 +1,4 @@
-"""The declared shape of the feed's messages.
+"""The declared shape of the feed's messages, and of the tables of a dataset.
 
 Every message is a JSON envelope ``{event_type, product_id, ingested_at, payload}``. Its tag,
 ``event_type``, says which of three payloads it carries. Numbers and times travel as text.
@@ -87,6 +87,33 @@ PAYLOAD_FIELDS = {
     PRODUCT: (*PRODUCT_TYPES, *PRODUCT_UNUSED_FIELDS),
 }
 
+# The columns of each table of a dataset. The three histories are shaped like silver.
+TABLE_COLUMNS = {
+    "api_responses": (
+        "response_id bigint, cycle_id bigint, endpoint string, product_id string, "
+        "fetched_at timestamp, status_code int, body string"
+    ),
+    "topic_records": (
+        "record_offset bigint, record_partition bigint, topic string, record_timestamp timestamp, "
+        "timestamp_type int, record_key binary, record_value binary"
+    ),
+    "capture_files": "file_path string, modified_at timestamp, file_text string",
+    "trade_history": (
+        "trade_id string, product_id string, trade_timestamp timestamp, time string, side string, "
+        "price decimal(18,2), size decimal(12,10), best_bid double, best_ask double, bid string, "
+        "ask string, exchange string, ingested_at timestamp, event_type string"
+    ),
+    "candle_history": (
+        "product_id string, start timestamp, open double, high double, low double, close double, "
+        "volume double, ingested_at timestamp, event_type string"
+    ),
+    "product_history": (
+        "".join(f"{name} {data_type}, " for name, data_type in PRODUCT_TYPES.items())
+        + "ingested_at timestamp, event_type string"
+    ),
+    "report_currencies": "currency_id string, currency_name string",
+}
+
 
 @dataclass(frozen=True)
 class TradeTypes:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.files import Location
+from tickfold.schemas import TABLE_COLUMNS
 
 DEFAULT_BATCH_BYTES = 4 * 1024**3
 BATCH_BYTES_SETTING = "spark.tickfold.batchBytes"
@@ -20,18 +21,18 @@ def file_stream_options(spark: SparkSession) -> dict[str, str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the dataset."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_COLUMNS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file, or a folder that keeps gaining them, as a stream."""
-    schema = spark.read.parquet(path).schema
+def stream_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A file of the table ``name``, or a folder that keeps gaining them, as a stream."""
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the name of a file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**file_stream_options(spark)).parquet(path)
+    reader = spark.readStream.schema(TABLE_COLUMNS[name]).options(**file_stream_options(spark))
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the dataset as a stream, from its first row."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet")
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", name)
