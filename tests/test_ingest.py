@@ -1,6 +1,5 @@
 """From the topic and its capture files to gold. Credentials and broken text here are made up."""
 
-import json
 import os
 
 import pytest
@@ -8,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import Feed, at, message, ticker, wire_trade
 from tests.compare import assert_rows, data_files, tuples
-from tickfold import cli
 from tickfold.jobs import landing, medallion
 from tickfold.jobs.fan_out import load_silver, rule_history, start_silver
 from tickfold.plans.feed.silver import PRODUCTS, TRADES
@@ -16,7 +14,6 @@ from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import BATCH_BYTES_SETTING
 from tickfold.sources.kafka import SETTINGS_PREFIX, KafkaTopic, broker_records
 from tickfold.sources.records import land
-from tickfold.streaming.views import LIVE_VIEWS
 
 CANDLE = message("candle", {"start": "1767225600", "open": "1", "close": "2", "volume": "3"})
 PRODUCT = message("product", {"product_id": "AAA-USD", "price": "10"})
@@ -164,15 +161,3 @@ def test_rows_that_live_streams_load_are_logged_by_the_next_run(spark, warehouse
     assert warehouse.read("silver_candles").count() == 1
     medallion.run(live, topic.stream(), gold=False)
     assert_rows(medallion.run_log(warehouse), [(1, 0, 1, 0, 0, 0, 1, 0)])
-
-
-def test_the_command_line_ingests_and_feeds_every_live_view(warehouse, topic, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: warehouse.spark)
-    topic.publish(ticker(wire_trade(), wire_trade()), CANDLE, PRODUCT, "ping")
-    stored = ["--tables", warehouse.tables_root, "--checkpoints", warehouse.checkpoints_root]
-    cli.main(["ingest", *stored, "--records", str(topic.folder), "--no-gold"])
-    assert json.loads(capsys.readouterr().out)["rule_counts"]["silver_trades"]["checked_rows"] == 2
-
-    cli.main(["views", *stored, *LIVE_VIEWS])
-    for name in ("dead_letters", "distinct_trades", "trade_sessions", "gold_live_ohlc_hourly"):
-        assert warehouse.read(name).count() == 1

@@ -2,12 +2,13 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, data_files
-from tickfold.scratch import CHECKPOINT_SETTING, materialize
+from tickfold.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tickfold.sinks.tables import Table
 
 
@@ -73,3 +74,10 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "rows")

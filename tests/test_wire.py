@@ -83,6 +83,7 @@ def test_a_huge_message_with_bare_numbers_is_read_whole(spark):
 def test_a_member_of_the_wrong_shape_leaves_the_others_intact(spark):
     cases = {
         '{"p": 5, "a": "x"}': {"p": None, "a": "x"},
+        '{"a": "x", "p": 5, "a": "x"}': {"p": None, "a": "x"},
         '{"p": "[{\\"b\\": 1}]", "a": "x"}': {"p": None, "a": "x"},
         '{"p": [3, {"b": 1.50}], "a": "x"}': {"p": [None, {"b": "1.50"}], "a": "x"},
     }

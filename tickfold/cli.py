@@ -13,10 +13,12 @@ from tickfold.catalog import queries
 from tickfold.jobs import medallion
 from tickfold.jobs.concurrency import await_all
 from tickfold.jobs.fan_out import record_rule_counts
+from tickfold.jobs.file_gate import start_file_gate
 from tickfold.jobs.landing import land_files
 from tickfold.jobs.publish import MessageFolder, publish
 from tickfold.session import build_session
 from tickfold.sinks.warehouse import WAREHOUSE_SETTING, Warehouse
+from tickfold.sources.capture import stream_files
 from tickfold.sources.dataset import stream_parquet
 from tickfold.sources.kafka import KafkaTopic
 from tickfold.streaming.views import LIVE_VIEWS, start_view
@@ -53,6 +55,12 @@ def _land_files(options: argparse.Namespace) -> None:
     land_files(_warehouse(options), options.capture)
 
 
+def _gate_files(options: argparse.Namespace) -> None:
+    """Load new capture files into silver, each whole or not at all."""
+    warehouse = _warehouse(options)
+    start_file_gate(warehouse, stream_files(warehouse.spark, options.capture)).awaitTermination()
+
+
 def _views(options: argparse.Namespace) -> None:
     """Bring live views up to date from the tables that ingest has stored."""
     warehouse = _warehouse(options)
@@ -107,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("gold", _gold, stored)
     command("land-files", _land_files, streamed).add_argument("capture", help="folder of the files")
+    command("gate-files", _gate_files, streamed).add_argument("capture", help="folder of the files")
     command("views", _views, streamed).add_argument("names", nargs="+", choices=list(LIVE_VIEWS))
 
     publishing = command("publish", _publish)

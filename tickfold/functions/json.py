@@ -66,10 +66,12 @@ def parse_shape(text: Column, fields: str) -> Column:
     """The struct of ``fields`` in a well-formed object; null for any other text.
 
     A member of an unexpected shape becomes null and leaves the others intact. Only such rare
-    messages pay for the slower variant reader.
+    messages pay for the slower variant reader. That refuses repeated keys, and then whatever
+    ``from_json`` can salvage is used.
     """
     from_variant = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{fields}>")
-    return F.coalesce(parse_exact(text, fields), F.when(is_object(text), from_variant))
+    forgiving = F.coalesce(from_variant, F.from_json(text, fields))
+    return F.coalesce(parse_exact(text, fields), F.when(is_object(text), forgiving))
 
 
 def parse_values(text: Column, fields: str) -> Column:

@@ -64,8 +64,8 @@ def load_files(warehouse: Warehouse, batch_id: int, files: DataFrame) -> None:
             return stack.enter_context(materialized(table.typed(split_lines(files), ["file_path"])))
 
         typed = dict(zip(SILVER_TABLES, side_by_side(warehouse.spark, parse, SILVER_TABLES)))
-        judged = stack.enter_context(materialized(verdicts(files, typed)))
-        rejected = judged.filter(F.col("status") == REJECTED)
+        outcomes = stack.enter_context(materialized(verdicts(files, typed)))
+        rejected = outcomes.filter(F.col("status") == REJECTED)
 
         def load(table: SilverTable) -> None:
             rows = enforce(typed[table].join(rejected, "file_path", "left_anti"), table.rules)
@@ -73,7 +73,7 @@ def load_files(warehouse: Warehouse, batch_id: int, files: DataFrame) -> None:
             target.append(batch_id, table.with_day(rows))
 
         side_by_side(warehouse.spark, load, SILVER_TABLES)
-        ledger.append(batch_id, judged)
+        ledger.append(batch_id, outcomes)
 
 
 def start_file_gate(warehouse: Warehouse, files: DataFrame) -> StreamingQuery:

@@ -15,7 +15,7 @@ ACCEPTED = "silver_trades_accepted"
 QUARANTINE = "trade_quarantine"
 
 
-def judged_trades(bronze: DataFrame) -> DataFrame:
+def checked_trades(bronze: DataFrame) -> DataFrame:
     """Every trade, typed, with its position and ``failed_rules``, and if any, its ``raw`` text."""
     failed_rules = broken_names(with_action(TRADES.rules, Action.FAIL, Action.DROP))
     raw = raw_trades(bronze, POSITION).withColumn("raw", F.struct(*TRADE_FIELDS))
@@ -38,7 +38,7 @@ def start_quarantine(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
             clean = trades.filter(passes).drop("raw", "failed_rules")
             accepted.append(batch_id, TRADES.with_day(clean))
 
-    return warehouse.for_each_batch(QUARANTINE, judged_trades(bronze), split)
+    return warehouse.for_each_batch(QUARANTINE, checked_trades(bronze), split)
 
 
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The topic's storage capture: text files in nested folders, with one message per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.files import Location
@@ -10,21 +10,35 @@ from tickfold.sources.dataset import file_stream_options
 _NOT_BLANK = r"[^ \t]"
 
 
-def stream_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-blank line under ``root``, with its file's relative path and size, as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup="true", **file_stream_options(spark))
+def _stream_text(spark: SparkSession, root: str, whole_files: bool) -> DataFrame:
+    reader = spark.readStream.options(**file_stream_options(spark))
+    return reader.text(root, wholetext=whole_files, recursiveFileLookup=True)
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
     up_to_root = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{Location(spark, root).depth()}}}/"
     relative_uri = F.regexp_replace(F.col("_metadata.file_path"), up_to_root, "")
     # In a path, unlike a query string, a plus sign doesn't stand for a space.
-    relative_path = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
-    lines = reader.text(root).select(
-        relative_path.alias("source_path"),
+    return F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
+
+
+def stream_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-blank line under ``root``, with its file's relative path and size, as a stream."""
+    lines = _stream_text(spark, root, whole_files=False).select(
+        _relative_path(spark, root).alias("source_path"),
         F.col("_metadata.file_size").alias("source_bytes"),
         F.col("value").alias(MESSAGE),
     )
     return lines.filter(F.col(MESSAGE).rlike(_NOT_BLANK))
 
 
+def stream_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as one row of ``file_path`` and ``file_text``, as a stream."""
+    return _stream_text(spark, root, whole_files=True).select(
+        _relative_path(spark, root).alias("file_path"), F.col("value").alias("file_text")
+    )
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """The non-blank lines of whole files held as rows of ``file_path`` and ``file_text``."""
     # CRLF turns into a blank line here; splitting on one character needs no regular expression.

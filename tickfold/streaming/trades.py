@@ -77,7 +77,7 @@ def start_sliding_vwap(
 ) -> StreamingQuery:
     """Keep a sliding VWAP of the trades polled on time, and set the other rows aside.
 
-    Lateness is judged from a row's own times, so it doesn't depend on the batch it comes in.
+    Lateness is read from a row's own times, so it doesn't depend on the batch it comes in.
     """
     log = EventLog(warehouse, f"{SLIDING_VWAP}_trades", "trade_timestamp")
     late = warehouse.append_table(LATE_TRADES)
