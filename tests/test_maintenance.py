@@ -1,5 +1,7 @@
 """Jobs that repair, extend and reorganise stored tables. Broken messages here are made up."""
 
+import math
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -16,7 +18,7 @@ from tests.builders import (
     trade,
     wire_trade,
 )
-from tests.compare import assert_rows, data_files, run_sql, tuples
+from tests.compare import assert_rows, data_files, dicts, tuples
 from tickfold.jobs import archive, backfill, evolution, file_gate, quarantine
 from tickfold.jobs.daily_report import DailyReport
 from tickfold.jobs.merges import CandleStore, TradeLedger
@@ -151,13 +153,17 @@ def test_the_archive_holds_every_row_in_bounded_files_after_a_rerun(spark, wareh
     for _ in range(2):
         table = archive.archive(warehouse, history, rows_per_file=1000)
     assert_rows(table.read().drop("trade_day"), tuples(history))
-    _, expected = run_sql(
-        """SELECT trade_timestamp::DATE, count(*), count(DISTINCT (product_id, trade_id)),
-                  sum(size), min(trade_timestamp), max(trade_timestamp), (count(*) + 999) // 1000
-           FROM trade_history GROUP BY ALL""",
-        data_dir,
-    )
-    assert_rows(archive.manifest(table), expected)
+
+    def totals(day, rows):
+        times = [row["trade_timestamp"] for row in rows] if day else [None]
+        distinct = {(row["product_id"], row["trade_id"]) for row in rows}
+        volume, files = sum(row["size"] for row in rows), math.ceil(len(rows) / 1000)
+        return day, len(rows), len(distinct), volume, min(times), max(times), files
+
+    days = defaultdict(list)
+    for row in dicts(history):
+        days[row["trade_timestamp"] and row["trade_timestamp"].date()].append(row)
+    assert_rows(archive.manifest(table), [totals(day, rows) for day, rows in days.items()])
 
 
 def test_new_fields_become_columns_without_touching_old_files(spark, warehouse, tmp_path):
