@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.scratch import scratch_folder
+from tickfold.scratch import materialized, scratch_folder
 from tickfold.session import overridden
 
 BROADCAST_BYTES = 32 * 1024**2
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,6 +24,17 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partitioned(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint ``rows`` by the hash of ``key``, so that no later grouping by it shuffles them."""
+    spark = rows.sparkSession
+    with materialized(rows) as written:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        # The checkpoint of an adaptive plan would not remember how it is partitioned.
+        with overridden(spark, _ADAPTIVE, "false"), overridden(spark, _SHUFFLE_CLEANUP, "true"):
+            return written.repartition(key).checkpoint()
+
+
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark a join side of measured size for broadcast. A larger one is left to be shuffled."""
     return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES else rows
