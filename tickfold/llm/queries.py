@@ -8,21 +8,29 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.llm.collisions import Search
+from tickfold.llm.embeddings import embedding_groups
 from tickfold.llm.exact import exact_groups
+from tickfold.llm.katz import train_and_score
 from tickfold.llm.mixing import plan_mixture, repeating_weights
 from tickfold.llm.packing import cut_pieces, pack
 from tickfold.llm.simhash import simhash_groups
+from tickfold.llm.templates import extract_articles
 from tickfold.llm.token_files import read_token_files, write_token_files
 from tickfold.llm.tokenizer import Vocabulary
+from tickfold.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tickfold.scratch import scratch_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS, SEQUENCE_END_ID, FILE_END_ID = 1024, 2, 0
 SOURCE_WEIGHTS, MAX_EPOCHS = (1, 2, 3), 3
+MIN_COSINE = 0.98
+TOXIC_SCORE = 0.3
+LANGUAGE_MODEL_FOLDS, TOXICITY_FOLDS, HELD_OUT_FOLD = 7, 4, 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +38,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` folds that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the least id among its near copies."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -37,16 +50,17 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def packing_report(documents: DataFrame) -> DataFrame:
-    """The place of each piece of ``documents`` in a sequence, with a checksum of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents cut to fit training sequences, with the CRC-32 of each piece's ids."""
     vocabulary = Vocabulary.from_file(TOKENIZER_FILE, SEQUENCE_END_ID)
     pieces = cut_pieces(documents, vocabulary, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into training sequences."""
-    return packing_report(read_corpus_table(spark, data_dir, "documents"))
+    pieces = checksummed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +79,27 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", crc32("token_ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model, and under add-one word counts."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    learns = ~is_held_out(LANGUAGE_MODEL_FOLDS)
+    return train_and_score(documents, scratch_folder(spark, "model"), learns).select(
+        "doc_id",
+        (~F.col("learnt")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near copies of the same label, and the one that stays."""
+    groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), Search(MIN_COSINE))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the id that stays for its text, and how many documents have that text."""
     return exact_groups(read_corpus_table(spark, data_dir, "documents")).select(
@@ -76,8 +111,33 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the site's template around it."""
+    articles = extract_articles(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix that is as large as the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mixture(documents, repeating_weights(SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~is_held_out(TOXICITY_FOLDS))
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, the verdict, and the terms that it rests on."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "hits",
+        "quoted_hits",
+    )
