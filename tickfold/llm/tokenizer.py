@@ -123,12 +123,12 @@ def _certain_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarra
     """Byte positions at which the splitting pattern starts anew, whatever comes before."""
     before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
     # The last white space of a run begins the next word if it is a space, or else stands alone.
-    ends_run = _IS_WHITE[before] & _IS_VISIBLE[after]
-    is_cut[:-2] = ends_run
+    ends_run = _IS_WHITE[before] & _IS_VISIBLE[after] & ~is_cut[1:-1]
+    is_cut[:-2] |= ends_run
     is_cut[1:-1] |= ends_run & (before != _SPACE)
     is_cut[1:-1] |= _IS_LETTER[before] & _IS_STOP[after]
-    is_cut[text_offsets] = True
     return np.flatnonzero(is_cut).astype(np.int32)
 
 
