@@ -45,6 +45,7 @@ class Layout:
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_documents,
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 16,
         }
 
 
