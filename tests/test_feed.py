@@ -4,9 +4,15 @@ import json
 from collections import defaultdict
 from decimal import Decimal
 
-from tests.builders import at, bronze, frame, message, ticker, wire_trade
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.builders import Feed, at, bronze, frame, message, ticker, wire_trade
 from tests.compare import assert_rows, dicts, tuples
+from tickfold.jobs.fan_out import silver_candles, silver_trades
+from tickfold.jobs.landing import unroutable_events
 from tickfold.jobs.publish import MessageFolder, publish, publish_envelopes
+from tickfold.jobs.quarantine import trade_quarantine
 from tickfold.plans.feed.profiling import discover_fields, schema_discovery, schema_drift
 from tickfold.plans.feed.routing import dead_letters
 from tickfold.plans.feed.silver import TRADES, trades_table, typed_candles, typed_products
@@ -139,3 +145,28 @@ def test_wide_types_keep_what_the_narrow_ones_drop_or_round(spark):
     assert_rows(TRADES.accepted(rows).select("price", "size"), [(0, 1)])
     wide = trades_table(WIDE).accepted(rows)
     assert_rows(wide.select("price", "size"), [(10, 100), (Decimal("0.004"), 1)])
+
+
+def test_an_object_with_anything_after_it_is_malformed(spark, tmp_path):
+    tails = ['],"x":[1', '],"closed":true}', ",{}", ",{}]}", "]}", ",", ",null"]
+    texts = [message("candle", {"close": "1"}) + tail for tail in tails]
+    Feed(spark, tmp_path, "topic_records").publish(*texts)
+    responses = ({"endpoint": "product", "status_code": 200, "body": text} for text in texts)
+    Feed(spark, tmp_path, "api_responses").deliver(*responses)
+    assert_rows(silver_candles(spark, str(tmp_path)), [])
+    assert_rows(publish_envelopes(spark, str(tmp_path)), [])
+    reasons = unroutable_events(spark, str(tmp_path)).select("reason")
+    assert_rows(reasons, [("malformed",)] * len(tails))
+
+
+def test_no_trade_is_lost_beside_a_repeated_key_and_elements_of_other_shapes(spark, tmp_path):
+    trades = wire_trade("1"), 42, json.dumps(wire_trade("2")), [], wire_trade("3", size="0")
+    text = ticker(*trades).replace('"side"', '"side": "SELL", "side"')
+    Feed(spark, tmp_path, "topic_records").publish(text)
+    assert_rows(unroutable_events(spark, str(tmp_path)), [])
+    assert_rows(
+        trade_quarantine(spark, str(tmp_path)).select("trade_index", "trade_id"),
+        [(1, None), (2, None), (3, None), (4, "3")],
+    )
+    with pytest.raises(StreamingQueryException, match="unique_trade"):
+        silver_trades(spark, str(tmp_path))

@@ -4,10 +4,12 @@
 the readable part of a cut-off message and rewrites bare numbers through a double.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 # The tokens of the JSON grammar that can hold digits.
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
@@ -20,6 +22,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# A key that no message can know, and so none can imitate.
+_SECRET = f"k{uuid.uuid4().hex}"
+_CONTAINERS = (ArrayType, MapType, StructType)
 
 # Reads the text of an object into a struct of the given fields.
 Parser = Callable[[Column, str], Column]
@@ -40,21 +45,21 @@ def _quote_numbers(text: Column) -> Column:
 def parse_exact(text: Column, fields: str) -> Column:
     """The struct of ``fields`` in a well-formed object; null if any has another shape.
 
-    Fields typed string or variant accept every shape. The text is read inside a frame, whose
-    closing member is reached only if the text is exactly one JSON value.
+    Fields typed string or variant accept every shape. The text is read inside an array, whose
+    closing element comes second only if the text is exactly one JSON value.
     """
     framed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<struct<{fields}>>, closed boolean, error string",
+        F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}')),
+        f"{_SECRET} array<struct<{fields}, {_SECRET} boolean>>, error string",
         _STRICT,
     )
-    return _once(
-        framed,
-        lambda frame: F.when(
-            frame["error"].isNull() & frame["closed"] & (F.size(frame["items"]) == 1),
-            F.get(frame["items"], 0),
-        ),
-    )
+
+    def only_value(frame: Column) -> Column:
+        items = frame[_SECRET]
+        is_closed = frame["error"].isNull() & F.get(items, 1)[_SECRET]
+        return F.when(is_closed, F.get(items, 0).dropFields(_SECRET))
+
+    return _once(framed, only_value)
 
 
 def is_object(text: Column) -> Column:
@@ -66,14 +71,43 @@ def parse_shape(text: Column, fields: str) -> Column:
     """The struct of ``fields`` in a well-formed object; null for any other text.
 
     A member of an unexpected shape becomes null and leaves the others intact. Only such rare
-    messages pay for the slower variant reader. That refuses repeated keys, and then whatever
-    ``from_json`` can salvage is used.
+    messages pay for the slower variant reader. That refuses repeated keys, and then the text is
+    read level by level.
     """
+    shape = DataType.fromDDL(f"struct<{fields}>")
     from_variant = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{fields}>")
-    forgiving = F.coalesce(from_variant, F.from_json(text, fields))
+    outline = F.regexp_replace(text, rf'({STRING_TOKEN}\s*+:)|(?=(")){STRING_TOKEN}', "$1$2$2")
+    forgiving = F.coalesce(from_variant, _level_by_level(text, outline, shape))
     return F.coalesce(parse_exact(text, fields), F.when(is_object(text), forgiving))
 
 
+def _level_by_level(text: Column, outline: Column, shape: DataType) -> Column:
+    """Read each object and array by itself, so that one of another shape costs nothing else.
+
+    ``outline`` is the text with its strings emptied. It shows which values only quote JSON.
+    """
+    if isinstance(shape, ArrayType) and isinstance(shape.elementType, _CONTAINERS):
+        elements = (F.from_json(one, "array<string>") for one in (text, outline))
+        value = F.zip_with(*elements, lambda a, b: _level_by_level(a, b, shape.elementType))
+    elif isinstance(shape, StructType):
+        nested = [member for member in shape if isinstance(member.dataType, _CONTAINERS)]
+        flat = StructType([StructField(m.name, StringType()) if m in nested else m for m in shape])
+
+        def opened(pair: Column) -> Column:
+            members = pair[0]
+            for member in nested:
+                inner = _level_by_level(pair[0][member.name], pair[1][member.name], member.dataType)
+                members = members.withField(member.name, inner)
+            return members
+
+        value = F.from_json(text, flat)
+        if nested:
+            value = _once(F.array(value, F.from_json(outline, flat)), opened)
+    else:
+        value = F.from_json(text, shape)
+    return F.when(outline.rlike(r"^\s*\[" if isinstance(shape, ArrayType) else r"^\s*\{"), value)
+
+
 def parse_values(text: Column, fields: str) -> Column:
     """Like ``parse_shape``, and at the cost of a search, a bare number reads as it is written."""
     return _once(_quote_numbers(text), lambda quoted: parse_shape(quoted, fields))
