@@ -24,9 +24,6 @@ from tickfold.sinks.tables import AppendTable
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.records import stream_bronze
 
-# A faulty producer could invent keys without end. Past this many added columns, further fields
-# are still stored, as entries of the column OTHER_FIELDS.
-MAX_ADDED_COLUMNS = 200
 OTHER_FIELDS = "other_fields"
 
 
@@ -68,46 +65,38 @@ def _column_name(source_field: str, taken: Collection[str]) -> str:
     return next(name for name in candidates if name not in taken)
 
 
-def append_evolving(
-    target: AppendTable, batch_id: int, rows: DataFrame, max_added: int = MAX_ADDED_COLUMNS
-) -> None:
-    """Append ``rows``, giving their ``other_fields`` columns of their own, most frequent first."""
+def append_evolving(target: AppendTable, batch_id: int, rows: DataFrame) -> None:
+    """Append ``rows``, giving each of their ``other_fields`` a column, most frequent first."""
     added = {
         column.name: column.metadata
         for column in target.schema() or ()
         if "source_field" in column.metadata
     }
 
-    def has_column(key: Column) -> Column:
-        return key.isin([origin["source_field"] for origin in added.values()])
-
     def value_of(source_field: str) -> Column:
         return F.get(F.filter(OTHER_FIELDS, lambda one: one["key"] == source_field), 0)["value"]
 
-    unseen = rows.select(F.inline(OTHER_FIELDS)).filter(~has_column(F.col("key")))
-    ranked = unseen.groupBy("key").count().orderBy(F.desc("count"), "key")
-    for found in ranked.take(max(0, max_added - len(added))):
+    has_column = F.col("key").isin([origin["source_field"] for origin in added.values()])
+    unseen = rows.select(F.inline(OTHER_FIELDS)).filter(~has_column).groupBy("key").count()
+    for found in sorted(unseen.collect(), key=lambda field: (-field["count"], field["key"])):
         name = _column_name(found["key"], [*rows.columns, *added])
         added[name] = {"source_field": found["key"], "added_in_batch": batch_id}
 
     widened = rows.select(
         *(name for name in rows.columns if name != OTHER_FIELDS),
         *(value_of(one["source_field"]).alias(name, metadata=one) for name, one in added.items()),
-        F.filter(OTHER_FIELDS, lambda entry: ~has_column(entry["key"])).alias(OTHER_FIELDS),
     )
     target.append(batch_id, widened)
 
 
-def start_evolving_silver(
-    warehouse: Warehouse, bronze: DataFrame, max_added: int = MAX_ADDED_COLUMNS
-) -> StreamingQuery:
+def start_evolving_silver(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     """Feed the three evolving silver tables from a stream of bronze rows."""
 
     def fan_out(batch_id: int, batch: DataFrame) -> None:
         def load(table: SilverTable) -> None:
             target = warehouse.append_table(evolving_name(table), table.day_column)
             with materialized(table.with_day(with_other_fields(table, batch))) as rows:
-                append_evolving(target, batch_id, rows, max_added)
+                append_evolving(target, batch_id, rows)
 
         side_by_side(warehouse.spark, load, SILVER_TABLES)
 
@@ -128,7 +117,6 @@ def column_catalog(warehouse: Warehouse, name: str) -> DataFrame:
             F.count("*").alias("table_rows"),
         )
         for column in table.schema()
-        if column.name != OTHER_FIELDS
     )
     return table.read().agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 

@@ -31,12 +31,13 @@ def hourly_moves(deliveries: DataFrame) -> DataFrame:
 def cluster_hours(deliveries: DataFrame, regimes: int = 4, seed: int = 7) -> DataFrame:
     """Label each product-hour with its k-means cluster among the standardised ``FEATURES``."""
     hours = materialize(hourly_moves(deliveries).drop("volume"))
+    # K-means fails if it is asked for more clusters than there are distinct points.
+    regimes = hours.select(*FEATURES).distinct().limit(regimes).count()
+    if regimes < 2:
+        return hours.withColumn("regime", F.lit(0))
     moments = hours.agg(
-        F.count("*").alias("hours"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES),
+        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
     ).first()
-    if not moments["hours"]:
-        return hours.withColumn("regime", F.lit(0))
 
     def standardised(name: str) -> Column:
         mean, spread = moments[name]

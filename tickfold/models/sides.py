@@ -69,7 +69,7 @@ def fit_sides(training: DataFrame) -> LinearScore:
     the optimizer's iterations don't touch the trades again.
     """
     label = (F.col("side") == BUY).cast("double").alias("label")
-    with cached(training.groupBy(*FEATURES, label).count().coalesce(1)) as cells:
+    with cached(training.groupBy(*FEATURES, label).count().repartition(1)) as cells:
         if cells.select("label").distinct().count() < 2:
             return LinearScore(0.0, {})
         estimator = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)

@@ -26,8 +26,6 @@ logger = logging.getLogger(__name__)
 
 HORIZONS = (1, 3, 10)
 FEATURES = (*(f"excess_{horizon}" for horizon in HORIZONS), "log_pause")
-# With fewer training candles than this, the long-run average is the prediction.
-MIN_TRAINING_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -63,13 +61,16 @@ def volume_features(deliveries: DataFrame) -> DataFrame:
 
 
 def forecast_volume(deliveries: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> VolumeForecast:
-    """Fit on the candles before ``cutoff`` and predict each later one, a step ahead."""
+    """Fit on the candles before ``cutoff`` and predict each later one, a step ahead.
+
+    If there is none to fit on, the prediction is the product's long-run average.
+    """
     candles = materialize(volume_features(deliveries))
     actual = F.col("log_volume")
     excess = actual - F.col("long_run")
     training = candles.filter(F.col("start") < cutoff).withColumn("label", excess)
     model = LinearScore(0.0, {})
-    if training.count() >= MIN_TRAINING_ROWS:
+    if not training.isEmpty():
         single_pass = LinearRegression(solver="normal", regParam=1e-3)
         model = LinearScore.fit(single_pass, training, FEATURES)
 
