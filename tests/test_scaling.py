@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickfold.catalog import queries
+from tickfold.operators import asof
 from tickfold.operators.joins import lookup_join
+from tickfold.operators.running import running
+from tickfold.operators.slices import SLICE
 from tickfold.plans.feed.silver import TRADES
 from tickfold.plans.gold.conversion import converted_daily_values
 from tickfold.plans.gold.trading import vwap
+from tickfold.plans.trades import execution
 from tickfold.plans.trades.enrichment import with_snapshot_in_force
-from tickfold.plans.trades.execution import cumulative_vwap
+from tickfold.plans.trades.execution import cumulative_vwap, markouts
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import read_bronze
 
@@ -67,19 +71,39 @@ def test_a_lookup_too_large_to_broadcast_still_has_its_hot_key_split(spark, sett
     assert "skew=true" in final_plan(joined.groupBy("key").sum("id", "count"))
 
 
-def test_one_busy_minute_of_one_product_is_shared_among_tasks(spark, sample_dir, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    trades = spark.range(20_000).selectExpr(
+def busy_trades(spark, time: str, partitions: int):
+    """20,000 trades, of which 18,000 are one product's."""
+    return spark.range(0, 20_000, 1, partitions).selectExpr(
         "string(id) AS trade_id",
         "if(id < 18000, 'HOT-USD', string(id)) AS product_id",
-        "timestamp_millis(id) AS trade_timestamp",
-        "timestamp_millis(id) AS ingested_at",
+        f"{time} AS trade_timestamp",
+        f"{time} AS ingested_at",
         "1.00BD AS price",
         "1.0BD AS size",
         "'BUY' AS side",
     )
+
+
+@pytest.mark.parametrize("partitions", [2, 7, 16, 64])
+def test_one_busy_minute_of_a_product_is_shared_among_tasks(spark, sample_dir, setting, partitions):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trades = busy_trades(spark, "timestamp_millis(id)", partitions)
     products = read_table(spark, sample_dir, "product_history")
     for result in (cumulative_vwap(trades), with_snapshot_in_force(trades, products)):
         tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
         assert len(tasks) == 20_000
         assert max(tasks.value_counts().field("counts").to_pylist()) < 7_000
+
+
+@pytest.mark.parametrize("module, plan", [(execution, cumulative_vwap), (asof, markouts)])
+def test_no_window_holds_the_trades_of_one_busy_instant(spark, monkeypatch, module, plan):
+    window_sizes = []
+
+    def measured(rows, keys, order, slices, measures):
+        windows = slices.number(rows).groupBy(*keys, F.when(slices.is_cut, F.col(SLICE))).count()
+        window_sizes.append(windows.agg(F.max("count")).first()[0])
+        return running(rows, keys, order, slices, measures)
+
+    monkeypatch.setattr(module, "running", measured)
+    plan(busy_trades(spark, "timestamp_millis(greatest(id, 18000))", 4))
+    assert max(window_sizes) < 3_000

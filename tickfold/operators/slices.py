@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from tickfold.session import shuffle_partitions
 
 SLICE = "_slice"
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 

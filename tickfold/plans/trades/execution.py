@@ -9,6 +9,7 @@ from tickfold.functions.times import HOUR, MINUTE, SECOND, bucket_number, shift
 from tickfold.functions.trades import BUY, SELL, VOLUME_TYPE, signed, traded_value
 from tickfold.functions.values import is_finite_positive, is_known, ratio
 from tickfold.operators.asof import MATCH, asof_join
+from tickfold.operators.joins import lookup_join
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, running
 from tickfold.operators.slices import balanced_slices
@@ -17,17 +18,22 @@ from tickfold.sources.dataset import read_table
 
 
 def cumulative_vwap(deliveries: DataFrame) -> DataFrame:
-    """For each trade, the volume and VWAP of its product's UTC day up to and including its time."""
-    slices = balanced_slices(deliveries, "product_id", "trade_timestamp")
-    totals = {"volume": Running(F.sum, F.col("size")), "value": Running(F.sum, traded_value())}
-    trades = running(
-        timed_trades(deliveries),
+    """For each trade, the volume and VWAP of its product's UTC day up to and including its time.
+
+    The sums run over instants, not trades, so any number of trades may share one.
+    """
+    trades, instant = timed_trades(deliveries), ["trade_timestamp", "product_id"]
+    sums = trades.groupBy(*instant, "trade_day").agg(
+        F.sum("size").alias("volume"), F.sum(traded_value()).alias("value")
+    )
+    so_far = running(
+        sums,
         ["product_id", "trade_day"],
         ["trade_timestamp"],
-        slices,
-        totals,
+        balanced_slices(deliveries, "product_id", "trade_timestamp"),
+        {name: Running(F.sum, F.col(name)) for name in ("volume", "value")},
     )
-    return trades.select(
+    return lookup_join(trades, so_far, instant).select(
         "product_id",
         "trade_id",
         "trade_timestamp",
@@ -54,8 +60,10 @@ def markouts(deliveries: DataFrame, horizons_seconds: Sequence[int] = (60, 300))
     is unmarked if there is none.
     """
     trades = timed_trades(deliveries)
-    marks = trades.select(
-        "product_id", "trade_timestamp", F.length("trade_id").alias("digits"), "trade_id", "price"
+    marks = greatest_per_key(
+        trades.withColumn("digits", F.length("trade_id")),
+        ["trade_timestamp", "product_id"],
+        ["digits", "trade_id", "price"],
     )
     positions = _after_horizons(trades.filter(F.col("side").isin(BUY, SELL)), horizons_seconds)
     marks_and_positions = _after_horizons(deliveries, [0, *horizons_seconds])
