@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.times import MINUTE, elapsed
-from tickfold.functions.values import is_known
+from tickfold.functions.times import MINUTE, bucket_start, elapsed
+from tickfold.functions.values import is_finite, is_known
+from tickfold.operators.ranking import greatest_per_key
 from tickfold.plans.candles.series import CANDLE_KEY, PRICES, VALUES, newest_candles
 from tickfold.plans.trades.bars import time_bars
 from tickfold.sources.dataset import read_table
@@ -21,28 +22,46 @@ def faults() -> dict[str, Column]:
     }
 
 
+def _best_of_each_minute(candles: DataFrame) -> DataFrame:
+    """Each minute's candle and its ``fault``. Of several, a sound one wins, then the earliest."""
+    tests = faults()
+    tests["impossible"] |= ~F.forall(F.array(*VALUES), is_finite)
+    fault = F.coalesce(*(F.when(failed, name) for name, failed in tests.items()))
+    minute = bucket_start("start", MINUTE)
+    judged = newest_candles(candles).select(
+        "product_id",
+        minute.alias("start"),
+        fault.isNull().alias("is_sound"),
+        elapsed("start", minute).alias("earliness"),
+        F.struct(*VALUES).alias("reported"),
+        fault.alias("fault"),
+    )
+    return greatest_per_key(judged, CANDLE_KEY, ["is_sound", "earliness", "reported", "fault"])
+
+
 def mend_candles(candles: DataFrame, trades: DataFrame) -> DataFrame:
-    """The newest candles, with those that are faulty or missing rebuilt from the minute's trades.
+    """One candle per product and UTC minute, rebuilt from its trades if it is faulty or missing.
 
-    ``fault`` says what was wrong and ``origin`` where the values come from. A sound candle is
-    always preferred, because it also counts the trades that the poller missed.
+    ``fault`` says what was wrong. ``origin`` is 'exchange' for a sound candle, which is preferred
+    because it also counts the trades that the poller missed, and 'trades' for a rebuilt one. If the
+    minute has no trades, or one whose price was rounded to zero, it is 'unrepaired' and the values
+    are the exchange's, if any.
     """
-    first_fault = F.coalesce(*(F.when(failed, name) for name, failed in faults().items()))
-    reported = newest_candles(candles).select(
-        *CANDLE_KEY, F.struct(*VALUES).alias("reported"), first_fault.alias("fault")
-    )
     bar = [*(F.col(f"{name}_price") for name in PRICES), F.col("volume")]
     as_candle = F.struct(*(value.cast("double").alias(name) for name, value in zip(VALUES, bar)))
     rebuilt = time_bars(trades).select(
-        "product_id", F.col("bar_start").alias("start"), as_candle.alias("rebuilt")
+        "product_id",
+        F.col("bar_start").alias("start"),
+        F.when(F.col("low_price") > 0, as_candle).alias("rebuilt"),
     )
     is_mended = is_known("fault", "rebuilt")
+    origin = F.when(F.isnull("fault"), "exchange").when(is_mended, "trades").otherwise("unrepaired")
     return (
-        reported.join(rebuilt, list(CANDLE_KEY), "full")
+        _best_of_each_minute(candles)
+        .join(rebuilt, list(CANDLE_KEY), "full")
         .withColumn("fault", F.when(F.isnull("reported"), "missing").otherwise(F.col("fault")))
-        .withColumn("origin", F.when(is_mended, "trades").otherwise("exchange"))
         .withColumn("chosen", F.when(is_mended, F.col("rebuilt")).otherwise(F.col("reported")))
-        .select("product_id", "start", "chosen.*", "origin", "fault")
+        .select("product_id", "start", "chosen.*", origin.alias("origin"), "fault")
     )
 
 
