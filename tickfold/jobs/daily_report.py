@@ -1,14 +1,11 @@
-"""Keeping the daily trade report current by recomputing only the days that new trades touch."""
+"""Keeping the daily trade report current by adding new trades to the days that they touch."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.functions.times import DAY, shift
 from tickfold.plans.feed.silver import TRADES
-from tickfold.plans.gold.trading import daily_summary
+from tickfold.plans.gold.trading import combined_summaries, daily_summary
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -17,27 +14,16 @@ REPORT = "trade_summary_by_day"
 NEW_TRADES = "silver_trades_since_history"
 
 
-def _on_days(days: Sequence[str | None]) -> Column:
-    """A filter for trades on ``days``, with time bounds that let Parquet skip row groups."""
-    time, dated = F.col("trade_timestamp"), sorted(day for day in days if day)
-    wanted = time.isNull() if None in days else F.lit(False)
-    if dated:
-        first, last = (F.lit(f"{day}T00:00:00Z").cast("timestamp") for day in (dated[0], dated[-1]))
-        listed = F.col("trade_day").isin([F.lit(day).cast("date") for day in dated])
-        wanted |= (time >= first) & (time < shift(last, DAY)) & listed
-    return wanted
-
-
 class DailyReport:
     """The daily summary of a fixed ``history`` of trades plus all those added since.
 
-    The history stays where it is. Whole days are recomputed from stored trades, so a refresh that
-    is repeated or retried gives the same table. Such days are marked ``refreshed``.
+    The history is read once. After that, each batch's sums are added, once, to the stored sums of
+    its days, which are then marked ``refreshed``.
     """
 
     def __init__(self, warehouse: Warehouse, history: DataFrame):
         self.warehouse = warehouse
-        self.history = TRADES.with_day(history)
+        self.history = history
         self.added = warehouse.append_table(NEW_TRADES, "trade_day")
         self.table = warehouse.merge_table(REPORT, "trade_day")
 
@@ -49,12 +35,12 @@ class DailyReport:
 
     def add(self, batch_id: int, trades: DataFrame) -> None:
         """Append a batch of trades to silver and replace the days that it touches."""
+        if not self.table.needs(batch_id):
+            return
         self.added.append(batch_id, TRADES.with_day(trades))
-        days = self.added.partitions_of(batch_id)
-        affected = self.history.filter(_on_days(days)).unionByName(
-            self.added.read_partitions(days), allowMissingColumns=True
-        )
-        self.table.replace_partitions(daily_summary(affected).withColumn("refreshed", F.lit(True)))
+        stored = self.table.read_partitions(self.added.partitions_of(batch_id)).drop("refreshed")
+        parts = stored.unionByName(daily_summary(self.added.read_batch(batch_id)))
+        self.table.commit(batch_id, combined_summaries(parts).withColumn("refreshed", F.lit(True)))
 
     def start(self, trades: DataFrame) -> StreamingQuery:
         """Load the history, then follow a stream of silver trades."""

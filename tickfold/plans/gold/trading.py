@@ -40,6 +40,18 @@ def daily_summary(trades: DataFrame, *further_measures: Column) -> DataFrame:
     return trades.groupBy("product_id", day).agg(*_side_measures(), *further_measures)
 
 
+def combined_summaries(parts: DataFrame) -> DataFrame:
+    """The ``daily_summary`` of several sets of trades, from the rows of their own summaries."""
+    shares = {f"{side}_percentage": f"{side}_volume" for side in ("buy", "sell")}
+    keys = ["product_id", "trade_day"]
+    sums = (
+        F.sum(name).cast(data_type).alias(name)
+        for name, data_type in parts.drop(*keys, *shares).dtypes
+    )
+    summed = parts.groupBy(keys).agg(*sums)
+    return summed.withColumns({name: ratio(part, "total_volume") for name, part in shares.items()})
+
+
 def vwap(trades: DataFrame, width: int = HOUR, bucket_name: str = "time_hour") -> DataFrame:
     """The volume-weighted average price per product and time bucket."""
     return (
