@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -24,8 +25,10 @@ from tickfold.jobs.daily_report import DailyReport
 from tickfold.jobs.merges import CandleStore, TradeLedger
 from tickfold.jobs.product_dimension import ProductDimension
 from tickfold.plans.feed.silver import CANDLES, TRADES
+from tickfold.sinks.warehouse import WAREHOUSE_SETTING, Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import land
+from tickfold.streaming.trades import SESSIONS, start_sessions
 
 
 @pytest.fixture
@@ -92,8 +95,9 @@ def test_a_lost_message_is_recovered_once(spark, warehouse):
     assert_rows(recovered.select("trades", "copies"), [(lost, 2), (later, 1)])
 
 
-def test_a_late_trade_rewrites_only_its_own_day_of_the_report(warehouse, trades):
-    report = DailyReport(warehouse, trades(trade(1, at()), trade(2, at(days=1))))
+def test_a_late_trade_rewrites_only_its_own_day_without_the_history(warehouse, trades):
+    DailyReport(warehouse, trades(trade(1, at()), trade(2, at(days=1)))).load_history()
+    report = DailyReport(warehouse, trades(trade(1, at())).filter("isnull(raise_error('reread'))"))
     report.load_history()
     untouched = data_files(report.table, "trade_day=2026-01-02")
     for _ in range(2):
@@ -105,31 +109,81 @@ def test_a_late_trade_rewrites_only_its_own_day_of_the_report(warehouse, trades)
     assert data_files(report.table, "trade_day=2026-01-02") == untouched
 
 
-def test_a_trade_stays_one_row_when_a_newer_delivery_moves_it_to_another_day(warehouse, trades):
-    ledger = TradeLedger(warehouse)
-    ledger.merge("first", trades(trade(1, at(days=1)), trade(2, None)), source="history")
+@pytest.mark.parametrize("compact_every", [1, 2])
+def test_a_trade_stays_one_row_when_a_delivery_moves_its_day(warehouse, trades, compact_every):
+    ledger = TradeLedger(warehouse, compact_every)
+    ledger.load_history(trades(trade(1, at(days=1)), trade(2, None)))
     arrivals = trades(trade(1, at(days=3), "11"), trade(1, at(), "9"), trade(2, at()))
     for _ in range(2):
-        ledger.merge("second", arrivals)
+        ledger.merge(0, arrivals)
     assert_rows(
         ledger.read().select("trade_id", "price", "deliveries", "first_ingested_at", "seen_in"),
         [("1", 11, 3, at(), "both"), ("2", 10, 2, at(), "both")],
     )
 
 
+def test_a_merge_neither_reads_nor_rewrites_the_stored_trades(warehouse, trades):
+    ledger = TradeLedger(warehouse)
+    ledger.load_history(trades(trade(1, at())))
+    stored = {file: file.read_bytes() for file in data_files(ledger.table)}
+    for file in stored:
+        file.write_bytes(b"unreadable for the length of the merge")
+    ledger.merge(0, trades(trade(1, at(1))))
+    assert data_files(ledger.table) == stored.keys()
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_rows(ledger.read().select("deliveries"), [(2,)])
+
+
+def test_a_stop_while_compacting_counts_no_delivery_twice(warehouse, trades, monkeypatch):
+    ledger = TradeLedger(warehouse, compact_every=1)
+    ledger.load_history(trades(trade(1, at())))
+    monkeypatch.setattr(ledger.table, "_mark_applied", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ledger.merge(0, trades(trade(1, at(1))))
+    restarted = TradeLedger(warehouse)
+    for batch_id in (0, 1):
+        restarted.merge(batch_id, trades(trade(1, at(1))))
+    assert_rows(restarted.read().select("deliveries"), [(3,)])
+
+
 def test_an_upsert_leaves_other_days_of_candles_as_stored(spark, warehouse):
-    store = CandleStore(warehouse)
-    store.upsert("history", frame(spark, "candle_history", [candle(at()), candle(at(days=1))]))
+    store = CandleStore(warehouse, compact_every=2)
+    store.load_history(frame(spark, "candle_history", [candle(at()), candle(at(days=1))]))
     untouched = data_files(store.table, "candle_day=2026-01-02")
     for batch_id, close in enumerate([11.0, 12.0, 5.0]):
-        store.upsert(batch_id, frame(spark, "candle_history", [candle(at(), close)]))
+        store.merge(batch_id, frame(spark, "candle_history", [candle(at(), close)]))
     assert_rows(
         store.read().select("close", "merge_action", "previous_close"),
         [(12.0, "updated", 10.0), (10.0, "unchanged", None)],
     )
+    assert_rows(store.table.read().select("close"), [(12.0,), (10.0,)])
     assert data_files(store.table, "candle_day=2026-01-02") == untouched
 
 
+def test_a_late_trade_joins_two_sessions_and_leaves_later_days_alone(spark, warehouse, tmp_path):
+    feed, sessions = Feed(spark, tmp_path, "trade_history"), warehouse.table(SESSIONS)
+    feed.deliver(trade(1, at(-6)), trade(2, at(4)), trade(3, at(days=2)))
+    start_sessions(warehouse, feed.stream()).awaitTermination()
+    untouched = data_files(sessions, "end_day=2026-01-03")
+    feed.deliver(trade(4, at(-1)))
+    start_sessions(warehouse, feed.stream()).awaitTermination()
+    assert_rows(
+        sessions.read().select("session_start", "session_end", "trade_count"),
+        [(at(-6), at(4), 3), (at(days=2), at(days=2), 1)],
+    )
+    assert data_files(sessions, "end_day=2026-01-03") == untouched
+
+
+def test_the_wide_replay_stores_what_the_narrow_types_lose(spark, setting, tmp_path):
+    topic = Feed(spark, tmp_path, "topic_records")
+    topic.publish(ticker(wire_trade(price="0.00412345", size="250")))
+    setting(WAREHOUSE_SETTING, str(tmp_path / "warehouse"))
+    backfill.trades_wide_replay(spark, str(tmp_path))
+    stored = Warehouse.of(spark).read(backfill.WIDE_TRADES.name)
+    assert_rows(stored.select("price", "size"), [(Decimal("0.00412345"), 250)])
+
+
 def test_a_late_snapshot_splits_a_version(spark, warehouse):
     def snapshots(status, *days):
         rows = [snapshot("AAA-USD", at(days=day), status=status) for day in days]
@@ -172,26 +226,37 @@ def test_new_fields_become_columns_without_touching_old_files(spark, warehouse,
 
     def deliver(text):
         topic.publish(text)
-        evolution.start_evolving_silver(warehouse, land(topic.stream()), 3).awaitTermination()
+        evolution.start_evolving_silver(warehouse, land(topic.stream())).awaitTermination()
 
     deliver(ticker(wire_trade("1")))
     old_files = data_files(table)
     deliver(ticker(wire_trade("2", Fee="a"), wire_trade("3", fee=0.5), **{"seq.no": 7}))
-    deliver(ticker(wire_trade("4", fee="b", beyond="limit")))
+    deliver(ticker(wire_trade("4", fee="b", venue="x")))
 
     assert old_files < data_files(table)
-    added = ["payload_seq_no", "trade_fee", "trade_fee_2", "to_json(other_fields)"]
     assert_rows(
-        table.read().selectExpr("trade_id", *added),
+        table.read().select("trade_id", "payload_seq_no", "trade_fee", "trade_fee_2", "trade_venue"),
         [
-            ("1", None, None, None, "[]"),
-            ("2", "7", "a", None, "[]"),
-            ("3", "7", None, "0.5", "[]"),
-            ("4", None, None, "b", '[{"key":"trade.beyond","value":"limit"}]'),
+            ("1", None, None, None, None),
+            ("2", "7", "a", None, None),
+            ("3", "7", None, "0.5", None),
+            ("4", None, None, "b", "x"),
         ],
     )
     catalog = evolution.column_catalog(warehouse, evolution.evolving_name(TRADES)).dropna()
     assert_rows(
         catalog.select("source_field", "added_in_batch", "filled_rows", "table_rows"),
-        [("payload.seq.no", 1, 2, 4), ("trade.Fee", 1, 1, 4), ("trade.fee", 1, 2, 4)],
+        [
+            ("payload.seq.no", 1, 2, 4),
+            ("trade.Fee", 1, 1, 4),
+            ("trade.fee", 1, 2, 4),
+            ("trade.venue", 2, 1, 4),
+        ],
     )
+
+
+def test_any_number_of_new_fields_become_columns(spark, tmp_path):
+    fields = {f"field{number}": "x" for number in range(205)}
+    Feed(spark, tmp_path, "topic_records").publish(message("candle", fields))
+    added = evolution.silver_schema_evolution(spark, str(tmp_path)).dropna()
+    assert_rows(added.select("column_name", "filled_rows"), [(f"payload_{n}", 1) for n in fields])

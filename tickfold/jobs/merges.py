@@ -1,4 +1,12 @@
-"""Tables with one row per trade and one per candle, which new deliveries are merged into."""
+"""Tables with one row per trade and one per candle, which new deliveries are merged into.
+
+Polls overlap, so nearly every batch touches days that are already stored. Rewriting those each time
+would cost far more than the batch. Instead a batch is reduced to one row per key and appended as a
+change. Readers see the changes folded in, and every so many batches they are merged for good.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +17,7 @@ from tickfold.operators.ranking import greatest_per_key, varies
 from tickfold.plans.candles.series import CANDLE_KEY, VALUES, VERSION_ORDER, newest_candles
 from tickfold.plans.feed.silver import CANDLES, TRADES
 from tickfold.plans.trades.unique import DELIVERY_ORDER, TRADE_KEY, unique_trades
-from tickfold.scratch import materialized
+from tickfold.sinks.tables import BATCH
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import stream_bronze
@@ -17,90 +25,108 @@ from tickfold.sources.records import stream_bronze
 HISTORY = "history"
 
 
-class TradeLedger:
+class KeyedTable(ABC):
+    """One row per ``KEY``, made of a history and of numbered batches of later deliveries."""
+
+    NAME: str
+    KEY: Sequence[str]
+    PARTITION: str
+
+    def __init__(self, warehouse: Warehouse, compact_every: int = 32):
+        self.warehouse, self.compact_every = warehouse, compact_every
+        self.table = warehouse.merge_table(self.NAME, self.PARTITION)
+        self.changes = warehouse.append_table(f"{self.NAME}_changes")
+
+    def load_history(self, deliveries: DataFrame) -> None:
+        """Store the rows that the table starts with, unless that was done."""
+        if self.table.needs(HISTORY):
+            self.table.commit(HISTORY, self._reduce(deliveries, is_history=True))
+
+    def merge(self, batch_id: int, deliveries: DataFrame) -> None:
+        """Insert new keys and update known ones. The same batch a second time does nothing."""
+        self.changes.append(batch_id, self._reduce(deliveries, is_history=False))
+        if len(self._pending()) >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the pending changes into the table, rewriting only the days that they hit."""
+        if pending := self._pending():
+            changes = self._fold(self.changes.read_batches(pending))
+            self.table.merge(pending[-1], self._at_stored_homes(changes), self.KEY, self._fold)
+
+    def start(self, history: DataFrame, deliveries: DataFrame) -> StreamingQuery:
+        """Load the history, then follow a stream of silver rows."""
+        self.load_history(history)
+        return self.warehouse.for_each_batch(self.NAME, deliveries, self.merge)
+
+    def _pending(self) -> list[int]:
+        self.table.recover()
+        compacted = max(self.table.numbered_batches(), default=-1)
+        return [batch_id for batch_id in self.changes.numbered_batches() if batch_id > compacted]
+
+    def _current(self) -> DataFrame:
+        pending, stored = self._pending(), self.table.read()
+        if not pending:
+            return stored
+        changes = self.changes.read_batches(pending).drop(BATCH)
+        kept, hit = (stored.join(changes, list(self.KEY), how) for how in ("anti", "semi"))
+        return kept.unionByName(self._fold(hit.unionByName(changes)))
+
+    def _at_stored_homes(self, changes: DataFrame) -> DataFrame:
+        """The changes, each in the partition that already holds its key."""
+        return changes
+
+    @abstractmethod
+    def _reduce(self, deliveries: DataFrame, is_history: bool) -> DataFrame:
+        """One stored row for each key of some deliveries."""
+
+    @abstractmethod
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One stored row for each key of some stored rows."""
+
+
+class TradeLedger(KeyedTable):
     """Each trade once, as last delivered, with how often and from where it came.
 
     A trade stays in the partition of the day it was first stored under, even if a later delivery
-    moves its time. So a merge reads the stored keys, but rewrites only the days that it hits.
+    moves its time. So compacting reads the stored keys, but rewrites only the days that it hits.
     """
 
-    NAME = "trade_ledger"
+    NAME, KEY, PARTITION = "trade_ledger", TRADE_KEY, "home_day"
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.table = warehouse.merge_table(self.NAME, "home_day")
+    def read(self) -> DataFrame:
+        """The stored trades."""
+        return self._current().select(
+            "product_id", "trade_id", *DELIVERY_ORDER, "deliveries", "first_ingested_at", "seen_in"
+        )
 
-    def merge(self, batch_id: int | str, deliveries: DataFrame, source: str = "topic") -> None:
-        """Insert new trades and update known ones. The same batch a second time does nothing."""
-        if not self.table.needs(batch_id):
-            return
-        trades = unique_trades(
-            deliveries, deliveries=F.count("*"), first_ingested_at=F.min("ingested_at")
-        ).withColumns({"seen_in": F.lit(source), "home_day": utc_date("first_ingested_at")})
-        if self.table.is_new():
-            self.table.commit(batch_id, trades)
-            return
-        with materialized(trades) as arrived:
-            self.table.merge(batch_id, self._at_stored_homes(arrived), TRADE_KEY, self._fold)
-
-    def _at_stored_homes(self, trades: DataFrame) -> DataFrame:
+    def _at_stored_homes(self, changes: DataFrame) -> DataFrame:
         key = list(TRADE_KEY)
         stored = self.table.read().select(*key, F.struct("home_day").alias("stored"))
         home = F.when(F.isnull("stored"), F.col("home_day")).otherwise(F.col("stored.home_day"))
-        known = stored.join(trades, key, "left_semi")
-        return trades.join(known, key, "left").withColumn("home_day", home).drop("stored")
+        known = stored.join(changes, key, "left_semi")
+        return changes.join(known, key, "left").withColumn("home_day", home).drop("stored")
 
-    @staticmethod
-    def _fold(trades: DataFrame) -> DataFrame:
+    def _reduce(self, deliveries: DataFrame, is_history: bool) -> DataFrame:
+        source = F.lit(HISTORY if is_history else "topic")
         return unique_trades(
-            trades,
+            deliveries, deliveries=F.count("*"), first_ingested_at=F.min("ingested_at")
+        ).withColumns({"seen_in": source, "home_day": utc_date("first_ingested_at")})
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return unique_trades(
+            rows,
             deliveries=F.sum("deliveries"),
             first_ingested_at=F.min("first_ingested_at"),
             seen_in=F.when(varies("seen_in"), "both").otherwise(F.min("seen_in")),
             home_day=F.min("home_day"),
         )
 
-    def start(self, history: DataFrame, trades: DataFrame) -> StreamingQuery:
-        """Load the history unless that was done, then follow a stream of silver trades."""
-        self.merge(HISTORY, history, source=HISTORY)
-        needed = trades.select(*TRADE_KEY, *DELIVERY_ORDER)
-        return self.warehouse.for_each_batch(self.NAME, needed, self.merge)
-
-    def read(self) -> DataFrame:
-        """The stored trades."""
-        return self.table.read().select(
-            "product_id", "trade_id", *DELIVERY_ORDER, "deliveries", "first_ingested_at", "seen_in"
-        )
-
 
-class CandleStore:
+class CandleStore(KeyedTable):
     """The newest version of each product's minute, and how it differs from the history's."""
 
-    NAME = "current_candles"
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.table = warehouse.merge_table(self.NAME, CANDLES.day_column)
-
-    def upsert(self, batch_id: int | str, deliveries: DataFrame) -> None:
-        """Store the versions that are newer than those held, rewriting only their days."""
-        is_history = F.lit(batch_id == HISTORY)
-        candles = newest_candles(deliveries).withColumns(
-            {"is_history": is_history, "history": F.when(is_history, F.struct("close"))}
-        )
-        self.table.merge(batch_id, CANDLES.with_day(candles), CANDLE_KEY, self._fold)
-
-    @staticmethod
-    def _fold(candles: DataFrame) -> DataFrame:
-        # The history wins ties, so a repeated delivery isn't an update.
-        order = [*VERSION_ORDER, "is_history"]
-        newest = greatest_per_key(candles, CANDLE_KEY, order, history=F.max("history"))
-        return CANDLES.with_day(newest)
-
-    def start(self, history: DataFrame, candles: DataFrame) -> StreamingQuery:
-        """Load the history unless that was done, then follow a stream of silver candles."""
-        self.upsert(HISTORY, history)
-        return self.warehouse.for_each_batch(self.NAME, candles, self.upsert)
+    NAME, KEY, PARTITION = "current_candles", CANDLE_KEY, CANDLES.day_column
 
     def read(self) -> DataFrame:
         """The stored candles, each marked as inserted, updated or unchanged since the history."""
@@ -109,7 +135,7 @@ class CandleStore:
             .when(F.isnull("history"), "inserted")
             .otherwise("updated")
         )
-        return self.table.read().select(
+        return self._current().select(
             "product_id",
             "start",
             *VALUES,
@@ -118,6 +144,16 @@ class CandleStore:
             F.when(~F.col("is_history"), F.col("history.close")).alias("previous_close"),
         )
 
+    def _reduce(self, deliveries: DataFrame, is_history: bool) -> DataFrame:
+        candles = newest_candles(deliveries).withColumn("is_history", F.lit(is_history))
+        history = F.when(F.col("is_history"), F.struct("close"))
+        return CANDLES.with_day(candles.withColumn("history", history))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        # The history wins ties, so a repeated delivery isn't an update.
+        order = [*VERSION_ORDER, "is_history"]
+        return CANDLES.with_day(greatest_per_key(rows, CANDLE_KEY, order, history=F.max("history")))
+
 
 def trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade after merging the topic's deliveries into the history's."""

@@ -125,6 +125,10 @@ class BatchedTable(Table):
         """How many batches are completely stored."""
         return len((self.folder / "applied").names())
 
+    def numbered_batches(self) -> list[int]:
+        """The ids of the completely stored batches that are numbers, in order."""
+        return sorted(int(name) for name in (self.folder / "applied").names() if name.isdigit())
+
     def _mark_applied(self, batch_id: int | str) -> None:
         (self.folder / f"applied/{batch_id}").touch()
 
@@ -151,6 +155,11 @@ class AppendTable(BatchedTable):
         name = f"{BATCH}={batch_id}"
         return self._read_folders([f"{folder}/{name}" for folder in self.data.folders_with(name)])
 
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches of a table without partitions."""
+        names = (f"{BATCH}={batch_id}" for batch_id in batch_ids)
+        return self._read_folders([name for name in names if (self.data / name).exists()])
+
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches, without those of an interrupted attempt at this one."""
         return self.read().filter(F.col(BATCH) < batch_id)
@@ -163,12 +172,16 @@ class MergeTable(BatchedTable):
     So their new content is first staged in full; after a stop, the staged copy is published again.
     """
 
-    def needs(self, batch_id: int | str) -> bool:
-        """Finish any interrupted batch, then tell whether ``batch_id`` is still to be applied."""
+    def recover(self) -> None:
+        """Finish any interrupted batch."""
         staging = self.folder / "staged"
         for name in staging.names():
             if (staging / f"{name}/ready").exists():
                 self._publish(staging / name)
+
+    def needs(self, batch_id: int | str) -> bool:
+        """``recover``, then tell whether ``batch_id`` is still to be applied."""
+        self.recover()
         return not self.has_applied(batch_id)
 
     def merge(

@@ -16,7 +16,8 @@ from tickfold.functions.times import (
 from tickfold.functions.trades import total_volume, traded_value
 from tickfold.functions.values import is_known, ratio
 from tickfold.plans.feed.silver import TRADES
-from tickfold.sinks.tables import partition_values
+from tickfold.scratch import cached
+from tickfold.sinks.tables import MergeTable, partition_values
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import stream_table
 from tickfold.sources.records import stream_bronze
@@ -129,13 +130,34 @@ def _join_up(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
+def _with_days(sessions: DataFrame) -> DataFrame:
+    """Add the partition, and the span of days by whose statistics readers skip a file."""
+    first, last = utc_date("session_start"), utc_date("session_end")
+    return sessions.withColumns({"first_day": first, "last_day": last, "end_day": last})
+
+
+def _reached_by(pieces: DataFrame, sessions: MergeTable, gap: int) -> DataFrame:
+    """The stored sessions that lie at most ``gap`` from a new piece of the same product."""
+    reach = pieces.select(
+        F.col("product_id").alias("product"),
+        shift("session_start", -gap).alias("since"),
+        shift("session_end", gap).alias("until"),
+    )
+    reached_days = F.explode(F.sequence(utc_date("since"), utc_date("until"))).alias("day")
+    days = partition_values(reach.select(reached_days), "day")
+    spans = (f"first_day <= DATE '{day}' AND last_day >= DATE '{day}'" for day in days)
+    nearby = sessions.read_partitions(sessions.partitions_from(days))
+    touches = "product_id = product AND session_end >= since AND session_start <= until"
+    return nearby.filter(" OR ".join(["false", *spans])).join(reach, F.expr(touches), "left_semi")
+
+
 def start_sessions(
     warehouse: Warehouse, trades: DataFrame, gap: int = 5 * MINUTE
 ) -> StreamingQuery:
     """Keep each product's bursts of trades that no pause longer than ``gap`` interrupts.
 
-    Sessions are stored by the day they end, since a trade can only affect those that end no more
-    than ``gap`` before it. A late trade may extend one or merge two.
+    A late trade may extend a session or merge two. Sessions are stored by the day they end, and a
+    batch rewrites only the days of those that it reaches.
     """
     log = EventLog(warehouse, f"{SESSIONS}_trades", "trade_timestamp")
     sessions = warehouse.merge_table(SESSIONS, "end_day")
@@ -143,14 +165,17 @@ def start_sessions(
     def advance(batch_id: int, batch: DataFrame) -> None:
         if not sessions.needs(batch_id):
             return
-        unseen = log.add_unseen(batch_id, batch)
-        pieces, days = _bursts(unseen, gap), []
-        if not sessions.is_new():
-            reached = unseen.select(utc_date(shift("trade_timestamp", -gap)).alias("day"))
-            days = sessions.partitions_from(partition_values(reached, "day"))
-            pieces = pieces.unionByName(sessions.read_partitions(days).drop("end_day"))
-        revised = _join_up(pieces, gap).withColumn("end_day", utc_date("session_end"))
-        sessions.commit(batch_id, revised, replaces=days)
+        pieces = _bursts(log.add_unseen(batch_id, batch), gap)
+        if sessions.is_new():
+            sessions.commit(batch_id, _with_days(_join_up(pieces, gap)))
+            return
+        with cached(_with_days(pieces)) as new, cached(_reached_by(new, sessions, gap)) as reached:
+            parts = new.unionByName(reached)
+            days = partition_values(parts, "end_day")
+            stored = sessions.read_partitions(days)
+            kept = stored.join(reached, ["product_id", "session_start"], "left_anti")
+            revised = _with_days(_join_up(parts, gap))
+            sessions.commit(batch_id, kept.unionByName(revised), replaces=days)
 
     timed = trades.filter(is_known("trade_timestamp")).select(*_IDENTITY)
     return warehouse.for_each_batch(SESSIONS, timed, advance)
@@ -175,4 +200,4 @@ def stream_trade_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's bursts of trading, after streaming the trade history."""
     warehouse = Warehouse.of(spark)
     start_sessions(warehouse, stream_table(spark, data_dir, "trade_history")).awaitTermination()
-    return warehouse.read(SESSIONS).drop("end_day")
+    return warehouse.read(SESSIONS).drop("first_day", "last_day", "end_day")
