@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import Feed, at, message, ticker, wire_trade
 from tests.compare import assert_rows, data_files, tuples
-from tickfold.jobs import landing, medallion
-from tickfold.jobs.fan_out import load_silver, rule_history, start_silver
+from tickfold.jobs import gold, landing, medallion
+from tickfold.jobs.fan_out import load_silver, start_silver
+from tickfold.jobs.rule_log import RuleLog
 from tickfold.plans.feed.silver import PRODUCTS, TRADES
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import BATCH_BYTES_SETTING
@@ -64,7 +65,7 @@ def test_rule_counts_add_up_over_the_batches_of_one_run(warehouse, topic, settin
     topic.publish(ticker(wire_trade("5")))
     assert load()["checked_rows"] == 1
     assert_rows(warehouse.read(TRADES.name).select("trade_id"), [("1",), ("3",), ("5",)])
-    history = rule_history(warehouse, TRADES).filter("rule_name = 'size_value'")
+    history = RuleLog(warehouse, TRADES).read().filter("rule_name = 'size_value'")
     assert_rows(history.select("checked_rows", "failed_rows"), [(2, 1), (2, 0), (1, 0)])
 
 
@@ -121,6 +122,18 @@ def test_capture_files_land_once_however_old_or_oddly_named(warehouse, tmp_path)
     assert_rows(stored, [*first, ("old.jsonl", 4, " é")])
 
 
+def test_files_with_names_that_spark_hides_land_once_and_unchanged(warehouse, tmp_path):
+    names = ["_x", ".x", "_dir/x", "a/.b/_c", "_a=1/x", "_metadata/x", "10:15:00-1", "_10:15/_:"]
+    for arrived in (names[:3], names[3:], []):
+        for name in arrived:
+            file = tmp_path / "capture" / name
+            file.parent.mkdir(parents=True, exist_ok=True)
+            file.write_text("\ufeff{}", encoding="utf-8")
+        landing.land_files(warehouse, str(tmp_path / "capture"))
+    stored = warehouse.read(landing.BRONZE_FILES).drop("loaded_at")
+    assert_rows(stored, [(name, 5, "\ufeff{}") for name in names])
+
+
 def test_each_run_takes_only_new_records_and_logs_them(warehouse, topic):
     topic.publish(ticker(wire_trade("1"), wire_trade("2")), CANDLE, PRODUCT, "ping")
     report = medallion.run(warehouse, topic.stream(), gold=False)
@@ -137,7 +150,7 @@ def test_each_run_takes_only_new_records_and_logs_them(warehouse, topic):
 
 def test_a_failed_silver_table_holds_back_only_the_gold_that_reads_it(warehouse, topic):
     def gold_files():
-        return {one.name: data_files(warehouse.table(one.name)) for one in medallion.GOLD_TABLES}
+        return {one.name: data_files(warehouse.report(one.name)) for one in gold.GOLD_TABLES}
 
     topic.publish(ticker(wire_trade()), CANDLE, PRODUCT)
     medallion.run(warehouse, topic.stream())

@@ -1,6 +1,7 @@
 """Small marker and schema files, on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,36 @@ class Location:
         found = self._files.globStatus(self._path.suffix(f"/*/{name}")) or []
         return [status.getPath().getParent().getName() for status in found]
 
+    def walk(self) -> Iterator[tuple[str, ...]]:
+        """For each file below this folder, the names that lead to it."""
+        for status in self._files.listStatus(self._path):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                yield from ((name, *rest) for rest in (self / name).walk())
+            else:
+                yield (name,)
+
+    def copy_from(self, source: "Location") -> None:
+        """Make this file a copy of ``source`` that appears whole, unless it is there already."""
+        origin, files = source._without_checksums(), self._without_checksums()
+        if files.exists(self._path):
+            return
+        folder = self.path.rpartition("/")[0]
+        draft = Location(self.spark, f"{folder}/.{uuid.uuid4().hex}.draft")._path
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(origin, source._path, files, draft, False, files.getConf())
+        if not files.rename(draft, self._path):
+            raise OSError(f"could not create {self.path}")
+
+    def _without_checksums(self):
+        """The local file system can't name the checksum file of a name that has a colon."""
+        is_local = self._files.getUri().getScheme() == "file"
+        return self._files.getRawFileSystem() if is_local else self._files
+
+    def make_folder(self) -> None:
+        """Make a folder here, unless there is one."""
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -81,7 +112,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         """Remove the folder and its content now."""

@@ -1,23 +1,18 @@
 """Streams from bronze into the silver tables, with their rules enforced and counted."""
 
-import json
-import logging
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.files import Location
 from tickfold.jobs.concurrency import await_all
-from tickfold.operators.expectations import CHECKED_ROWS, enforce, violation_counts
+from tickfold.jobs.rule_log import RuleLog
+from tickfold.operators.expectations import enforce
 from tickfold.plans.feed.silver import CANDLES, PRODUCTS, TRADES, SilverTable
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.records import stream_bronze
 
-logger = logging.getLogger(__name__)
-
 
 def start_silver(
     warehouse: Warehouse,
@@ -25,56 +20,32 @@ def start_silver(
     bronze: DataFrame,
     keep: Sequence[str] = (),
     partition_within_day: Sequence[str] = (),
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append the accepted rows of ``table``. A broken fail rule commits nothing of its batch.
 
-    Rules are counted in the same pass and appear as observed metrics in the stream's progress.
+    Rules are counted in the same pass, for the table's ``RuleLog``. ``history`` is a stream of rows
+    that are silver already, and are appended unchecked. Give it at every start, or never.
     """
-    typed = table.typed(bronze, keep).observe(table.name, *violation_counts(table.rules))
-    accepted = table.with_day(enforce(typed, table.rules))
-    return warehouse.append_stream(table.name, accepted, table.day_column, *partition_within_day)
-
+    log = RuleLog(warehouse, table)
+    log.recount()
+    rows = enforce(log.observed(table.typed(bronze, keep)), table.rules)
+    if history is not None:
+        rows = rows.unionByName(history, allowMissingColumns=True)
+    partitions = table.day_column, *partition_within_day
+    return warehouse.append_stream(table.name, table.with_day(rows), *partitions)
 
-def _counts_folder(warehouse: Warehouse, table_name: str) -> Location:
-    return Location(warehouse.spark, f"{warehouse.path(table_name)}/rule_counts")
 
-
-def record_rule_counts(warehouse: Warehouse, query: StreamingQuery) -> Counter:
-    """Store and log the rule counts of a stream's batches since the last call, and sum them."""
-    totals = Counter()
-    for progress in reversed(query.recentProgress):
-        for table_name, observed in progress.observedMetrics.items():
-            file = _counts_folder(warehouse, table_name) / f"{progress.batchId}.json"
-            if file.exists():
-                return totals
-            counts = observed.asDict()
-            file.create(json.dumps({"batch_id": progress.batchId, "counts": counts}))
-            logger.info("%s, batch %d: %s", table_name, progress.batchId, counts)
-            totals.update(counts)
-    return totals
-
-
-def await_rule_counts(warehouse: Warehouse, query: StreamingQuery) -> dict[str, int]:
+def await_rule_counts(log: RuleLog, query: StreamingQuery) -> dict[str, int]:
     """Wait for a silver stream to end, recording its rule counts, and return their sums."""
     totals = Counter()
-    await_all([query], lambda stream: totals.update(record_rule_counts(warehouse, stream)))
+    await_all([query], lambda stream: totals.update(log.follow(stream)))
     return dict(totals)
 
 
 def load_silver(warehouse: Warehouse, table: SilverTable, bronze: DataFrame) -> dict[str, int]:
     """Run a silver stream to its end, and return how many rows broke each rule on the way."""
-    return await_rule_counts(warehouse, start_silver(warehouse, table, bronze))
-
-
-def rule_history(warehouse: Warehouse, table: SilverTable) -> DataFrame:
-    """For each recorded batch of a silver table and each rule, the rows checked and failed."""
-    reader = warehouse.spark.read.schema("batch_id bigint, counts map<string, bigint>")
-    batches = reader.json(_counts_folder(warehouse, table.name).path, pathGlobFilter="*.json")
-    return batches.select(
-        "batch_id",
-        F.col("counts")[CHECKED_ROWS].alias(CHECKED_ROWS),
-        F.explode("counts").alias("rule_name", "failed_rows"),
-    ).filter(F.col("rule_name") != CHECKED_ROWS)
+    return await_rule_counts(RuleLog(warehouse, table), start_silver(warehouse, table, bronze))
 
 
 def _load(table: SilverTable, spark: SparkSession, data_dir: str) -> DataFrame:

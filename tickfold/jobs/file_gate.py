@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickfold.jobs.concurrency import side_by_side
+from tickfold.jobs.landing import follow_capture
 from tickfold.operators.expectations import Action, enforce, is_rejected, with_action
 from tickfold.plans.feed.silver import SILVER_TABLES, SilverTable
 from tickfold.scratch import materialized
@@ -81,6 +82,11 @@ def start_file_gate(warehouse: Warehouse, files: DataFrame) -> StreamingQuery:
     return warehouse.for_each_batch(LEDGER, files, partial(load_files, warehouse))
 
 
+def gate_files(warehouse: Warehouse, capture_root: str) -> None:
+    """Gate each file under a capture folder once."""
+    follow_capture(warehouse, LEDGER, capture_root, partial(start_file_gate, warehouse))
+
+
 def quality_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each capture file, whether it was loaded or refused, and why."""
     warehouse = Warehouse.of(spark)

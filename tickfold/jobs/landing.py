@@ -1,13 +1,17 @@
 """Streams that store the feed as it came: bronze, its preview and its dead letters."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.plans.feed.routing import dead_letters
+from tickfold.files import Location
+from tickfold.plans.feed.routing import dead_letters, route
+from tickfold.schemas import MESSAGE
 from tickfold.session import overridden
 from tickfold.sinks.warehouse import Warehouse
-from tickfold.sources.capture import stream_lines
+from tickfold.sources.capture import CaptureFolder, split_lines
 from tickfold.sources.dataset import stream_table
 from tickfold.sources.records import land, preview, stream_bronze
 
@@ -16,27 +20,51 @@ BRONZE_FILES = "bronze_files"
 PREVIEW = "bronze_preview"
 DEAD_LETTERS = "dead_letters"
 RUN_NUMBER = "run_number"
+ROUTE = "route"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SECONDS_BETWEEN_COPIES = 60
 
 
 def start_landing(
     warehouse: Warehouse, records: DataFrame, run_number: int | None = None
 ) -> StreamingQuery:
-    """Append broker records to bronze. A table that scheduled runs feed has a folder per run."""
+    """Append broker records to bronze.
+
+    A table that scheduled runs feed has a folder per run and route, so that each silver table reads
+    only its own messages.
+    """
     if run_number is None:
         return warehouse.append_stream(BRONZE, land(records))
-    rows = land(records).withColumn(RUN_NUMBER, F.lit(run_number))
-    return warehouse.append_stream(BRONZE, rows, RUN_NUMBER)
+    rows = land(records).withColumns({RUN_NUMBER: F.lit(run_number), ROUTE: route()})
+    return warehouse.append_stream(BRONZE, rows, RUN_NUMBER, ROUTE)
 
 
-def land_files(warehouse: Warehouse, capture_root: str) -> None:
-    """Append the lines of each capture file once, with their source and the time of loading."""
+def follow_capture(
+    warehouse: Warehouse, name: str, root: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Run the stream ``name``, which ``start`` makes of the files under ``root``, to its end."""
     spark = warehouse.spark
-    lines = stream_lines(spark, capture_root).withColumn("loaded_at", F.now())
+    capture = CaptureFolder(Location(spark, root), warehouse.checkpoint(f"{name}-copies"))
+    capture.copy_hidden_files()
     # Left alone, Spark spends a whole task on looking up each of these small files.
     with overridden(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        warehouse.append_stream(BRONZE_FILES, lines).awaitTermination()
+        stream = start(capture.stream_files())
+    try:
+        while not stream.awaitTermination(_SECONDS_BETWEEN_COPIES):
+            capture.copy_hidden_files()
+    finally:
+        stream.stop()
+
+
+def land_files(warehouse: Warehouse, capture_root: str) -> None:
+    """Append the lines of each capture file once, with their source and the time of loading."""
+
+    def start(files: DataFrame) -> StreamingQuery:
+        lines = split_lines(files, ["file_size"]).toDF("source_path", "source_bytes", MESSAGE)
+        return warehouse.append_stream(BRONZE_FILES, lines.withColumn("loaded_at", F.now()))
+
+    follow_capture(warehouse, BRONZE_FILES, capture_root, start)
 
 
 def start_preview(warehouse: Warehouse, records: DataFrame) -> StreamingQuery:

@@ -5,7 +5,7 @@ carry the number of the run that landed them; a run that was interrupted is resu
 number, so the run log counts every row exactly once.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -14,37 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickfold.jobs.concurrency import side_by_side
+from tickfold.jobs.concurrency import await_all, side_by_side
 from tickfold.jobs.fan_out import await_rule_counts, start_silver
-from tickfold.jobs.landing import BRONZE, RUN_NUMBER, start_landing
+from tickfold.jobs.gold import GOLD_TABLES, GoldTable, refresh_gold
+from tickfold.jobs.landing import BRONZE, ROUTE, RUN_NUMBER, start_landing
+from tickfold.jobs.named_tables import name_tables
+from tickfold.jobs.rule_log import RuleLog
 from tickfold.plans.feed.silver import CANDLES, PRODUCTS, SILVER_TABLES, TRADES, SilverTable
-from tickfold.plans.gold.market import market_summary
-from tickfold.plans.gold.ohlc import hourly_ohlc
-from tickfold.plans.gold.time_dimensions import trade_times
-from tickfold.plans.gold.trading import daily_summary
 from tickfold.schemas import POSITION
 from tickfold.sinks.tables import BATCH
 from tickfold.sinks.warehouse import Warehouse
 from tickfold.sources.dataset import stream_table
 
 RUN_LOG = "run_log"
-
-
-@dataclass(frozen=True)
-class GoldTable:
-    """A report and the silver tables it is built from."""
-
-    name: str
-    build: Callable[..., DataFrame]
-    sources: Sequence[SilverTable]
-
-
-GOLD_TABLES = (
-    GoldTable("gold_trade_summary", daily_summary, [TRADES]),
-    GoldTable("gold_ohlc_hourly", hourly_ohlc, [CANDLES]),
-    GoldTable("gold_market_summary", market_summary, [PRODUCTS, TRADES]),
-    GoldTable("gold_dim_time", trade_times, [TRADES]),
-)
+# The run number of rows that silver starts with. They are loaded by run 1.
+_BEFORE_THE_RUNS = 0
 
 # For each stored table, the value whose sum shows at a glance whether two loads agree.
 CONTROL_VALUES = {
@@ -80,9 +64,12 @@ def _open_run_number(warehouse: Warehouse) -> int:
     return warehouse.append_table(RUN_LOG).batch_count() + 1
 
 
-def _start_from_bronze(warehouse: Warehouse, table: SilverTable) -> StreamingQuery:
-    bronze = warehouse.read_stream(BRONZE)
-    return start_silver(warehouse, table, bronze, [RUN_NUMBER, *POSITION], [RUN_NUMBER])
+def _start_from_bronze(
+    warehouse: Warehouse, table: SilverTable, history: Mapping[SilverTable, DataFrame] | None
+) -> StreamingQuery:
+    bronze = warehouse.read_stream(BRONZE).filter(F.col(ROUTE) == table.kind)
+    earlier = history[table].withColumn(RUN_NUMBER, F.lit(_BEFORE_THE_RUNS)) if history else None
+    return start_silver(warehouse, table, bronze, [RUN_NUMBER, *POSITION], [RUN_NUMBER], earlier)
 
 
 def _committed_in(warehouse: Warehouse, run_number: int) -> DataFrame:
@@ -106,41 +93,37 @@ def _committed_in(warehouse: Warehouse, run_number: int) -> DataFrame:
     )
 
 
-def refresh_gold(warehouse: Warehouse, unavailable: Collection[str] = ()) -> None:
-    """Rebuild the gold tables from stored silver, except those reading an ``unavailable`` table."""
-
-    def refresh(table: GoldTable) -> None:
-        silver = (warehouse.read(source.name) for source in table.sources)
-        warehouse.table(table.name).overwrite(table.build(*silver))
-
-    ready = [
-        table
-        for table in GOLD_TABLES
-        if not any(source.name in unavailable for source in table.sources)
-    ]
-    side_by_side(warehouse.spark, refresh, ready)
-
-
-def run(warehouse: Warehouse, records: DataFrame, gold: bool = True) -> RunReport:
+def run(
+    warehouse: Warehouse,
+    records: DataFrame,
+    gold: bool = True,
+    history: Mapping[SilverTable, DataFrame] | None = None,
+) -> RunReport:
     """Catch up with a stream of broker records, log the run and, with ``gold``, refresh reports.
 
     The silver tables advance independently. If one fails, the others and the gold tables that
-    don't need it are still brought up to date before ``SilverFailure`` is raised.
+    don't need it are still brought up to date before ``SilverFailure`` is raised. Afterwards the
+    session can read the tables by name.
+
+    ``history`` gives each silver table a stream of rows to start with. Give it to every run of a
+    warehouse, or to none.
     """
     warehouse = replace(warehouse, trigger_interval=None)
     report = RunReport(_open_run_number(warehouse))
     start_landing(warehouse, records, run_number=report.run_number).awaitTermination()
 
     def load(table: SilverTable) -> None:
-        stream = _start_from_bronze(warehouse, table)
+        stream = _start_from_bronze(warehouse, table, history)
         try:
-            report.rule_counts[table.name] = await_rule_counts(warehouse, stream)
+            report.rule_counts[table.name] = await_rule_counts(RuleLog(warehouse, table), stream)
         except StreamingQueryException as failure:
             report.failures[table.name] = failure
 
     side_by_side(warehouse.spark, load, SILVER_TABLES)
     if gold:
         refresh_gold(warehouse, unavailable=report.failures)
+    else:
+        name_tables(warehouse)
     if report.failures:
         raise SilverFailure(report) from next(iter(report.failures.values()))
     entry = _committed_in(warehouse, report.run_number)
@@ -148,12 +131,20 @@ def run(warehouse: Warehouse, records: DataFrame, gold: bool = True) -> RunRepor
     return report
 
 
-def start_live(warehouse: Warehouse, records: DataFrame) -> list[StreamingQuery]:
+def start_live(
+    warehouse: Warehouse, records: DataFrame, history: Mapping[SilverTable, DataFrame] | None = None
+) -> list[StreamingQuery]:
     """Keep bronze and silver current between runs. The next ``run`` logs these rows as its own."""
     if warehouse.trigger_interval is None:
         raise ValueError("live streams need a warehouse with a trigger interval")
     landing = start_landing(warehouse, records, run_number=_open_run_number(warehouse))
-    return [landing, *(_start_from_bronze(warehouse, table) for table in SILVER_TABLES)]
+    return [landing, *(_start_from_bronze(warehouse, table, history) for table in SILVER_TABLES)]
+
+
+def await_live(warehouse: Warehouse, streams: list[StreamingQuery]) -> None:
+    """Record the rule counts of the streams from ``start_live`` until they end."""
+    logs = {one.id: RuleLog(warehouse, table) for one, table in zip(streams[1:], SILVER_TABLES)}
+    await_all(streams, lambda one: logs[one.id].follow(one) if one.id in logs else None)
 
 
 def run_log(warehouse: Warehouse) -> DataFrame:
@@ -176,6 +167,34 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(totals, CONTROL_VALUES))
 
 
+def gold_days(warehouse: Warehouse, run_number: int) -> DataFrame:
+    """Each stored day of each gold table, with its totals and the silver rows that a run added."""
+
+    def days(table: GoldTable) -> DataFrame:
+        stored = warehouse.read(table.name).groupBy(table.report_day().alias("report_day"))
+        totals = stored.agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.expr(CONTROL_VALUES[table.name])).cast("double").alias("control_total"),
+        )
+        arrivals = (
+            warehouse.read(source.name)
+            .filter(F.greatest(RUN_NUMBER, F.lit(1)) == run_number)
+            .select(table.day_fed_by(source).alias("day"))
+            for source in table.sources
+        )
+        new = reduce(DataFrame.union, arrivals).groupBy("day").count()
+        return totals.join(new, F.col("report_day").eqNullSafe(F.col("day")), "left").select(
+            F.lit(run_number).alias(RUN_NUMBER),
+            F.lit(table.name).alias("table_name"),
+            "report_day",
+            F.zeroifnull("count").alias("new_rows"),
+            "row_count",
+            "control_total",
+        )
+
+    return reduce(DataFrame.union, map(days, GOLD_TABLES))
+
+
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of all eight tables after one run over the whole topic."""
     warehouse = Warehouse.of(spark)

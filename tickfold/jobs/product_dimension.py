@@ -74,9 +74,9 @@ class ProductDimension:
 
     NAME = "product_versions"
 
-    def __init__(self, warehouse: Warehouse, buckets: int = 8):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.buckets = buckets
+        self.buckets = warehouse.product_buckets(self.NAME)
         self.log = warehouse.append_table("product_settings", PRODUCTS.day_column)
         self.table = warehouse.merge_table(self.NAME, "bucket")
 

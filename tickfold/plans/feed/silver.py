@@ -121,6 +121,11 @@ class SilverTable:
         """The name under which the table is stored."""
         return f"silver_{self.subject}"
 
+    @property
+    def history_name(self) -> str:
+        """The table of a dataset that holds earlier rows of this shape."""
+        return f"{self.subject.removesuffix('s')}_history"
+
     @property
     def row_label(self) -> str:
         """The name under which logs count the table's rows, such as ``trade_rows``."""

@@ -1,7 +1,8 @@
-"""A guard against silent data loss when a file stream restarts.
+"""Reading from a file stream's checkpoint which files its batches took.
 
-The Kafka source can fail on lost input. The file source can't: if a file of an unfinished batch
-has vanished, Spark replays the batch without it and only logs a warning.
+That guards against silent data loss on a restart. The Kafka source can fail on lost input. The file
+source can't: if a file of an unfinished batch has vanished, Spark replays the batch without it and
+only logs a warning.
 """
 
 import json
@@ -18,12 +19,9 @@ def _numbered(folder: Location) -> dict[int, str]:
     return {int(number): name for number, name in numbers if number.isdigit()}
 
 
-def _committed_positions(checkpoint: Location) -> dict[int, int]:
-    """For each file source, the last entry of its log that a finished batch covers."""
-    commits = _numbered(checkpoint / "commits")
-    if not commits:
-        return {}
-    lines = (checkpoint / f"offsets/{max(commits)}").read_text().splitlines()
+def _positions(checkpoint: Location, batch_id: int) -> dict[int, int]:
+    """For each file source, the last entry of its log that the batches up to this one cover."""
+    lines = (checkpoint / f"offsets/{batch_id}").read_text().splitlines() if batch_id >= 0 else []
     return {
         source: json.loads(line)["logOffset"]
         for source, line in enumerate(lines[_OFFSET_HEADER_LINES:])
@@ -31,17 +29,38 @@ def _committed_positions(checkpoint: Location) -> dict[int, int]:
     }
 
 
+def _logged_files(checkpoint: Location, source: int, after: int) -> Iterator[tuple[int, str]]:
+    """The files in a source's log beyond the position ``after``, each with its position."""
+    log = checkpoint / f"sources/{source}"
+    for position, name in _numbered(log).items():
+        for line in (log / name).read_text().splitlines() if position > after else ():
+            if line.startswith('{"path"') and (entry := json.loads(line))["batchId"] > after:
+                yield entry["batchId"], unquote(entry["path"])
+
+
+def last_finished_batch(checkpoint: Location) -> int:
+    """The id of the last batch that was committed, or -1."""
+    return max(_numbered(checkpoint / "commits"), default=-1)
+
+
+def traceable_batches(checkpoint: Location) -> list[int]:
+    """The recent batches, finished or not, whose files the checkpoint can still tell."""
+    begun = _numbered(checkpoint / "offsets")
+    return sorted(batch_id for batch_id in begun if batch_id == 0 or batch_id - 1 in begun)
+
+
+def batch_files(checkpoint: Location, batch_id: int) -> set[str]:
+    """The files that a batch took from the stream's first source."""
+    after, last = (_positions(checkpoint, one).get(0, -1) for one in (batch_id - 1, batch_id))
+    return {path for position, path in _logged_files(checkpoint, 0, after) if position <= last}
+
+
 def pending_files(checkpoint: Location) -> Iterator[str]:
     """The input files that a stream has taken on but not finished."""
-    committed = _committed_positions(checkpoint)
+    committed = _positions(checkpoint, last_finished_batch(checkpoint))
     for source in _numbered(checkpoint / "sources"):
-        log, finished = checkpoint / f"sources/{source}", committed.get(source, -1)
-        for position, name in _numbered(log).items():
-            if position <= finished:
-                continue
-            for line in (log / name).read_text().splitlines():
-                if line.startswith('{"path"') and (entry := json.loads(line))["batchId"] > finished:
-                    yield unquote(entry["path"])
+        for _, path in _logged_files(checkpoint, source, committed.get(source, -1)):
+            yield path
 
 
 def require_pending_files(checkpoint: Location) -> None:

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickfold.files import Location
 from tickfold.scratch import scratch_folder
 from tickfold.sinks.checkpoints import require_pending_files
+from tickfold.sinks.reports import ReportTable
 from tickfold.sinks.tables import AppendTable, MergeTable, Table
 from tickfold.sources.dataset import file_stream_options
 
 WAREHOUSE_SETTING = "spark.tickfold.warehouse"
+BUCKETS_SETTING = "spark.tickfold.productBuckets"
 
 
 @dataclass(frozen=True)
@@ -55,19 +57,39 @@ class Warehouse:
         """A table whose rows are updated in place."""
         return MergeTable(self.spark, self.path(name), partition_by)
 
+    def product_buckets(self, name: str) -> int:
+        """Into how many buckets the table ``name`` deals products. Its first use fixes that."""
+        file = Location(self.spark, f"{self.path(name)}/buckets")
+        if not file.exists():
+            file.create(self.spark.conf.get(BUCKETS_SETTING, "8"))
+        return int(file.read_text())
+
+    def report(self, name: str) -> ReportTable:
+        """A table that readers see whole, even during a refresh."""
+        return ReportTable(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        """Whether the table ``name`` has been written."""
+        return self.report(name).exists() or self.table(name).schema() is not None
+
     def read(self, name: str) -> DataFrame:
         """The stored rows of the table ``name``."""
-        return self.table(name).read()
+        report = self.report(name)
+        return report.read() if report.exists() else self.table(name).read()
 
-    def read_stream(self, name: str) -> DataFrame:
-        """The rows of a table that ``append_stream`` feeds, in bounded batches."""
-        return self.table(name).read_stream(**file_stream_options(self.spark))
+    def read_stream(self, name: str, bounded: bool = True) -> DataFrame:
+        """The rows of a table that ``append_stream`` feeds, in bounded batches or all at once."""
+        return self.table(name).read_stream(**file_stream_options(self.spark, bounded))
+
+    def checkpoint(self, name: str) -> Location:
+        """Where the stream ``name`` keeps its progress."""
+        return Location(self.spark, f"{self.checkpoints_root}/{name}")
 
     def refresh(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table ``name`` with ``rows`` and return it as stored."""
-        table = self.table(name)
-        table.overwrite(rows)
-        return table.read()
+        """Replace the report ``name`` with ``rows`` and return it as stored."""
+        report = self.report(name)
+        report.replace(rows)
+        return report.read()
 
     def append_stream(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append a stream to the table ``name``, each batch exactly once and all or nothing."""
@@ -87,7 +109,7 @@ class Warehouse:
         return self._start(name, writer.outputMode("update"))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        checkpoint = Location(self.spark, f"{self.checkpoints_root}/{name}")
+        checkpoint = self.checkpoint(name)
         require_pending_files(checkpoint)
         if self.trigger_interval:
             writer = writer.trigger(processingTime=self.trigger_interval)

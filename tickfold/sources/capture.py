@@ -1,6 +1,10 @@
 """The topic's storage capture: text files in nested folders, with one message per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.files import Location
@@ -8,40 +12,58 @@ from tickfold.schemas import MESSAGE
 from tickfold.sources.dataset import file_stream_options
 
 _NOT_BLANK = r"[^ \t]"
+# The names of files and of folders that Spark's readers pass over.
+_HIDDEN_FILE = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_HIDDEN_FOLDER = re.compile(r"\..*|_(?!(common_)?metadata)[^=]*", re.DOTALL)
+_VISIBLE_PREFIX = "copy-"
+# The usual local file system can't open a name that has a colon.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
-def _stream_text(spark: SparkSession, root: str, whole_files: bool) -> DataFrame:
-    reader = spark.readStream.options(**file_stream_options(spark))
-    return reader.text(root, wholetext=whole_files, recursiveFileLookup=True)
+@dataclass(frozen=True)
+class CaptureFolder:
+    """The files under ``root``, whatever their names.
 
+    Spark reads nothing whose name starts with a dot or an underscore. Those rare files are read
+    from ``copies``, a folder that belongs with the stream's checkpoint.
+    """
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    up_to_root = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{Location(spark, root).depth()}}}/"
-    relative_uri = F.regexp_replace(F.col("_metadata.file_path"), up_to_root, "")
-    # In a path, unlike a query string, a plus sign doesn't stand for a space.
-    return F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
+    root: Location
+    copies: Location
 
+    def copy_hidden_files(self) -> None:
+        """Give each hidden file a visible copy, once. One that can't be read is an error."""
+        self.copies.make_folder()
+        for *folders, name in self.root.walk():
+            if _HIDDEN_FILE.fullmatch(name) or any(map(_HIDDEN_FOLDER.fullmatch, folders)):
+                visible = "/".join(_VISIBLE_PREFIX + part for part in (*folders, name))
+                (self.copies / visible).copy_from(self.root / "/".join([*folders, name]))
 
-def stream_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-blank line under ``root``, with its file's relative path and size, as a stream."""
-    lines = _stream_text(spark, root, whole_files=False).select(
-        _relative_path(spark, root).alias("source_path"),
-        F.col("_metadata.file_size").alias("source_bytes"),
-        F.col("value").alias(MESSAGE),
-    )
-    return lines.filter(F.col(MESSAGE).rlike(_NOT_BLANK))
+    def stream_files(self) -> DataFrame:
+        """A stream of every file's relative ``file_path``, ``file_size`` and exact ``file_text``."""
+        original = F.regexp_replace("file_path", rf"(\A|/){_VISIBLE_PREFIX}", "$1")
+        copied = _stream_visible(self.copies).withColumn("file_path", original)
+        return _stream_visible(self.root).union(copied)
 
 
-def stream_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as one row of ``file_path`` and ``file_text``, as a stream."""
-    return _stream_text(spark, root, whole_files=True).select(
-        _relative_path(spark, root).alias("file_path"), F.col("value").alias("file_text")
+def _stream_visible(root: Location) -> DataFrame:
+    reader = root.spark.readStream.options(**file_stream_options(root.spark), **_PLAIN_LOCAL_FILES)
+    up_to_root = rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{root.depth()}}}/"
+    relative_uri = F.regexp_replace(F.col("_metadata.file_path"), up_to_root, "")
+    return reader.text(root.path, wholetext=True, recursiveFileLookup=True).select(
+        # In a path, unlike a query string, a plus sign doesn't stand for a space.
+        F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("value").alias("file_text"),
     )
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The non-blank lines of whole files held as rows of ``file_path`` and ``file_text``."""
     # CRLF turns into a blank line here; splitting on one character needs no regular expression.
     text = F.replace("file_text", F.lit("\r"), F.lit("\n"))
-    lines = files.select("file_path", F.explode(F.split(text, "\n")).alias(MESSAGE))
+    lines = files.select("file_path", *keep, F.explode(F.split(text, "\n")).alias(MESSAGE))
     return lines.filter(F.col(MESSAGE).rlike(_NOT_BLANK))

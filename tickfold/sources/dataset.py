@@ -9,10 +9,11 @@ DEFAULT_BATCH_BYTES = 4 * 1024**3
 BATCH_BYTES_SETTING = "spark.tickfold.batchBytes"
 
 
-def file_stream_options(spark: SparkSession) -> dict[str, str]:
-    """Options under which a file stream takes bounded batches and skips no file, however old."""
+def file_stream_options(spark: SparkSession, bounded: bool = True) -> dict[str, str]:
+    """Options under which a file stream takes ``bounded`` batches and skips no file, however old."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     return {
-        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+        **({"maxBytesPerTrigger": batch_bytes} if bounded else {}),
         "maxFileAge": "36500d",
         "ignoreMissingFiles": "false",
         "ignoreCorruptFiles": "false",

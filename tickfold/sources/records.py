@@ -34,16 +34,19 @@ def _decoded(binary: str) -> Column:
     return F.make_valid_utf8(F.col(binary).cast("string"))
 
 
-def _with_message(records: DataFrame) -> DataFrame:
+def with_message(records: DataFrame) -> DataFrame:
+    """Broker records as bronze rows. Rows that already have their message stay as they are."""
+    if MESSAGE in records.columns:
+        return records
     # Text that is only parsed needn't be validated, which every pushed-down filter would repeat.
     return records.withColumn(MESSAGE, F.col("record_value").cast("string"))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's topic as bronze rows, without landing it."""
-    return _with_message(read_table(spark, data_dir, "topic_records"))
+    return with_message(read_table(spark, data_dir, "topic_records"))
 
 
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's topic as a stream of bronze rows, without landing it."""
-    return _with_message(stream_table(spark, data_dir, "topic_records"))
+    return with_message(stream_table(spark, data_dir, "topic_records"))

@@ -21,8 +21,8 @@ from tickfold.sources.records import stream_bronze
 ROUTE_COUNTS = "route_counts"
 MARKET_BOARD = "market_board"
 PRICE_ALERTS = "price_alerts"
-# These aggregates hold a row per product, or four per window, whatever the traffic.
-STATE_PARTITIONS = 8
+# These aggregates hold a row per product, or four per window, so a few state stores are enough.
+STATE_PARTITIONS_SETTING = "spark.tickfold.statePartitions"
 
 
 def _store_updates(
@@ -38,7 +38,8 @@ def _store_updates(
             # Spark's own state advances only if the batch is computed, even one already stored.
             changed.write.format("noop").mode("append").save()
 
-    with state_partitions(warehouse.spark, STATE_PARTITIONS):
+    stores = int(warehouse.spark.conf.get(STATE_PARTITIONS_SETTING, "8"))
+    with state_partitions(warehouse.spark, stores):
         return warehouse.for_each_batch(name, aggregate, upsert)
 
 
@@ -88,8 +89,9 @@ def market_board(bronze: DataFrame) -> DataFrame:
     )
 
 
-def start_market_board(warehouse: Warehouse, bronze: DataFrame, buckets: int = 8) -> StreamingQuery:
+def start_market_board(warehouse: Warehouse, bronze: DataFrame) -> StreamingQuery:
     """Keep the market board stored; each batch upserts the products that it touches."""
+    buckets = warehouse.product_buckets(MARKET_BOARD)
     board = market_board(bronze).withColumn("bucket", hash_bucket("product_id", buckets))
     return _store_updates(warehouse, MARKET_BOARD, board, ["product_id"], "bucket")
 
