@@ -5,20 +5,20 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.catalog import queries
 from tickfold.jobs import medallion
 from tickfold.jobs.concurrency import await_all
-from tickfold.jobs.fan_out import record_rule_counts
-from tickfold.jobs.file_gate import start_file_gate
+from tickfold.jobs.file_gate import gate_files
+from tickfold.jobs.gold import refresh_gold
 from tickfold.jobs.landing import land_files
+from tickfold.jobs.named_tables import name_tables
 from tickfold.jobs.publish import MessageFolder, publish
+from tickfold.jobs.replay import start_replay
 from tickfold.session import build_session
 from tickfold.sinks.warehouse import WAREHOUSE_SETTING, Warehouse
-from tickfold.sources.capture import stream_files
 from tickfold.sources.dataset import stream_parquet
 from tickfold.sources.kafka import KafkaTopic
 from tickfold.streaming.views import LIVE_VIEWS, start_view
@@ -39,7 +39,7 @@ def _ingest(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     records = _records(warehouse.spark, options.records)
     if options.every:
-        await_all(medallion.start_live(warehouse, records), partial(record_rule_counts, warehouse))
+        medallion.await_live(warehouse, medallion.start_live(warehouse, records))
         return
     report = medallion.run(warehouse, records, gold=not options.no_gold)
     print(json.dumps({"run_number": report.run_number, "rule_counts": report.rule_counts}))
@@ -47,7 +47,14 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _gold(options: argparse.Namespace) -> None:
     """Refresh the gold tables from stored silver, for use beside a live ingest."""
-    medallion.refresh_gold(Warehouse(build_session(), options.tables, options.checkpoints))
+    refresh_gold(Warehouse(build_session(), options.tables, options.checkpoints))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run an SQL statement over the stored silver and gold tables, by their names."""
+    warehouse = Warehouse(build_session(), options.tables, options.checkpoints)
+    name_tables(warehouse)
+    warehouse.spark.sql(options.statement).show()
 
 
 def _land_files(options: argparse.Namespace) -> None:
@@ -57,8 +64,7 @@ def _land_files(options: argparse.Namespace) -> None:
 
 def _gate_files(options: argparse.Namespace) -> None:
     """Load new capture files into silver, each whole or not at all."""
-    warehouse = _warehouse(options)
-    start_file_gate(warehouse, stream_files(warehouse.spark, options.capture)).awaitTermination()
+    gate_files(_warehouse(options), options.capture)
 
 
 def _views(options: argparse.Namespace) -> None:
@@ -67,6 +73,11 @@ def _views(options: argparse.Namespace) -> None:
     await_all([start_view(warehouse, name) for name in options.names])
 
 
+def _replay(options: argparse.Namespace) -> None:
+    """Repair the tags of the stored dead letters and load those messages into silver."""
+    start_replay(_warehouse(options)).awaitTermination()
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Publish a table of fetched responses as envelopes."""
     spark = build_session()
@@ -114,8 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--no-gold", action="store_true", help="stop after silver")
 
     command("gold", _gold, stored)
+    command("sql", _sql, stored).add_argument("statement")
     command("land-files", _land_files, streamed).add_argument("capture", help="folder of the files")
     command("gate-files", _gate_files, streamed).add_argument("capture", help="folder of the files")
+    command("replay", _replay, streamed)
     command("views", _views, streamed).add_argument("names", nargs="+", choices=list(LIVE_VIEWS))
 
     publishing = command("publish", _publish)
