@@ -1,5 +1,7 @@
 """Articles come back whole, and nothing else does. The sites and their text are made up."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_rows
@@ -43,7 +45,9 @@ def unmarked_page(number: int, paragraph_words: int = 40, comments: int = 1) ->
         ("<p>a<span class='ad'>b<span>c</span>d</span>e<p hidden>f", "ae"),
         ("<nav>a</nav><footer>b</footer><form>c</form>", ""),
         ("<form><div class=has-sidebar><h1>T</h1><p>body</div><aside>x</aside></form>", "T\nbody"),
-        ("<div><section><p>a long first part</section><section><p>b</section>", "a long first part\nb"),
+        ("<div><section><p>a long part</section><section><p>b</section>", "a long part\nb"),
+        ("<table><tr><td><p>aside<p>more<td><h1>T</h1><p>the story<td>an offer", "T\nthe story"),
+        ("<div><p>a story<div><h3>2 Comments</h3><p>first<p>second</div></div>", "a story"),
         (
             "<header><h1>Site</h1></header><div id=cookieNotice>We use cookies.</div>"
             "<article><header><h1>T</h1></header><p>short<p><a href=/x>a link</a>"
@@ -54,7 +58,7 @@ def unmarked_page(number: int, paragraph_words: int = 40, comments: int = 1) ->
         ),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_a_page_without_a_template(html, text):
     assert alone(html) == text
@@ -86,7 +90,14 @@ def test_stored_templates_serve_new_pages_of_their_host(spark):
     known = [(n, f"http://news.example/{n}", unmarked_page(n)[0]) for n in range(5)]
     html, text = unmarked_page(99)
     new = pages(spark, [(99, "https://news.example:8/new", html)])
-    assert_rows(extract_articles(new, deduce_templates(pages(spark, known))).select("text"), [(text,)])
+    templates = deduce_templates(pages(spark, known))
+    assert_rows(extract_articles(new, templates).select("text"), [(text,)])
+
+
+def test_containers_without_names_are_told_apart_by_their_order(spark):
+    site = [unmarked_page(n, comments=n % 3) for n in range(8)]
+    rows = [(0, "http://a.example", re.sub(" class=.", "", html)) for html, _ in site]
+    assert_rows(extract_articles(pages(spark, rows)).select("text"), [(text,) for _, text in site])
 
 
 def test_odd_rows_and_hosts_that_are_all_copies_keep_their_articles(spark):

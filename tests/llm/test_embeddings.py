@@ -56,7 +56,8 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0, 0.0], 1)]
     alone = [(row[0], 0, row[0]) for row in rows]
-    same = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (None, [1.0, -0.0]), (3, [1e300, 1]), (4, [1e-300, 0])]
+    same = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (None, [1.0, -0.0]), (3, [1e300, 1])]
+    same += [(4, [1e-300, 0])]
     rows += [(vec_id, vector, 1) for vec_id, vector in same]
     linked = [(vec_id, 4, 2) for vec_id, _ in same]
     assert_rows(embedding_groups(vectors(spark, rows)), alone + linked)

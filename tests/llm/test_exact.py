@@ -41,7 +41,7 @@ def test_groups_match_a_dictionary_across_batches_with_a_third_in_one_group(spar
 
 def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(steps, "BROADCAST_BYTES", 0)
-    store = SnapshotStore(spark, str(tmp_path), 1, lambda text: F.left(text, F.lit(1)).cast("binary"))
+    store = SnapshotStore(spark, str(tmp_path), 1, lambda text: text.substr(1, 1).cast("binary"))
     first = store.add("first", documents(spark, [(5, "aa"), (6, "ab"), (7, "aa"), (8, "ba")]))
     assert_rows(first.drop("digest"), [(5, 5), (6, 6), (7, 5), (8, 8)])
     second = store.add("second", documents(spark, [(1, "ab"), (2, "ac"), (3, "bb")]))
@@ -59,7 +59,8 @@ def test_snapshots_outlive_a_failed_batch_and_never_change(spark, tmp_path, monk
         add("second", (9, "new"))
     for _ in range(2):
         assert_rows(add("second", (1, "old"), (2, "new")), [(1, 5), (2, 2)])
-    assert [one.name for one in SnapshotStore(spark, str(tmp_path)).snapshots] == ["first", "second"]
+    stored = SnapshotStore(spark, str(tmp_path)).snapshots
+    assert [one.name for one in stored] == ["first", "second"]
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
 

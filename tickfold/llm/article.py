@@ -1,15 +1,22 @@
 """Laying a site's template over one page, and taking the article from the slots that it leaves."""
 
+import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
-from tickfold.llm.html_tree import HEADINGS, Block, Element, Page
+from tickfold.llm.html_tree import HEADINGS, PROSE, Block, Element, Page
 
-# Tags that make up a running text, whose container is the nearest element of another kind.
-_PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 _ARTICLE_TAGS = ("article", "main")
 _ARTICLE_BONUS = 3
 _MENU_LINK_SHARE, _MENU_LINKS = 0.8, 3
+# Captions with which a box says that it is no part of the article.
+_CAPTION = re.compile(
+    r"[\W\d]*(advertisement|(reader |user )?comments?|leave a (comment|reply)|sponsored"
+    r"|related( articles| posts| stories)?|share( this( \w+)?)?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 class Template:
@@ -56,11 +63,45 @@ class Template:
         return {block for block in page.blocks if block.element.role not in varying}
 
 
+@dataclass
+class _Content:
+    """What lies anywhere inside an element."""
+
+    blocks: int = 0
+    chars: int = 0
+    linked_chars: float = 0
+    links: int = 0
+    has_title: bool = False
+
+    def add(self, other: "_Content") -> None:
+        self.blocks += other.blocks
+        self.chars += other.chars
+        self.linked_chars += other.linked_chars
+        self.links += other.links
+        self.has_title |= other.has_title
+
+    def is_menu(self) -> bool:
+        return self.links >= _MENU_LINKS and self.linked_chars > _MENU_LINK_SHARE * self.chars
+
+
+def _contents(page: Page) -> dict[Element, _Content]:
+    contents = {element: _Content() for element in page.elements}
+    for block in page.blocks:
+        chars, is_title = len(block.text), block.element.tag == "h1"
+        own = _Content(1, chars, chars * block.link_share, block.links, is_title)
+        contents[block.element].add(own)
+    for element in reversed(page.elements[1:]):
+        contents[element.parent].add(contents[element])
+    return contents
+
+
 class Slots:
     """The text of a page that is neither marked as furniture, nor a menu, nor the template's."""
 
     def __init__(self, page: Page, template: Template):
         self._page, self._template = page, template
+        self._contents = _contents(page)
+        self._kinds = Counter(element.kind for element in page.elements)
         self._fixed = template.fixed_blocks(page)
         self._in_article = self._within(e for e in page.elements if e.tag in _ARTICLE_TAGS)
         self._furniture = self._within(self._furniture_roots())
@@ -90,61 +131,74 @@ class Slots:
         return found
 
     def _furniture_roots(self) -> Iterator[Element]:
-        """Menus, and marked elements other than those that wrap the article or its title."""
-        chars, linked, links = defaultdict(int), defaultdict(int), defaultdict(int)
-        for block in self._page.blocks:
-            chars[block.element] += len(block.text)
-            linked[block.element] += len(block.text) * block.link_share
-            links[block.element] += block.links
-        total, titled, essential = sum(chars.values()), set(), set()
-        for element in self._page.elements[:0:-1]:
-            for sums in (chars, linked, links):
-                sums[element.parent] += sums[element]
-            if element.tag == "h1" or element in titled:
-                titled |= {element, element.parent}
-            is_central = element in self._in_article or chars[element] > total / 2
-            if element.tag == "main" or element in essential or (element in titled and is_central):
+        """Menus and marked or captioned boxes, except those that wrap the article or its title."""
+        root, *elements = self._page.elements
+        captioned, essential = set(self._captioned()), set()
+        for element in reversed(elements):
+            content = self._contents[element]
+            is_large = 2 * content.chars > self._contents[root].chars
+            wraps_title = content.has_title and (is_large or element in self._in_article)
+            if wraps_title or element.tag == "main" or element in essential:
                 essential.add(element.parent)
-            elif element.is_marked or (
-                links[element] >= _MENU_LINKS
-                and linked[element] > _MENU_LINK_SHARE * chars[element]
-                and element.tag != "p"
-            ):
+            elif element.is_marked or element in captioned:
+                yield element
+            elif content.is_menu() and element.tag != "p":
                 yield element
 
+    def _captioned(self) -> Iterator[Element]:
+        """The boxes whose first block is a caption such as "Comments"."""
+        begun = set()
+        for block in self._page.blocks:
+            box = block.element.parent if block.element.tag in PROSE else block.element
+            if box not in begun and box.tag not in _ARTICLE_TAGS and _CAPTION.fullmatch(block.text):
+                yield box
+            begun.add(box)
+
     def _weights_of(self, blocks: Iterable[Block]) -> Counter[Element]:
         weights: Counter[Element] = Counter()
         for block in blocks:
             weights[block.element] += len(block.text) * (1 - block.link_share)
-        for element in self._page.elements[:0:-1]:
+        for element in reversed(self._page.elements[1:]):
             if element in weights:
-                is_prose = element.tag in _PROSE
-                weights[element.parent] += weights.pop(element) if is_prose else weights[element] / 2
+                passed_up = weights.pop(element) if element.tag in PROSE else weights[element] / 2
+                weights[element.parent] += passed_up
         return weights
 
     def _main_slot(self) -> tuple[Element, float]:
         """The element with most text: across the site if the template knows it, or else here."""
-        roles, own = Counter(element.role for element in self._page.elements), self.weights()
+        own = self.weights()
         with_fixed = self._weights_of(self._blocks) if self._fixed else own
 
         def usual(element: Element) -> float:
-            known = self._template.weights if roles[element.role] == 1 else {}
-            return known.get(element.role, own[element])
+            weight = self._template.weights.get(element.role, own[element])
+            # A role that rests on order alone is less sure, since an optional sibling shifts it.
+            return weight if self._kinds[element.kind] == 1 else math.sqrt(weight * own[element])
 
         def rank(element: Element) -> tuple[float, float]:
-            bonus = _ARTICLE_BONUS if element in self._in_article else 1
+            is_likely = element in self._in_article or element in titled_texts
+            bonus = _ARTICLE_BONUS if is_likely else 1
             return bonus * usual(element), bonus * with_fixed[element]
 
         candidates = [element for element in self._page.elements if element not in self._furniture]
-        if any(element.tag == "h1" and element in self._in_article for element in candidates):
+        titled = {element.parent for element in candidates if element.tag == "h1"}
+        if titled & self._in_article:
             candidates = [element for element in candidates if element in self._in_article]
-        best = max(candidates, key=rank)
-        path = [best]
+        # A title speaks for its container only if running text stands beside it.
+        titled_texts = titled & {element.parent for element in candidates if element.tag == "p"}
+        path = [max(candidates, key=rank)]
         while path[-1].parent:
             path.append(path[-1].parent)
-        # One of several like sections is only a part of the article.
-        whole = next(element for element in path if roles[element.role] == 1)
-        return next((element for element in path if element.tag == "article"), whole), usual(best)
+        whole = next(element for element in path if not self._is_part(element, titled))
+        return next((one for one in path if one.tag == "article"), whole), usual(path[0])
+
+    def _is_part(self, element: Element, titled: set[Element]) -> bool:
+        """Whether an element is one of several like sections or paragraphs of a text."""
+        content = self._contents[element]
+        if self._kinds[element.kind] == 1:
+            return False
+        if element.tag == "section" or content.blocks == 1:
+            return True
+        return element.parent in titled and not content.has_title
 
     def _title_before(self, blocks: list[Block]) -> list[Block]:
         if any(block.element.tag == "h1" for block in blocks):

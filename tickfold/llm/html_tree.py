@@ -43,20 +43,26 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words in a class, id or role, by which a page marks what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside audio button dialog footer form header menu nav video".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
+_FURNITURE_NAMES = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|complementary|consent|contentinfo|cookie|disqus"
+    r"|footer|gdpr|masthead|menu|newsletter|notice|pagination|popup|promo|related|sidebar|signup"
+    r"|sponsor|subscribe\b|toolbar|widget|\bnav(?!y)|nav\b|\bshar(e|ing)"
+    r"|\b(ads?(box|bygoogle|slot|unit)?|alert|dialog|header|modal|pager|replies|reply|social)\b"
 )
+# Tags that make up a running text, whose container is the nearest element of another kind.
+PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 
 
 @dataclass(eq=False)
 class Element:
-    """An element that holds blocks. Its ``role`` is a hash of the tags and classes down to it."""
+    """An element that holds blocks.
+
+    Its ``kind`` is a hash of its tag and class and of its parent's role. Its ``role`` also tells
+    apart containers of one kind, by their order.
+    """
 
     tag: str
+    kind: int
     role: int
     parent: "Element | None"
     is_marked: bool = False
@@ -115,18 +121,19 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = " ".join(_NAME_WORD.findall(names)).lower()
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    is_marked = tag in _FURNITURE_TAGS or is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    is_marked = tag in _FURNITURE_TAGS or is_hidden or bool(_FURNITURE_NAMES.search(words))
     first_name = re.sub(r"[-_]\d+", "", "".join(names.split()[:1]))
     return f"{tag} {first_name}".strip(), is_marked
 
 
 class _Builder:
     def __init__(self) -> None:
-        self._current = Element("", 0, None)
+        self._current = Element("", 0, 0, None)
         self.page = Page([self._current], [], [self._current.role])
         self._open: Counter[str] = Counter()
+        self._kinds: Counter[int] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._links = 0
         self._link_owner: Element | None = None
@@ -149,8 +156,12 @@ class _Builder:
         while (open_tag := self._current.tag) == "p" or open_tag in HEADINGS or open_tag in ended:
             self._close()
         name, is_marked = _describe(tag, attributes)
-        role = _token(f"<{name}>".encode(), self._current.role)
-        self._current = Element(tag, role, self._current, is_marked)
+        kind = _token(f"<{name}>".encode(), self._current.role)
+        role = kind if tag in PROSE else kind ^ self._kinds[kind]
+        # An article within an article is how HTML writes a reader's comment.
+        is_marked |= tag == "article" and self._open[tag] > 0
+        self._current = Element(tag, kind, role, self._current, is_marked)
+        self._kinds[kind] += 1
         self._open[tag] += 1
         self.page.elements.append(self._current)
         self.page.tokens.append(role)
