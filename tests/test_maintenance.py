@@ -234,8 +234,9 @@ def test_new_fields_become_columns_without_touching_old_files(spark, warehouse,
     deliver(ticker(wire_trade("4", fee="b", venue="x")))
 
     assert old_files < data_files(table)
+    added = ["payload_seq_no", "trade_fee", "trade_fee_2", "trade_venue"]
     assert_rows(
-        table.read().select("trade_id", "payload_seq_no", "trade_fee", "trade_fee_2", "trade_venue"),
+        table.read().select("trade_id", *added),
         [
             ("1", None, None, None, None),
             ("2", "7", "a", None, None),

@@ -5,6 +5,7 @@ rows that came since the last one finished, however many were skipped or failed
 writes nothing if there are none.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
@@ -51,38 +52,56 @@ _SNAPSHOTS, _QUOTES = "market_snapshots", "market_quotes"
 
 
 @dataclass(frozen=True)
-class _Appended:
-    """A report that ``build`` makes row by row, so that new rows are just added."""
+class _Batch:
+    """The ``new`` rows of a silver table, and ``all`` that it holds with them."""
+
+    id: int
+    new: DataFrame
+    all: DataFrame
+
+
+@dataclass(frozen=True)
+class _Follower(ABC):
+    """A stored report that equals ``build`` of a whole silver table."""
 
     name: str
     source: SilverTable
     build: Callable[[DataFrame], DataFrame]
 
-    def advance(self, report: ReportTable, batch_id: int, new: DataFrame, _: DataFrame) -> None:
-        report.append(self.build(new), batch_id)
+    @abstractmethod
+    def advance(self, report: ReportTable, batch: _Batch) -> None:
+        """Take a batch into account, and mark the report with its id."""
+
+
+class _Appended(_Follower):
+    """A report that is built row by row, so that new rows are just added."""
+
+    def advance(self, report: ReportTable, batch: _Batch) -> None:
+        report.append(self.build(batch.new), batch.id)
 
 
 @dataclass(frozen=True)
-class _Daily(_Appended):
+class _Daily(_Follower):
     """A report whose touched days are built anew from those days of silver."""
 
     day: Callable[[], Column]
 
-    def advance(self, report: ReportTable, batch_id: int, new: DataFrame, silver: DataFrame) -> None:
-        day, days = F.col(self.source.day_column), partition_values(new, self.source.day_column)
+    def advance(self, report: ReportTable, batch: _Batch) -> None:
+        day = F.col(self.source.day_column)
+        days = partition_values(batch.new, self.source.day_column)
         is_touched = day.cast("string").isin(days) | (day.isNull() & F.lit(None in days))
-        report.replace_days(self.build(silver.filter(is_touched)), self.day(), batch_id)
+        report.replace_days(self.build(batch.all.filter(is_touched)), self.day(), batch.id)
 
 
 @dataclass(frozen=True)
-class _Folded(_Appended):
+class _Folded(_Follower):
     """A report whose own rows, under their ``silver_names``, stand for all earlier silver rows."""
 
     silver_names: dict[str, str]
 
-    def advance(self, report: ReportTable, batch_id: int, new: DataFrame, _: DataFrame) -> None:
+    def advance(self, report: ReportTable, batch: _Batch) -> None:
         earlier = report.read().withColumnsRenamed(self.silver_names)
-        report.replace(self.build(new.select(earlier.columns).union(earlier)), batch_id)
+        report.replace(self.build(batch.new.select(earlier.columns).union(earlier)), batch.id)
 
 
 _FOLLOWERS = (
@@ -118,13 +137,11 @@ def _catch_up(warehouse: Warehouse, source: SilverTable) -> None:
         reports[one.name].declare(one.build(silver).schema)
 
     def take(batch_id: int, new: DataFrame) -> None:
-        def advance(follower: _Appended) -> None:
-            if reports[follower.name].mark() != batch_id:
-                follower.advance(reports[follower.name], batch_id, new, newest_silver)
-
-        newest_silver = warehouse.read(source.name)
-        if not new.isEmpty():
-            side_by_side(warehouse.spark, advance, followers)
+        if new.isEmpty():
+            return
+        batch = _Batch(batch_id, new, warehouse.read(source.name))
+        behind = [one for one in followers if reports[one.name].mark() != batch_id]
+        side_by_side(warehouse.spark, lambda one: one.advance(reports[one.name], batch), behind)
 
     arrivals = warehouse.read_stream(source.name, bounded=False)
     warehouse.for_each_batch(f"gold_from_{source.subject}", arrivals, take).awaitTermination()

@@ -1,8 +1,8 @@
 """A durable log of the rule counts of every batch of a silver table.
 
 Counts are normally observed while the batch is written, at no extra cost. Those of a batch that
-breaks a fail rule, or that was committed just before a stop, never arrive that way. They are counted
-again from the files that the stream's checkpoint names for the batch.
+breaks a fail rule, or that was committed just before a stop, never arrive that way. They are
+counted again from the files that the stream's checkpoint names for the batch.
 """
 
 import json
@@ -46,7 +46,7 @@ class RuleLog:
         return typed.observe(self._table.name, *self._aggregates())
 
     def follow(self, query: StreamingQuery) -> Counter:
-        """Record the batches of the table's stream that are new since the last call, and sum them."""
+        """Record the stream's batches that are new since the last call, and sum their counts."""
         totals = Counter()
         for progress in reversed(query.recentProgress):
             if self._entry(progress.batchId, COMMITTED).exists():

@@ -43,7 +43,7 @@ class CaptureFolder:
                 (self.copies / visible).copy_from(self.root / "/".join([*folders, name]))
 
     def stream_files(self) -> DataFrame:
-        """A stream of every file's relative ``file_path``, ``file_size`` and exact ``file_text``."""
+        """A stream of each file's relative ``file_path``, ``file_size`` and exact ``file_text``."""
         original = F.regexp_replace("file_path", rf"(\A|/){_VISIBLE_PREFIX}", "$1")
         copied = _stream_visible(self.copies).withColumn("file_path", original)
         return _stream_visible(self.root).union(copied)

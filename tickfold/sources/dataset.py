@@ -10,7 +10,7 @@ BATCH_BYTES_SETTING = "spark.tickfold.batchBytes"
 
 
 def file_stream_options(spark: SparkSession, bounded: bool = True) -> dict[str, str]:
-    """Options under which a file stream takes ``bounded`` batches and skips no file, however old."""
+    """Options under which a file stream skips no file, however old, in ``bounded`` batches."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     return {
         **({"maxBytesPerTrigger": batch_bytes} if bounded else {}),
