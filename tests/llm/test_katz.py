@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tickfold.llm import katz, sharded
 from tickfold.llm.katz import KatzModel, good_turing_discounts, train_and_score
 
 START, END = "<start of text>", "<end of text>"
@@ -78,6 +79,15 @@ def test_scores_match_the_plain_model(spark, tmp_path, order, singleton_orders):
     assert_rows(scores, expected)
 
 
+def test_many_shards_reached_through_relays_give_the_same_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "_TASK_TOKENS", 100)
+    monkeypatch.setattr(sharded, "FAN_OUT", 3)
+    rows = [(n, prose(n, 50)) for n in range(60)]
+    plain, learns = PlainKatz([text for _, text in rows[:20]], order=2), F.col("doc_id") < 20
+    scores = train_and_score(documents(spark, rows), str(tmp_path), learns, 2, block_bytes=1000)
+    assert_rows(scores, [plain.row(doc_id, doc_id < 20, text) for doc_id, text in rows])
+
+
 def test_a_stored_model_scores_new_documents_and_prefers_familiar_order(spark, tmp_path):
     texts = [f"the cat sat on the mat {prose(n, 5)}" for n in range(40)]
     train_and_score(documents(spark, list(enumerate(texts))), str(tmp_path), F.lit(True), order=2)

@@ -16,13 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.files import Location
 from tickfold.llm import sharded
 from tickfold.llm.ngrams import BLOCK_BYTES, Block, token_blocks
-from tickfold.llm.sharded import Answers, Columns, cells, packed, packed_keys
+from tickfold.llm.sharded import Answers, Columns, Route, cells, packed, packed_keys
 from tickfold.llm.steps import staged, store
 from tickfold.session import shuffle_partitions
 
@@ -31,7 +31,7 @@ RELIABLE_COUNT = 6
 _TOKEN_DISCOUNT = 0.01
 """What even a trusted count gives up, so that no history rules out an unseen word."""
 _FALLBACK_DISCOUNT = 0.5
-_SHARD_TOKENS = 1_500_000
+_TASK_TOKENS = 1_500_000
 _SUMMARY_FILE = "model.json"
 _BACKOFFS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
 _COUNTS = pa.schema([*_BACKOFFS, ("distinct", pa.int64()), ("spectrum", pa.list_(pa.int64()))])
@@ -70,8 +70,9 @@ class KatzModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Score other documents, with the columns that ``train_and_score`` describes."""
         blocks, summary = token_blocks(documents, F.lit(False)), self.summary
-        counts = _ask_counts(blocks, self._path, len(summary.discounts), summary.shards)
-        return _scores(blocks, counts, self._path, summary)
+        route = Route.to(summary.shards, _sizes(blocks)["tasks"])
+        counts = _ask_counts(blocks, route, self._path, len(summary.discounts))
+        return _scores(blocks, route, counts, self._path, summary)
 
 
 def train_and_score(
@@ -98,13 +99,14 @@ def train_and_score(
     spark = documents.sparkSession
     blocks = token_blocks(documents, learns, block_bytes)
     least_counts = [1 if n <= singleton_orders else 2 for n in range(1, order + 1)]
-    summary = _count(blocks, path, least_counts)
-    counts = _ask_counts(blocks, path, order, summary.shards)
+    summary, route = _count(blocks, path, least_counts)
+    counts = _ask_counts(blocks, route, path, order)
     for n in range(2, order + 1):
-        masses = _with_estimates(blocks, counts[:n], summary, partial(_seen_masses, order=n))
-        store(sharded.sum_by_key(masses, _backoff_row, _BACKOFFS), f"{path}/backoffs/order={n}")
+        masses = _with_estimates(blocks, counts[:n], summary, partial(_seen_masses, route, n))
+        weights = sharded.sum_by_key(masses, route, _backoff_row, _BACKOFFS)
+        store(weights, f"{path}/backoffs/order={n}")
     (Location(spark, path) / _SUMMARY_FILE).create(json.dumps(asdict(summary)))
-    return _scores(blocks, counts, path, summary)
+    return _scores(blocks, route, counts, path, summary)
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:
@@ -124,17 +126,26 @@ def good_turing_discounts(spectrum: list[int]) -> list[float]:
     return [0.0, *map(discount, range(1, RELIABLE_COUNT)), _TOKEN_DISCOUNT]
 
 
-def _count(blocks: DataFrame, path: str, least_counts: list[int]) -> Summary:
+def _sizes(blocks: DataFrame) -> Row:
+    """The documents and tokens to learn from, and how many tasks all tokens can fill."""
+    documents = blocks.select(F.inline(F.arrays_zip("learns", "sizes")))
+    return documents.agg(
+        F.count_if("learns").alias("documents"),
+        F.zeroifnull(F.sum(F.when(F.col("learns"), F.col("sizes")))).alias("tokens"),
+        F.ceil(F.zeroifnull(F.sum("sizes")) / _TASK_TOKENS).alias("tasks"),
+    ).first()
+
+
+def _count(blocks: DataFrame, path: str, least_counts: list[int]) -> tuple[Summary, Route]:
     """Write the count tables, and estimate the discounts."""
     spark = blocks.sparkSession
-    sizes = blocks.select(F.inline(F.arrays_zip("learns", "sizes"))).filter("learns")
-    documents, tokens = sizes.agg(F.count("*"), F.zeroifnull(F.sum("sizes"))).first()
-    shards = max(shuffle_partitions(spark), math.ceil(tokens / _SHARD_TOKENS))
-    spectra = []
+    documents, tokens, tasks = _sizes(blocks)
+    shards = max(shuffle_partitions(spark), math.ceil(tokens / _TASK_TOKENS))
+    route, spectra = Route.to(shards, tasks), []
     for order, least in enumerate(least_counts, 1):
-        sent = sharded.map_blocks(blocks, {}, partial(_occurrences, order=order, shards=shards))
+        sent = sharded.map_blocks(blocks, {}, partial(_occurrences, route, order))
         table = f"{path}/counts/order={order}"
-        store(sharded.sum_by_key(sent, partial(_count_row, least=least), _COUNTS), table)
+        store(sharded.sum_by_key(sent, route, partial(_count_row, least=least), _COUNTS), table)
         columns = ["distinct", *(F.get("spectrum", n) for n in range(RELIABLE_COUNT + 1))]
         totals = (F.zeroifnull(F.sum(column)) for column in columns)
         spectra.append(spark.read.parquet(table).agg(*totals).first())
@@ -143,13 +154,13 @@ def _count(blocks: DataFrame, path: str, least_counts: list[int]) -> Summary:
     vocabulary, *rare, _ = spectra[0]
     left_over = float(np.dot([*rare, vocabulary - sum(rare)], discounts[0]))
     unknown = left_over / tokens if tokens else 1.0
-    return Summary(shards, documents, tokens, vocabulary, unknown, discounts, least_counts)
+    return Summary(shards, documents, tokens, vocabulary, unknown, discounts, least_counts), route
 
 
-def _occurrences(row: pa.Table, _: Answers, order: int, shards: int) -> Columns:
+def _occurrences(route: Route, order: int, row: pa.Table, _: Answers) -> Columns:
     block = Block(row)
     counted = np.unique(block.ngrams(order)[block.is_training], return_counts=True)
-    return cells(block.number, shards, *counted)
+    return cells(block.number, route, *counted)
 
 
 def _count_row(keys: np.ndarray, counts: np.ndarray, least: int) -> Columns:
@@ -162,18 +173,18 @@ def _count_row(keys: np.ndarray, counts: np.ndarray, least: int) -> Columns:
     }
 
 
-def _ask_counts(blocks: DataFrame, path: str, orders: int, shards: int) -> list[DataFrame]:
+def _ask_counts(blocks: DataFrame, route: Route, path: str, orders: int) -> list[DataFrame]:
     """For each order, the stored counts of every block's distinct n-grams."""
 
     def ask(row: pa.Table, _: Answers, order: int) -> Columns:
         block = Block(row)
-        return cells(block.number, shards, block.distinct_ngrams(order))
+        return cells(block.number, route, block.distinct_ngrams(order))
 
     answers = []
     for order in range(1, orders + 1):
         table = blocks.sparkSession.read.parquet(f"{path}/counts/order={order}")
         asked = sharded.map_blocks(blocks, {}, partial(ask, order=order))
-        answers.append(staged(sharded.look_up(asked, table, default=0.0)))
+        answers.append(staged(sharded.look_up(asked, route, table, default=0.0)))
     return answers
 
 
@@ -232,7 +243,7 @@ def _with_estimates(
     )
 
 
-def _seen_masses(estimates: _Estimates, order: int) -> Columns:
+def _seen_masses(route: Route, order: int, estimates: _Estimates) -> Columns:
     """Per history, the probability of the words seen after it, at this order and the one below.
 
     Each occurrence of an n-gram adds an equal part, so that all blocks together add it once.
@@ -242,7 +253,7 @@ def _seen_masses(estimates: _Estimates, order: int) -> Columns:
     histories, places = np.unique(block.histories(order)[seen], return_inverse=True)
     parts = (estimates.discounted(n)[seen] / count[seen] for n in (order, order - 1))
     sums = (np.bincount(places, part) for part in parts)
-    return cells(block.number, estimates.summary.shards, histories, *sums)
+    return cells(block.number, route, histories, *sums)
 
 
 def _backoff_row(histories: np.ndarray, seen: np.ndarray, seen_below: np.ndarray) -> Columns:
@@ -250,16 +261,18 @@ def _backoff_row(histories: np.ndarray, seen: np.ndarray, seen_below: np.ndarray
     return {"keys": packed_keys(histories), "values": packed(left / left_below)}
 
 
-def _scores(blocks: DataFrame, counts: list[DataFrame], path: str, summary: Summary) -> DataFrame:
+def _scores(
+    blocks: DataFrame, route: Route, counts: list[DataFrame], path: str, summary: Summary
+) -> DataFrame:
     def ask(estimates: _Estimates, order: int) -> Columns:
         histories = estimates.block.histories(order)[estimates.backs_off(order)]
         distinct, _ = np.unique(histories, return_counts=True)
-        return cells(estimates.block.number, summary.shards, distinct)
+        return cells(estimates.block.number, route, distinct)
 
     def weights(order: int) -> DataFrame:
         table = blocks.sparkSession.read.parquet(f"{path}/backoffs/order={order}")
         asked = _with_estimates(blocks, counts[:order], summary, partial(ask, order=order))
-        return staged(sharded.look_up(asked, table, default=1.0))
+        return staged(sharded.look_up(asked, route, table, default=1.0))
 
     backoffs = tuple(map(weights, range(2, len(counts) + 1)))
     scores = _with_estimates(blocks, counts, summary, _document_scores, backoffs, _SCORES)

@@ -3,10 +3,15 @@
 Work comes in *blocks* of bounded size, and tables are kept in *shards*, which are equal ranges of
 the hash. A block sends each shard one row that holds its sorted, distinct keys in that range. So a
 key travels at most once per block however frequent it is, and takes about six bytes.
+
+With very many shards those rows would be tiny. They then go by way of *relays*. Each merges
+what some blocks have for a wide range and passes it on, like a block, to narrower ones.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 
@@ -24,6 +29,35 @@ _ANSWERS = CELLS.remove(CELLS.get_field_index("keys"))
 
 Columns = dict[str, object]
 Answers = Mapping[str, np.ndarray]
+FAN_OUT = 1024
+"""About the most rows that a block or a relay sends."""
+
+
+@dataclass(frozen=True)
+class Route:
+    """Into how many ``ranges`` each hop cuts the keys, and how many ``tasks`` they can fill."""
+
+    ranges: tuple[int, ...]
+    tasks: int
+
+    @classmethod
+    def to(cls, shards: int, tasks: int) -> "Route":
+        """The shortest route to a table of so many shards."""
+        hops = max(1, math.ceil(math.log(shards, FAN_OUT)))
+        return cls(tuple(round(shards ** (hop / hops)) for hop in range(1, hops + 1)), tasks)
+
+    def onward(self) -> "Route":
+        """The route after its first hop."""
+        return replace(self, ranges=self.ranges[1:])
+
+    def lanes(self) -> int:
+        """How many tasks share each range of the first hop."""
+        return max(1, round(self.tasks / self.ranges[0]))
+
+    def with_receiver(self, sent: DataFrame) -> DataFrame:
+        """Add the task that takes each cell on the first hop."""
+        lane = F.pmod(F.xxhash64("block"), F.lit(self.lanes()))
+        return sent.withColumn("receiver", lane * self.ranges[0] + F.col("shard"))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -48,9 +82,9 @@ def unpacked_keys(data: pa.Scalar) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64))
 
 
-def cells(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> Columns:
+def cells(block: int, route: Route, keys: np.ndarray, *values: np.ndarray) -> Columns:
     """A block's sorted, distinct keys and any numbers that go with them, as rows of ``CELLS``."""
-    numbers, starts = np.unique((keys >> 32) * shards >> 32, return_index=True)
+    numbers, starts = np.unique((keys >> 32) * route.ranges[0] >> 32, return_index=True)
     parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
     stacked = np.array(values, np.float64).reshape(len(values), len(keys))
     return {
@@ -61,35 +95,67 @@ def cells(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> Col
     }
 
 
-def sum_by_key(sent: DataFrame, finish: Callable[..., Columns], schema: pa.Schema) -> DataFrame:
+def _merged(received: pa.Table) -> list[np.ndarray]:
+    """The distinct keys of some cells, followed by the sums of each of their numbers."""
+    key_parts = [unpacked_keys(cell) for cell in received["keys"]]
+    keys, places = np.unique(np.concatenate(key_parts), return_inverse=True)
+    parts = zip(received["values"], key_parts)
+    values = np.hstack([unpacked(cell).reshape(-1, len(some)) for cell, some in parts])
+    return [keys, *(np.bincount(places, column) for column in values)]
+
+
+def _relayed(sent: DataFrame, route: Route) -> DataFrame:
+    def pass_on(received: pa.Table) -> pa.Table:
+        relay = received["receiver"][0].as_py()
+        return pa.table(cells(relay, route.onward(), *_merged(received)), schema=CELLS)
+
+    relays = route.with_receiver(sent).groupBy("receiver")
+    return relays.applyInArrow(pass_on, from_arrow_schema(CELLS))
+
+
+def sum_by_key(
+    sent: DataFrame, route: Route, finish: Callable[..., Columns], schema: pa.Schema
+) -> DataFrame:
     """One row per ``shard`` of the cells, with the columns ``finish(keys, *sums)``."""
 
-    def merge(shard: pa.Table) -> pa.Table:
-        key_parts = [unpacked_keys(cell) for cell in shard["keys"]]
-        keys, places = np.unique(np.concatenate(key_parts), return_inverse=True)
-        parts = zip(shard["values"], key_parts)
-        values = np.hstack([unpacked(cell).reshape(-1, len(some)) for cell, some in parts])
-        row = finish(keys, *(np.bincount(places, column) for column in values))
-        return pa.Table.from_pylist([{"shard": shard["shard"][0].as_py(), **row}], schema)
+    def merge(received: pa.Table) -> pa.Table:
+        row = {"shard": received["shard"][0].as_py(), **finish(*_merged(received))}
+        return pa.Table.from_pylist([row], schema)
 
+    if len(route.ranges) > 1:
+        return sum_by_key(_relayed(sent, route), route.onward(), finish, schema)
     return sent.groupBy("shard").applyInArrow(merge, from_arrow_schema(schema))
 
 
-def look_up(sent: DataFrame, table: DataFrame, default: float) -> DataFrame:
+def look_up(sent: DataFrame, route: Route, table: DataFrame, default: float) -> DataFrame:
     """Answer each cell with the table's value for each of its keys."""
 
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, values = np.zeros(1, np.uint64), np.full(1, default)
-        if asked.num_rows and shard.num_rows and len(stored := unpacked_keys(shard["keys"][0])):
-            keys, values = stored, unpacked(shard["values"][0])
+    def answer(asked: pa.Table, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        keys, values = np.append(keys, ~np.uint64(0)), np.append(values, default)
         answers = []
         for wanted in map(unpacked_keys, asked["keys"]):
-            places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            places = np.searchsorted(keys, wanted)
             answers.append(packed(np.where(keys[places] == wanted, values[places], default)))
         return pa.table([asked["block"], asked["shard"], answers], schema=_ANSWERS)
 
-    shards = table.select("shard", "keys", "values").groupBy("shard")
-    return sent.groupBy("shard").cogroup(shards).applyInArrow(answer, from_arrow_schema(_ANSWERS))
+    def from_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        if not (asked.num_rows and shard.num_rows):
+            return answer(asked, np.empty(0, np.uint64), np.empty(0))
+        return answer(asked, unpacked_keys(shard["keys"][0]), unpacked(shard["values"][0]))
+
+    def from_replies(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        values = [unpacked(cell) for cell in replies.sort_by("shard")["values"]]
+        return answer(asked, _merged(asked)[0], np.concatenate(values))
+
+    if len(route.ranges) > 1:
+        replies = look_up(_relayed(sent, route), route.onward(), table, default)
+        sources, respond = replies.withColumnRenamed("block", "receiver"), from_replies
+    else:
+        lanes = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(route.lanes() - 1))))
+        receiver = F.col("lane").cast("long") * route.ranges[0] + F.col("shard")
+        sources, respond = lanes.select(receiver.alias("receiver"), "keys", "values"), from_shard
+    together = route.with_receiver(sent).groupBy("receiver").cogroup(sources.groupBy("receiver"))
+    return together.applyInArrow(respond, from_arrow_schema(_ANSWERS))
 
 
 def map_blocks(
