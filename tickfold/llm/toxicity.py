@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.llm.abuse import AbuseReader, Finding, Lexicon, spelled_words
+from tickfold.llm.arrays import chunks
 from tickfold.llm.fuzzy import LexiconMatcher
 from tickfold.llm.steps import broadcast_if_small, staged
 from tickfold.llm.text import whole_text
@@ -26,6 +27,7 @@ _PRIOR_CURVE = (-4.0, 2.5, 6.0)
 _PRIOR_PRECISION = 0.1
 _LABEL_BYTES = 24
 _LONGEST_TERM = 64
+_COUNTING_BYTES = 12 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ def _word_usage(labelled: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, "text", _COUNTING_BYTES):
             toxic, clean, pairs = Counter(), Counter(), set()
             for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
                 words = spelled_words(text.as_py())
