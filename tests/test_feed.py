@@ -147,6 +147,13 @@ def test_wide_types_keep_what_the_narrow_ones_drop_or_round(spark):
     assert_rows(wide.select("price", "size"), [(10, 100), (Decimal("0.004"), 1)])
 
 
+def test_products_can_be_read_with_other_types(spark):
+    rows = bronze(spark, message("product", {"volume_24h": "1e9"}))
+    assert_rows(typed_products(rows).select("volume_24h"), [(None,)])
+    as_doubles = typed_products(rows, types={"volume_24h": "double"})
+    assert_rows(as_doubles, [("product", at(), 1e9)])
+
+
 def test_an_object_with_anything_after_it_is_malformed(spark, tmp_path):
     tails = ['],"x":[1', '],"closed":true}', ",{}", ",{}]}", "]}", ",", ",null"]
     texts = [message("candle", {"close": "1"}) + tail for tail in tails]
