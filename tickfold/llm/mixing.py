@@ -67,17 +67,8 @@ def plan_mixture(
     are ignored, and no documents give no rows.
     """
     plan = _plan(documents, weigh, share, max_epochs, quality, seed)
-    each = plan.withColumn("nth", F.explode(F.sequence(F.lit(1), "rows")))
-    copies = F.col("epochs") + (F.col("nth") <= F.col("drawn")).cast("long")
-    return each.select(
-        "doc_id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
-    )
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return plan.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
 
 def mix_documents(
@@ -94,11 +85,11 @@ def mix_documents(
     plan takes them on average, rounded.
     """
     plan = _plan(documents, weigh, share, max_epochs, quality, seed)
-    copies = F.col("epochs") + F.round(F.col("drawn") / F.col("rows")).cast("long")
-    taken = plan.select(F.struct(*_DOCUMENT).alias("document"), copies.alias("copies"))
+    copies = F.round(F.avg("copies")).cast("long").alias("copies")
+    taken = plan.groupBy(F.struct(*_DOCUMENT).alias("document")).agg(copies)
     rows = documents.select(F.struct(*_identity()).alias("document"), F.struct("*").alias("row"))
     return (
-        rows.join(taken.filter(F.col("copies") > 0), "document")
+        lookup_join(rows, taken.filter(F.col("copies") > 0), ["document"])
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )
@@ -117,15 +108,14 @@ def _plan(
     quality: Column | None,
     seed: int,
 ) -> DataFrame:
-    """Per distinct document: its ``rows``, their ``epochs``, and how many are ``drawn`` besides."""
+    """Every row's identity and size, its source's size and target, and its ``copies``."""
     draws = staged(_draws(documents, quality, seed))
-    mass = F.col("size") * F.col("rows")
-    sources = staged(draws.groupBy("source").agg(F.sum(mass).alias("source_size")))
+    sources = staged(draws.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = _targets(staged(weigh(sources)), share, max_epochs)
 
-    order = ["draw", "lot", "doc_id", "text_key"]
-    slices = balanced_slices(draws, "source", "draw", "lot")
-    summed = running(draws, ["source"], order, slices, {"through": Running(F.sum, mass)})
+    order = ["draw", "lot", "serial"]
+    slices = balanced_slices(draws, "source", *order)
+    summed = running(draws, ["source"], order, slices, {"through": Running(F.sum, F.col("size"))})
     # Unlike null keys, structs that hold a null match each other in a join.
     boxed = F.struct("source")
     rows = lookup_join(
@@ -134,29 +124,29 @@ def _plan(
         ["boxed"],
     )
     epochs = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
-    room = F.col("target") - epochs * F.col("source_size") - (F.col("through") - mass)
-    fitting = F.coalesce(F.round(F.try_divide(room, "size")), F.signum(room) * F.col("rows"))
-    drawn = F.greatest(F.lit(0), F.least("rows", fitting.cast("long")))
-    return rows.withColumns({"epochs": epochs, "drawn": drawn})
+    rest = F.col("target") - epochs * F.col("source_size")
+    is_drawn = (rest > 0) & (F.col("through") - F.col("size") / 2 <= rest)
+    return rows.withColumn("copies", epochs + is_drawn.cast("long"))
 
 
 def _draws(documents: DataFrame, quality: Column | None, seed: int) -> DataFrame:
-    """Each distinct document with its ``size``, its number of ``rows`` and its ``draw``."""
+    """Each row's ``size`` and ``draw``. Its ``serial`` only puts identical rows in some order."""
     given = F.lit(quality).cast("double").alias("quality")
     split = documents.select(*_identity(), given, words(whole_text()).alias("words"))
     size = F.size("words").cast("long")
     if quality is None:
         richness = F.try_divide(F.log1p(F.size(F.array_distinct("words"))), F.log1p(size))
         split = split.withColumn("quality", richness)
-    distinct = (
-        split.select(*_DOCUMENT, "quality", size.alias("size"))
-        .groupBy(*_DOCUMENT, "size")
-        .agg(F.count("*").alias("rows"), F.max("quality").alias("quality"))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "text_key"))
-    )
-    uniform = (F.shiftrightunsigned("lot", 12) + 0.5) / 2**52
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text_key")
+    uniform = (F.shiftrightunsigned(lot, 12) + 0.5) / 2**52
     draw = F.when(is_finite_positive("quality"), -F.log(uniform) / F.col("quality"))
-    return distinct.withColumn("draw", F.coalesce(draw, F.lit(float("inf"))))
+    return split.select(
+        *_DOCUMENT,
+        size.alias("size"),
+        F.coalesce(draw, F.lit(float("inf"))).alias("draw"),
+        lot.alias("lot"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
 
 
 def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
