@@ -45,6 +45,8 @@ def unmarked_page(number: int, paragraph_words: int = 40, comments: int = 1) ->
         ("<p>a<span class='ad'>b<span>c</span>d</span>e<p hidden>f", "ae"),
         ("<nav>a</nav><footer>b</footer><form>c</form>", ""),
         ("<form><div class=has-sidebar><h1>T</h1><p>body</div><aside>x</aside></form>", "T\nbody"),
+        ("<div class='page with-sidebar'><p>body<div class=sidebar2>x</div></div>", "body"),
+        ("<div><div class=post-header><h1>T</h1>by me</div><p>the story</div>", "T\nthe story"),
         ("<div><section><p>a long part</section><section><p>b</section>", "a long part\nb"),
         ("<table><tr><td><p>aside<p>more<td><h1>T</h1><p>the story<td>an offer", "T\nthe story"),
         ("<div><p>a story<div><h3>2 Comments</h3><p>first<p>second</div></div>", "a story"),
@@ -58,7 +60,7 @@ def unmarked_page(number: int, paragraph_words: int = 40, comments: int = 1) ->
         ),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_a_page_without_a_template(html, text):
     assert alone(html) == text

@@ -117,7 +117,7 @@ class Slots:
         inside = self._within([slot])
         blocks = [block for block in self._blocks if block.element in inside]
         if blocks and slot.tag != "article":
-            blocks = self._title_before(blocks) + blocks
+            blocks = self._title_before(slot, blocks) + blocks
         # Where the template's text outweighs the rest, the site's pages are copies of one article.
         if sum(len(block.text) for block in blocks if block in self._fixed) < usual_weight:
             blocks = self._without_fixed(blocks)
@@ -200,12 +200,14 @@ class Slots:
             return True
         return element.parent in titled and not content.has_title
 
-    def _title_before(self, blocks: list[Block]) -> list[Block]:
+    def _title_before(self, slot: Element, blocks: list[Block]) -> list[Block]:
+        """The last varying title before the blocks, even in a box that the slot calls a header."""
         if any(block.element.tag == "h1" for block in blocks):
             return []
-        earlier = self._blocks[: self._blocks.index(blocks[0])]
-        titles = [block for block in earlier if block.element.tag == "h1" and block.link_share < 1]
-        return [title for title in titles[-1:] if title not in self._fixed]
+        foreign = self._furniture - (self._within([slot]) if slot.parent else set())
+        earlier = self._page.blocks[: self._page.blocks.index(blocks[0])]
+        titles = [one for one in earlier if one.element.tag == "h1" and one.element not in foreign]
+        return [one for one in titles[-1:] if one.link_share < 1 and one not in self._fixed]
 
     def _without_fixed(self, blocks: list[Block]) -> list[Block]:
         """Drop the template's text, except the headings that lead on to text that stays."""

@@ -49,6 +49,8 @@ _FURNITURE_NAMES = re.compile(
     r"|sponsor|subscribe\b|toolbar|widget|\bnav(?!y)|nav\b|\bshar(e|ing)"
     r"|\b(ads?(box|bygoogle|slot|unit)?|alert|dialog|header|modal|pager|replies|reply|social)\b"
 )
+# Names such as "has-sidebar", which say what comes with an element rather than what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:\S*[-_])?(?:category|has|layout|no|tag|with|without)[-_]\S*")
 # Tags that make up a running text, whose container is the nearest element of another kind.
 PROSE = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption".split())
 
@@ -121,7 +123,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = " ".join(_NAME_WORD.findall(names)).lower()
+    words = " ".join(_NAME_WORD.findall(_MODIFIER.sub("", names))).lower()
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_marked = tag in _FURNITURE_TAGS or is_hidden or bool(_FURNITURE_NAMES.search(words))
     first_name = re.sub(r"[-_]\d+", "", "".join(names.split()[:1]))
