@@ -10,6 +10,7 @@ Texts are equal if they are identical once each run of ASCII white space is a si
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
@@ -37,6 +38,7 @@ _COLUMNS = {
     "members": "doc_id long, text_key long, digest binary, keep_id long",
 }
 _DIGEST_ROW_BYTES = 64
+_BUCKET_DIGESTS = 1_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -53,7 +55,7 @@ class SnapshotStore:
     """A folder of snapshots, with one writer at a time.
 
     The first snapshot fixes the number of ``buckets``, by default the session's shuffle partitions.
-    Choose it so that a task can hold the digests of one bucket of the largest batch.
+    Choose it so that the largest batch has about a million texts per bucket at most.
     """
 
     def __init__(
@@ -196,10 +198,12 @@ def drop_exact_duplicates(documents: DataFrame, batches: int = 2) -> DataFrame:
 
 def _ingested(documents: DataFrame, batches: int) -> DataFrame:
     spark, doc_id = documents.sparkSession, F.col("doc_id").cast("long")
-    snapshots = SnapshotStore(spark, scratch_folder(spark, "snapshots"))
     shares = [number / batches for number in range(batches)]
-    starts = documents.agg(F.percentile_approx(doc_id, shares)).first()[0] or []
-    for cut in sorted(set(starts[1:])):
+    rows, starts = documents.agg(F.count("*"), F.percentile_approx(doc_id, shares)).first()
+    partitions = shuffle_partitions(spark)
+    buckets = partitions * math.ceil(rows / batches / partitions / _BUCKET_DIGESTS)
+    snapshots = SnapshotStore(spark, scratch_folder(spark, "snapshots"), buckets)
+    for cut in sorted(set(starts[1:])) if starts else ():
         snapshots.add(f"below {cut}", documents.filter(doc_id < cut))
         documents = documents.filter((doc_id >= cut) | doc_id.isNull())
     snapshots.add("the rest", documents)
