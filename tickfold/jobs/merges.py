@@ -44,12 +44,14 @@ class KeyedTable(ABC):
 
     def merge(self, batch_id: int, deliveries: DataFrame) -> None:
         """Insert new keys and update known ones. The same batch a second time does nothing."""
+        self.table.recover()
         self.changes.append(batch_id, self._reduce(deliveries, is_history=False))
         if len(self._pending()) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
         """Merge the pending changes into the table, rewriting only the days that they hit."""
+        self.table.recover()
         if pending := self._pending():
             changes = self._fold(self.changes.read_batches(pending))
             self.table.merge(pending[-1], self._at_stored_homes(changes), self.KEY, self._fold)
@@ -60,7 +62,6 @@ class KeyedTable(ABC):
         return self.warehouse.for_each_batch(self.NAME, deliveries, self.merge)
 
     def _pending(self) -> list[int]:
-        self.table.recover()
         compacted = max(self.table.numbered_batches(), default=-1)
         return [batch_id for batch_id in self.changes.numbered_batches() if batch_id > compacted]
 
@@ -159,7 +160,8 @@ def trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trade after merging the topic's deliveries into the history's."""
     ledger = TradeLedger(Warehouse.of(spark))
     history = read_table(spark, data_dir, "trade_history")
-    ledger.start(history, TRADES.accepted(stream_bronze(spark, data_dir))).awaitTermination()
+    trades = TRADES.accepted(stream_bronze(spark, data_dir)).select(*TRADE_KEY, *DELIVERY_ORDER)
+    ledger.start(history, trades).awaitTermination()
     return ledger.read()
 
 
