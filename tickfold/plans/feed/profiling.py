@@ -35,11 +35,16 @@ def _tagged(bronze: DataFrame) -> DataFrame:
 
 
 def _skeleton(text: Column) -> Column:
-    """Well-formed JSON with its keys kept, its strings emptied and its numbers cut to a digit."""
+    """Well-formed JSON with its keys kept, its strings emptied and its numbers cut to a digit.
+
+    A run of equal objects, such as a ticker's trades, is cut to one, so its length doesn't matter.
+    """
     key = rf"({STRING_TOKEN}\s*+:)"
     string = rf'(?=(")){STRING_TOKEN}'
     number = rf"(?=-?(\d)){NUMBER_TOKEN}"
-    return F.regexp_replace(text, f"{key}|{string}|{number}", "$1$2$2$3")
+    emptied = F.regexp_replace(text, f"{key}|{string}|{number}", "$1$2$2$3")
+    equal_objects = rf'(\{{(?:[^{{}}"]++|{STRING_TOKEN})*+\}})(?:\s*+,\s*+\1)*+'
+    return F.regexp_replace(emptied, f"{equal_objects}|({STRING_TOKEN})", "$1$2")
 
 
 def _fields_of(skeleton: str) -> list[dict[str, str]]:
