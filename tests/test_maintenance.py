@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     Feed,
@@ -20,11 +21,12 @@ from tests.builders import (
     wire_trade,
 )
 from tests.compare import assert_rows, data_files, dicts, tuples
-from tickfold.jobs import archive, backfill, evolution, file_gate, quarantine
+from tickfold.jobs import archive, backfill, evolution, file_gate, landing, quarantine, replay
 from tickfold.jobs.daily_report import DailyReport
 from tickfold.jobs.merges import CandleStore, TradeLedger
 from tickfold.jobs.product_dimension import ProductDimension
 from tickfold.plans.feed.silver import CANDLES, TRADES
+from tickfold.sinks.tables import BatchedTable
 from tickfold.sinks.warehouse import WAREHOUSE_SETTING, Warehouse
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import land
@@ -86,6 +88,22 @@ def test_a_second_backfill_of_responses_doubles_nothing(spark, warehouse, tmp_pa
         assert_rows(report.select("trade_day", "deliveries", "last_ingested_at"), [(None, 1, at())])
 
 
+def test_a_replay_that_is_stopped_or_repeated_loads_each_row_once(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    topic = Feed(spark, tmp_path, "topic_records")
+    topic.publish(message("TICKER", {"trades": [wire_trade()]}), message(None, {"trades": [{}]}))
+    landing.start_dead_letters(warehouse, land(topic.stream())).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchedTable, "_mark_applied", lambda *_: 1 / 0)
+        replay.start_replay(warehouse).awaitTermination()
+    for _ in range(2):
+        replay.start_replay(warehouse).awaitTermination()
+    loaded = warehouse.read(replay.replayed_name(TRADES))
+    assert_rows(loaded.select("event_type", "trade_id"), [("ticker", "1")])
+    assert_rows(warehouse.read(replay.OUTCOMES).select("status"), [("replayed",), ("rejected",)])
+
+
 def test_a_lost_message_is_recovered_once(spark, warehouse):
     kept, lost, later = (message("candle", {"close": number}) for number in range(3))
     records = frame(spark, "topic_records", [record(0, kept), record(1, None)])

@@ -29,7 +29,6 @@ RESTARTED = [
     "candles_upsert",
     "product_versions",
     "trade_quarantine",
-    "dead_letter_replay",
 ]
 
 

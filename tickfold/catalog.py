@@ -19,14 +19,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries() -> dict[str, Query]:
-    """Every query in the package, by name."""
+    """Every market-data query, by name."""
     found = {}
-    for module in pkgutil.walk_packages(tickfold.__path__, f"{tickfold.__name__}."):
-        if module.name.split(".")[1] not in ("jobs", "models", "plans", "streaming"):
-            continue
-        for name, member in vars(importlib.import_module(module.name)).items():
-            if _is_query(member) and member.__module__ == module.name:
-                found[name] = member
+    for part in ("jobs", "models", "plans", "streaming"):
+        package = importlib.import_module(f"{tickfold.__name__}.{part}")
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if _is_query(member) and member.__module__ == module.name:
+                    found[name] = member
     return dict(sorted(found.items()))
 
 
