@@ -53,10 +53,10 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over a dataset."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
+            kind = "TABLE" if path.stem in TABLE_COLUMNS else "VIEW"
+            connection.execute(f"CREATE {kind} {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,7 @@ def _is_query(member: object) -> bool:
 
 def specification(query: Query) -> str | None:
     """The SQL for ``query`` over views named after the dataset's tables, if it has any."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not file.is_file():
         return None
     definitions = (resources.files(tickfold) / "definitions.sql").read_text(encoding="utf-8")
