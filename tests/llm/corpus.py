@@ -42,7 +42,7 @@ def odd_rows() -> list[tuple]:
         (None, "only null ids have this", "a"),
         (None, "only null ids have this", "a"),
         (-6, "One", "b"),
-        (7, "ÉTÉ été x\x1c\x00 😀\x0bEnd", "b"),
+        (7, "ÉTÉ été\u00a0x\x1c\x00 😀\x0bEnd", "b"),
         (2**62, prose(3, 60_000), "c"),
     ]
 

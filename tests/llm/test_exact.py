@@ -6,7 +6,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, least, odd_rows, prose

@@ -38,7 +38,7 @@ def encode(vocabulary):
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_are_encoded_as_the_library_encodes_each_text(file):
-    parts = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0 　﻿.,!?'aZé9中😀"]
+    parts = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\ufeff.,!?'aZé9中😀"]
     parts += ["'s", "'ll", "...", " the", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(5000)]
