@@ -14,7 +14,7 @@ from tickfold.sources.dataset import BATCH_BYTES_SETTING
 def spark():
     # A zone with a half-hour offset and daylight saving exposes any reliance on the session's.
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -19,6 +19,7 @@ from tickfold.plans.gold.time_dimensions import trade_times
 from tickfold.plans.gold.trading import daily_summary
 from tickfold.sinks.reports import ReportTable
 from tickfold.sinks.warehouse import Warehouse
+from tickfold.sources.dataset import BATCH_BYTES_SETTING
 from tickfold.sources.records import land
 
 CANDLE = message("candle", {"start": "1767225600", "open": "1", "volume": "3"})
@@ -98,6 +99,15 @@ def test_readers_get_whole_old_rows_during_and_after_a_failed_refresh(spark, war
     assert opened_early.count() == 5
 
 
+def test_batches_without_rows_for_a_table_are_logged_too(warehouse, topic, setting):
+    setting(BATCH_BYTES_SETTING, "1")
+    for text in (CANDLE, CANDLE, ticker(wire_trade()), CANDLE):
+        topic.publish(text)
+    medallion.run(warehouse, topic.stream(), gold=False)
+    logged = RuleLog(warehouse, TRADES).read().filter("action = 'fail'")
+    assert_rows(logged.select("batch_number", "checked_rows"), [(1, 0), (2, 0), (3, 1), (4, 0)])
+
+
 def test_rule_counts_survive_stops_and_cover_a_failed_batch_once(warehouse, topic):
     def load_unwatched():
         start_silver(warehouse, TRADES, land(topic.stream())).awaitTermination()

@@ -47,13 +47,13 @@ class RuleLog:
 
     def follow(self, query: StreamingQuery) -> Counter:
         """Record the stream's batches that are new since the last call, and sum their counts."""
-        totals = Counter()
-        for progress in reversed(query.recentProgress):
+        totals, recent = Counter(), query.recentProgress
+        for progress in reversed(recent):
             if self._entry(progress.batchId, COMMITTED).exists():
                 break
             observed = progress.observedMetrics.get(self._table.name)
-            # A batch that the sink had stored before a stop is passed over unread.
-            if observed and progress.numInputRows:
+            # A first batch that the sink had stored before a stop is passed over unread.
+            if observed and (progress.numInputRows or progress.batchId > recent[0].batchId):
                 totals.update(self._record(progress.batchId, COMMITTED, observed.asDict()))
         if not query.isActive:
             totals.update(self.recount())
