@@ -4,12 +4,14 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tickfold.llm import katz, sharded
+from tickfold.llm.arrays import grouped
 from tickfold.llm.katz import KatzModel, good_turing_discounts, train_and_score
 
 START, END = "<start of text>", "<end of text>"
@@ -53,6 +55,13 @@ class PlainKatz:
         return doc_id, learnt, len(grams), sum(map(bool, counts)), base, score, total
 
 
+@pytest.mark.parametrize("size, bits", [(0, 64), (1, 64), (5000, 64), (5000, 16), (5000, 3)])
+def test_hashes_are_grouped_exactly_even_if_only_their_low_bits_differ(size, bits):
+    hashes = np.random.default_rng(0).integers(0, 2**bits, size, np.uint64)
+    for found, expected in zip(grouped(hashes), np.unique(hashes, return_inverse=True)):
+        assert np.array_equal(found, expected)
+
+
 def test_discounts_follow_good_and_turing():
     discounts = good_turing_discounts([0, 1200, 300, 150, 90, 60, 40])
     assert discounts == pytest.approx([0, 0.625, 0.625, 0.75, 5 / 6, 1.25, 0.01])

@@ -34,6 +34,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given one among them.
+
+    Sorting values is several times faster than sorting indices, so each hash carries its index in
+    its low bits. The few that only those bits tell apart are put right afterwards.
+    """
+    bits = len(hashes).bit_length()
+    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & ((1 << bits) - 1)).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        order, ordered = order[exact], ordered[exact]
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], places
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mixing of unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -5,7 +5,7 @@ other has the probability of its shorter ending, times the weight that makes its
 probabilities add up to one. What the single words leave over goes to the unknown word.
 
 A model is a folder with the sharded tables ``counts`` and ``backoffs``, each partitioned by order.
-Every token of the corpus is counted and scored; only a few totals pass through the driver.
+Every token of the corpus is counted and scored; only a few totals are ever collected.
 """
 
 import json
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickfold.files import Location
 from tickfold.llm import sharded
+from tickfold.llm.arrays import grouped
 from tickfold.llm.ngrams import BLOCK_BYTES, Block, token_blocks
 from tickfold.llm.sharded import Answers, Columns, Route, cells, packed, packed_keys
 from tickfold.llm.steps import staged, store
@@ -223,7 +224,7 @@ class _Estimates:
         if order == 1:
             return np.where(self.count(1) > 0, self.discounted(1), self.summary.unknown)
         shorter, weighted = self.probability(order - 1), self.backs_off(order)
-        _, places = np.unique(self.block.histories(order)[weighted], return_inverse=True)
+        _, places = grouped(self.block.histories(order)[weighted])
         shorter[weighted] *= self.answers[f"backoff {order}"][places]
         return np.where(self.count(order) > 0, self.discounted(order), shorter)
 
@@ -250,7 +251,7 @@ def _seen_masses(route: Route, order: int, estimates: _Estimates) -> Columns:
     """
     block, count = estimates.block, estimates.count(order)
     seen = block.is_training & (count > 0)
-    histories, places = np.unique(block.histories(order)[seen], return_inverse=True)
+    histories, places = grouped(block.histories(order)[seen])
     parts = (estimates.discounted(n)[seen] / count[seen] for n in (order, order - 1))
     sums = (np.bincount(places, part) for part in parts)
     return cells(block.number, route, histories, *sums)

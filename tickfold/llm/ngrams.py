@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tickfold.llm.arrays import chunks, offsets_of, scramble
+from tickfold.llm.arrays import chunks, grouped, offsets_of, scramble
 from tickfold.llm.sharded import packed, unpacked
 from tickfold.llm.steps import partitioned
 from tickfold.llm.text import whole_text
@@ -72,11 +72,13 @@ class Block:
         self._starts = offsets_of(self.sizes)[:-1]
         self._words = unpacked(row["words"][0], np.uint64)
         self._ranks = unpacked(row["ranks"][0], np.uint32)
+        self._ngrams = {1: self._words[self._ranks]}
 
     def ngrams(self, order: int) -> np.ndarray:
         """The hash of the ``order`` tokens that end with each token."""
-        words = self._words[self._ranks]
-        return words if order == 1 else scramble(self.histories(order)) + words
+        if order not in self._ngrams:
+            self._ngrams[order] = scramble(self.histories(order)) + self._ngrams[1]
+        return self._ngrams[order]
 
     def histories(self, order: int) -> np.ndarray:
         """The hash of the ``order - 1`` tokens before each token."""
@@ -89,8 +91,8 @@ class Block:
     def per_token(self, order: int, values: np.ndarray) -> np.ndarray:
         """Spread one value for each of the ``distinct_ngrams`` over the tokens that end them."""
         if order == 1:
-            return values[np.unique(self._words, return_inverse=True)[1]][self._ranks]
-        return values[np.unique(self.ngrams(order), return_inverse=True)[1]]
+            return values[grouped(self._words)[1]][self._ranks]
+        return values[grouped(self.ngrams(order))[1]]
 
     def previous(self, values: np.ndarray, at_start: float) -> np.ndarray:
         """The value at the token before, or ``at_start`` for the first token of a document."""

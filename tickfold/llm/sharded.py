@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickfold.llm.arrays import grouped
+
 CELLS = pa.schema(
     {"block": pa.int64(), "shard": pa.int32(), "keys": pa.binary(), "values": pa.binary()}
 )
@@ -69,7 +71,7 @@ def packed(values: np.ndarray) -> bytes:
 def unpacked(data: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
     """The numbers that ``packed`` was given, flattened."""
     planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)
+    return np.column_stack(planes.reshape(np.dtype(dtype).itemsize, -1)).ravel().view(dtype)
 
 
 def packed_keys(keys: np.ndarray) -> bytes:
@@ -84,12 +86,13 @@ def unpacked_keys(data: pa.Scalar) -> np.ndarray:
 
 def cells(block: int, route: Route, keys: np.ndarray, *values: np.ndarray) -> Columns:
     """A block's sorted, distinct keys and any numbers that go with them, as rows of ``CELLS``."""
-    numbers, starts = np.unique((keys >> 32) * route.ranges[0] >> 32, return_index=True)
+    shards = ((keys >> 32) * route.ranges[0] >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
     parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
     stacked = np.array(values, np.float64).reshape(len(values), len(keys))
     return {
         "block": [block] * len(parts),
-        "shard": numbers,
+        "shard": shards[starts],
         "keys": [packed_keys(keys[part]) for part in parts],
         "values": [packed(stacked[:, part]) for part in parts],
     }
@@ -98,7 +101,7 @@ def cells(block: int, route: Route, keys: np.ndarray, *values: np.ndarray) -> Co
 def _merged(received: pa.Table) -> list[np.ndarray]:
     """The distinct keys of some cells, followed by the sums of each of their numbers."""
     key_parts = [unpacked_keys(cell) for cell in received["keys"]]
-    keys, places = np.unique(np.concatenate(key_parts), return_inverse=True)
+    keys, places = grouped(np.concatenate(key_parts))
     parts = zip(received["values"], key_parts)
     values = np.hstack([unpacked(cell).reshape(-1, len(some)) for cell, some in parts])
     return [keys, *(np.bincount(places, column) for column in values)]
