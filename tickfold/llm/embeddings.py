@@ -52,14 +52,17 @@ def embedding_groups(
     members = components.join(degrees, "node").join(distinct.select("node", "first_id"), "node")
     least_ids = members.groupBy("component").agg(F.min("first_id").alias("least_id"))
     linked = lookup_join(members, least_ids, ["component"]).select("node", "links", "least_id")
-    verdicts = distinct.join(linked, "node", "left").select(
-        "label",
-        "embedding",
+
+    # Rows find their vector's verdict by a 128-bit hash, so the vectors needn't travel again.
+    content = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
+    hashed = distinct.withColumn("content", content)
+    verdicts = hashed.join(linked, "node", "left").select(
+        "content",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("least_id", "first_id").alias("component_id"),
     )
     return (
-        lookup_join(usable, verdicts, ["label", "embedding"])
+        lookup_join(usable.withColumn("content", content), verdicts, ["content"])
         .select("vec_id", "n_links", "component_id")
         .union(rows.filter(~_is_usable()).select("vec_id", F.lit(0), "vec_id"))
     )
@@ -93,6 +96,7 @@ def _tiles(distinct: DataFrame, search: Search, chunk_size: int) -> DataFrame:
         .withColumn("chunk", F.pmod(F.xxhash64("embedding"), "chunks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+        .withColumn("cells", F.slice("cells", 1, "layout"))
         .drop("length", "cuts", "chunks", "other")
     )
 
@@ -114,8 +118,8 @@ def _link(tile: pa.Table, search: Search) -> pa.Table:
     one, other = queries[one], targets[other]
 
     # A pair is counted only in the first layout in which it shares a cell.
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
-    for earlier in cells.T[:layout]:
+    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(vectors), layout)
+    for earlier in cells.T:
         apart = earlier[one] != earlier[other]
         one, other = one[apart], other[apart]
     close = search.verify(vectors, one, other)
