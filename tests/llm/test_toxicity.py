@@ -85,6 +85,31 @@ def test_a_learnt_model_catches_held_out_abuse_and_spares_quotation(spark):
     assert_rows(scores.selectExpr("doc_id", "score >= 0.3"), [(n, n % 8 == 0) for n, _ in held_out])
 
 
+@pytest.mark.parametrize(
+    "word, weight",
+    [("plonk", 0.5), ("plonkers", 0.8), ("plonkish", 0.5), ("plonkton", 0), ("plonkological", 0)],
+)
+def test_a_form_weighs_as_its_longest_stem_unless_it_is_an_everyday_word(word, weight):
+    lexicon = Lexicon({}, frozenset(["plonkton"]), stems={"plonk": 0.5, "plonker": 0.8})
+    assert AbuseReader(lexicon).weigh(word) == weight
+
+
+def test_forms_too_rare_to_learn_teach_their_stem_unless_one_text_has_them_all(spark):
+    endings = ["".join(letters) for letters in product("aeiou", "dlnrst")]
+    rows = [(n, f"{prose(n, 30)} plonk{ending}") for n, ending in enumerate(endings)]
+    listing = " ".join(f"fern{ending}" for ending in endings)
+    rows += [(n, listing) for n in range(30, 40)]
+    rows += [(n, prose(n, 30) + " plonkton" * (n < 42)) for n in range(40, 400)]
+    labels = spark.createDataFrame([(n, int(n < 40)) for n, _ in rows], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, rows), labels)
+    assert set(model.lexicon.stems) == {"plon", "plonk", *(f"plonk{vowel}" for vowel in "aeiou")}
+    assert not model.lexicon.weights
+
+    unseen = enumerate(f"{prose(500, 30)} {word}" for word in ("plonkish", "plonkton", "fernish"))
+    scores = score_toxicity(documents(spark, list(unseen)), model)
+    assert_rows(scores.selectExpr("doc_id", "score >= 0.3"), [(0, True), (1, False), (2, False)])
+
+
 def test_odd_rows_are_scored_whole_and_only_toxic_ones_are_dropped(spark):
     abusive = (9, prose(4, 60_000) + " you snarglet" * 5, None)
     given, model = documents(spark, [*odd_rows(), abusive]), ToxicityModel(LEXICON)

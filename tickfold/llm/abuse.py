@@ -3,12 +3,13 @@
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from tickfold.llm.fuzzy import LexiconMatcher
 
 WINDOW_WORDS = 5
+SHORTEST_STEM, LONGEST_ENDING = 4, 5
 # The factors by which a spelling or a context changes the weight of a term.
 _PER_EDIT, _QUOTED, _REPORTED, _AIMED = 0.7, 0.3, 0.3, 2.0
 _MAX_REMEMBERED_WORDS = 500_000
@@ -35,10 +36,19 @@ def spelled_words(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Abusive terms with weights up to 1, and everyday words that only look like misspellings."""
+    """Abusive terms and stems with weights up to 1, and everyday words that only resemble them."""
 
     weights: Mapping[str, float]
     ordinary: frozenset[str] = frozenset()
+    stems: Mapping[str, float] = field(default_factory=dict)
+
+    def stem_weight(self, word: str) -> float:
+        """The weight of the longest stem that the word is a form of, or 0."""
+        shortest = max(SHORTEST_STEM, len(word) - LONGEST_ENDING)
+        for length in range(len(word), shortest - 1, -1):
+            if weight := self.stems.get(word[:length]):
+                return weight
+        return 0.0
 
 
 class Finding(NamedTuple):
@@ -79,14 +89,22 @@ class AbuseReader:
         if len(self._harmless) > _MAX_REMEMBERED_WORDS:
             self._harmless.clear()
         for word in set(words) - self._harmless:
-            match = self._matcher.match(word)
-            if match and word == match.term:
-                yield word, self._lexicon.weights[word]
-            elif match and word not in self._lexicon.ordinary and not word.isdigit():
-                yield word, self._lexicon.weights[match.term] * _PER_EDIT ** max(match.edits, 1)
+            if weight := self.weigh(word):
+                yield word, weight
             else:
                 self._harmless.add(word)
 
+    def weigh(self, word: str) -> float:
+        """A word's weight as a term, a misspelling of one or a form of a stem; otherwise 0."""
+        lexicon = self._lexicon
+        if word in lexicon.weights:
+            return lexicon.weights[word]
+        if word in lexicon.ordinary or word.isdigit():
+            return 0.0
+        match = self._matcher.match(word)
+        misspelt = lexicon.weights[match.term] * _PER_EDIT ** max(match.edits, 1) if match else 0.0
+        return max(misspelt, lexicon.stem_weight(word))
+
 
 def _context_factor(window: list[str], is_quoted: bool) -> float:
     is_reported = not _REPORTING.isdisjoint(window)

@@ -1,14 +1,16 @@
 """Toxicity scores from a lexicon that is learnt from labels and matched despite misspellings.
 
-The lexicon holds the words that occur in toxic documents far more than chance allows. A text's
-evidence is the weight of its terms, by their spelling and their context. A logistic curve over the
-amount and the density of that evidence turns it into the chance that the text is toxic.
+The lexicon holds the words that occur in toxic documents far more than chance allows, and the stems
+whose inflected forms do so together. A text's evidence is the weight of its terms, by their
+spelling and their context. A logistic curve over the amount and the density of that evidence turns
+it into the chance that the text is toxic.
 """
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,17 +18,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.llm.abuse import AbuseReader, Finding, Lexicon, spelled_words
+from tickfold.llm.abuse import (
+    LONGEST_ENDING,
+    SHORTEST_STEM,
+    AbuseReader,
+    Finding,
+    Lexicon,
+    spelled_words,
+)
 from tickfold.llm.arrays import chunks
-from tickfold.llm.fuzzy import LexiconMatcher
 from tickfold.llm.steps import broadcast_if_small, staged
 from tickfold.llm.text import whole_text
 
 _PRIOR_CURVE = (-4.0, 2.5, 6.0)
 """The curve before any labels: its intercept, and its slopes for amount and density."""
 _PRIOR_PRECISION = 0.1
-_LABEL_BYTES = 24
+_ROW_BYTES = 24
 _LONGEST_TERM = 64
+_LEAST_WITNESSES = 3
+_COUNTS = "word string, before string, toxic long, clean long, witness long"
 _COUNTING_BYTES = 12 * 1024**2
 
 
@@ -48,7 +58,7 @@ def train_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Words are counted over all of them. The model holds the lower-case ``seed_terms``, up to
-    ``max_terms`` learnt ones, and as many of their everyday neighbours. The curve is fitted on a
+    ``max_terms`` learnt ones, and as many stems and everyday neighbours. The curve is fitted on a
     sample of at most ``calibration_rows``. Null labels and ids teach nothing, and an id with both
     labels is toxic. Without documents of both kinds, no terms are learnt.
     """
@@ -56,11 +66,12 @@ def train_toxicity(
     marks = staged(marks.dropna())
     marked = marks.count()
     texts = documents.select("doc_id", whole_text().alias("text"))
-    labelled = texts.join(broadcast_if_small(marks, marked * _LABEL_BYTES), "doc_id")
+    labelled = texts.join(broadcast_if_small(marks, marked * _ROW_BYTES), "doc_id")
 
     usage = _word_usage(labelled)
-    weights = _telling_words(usage, labelled, max_terms) | dict.fromkeys(seed_terms, 1.0)
-    model = ToxicityModel(Lexicon(weights, _ordinary_neighbours(usage, weights, max_terms)))
+    terms, stems = _telling_words(usage, labelled, max_terms)
+    learnt = Lexicon(terms | dict.fromkeys(seed_terms, 1.0), stems=stems)
+    model = ToxicityModel(replace(learnt, ordinary=_ordinary_neighbours(usage, learnt, max_terms)))
 
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(marked, 1)))
     sample = (
@@ -127,57 +138,96 @@ def _word_usage(labelled: DataFrame) -> DataFrame:
     """For each word, how many ``toxic`` and ``clean`` documents have it.
 
     Copies of one toxic text would make all its rare words look abusive. So a word counts for no
-    more toxic documents than there are different words before it in them.
+    more toxic documents than there are different words before it in them. Its ``witness`` is the
+    least checksum of those documents.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", _COUNTING_BYTES):
-            toxic, clean, pairs = Counter(), Counter(), set()
+            toxic, clean, pairs, witnesses = Counter(), Counter(), set(), {}
             for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
                 words = spelled_words(text.as_py())
                 (toxic if is_toxic else clean).update(set(words))
                 if is_toxic:
                     pairs.update(pairwise(["", *words]))
+                    own = zlib.crc32(text.as_buffer())
+                    witnesses |= {word: min(own, witnesses.get(word, own)) for word in set(words)}
             words = list(toxic.keys() | clean.keys())
             columns = {
                 "word": pa.array(words + [word for _, word in pairs], pa.string()),
                 "before": pa.array([None] * len(words) + [word for word, _ in pairs], pa.string()),
                 "toxic": pa.array([toxic.get(w, 0) for w in words] + [0] * len(pairs), pa.int64()),
                 "clean": pa.array([clean.get(w, 0) for w in words] + [0] * len(pairs), pa.int64()),
+                "witness": pa.array([*map(witnesses.get, words)] + [None] * len(pairs), pa.int64()),
             }
             yield pa.record_batch(columns)
 
-    counted = labelled.mapInArrow(count, "word string, before string, toxic long, clean long")
-    toxic = F.least(F.sum("toxic"), F.count_distinct("before"))
-    usage = counted.groupBy("word").agg(toxic.alias("toxic"), F.sum("clean").alias("clean"))
+    counted = labelled.mapInArrow(count, _COUNTS)
+    usage = counted.groupBy("word").agg(
+        F.least(F.sum("toxic"), F.count_distinct("before")).alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.min("witness").alias("witness"),
+    )
     return staged(usage.filter(F.length("word") <= _LONGEST_TERM))
 
 
-def _telling_words(usage: DataFrame, labelled: DataFrame, max_terms: int) -> dict[str, float]:
-    """Words that are mostly toxic, by more than chance would make any one of all the words."""
+def _stem_usage(usage: DataFrame, least_support: float) -> DataFrame:
+    """The usage of each stem's forms together, where enough toxic documents witness it.
+
+    One long text has many forms of any stem. So the counts are scaled down until the toxic one is
+    the stem's support, to which the witness of ``n`` mostly toxic forms adds only ``1 + ln n``.
+    """
+    length, toxic, clean = F.length("word"), F.col("toxic"), F.col("clean")
+    cuts = F.sequence(F.greatest(length - LONGEST_ENDING, F.lit(SHORTEST_STEM)), length)
+    stem = F.explode(F.transform(cuts, lambda cut: F.left("word", cut)))
+    forms = usage.filter(length >= SHORTEST_STEM).withColumn("word", stem)
+    witnessed = forms.filter(toxic > clean).groupBy("word", "witness").count()
+    # Decimals add up alike in any order, so reruns agree.
+    support = F.sum((1 + F.log("count")).cast("decimal(9,6)")).cast("double")
+    suspects = staged(
+        witnessed.groupBy("word")
+        .agg(F.when(F.count("*") >= _LEAST_WITNESSES, support).alias("support"))
+        .filter(F.col("support") >= least_support)
+    )
+    size = suspects.agg(F.sum(F.octet_length("word") + _ROW_BYTES)).first()[0] or 0
+    pooled = forms.join(broadcast_if_small(suspects, size), "word").groupBy("word", "support")
+    scaled = pooled.agg(F.sum(clean) * F.col("support") / F.sum(toxic))
+    return scaled.toDF("word", "toxic", "clean")
+
+
+def _telling_words(
+    usage: DataFrame, labelled: DataFrame, limit: int
+) -> tuple[dict[str, float], dict[str, float]]:
+    """Words, and stems, that are mostly toxic by more than chance would make any one word."""
     rate = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if rate in (None, 0, 1):
-        return {}
+        return {}, {}
     toxic, clean = F.col("toxic"), F.col("clean")
     repeated = usage.filter(toxic + clean > 1)
+    by_chance = math.log(1 + repeated.count())
     share = toxic / (toxic + clean)
     surprise = sum(
         F.when(count > 0, count * F.log(count / (toxic + clean) / expected)).otherwise(0)
         for count, expected in ((toxic, rate), (clean, 1 - rate))
     )
-    telling = (share >= (1 + rate) / 2) & (surprise >= math.log(1 + repeated.count()))
-    best = repeated.filter(telling).orderBy(surprise.desc(), "word").limit(max_terms)
-    return dict(best.select("word", toxic / (toxic + clean + 1)).collect())
+
+    def weights(counts: DataFrame) -> dict[str, float]:
+        telling = counts.filter((share >= (1 + rate) / 2) & (surprise >= by_chance))
+        best = telling.orderBy(surprise.desc(), "word").limit(limit)
+        return dict(best.select("word", toxic / (toxic + clean + 1)).collect())
+
+    # With less support, even a stem that no clean document has would be within chance.
+    return weights(repeated), weights(_stem_usage(usage, by_chance / -math.log(rate)))
 
 
-def _ordinary_neighbours(usage: DataFrame, terms: Iterable[str], limit: int) -> frozenset[str]:
-    """The words near a term that several clean documents use."""
+def _ordinary_neighbours(usage: DataFrame, lexicon: Lexicon, limit: int) -> frozenset[str]:
+    """The words near a term or a stem that several clean documents use, and fewer toxic ones."""
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = LexiconMatcher(terms)
+        reader = AbuseReader(lexicon)
         for batch in batches:
-            yield batch.filter([bool(matcher.match(word)) for word in batch["word"].to_pylist()])
+            yield batch.filter([reader.weigh(word) > 0 for word in batch["word"].to_pylist()])
 
-    common = usage.filter(F.col("clean") > 1)
+    common = usage.filter(F.col("clean") > F.greatest("toxic", F.lit(1))).select("word", "clean")
     near = common.mapInArrow(near_terms, common.schema)
     return frozenset(row.word for row in near.orderBy(F.desc("clean"), "word").take(limit))
