@@ -1,6 +1,7 @@
 """Articles come back whole, and nothing else does. The sites and their text are made up."""
 
 import re
+import time
 
 import pytest
 
@@ -110,5 +111,20 @@ def test_odd_rows_and_hosts_that_are_all_copies_keep_their_articles(spark):
     assert_rows(extract_articles(pages(spark, rows)).drop("url"), expected)
 
 
+def test_character_references_may_have_any_number_of_digits():
+    assert alone(f"<p>&#{'0' * 5000}65; &#{'1' * 5000}; &#0; &#128512;") == "A \ufffd \ufffd 😀"
+
+
+@pytest.mark.parametrize(
+    "damage",
+    ["<span class=ad>" * 40_000 + "<b>" * 40_000, "<script>" + "</script " * 40_000],
+    ids=["nested adverts", "unfinished end tags"],
+)
+def test_damaged_markup_does_not_take_quadratic_time(damage):
+    started = time.process_time()
+    assert alone(f"<p>the story</p>{damage}") == "the story"
+    assert time.process_time() - started < 5
+
+
 def test_no_pages_give_no_articles(spark):
     assert_rows(extract_articles(pages(spark, [])), [])

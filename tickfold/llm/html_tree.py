@@ -14,6 +14,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Eight digits already lie beyond the last character, and Python refuses to read thousands.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,7 +31,7 @@ _EMPTY = frozenset(
 )
 # Tags whose content is not the page's text, with the pattern that ends it.
 _SKIPPED = {
-    tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.IGNORECASE)
+    tag: re.compile(rf"</{tag}(?:>|[\s/][^>]*+>?)|\Z", re.IGNORECASE)
     for tag in "iframe noscript script select style svg template textarea title".split()
 }
 # Open elements that a tag ends without being told to.
@@ -113,6 +115,10 @@ def parse_page(source: str) -> Page:
     return builder.page
 
 
+def _decoded(source: str) -> str:
+    return html.unescape(_NUMERIC_REFERENCE.sub(r"&#\1", source) if "&#" in source else source)
+
+
 def _token(content: bytes, role: int) -> int:
     return xxh64_intdigest(content, role) >> 1
 
@@ -140,10 +146,11 @@ class _Builder:
         self._link_chars = self._links = 0
         self._link_owner: Element | None = None
         self._muting: list[str] = []
+        """The inline tag whose text is left out, once for each level to which it is nested."""
 
     def text(self, source: str) -> None:
         if not self._muting:
-            self._parts.append(html.unescape(source))
+            self._parts.append(_decoded(source))
             if self._link_owner:
                 self._link_chars += len(self._parts[-1].strip())
 
@@ -170,7 +177,7 @@ class _Builder:
 
     def end(self, tag: str) -> None:
         if tag in _INLINE:
-            if tag in self._muting:
+            if tag in self._muting[:1]:
                 self._muting.pop()
             if tag == "a":
                 self._link_owner = None
@@ -196,7 +203,7 @@ class _Builder:
     def _start_inline(self, tag: str, attributes: str) -> None:
         if tag in _EMPTY:
             return
-        if tag in self._muting or (not self._muting and _describe(tag, attributes)[1]):
+        if tag in self._muting[:1] or (not self._muting and _describe(tag, attributes)[1]):
             self._muting.append(tag)
         if tag == "a" and "href" in attributes.lower():
             self._link_owner = self._current
