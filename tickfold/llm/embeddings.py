@@ -4,9 +4,13 @@ Equal vectors are searched once. To share the rest among tasks, a label's vector
 *cells* by a few more projections, in several independent *layouts*, so that a close pair shares a
 cell in at least one. A cell that stays large, such as a mass of near copies, is dealt into chunks,
 and every two chunks meet in a *tile*. A tile reports counts and one link per vector, never pairs.
+
+Every layout shuffles the vectors anew, and larger tables need more layouts. They are searched a few
+at a time, so the shuffle space in use doesn't grow with their number.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from tickfold.operators.components import connected_components
 from tickfold.operators.joins import lookup_join
 
 _CELL = ("scope", "layout", "cell")
+_LINKS = "node long, links long, root long"
+_LAYOUTS_AT_ONCE = 2
 
 
 def embedding_groups(
@@ -42,10 +48,7 @@ def embedding_groups(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiles = _tiles(distinct, search, chunk_size).groupBy(*_CELL, "low", "high")
-    found = staged(
-        tiles.applyInArrow(lambda tile: _link(tile, search), "node long, links long, root long")
-    )
+    found = reduce(DataFrame.union, _links_by_layouts(distinct, search, chunk_size))
 
     components = connected_components(found.select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -73,8 +76,19 @@ def _is_usable() -> Column:
     return F.isnotnull("label") & F.coalesce(is_sound, F.lit(False))
 
 
-def _tiles(distinct: DataFrame, search: Search, chunk_size: int) -> DataFrame:
-    """Each vector once for every tile that it takes part in."""
+def _links_by_layouts(distinct: DataFrame, search: Search, chunk_size: int) -> Iterator[DataFrame]:
+    """What the tiles report, as one written table for every few layouts."""
+    placed = _placed(distinct, search, chunk_size)
+    layouts = placed.agg(F.max(F.size("cells"))).first()[0] or 1
+    members = placed.select("*", F.posexplode("cells").alias("layout", "cell"))
+    for first in range(0, layouts, _LAYOUTS_AT_ONCE):
+        some = members.filter(F.col("layout").between(first, first + _LAYOUTS_AT_ONCE - 1))
+        tiles = _tiles(some, chunk_size).groupBy(*_CELL, "low", "high")
+        yield staged(tiles.applyInArrow(lambda tile: _link(tile, search), _LINKS))
+
+
+def _placed(distinct: DataFrame, search: Search, chunk_size: int) -> DataFrame:
+    """Each vector with its cell in every layout."""
     sized = distinct.withColumn("length", F.size("embedding"))
     cuts = F.greatest(F.ceil(F.log2(2 * F.count("*") / chunk_size)), F.lit(0))
     scopes = sized.groupBy("label", "length").agg(F.min("node").alias("scope"), cuts.alias("cuts"))
@@ -88,8 +102,11 @@ def _tiles(distinct: DataFrame, search: Search, chunk_size: int) -> DataFrame:
                 cells = search.cells(_matrix(alike["embedding"]), cuts=int(shape[1]))
                 yield alike.append_column("cells", pa.array(list(cells)))
 
-    placed = staged(scoped.mapInArrow(place, f"{scoped.schema.toDDL()}, cells array<long>"))
-    members = placed.select("*", F.posexplode("cells").alias("layout", "cell"))
+    return staged(scoped.mapInArrow(place, f"{scoped.schema.toDDL()}, cells array<long>"))
+
+
+def _tiles(members: DataFrame, chunk_size: int) -> DataFrame:
+    """Each member of a cell once for every tile that it takes part in."""
     chunks = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
     return (
         lookup_join(members, chunks, _CELL)
