@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-from tickfold.llm import katz, sharded
+from tickfold.llm import katz, queries, sharded
 from tickfold.llm.arrays import grouped
 from tickfold.llm.katz import KatzModel, good_turing_discounts, train_and_score
 
@@ -88,6 +88,17 @@ def test_scores_match_the_plain_model(spark, tmp_path, order, singleton_orders):
     assert_rows(scores, expected)
 
 
+def test_the_report_keeps_trigrams_that_were_seen_once(spark, tmp_path):
+    rows = [(n, prose(n, 40)) for n in range(30)]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.language_model_scores(spark, str(tmp_path)).collect()
+    texts = dict(rows)
+    learnt = [texts[row.doc_id] for row in report if not row.held_out]
+    plain = PlainKatz(learnt, order=3, singleton_orders=3)
+    expected = {doc_id: plain.row(doc_id, True, text)[5] for doc_id, text in rows}
+    assert {row.doc_id: row.score for row in report} == pytest.approx(expected)
+
+
 def test_many_shards_reached_through_relays_give_the_same_scores(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(katz, "_TASK_TOKENS", 100)
     monkeypatch.setattr(sharded, "FAN_OUT", 3)

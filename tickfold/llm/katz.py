@@ -81,13 +81,13 @@ def train_and_score(
     path: str,
     learns: Column,
     order: int = 3,
-    singleton_orders: int = 2,
+    singleton_orders: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Store at ``path`` a model of the documents for which ``learns`` holds, and score them all.
 
-    As Katz proposes, an n-gram of more than ``singleton_orders`` words that occurs just once is
-    discounted wholly: its share goes to the shorter n-grams, and it need not be stored.
+    Every n-gram is kept. Only if ``singleton_orders`` is given, one of more words than that which
+    occurs just once is discounted wholly: its share goes to the shorter n-grams.
 
     There is one row per input row: ``doc_id``, ``learnt``, ``n_tokens``, ``n_known`` (tokens seen
     in training), ``train_tokens``, ``score`` (the log10 probability of the text) and ``base_score``
@@ -95,6 +95,7 @@ def train_and_score(
     long texts are scored whole. Repeated rows are each counted and scored. A null in ``learns`` is
     false, and other columns are ignored. With nothing to learn from, all scores are 0.
     """
+    singleton_orders = order if singleton_orders is None else singleton_orders
     if order < 1 or singleton_orders < 1:
         raise ValueError("order and singleton_orders must be at least 1")
     spark = documents.sparkSession
