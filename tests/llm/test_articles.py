@@ -89,6 +89,36 @@ def test_the_template_finds_articles_that_no_single_page_shows(spark, monkeypatc
     assert_rows(articles, [(n, text) for n, (_, text) in enumerate(site)])
 
 
+def section_page(section: str, number: int) -> tuple[str, str]:
+    """A page in a section's own layout, with unmarked notices, and its short article."""
+    lines = [prose(2000 + 2 * number + n, 8) for n in range(2)]
+    html = f"""<div class={section}a>{prose(3000, 150)}</div>
+        <div class={section}b><h1>Brief {number}</h1><div class={section}c><p>{"<p>".join(lines)}
+            <div class={section}d>Write to desk {section}.</div></div></div>"""
+    return html, "\n".join([f"Brief {number}", *lines])
+
+
+@pytest.mark.parametrize("is_looked_up", [False, True])
+def test_small_sections_of_a_host_have_classes_of_their_own(spark, monkeypatch, is_looked_up):
+    if is_looked_up:
+        monkeypatch.setattr("tickfold.llm.templates._WHOLE_ENTRIES", 20)
+    site = [unmarked_page(n) for n in range(60)]
+    site += [section_page(section, n) for section in "xy" for n in range(3)]
+    rows = [("http://large.example", *page) for page in [*site, site[0]]]
+    rows += [("http://small.example", *section_page("x", n)) for n in range(3)]
+    rows += [(None, "<p>a", "a")]
+    given = pages(spark, [(n, url, html) for n, (url, html, _) in enumerate(rows)])
+    assert_rows(extract_articles(given), [(n, url, text) for n, (url, _, text) in enumerate(rows)])
+
+
+def test_copies_of_an_article_with_rare_markup_are_not_taken_for_a_section(spark):
+    html, text = unmarked_page(70, paragraph_words=5)
+    html = html.replace("<div class=e>", "<blockquote>A saying.</blockquote><div class=e>")
+    site = [unmarked_page(n) for n in range(40)] + [(html, f"{text}\nA saying.")] * 3
+    rows = [(n, "http://a.example", html) for n, (html, _) in enumerate(site)]
+    assert_rows(extract_articles(pages(spark, rows)).select("text"), [(text,) for _, text in site])
+
+
 def test_stored_templates_serve_new_pages_of_their_host(spark):
     known = [(n, f"http://news.example/{n}", unmarked_page(n)[0]) for n in range(5)]
     html, text = unmarked_page(99)

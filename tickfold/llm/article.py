@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
 
 from tickfold.llm.html_tree import HEADINGS, PROSE, Block, Element, Page
@@ -22,17 +22,20 @@ _CAPTION = re.compile(
 class Template:
     """A site's equivalence classes, and how much varying text each of its elements usually holds.
 
-    ``entries`` have ``class_id``, ``token`` and ``weight``, in page order within each class.
+    ``entries`` have ``class_id``, ``token`` and ``weight``, in page order within each class. The
+    part of a weight that comes from inner containers is ``nested``.
     """
 
     def __init__(self, entries: Iterable[dict] = ()):
         self.classes: dict[int, list[int]] = defaultdict(list)
         self.class_of: dict[int, int] = {}
         self.weights: dict[int, float] = {}
+        self._nested: dict[int, float] = {}
         for entry in entries:
             self.classes[entry["class_id"]].append(entry["token"])
             self.class_of[entry["token"]] = entry["class_id"]
             self.weights[entry["token"]] = entry["weight"]
+            self._nested[entry["token"]] = entry.get("nested", 0)
 
     def misfits(self, page: Page) -> set[int]:
         """The classes that are out of order on the page, or that cross one begun earlier."""
@@ -57,9 +60,28 @@ class Template:
                 nest.pop()
         return broken
 
-    def fixed_blocks(self, page: Page) -> set[Block]:
+    def usual_weights(self, page: Page, own: Counter[Element]) -> dict[Element, float]:
+        """Each element's weight across the site, less what it owes to containers of other layouts.
+
+        One that the template doesn't know has its ``own``.
+        """
+        usual, nested = {}, defaultdict(float)
+        for element in reversed(page.elements):
+            weight = self.weights.get(element.role, own.get(element, 0))
+            if weight:
+                absent = self._nested.get(element.role, 0) - nested[element]
+                weight -= min(max(absent, 0), weight)
+                nested[element.parent] += weight / 2
+            usual[element] = weight
+        return usual
+
+    def fixed_blocks(self, page: Page, ignored_classes: Container[int] = ()) -> set[Block]:
         """The template's own text. A line that recurs among varying ones of its role isn't that."""
-        varying = {block.element.role for block in page.blocks if block.token not in self.class_of}
+        varying = {
+            block.element.role
+            for block in page.blocks
+            if block.token not in self.class_of or self.class_of[block.token] in ignored_classes
+        }
         return {block for block in page.blocks if block.element.role not in varying}
 
 
@@ -114,15 +136,24 @@ class Slots:
     def article(self) -> str:
         """The blocks of the slot that holds the article, with its title, one per line."""
         slot, usual_weight = self._main_slot()
-        inside = self._within([slot])
-        blocks = [block for block in self._blocks if block.element in inside]
-        if blocks and slot.tag != "article":
-            blocks = self._title_before(slot, blocks) + blocks
+        blocks, class_of = self._blocks_of(slot), self._template.class_of
+        # Copies of an article with rare markup form a class, which fills a slot of the site's.
+        if usual_weight and self._fixed.issuperset(blocks):
+            copied = {class_of[block.token] for block in blocks} - {class_of.get(slot.role)}
+            self._fixed = self._template.fixed_blocks(self._page, copied)
+            blocks = self._blocks_of(slot)
         # Where the template's text outweighs the rest, the site's pages are copies of one article.
         if sum(len(block.text) for block in blocks if block in self._fixed) < usual_weight:
             blocks = self._without_fixed(blocks)
         return "\n".join(block.text for block in blocks)
 
+    def _blocks_of(self, slot: Element) -> list[Block]:
+        inside = self._within([slot])
+        blocks = [block for block in self._blocks if block.element in inside]
+        if blocks and slot.tag != "article":
+            blocks = self._title_before(slot, blocks) + blocks
+        return blocks
+
     def _within(self, roots: Iterable[Element]) -> set[Element]:
         found = set(roots)
         for element in self._page.elements:
@@ -168,9 +199,10 @@ class Slots:
         """The element with most text: across the site if the template knows it, or else here."""
         own = self.weights()
         with_fixed = self._weights_of(self._blocks) if self._fixed else own
+        across_site = self._template.usual_weights(self._page, own)
 
         def usual(element: Element) -> float:
-            weight = self._template.weights.get(element.role, own[element])
+            weight = across_site[element]
             # A role that rests on order alone is less sure, since an optional sibling shifts it.
             return weight if self._kinds[element.kind] == 1 else math.sqrt(weight * own[element])
 

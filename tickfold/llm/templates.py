@@ -6,6 +6,7 @@ vector, so frequent tokens are grouped by it. A class is valid if it includes ma
 order, and nests with the others. The valid classes are the template; what they leave are its slots.
 
 Vectors are compared by a hash that adds up over pages, so no task needs all the pages of a host.
+Nor does one need all of a large template: a page then meets only the tokens that it has itself.
 """
 
 from collections import Counter
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,42 +23,38 @@ from tickfold.llm.html_tree import Page, parse_page
 from tickfold.llm.steps import broadcast_if_small, staged
 from tickfold.llm.text import whole_text
 from tickfold.llm.urls import host
-from tickfold.operators.joins import lookup_join
 
 _KEYS = [("host", pa.int64()), ("token", pa.int64())]
 _OCCURRENCES = pa.schema(_KEYS + [(n, pa.int64()) for n in ("pages", "vector", "place", "markup")])
-_FITS = pa.schema(_KEYS + [("misfits", pa.int64()), ("weight", pa.int64())])
+_FITS = pa.schema(_KEYS + [(n, pa.int64()) for n in ("misfits", "weight", "nested")])
+_ENTRY = ("class_id", "place", "token", "weight", "nested")
 _ROWS_PER_SUM = 200_000
 _ENTRY_BYTES = 64
+_WHOLE_ENTRIES = 2_000
+"""Up to this size, sending each page its host's whole template is cheaper than looking it up."""
 
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.1, max_misfits: float = 0.1
-) -> DataFrame:
-    """One row for each host that has a template, learnt from all its pages.
+def deduce_templates(pages: DataFrame, min_pages: int = 3, max_misfits: float = 0.1) -> DataFrame:
+    """One row for each token of each host's template, learnt from all its pages.
 
-    A class must occur on ``min_pages`` pages and on the share ``min_share`` of them, which bounds a
-    template by the size of an average page over that share. It may be out of order or badly nested
-    on the share ``max_misfits`` of its pages.
+    A class must occur on ``min_pages`` pages, however many others the host has, so each of its
+    layouts has classes of its own. A class may be out of order or badly nested on the share
+    ``max_misfits`` of its pages.
     """
     sited = _sited(pages).dropna(subset="host")
     tokens = staged(_summed(sited, _occurrences, _OCCURRENCES).filter(F.col("pages") >= min_pages))
-    hosts = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    frequent = (
-        lookup_join(tokens, hosts, ["host"])
-        .filter(F.col("pages") >= min_share * F.col("host_pages"))
-        .withColumn("class_id", F.xxhash64("pages", "vector"))
-    )
+    frequent = tokens.withColumn("class_id", F.xxhash64("pages", "vector"))
     with_markup = frequent.filter(F.col("markup") > 0).select("host", "class_id")
     classes = staged(frequent.join(with_markup, ["host", "class_id"], "left_semi"))
 
-    trial = _with_templates(sited, _per_host(classes.withColumn("weight", F.lit(0.0))))
+    means = {name: F.col(name) / F.col("pages") for name in ("weight", "nested")}
+    trial = _with_templates(sited, classes.withColumns(dict.fromkeys(means, F.lit(0.0))))
     valid = (
         classes.join(_summed(trial, _fits, _FITS), ["host", "token"])
         .filter(F.col("misfits") <= max_misfits * F.col("pages"))
-        .withColumn("weight", F.col("weight") / F.col("pages"))
+        .withColumns(means)
     )
-    return _per_host(valid)
+    return staged(valid.select("host", *_ENTRY))
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -91,22 +88,49 @@ def _sited(pages: DataFrame) -> DataFrame:
     )
 
 
-def _per_host(classes: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("class_id", "place", "token", "weight")))
-    return staged(classes.groupBy("host").agg(entries.alias("template")))
+def _with_templates(sited: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add a ``template`` that holds at least the entries for all of a page's tokens."""
+    size = F.col("count")
+    sizes, is_large = entries.groupBy("host").count(), size > _WHOLE_ENTRIES
+    totals = dict(sizes.groupBy(is_large).agg(F.sum(size) * _ENTRY_BYTES).collect())
+    small_bytes, large_bytes = totals.get(False, 0), totals.get(True, 0)
+    template = F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("template")
+
+    def by_host(pages: DataFrame, known: DataFrame) -> DataFrame:
+        whole = staged(known.groupBy("host").agg(template))
+        return pages.join(broadcast_if_small(whole, small_bytes), "host", "left")
+
+    def by_page(pages: DataFrame, known: DataFrame) -> DataFrame:
+        pages = pages.withColumn("page", F.unhex(F.sha2("html", 256)))
+        distinct = pages.dropDuplicates(["host", "page"])
+        tokens = distinct.select("host", "page", F.explode(_distinct_tokens()).alias("token"))
+        found = tokens.join(broadcast_if_small(known, large_bytes), ["host", "token"])
+        own = found.groupBy("host", "page").agg(template)
+        return pages.join(own, ["host", "page"], "left").drop("page")
+
+    if not large_bytes:
+        return by_host(sited, entries)
+    large = broadcast_if_small(staged(sizes.filter(is_large)), large_bytes // _WHOLE_ENTRIES)
+    of_small = by_host(*(rows.join(large, "host", "left_anti") for rows in (sited, entries)))
+    of_large = by_page(*(rows.join(large, "host", "left_semi") for rows in (sited, entries)))
+    return of_small.unionByName(of_large)
+
 
+def _distinct_tokens() -> Column:
+    @F.arrow_udf("array<long>")
+    def tokens(sources: pa.Array) -> pa.Array:
+        found = [list(set(parse_page(source.as_py()).tokens)) for source in sources]
+        return pa.array(found, pa.list_(pa.int64()))
 
-def _with_templates(sited: DataFrame, templates: DataFrame) -> DataFrame:
-    entries = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    return sited.join(broadcast_if_small(templates, entries * _ENTRY_BYTES), "host", "left")
+    return tokens("html")
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[int, Page, Template]]:
-    templates: dict[int, Template] = {}
+    latest: dict[int, tuple[pa.Scalar, Template]] = {}
     for site, source, entries in zip(batch["host"].to_pylist(), batch["html"], batch["template"]):
-        if site not in templates:
-            templates[site] = Template(entries.as_py() or ())
-        yield site, parse_page(source.as_py()), templates[site]
+        if site not in latest or not entries.equals(latest[site][0]):
+            latest[site] = entries, Template(entries.as_py() or ())
+        yield site, parse_page(source.as_py()), latest[site][1]
 
 
 def _occurrences(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -123,9 +147,14 @@ def _fits(batch: pa.RecordBatch) -> Iterator[tuple]:
     """For each template token on a page: whether its class is broken, and the text in its slot."""
     for site, page, template in _parsed(batch):
         misfits, slots = template.misfits(page), Slots(page, template)
-        weights = {element.role: round(weight) for element, weight in slots.weights().items()}
+        weights, nested = Counter(), Counter()
+        for element, weight in slots.weights().items():
+            weights[element.role] = round(weight)
+            if element.parent:
+                nested[element.parent.role] += weight / 2
         for token in template.class_of.keys() & page.tokens:
-            yield site, token, int(template.class_of[token] in misfits), weights.get(token, 0)
+            is_broken = template.class_of[token] in misfits
+            yield site, token, int(is_broken), weights[token], round(nested[token])
 
 
 def _summed(
