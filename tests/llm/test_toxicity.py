@@ -110,6 +110,20 @@ def test_forms_too_rare_to_learn_teach_their_stem_unless_one_text_has_them_all(s
     assert_rows(scores.selectExpr("doc_id", "score >= 0.3"), [(0, True), (1, False), (2, False)])
 
 
+def trained(spark, toxic: list[str], clean: list[str], **options) -> Lexicon:
+    rows = list(enumerate(toxic + clean))
+    marks = [(n, int(n < len(toxic))) for n, _ in rows]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    return train_toxicity(documents(spark, rows), labels, **options).lexicon
+
+
+def test_a_fixed_phrase_is_learnt_and_copies_count_once_on_both_sides(spark):
+    toxic = [f"{prose(n, 20)} utter grumk" for n in range(20)]
+    clean = [f"{prose(n, 20)} utter joy" for n in range(20, 200)]
+    lexicon = trained(spark, toxic + toxic[:1] * 50, clean + ["grumk is rude"] * 50)
+    assert lexicon.weights == pytest.approx({"grumk": 20 / 22})
+
+
 def test_odd_rows_are_scored_whole_and_only_toxic_ones_are_dropped(spark):
     abusive = (9, prose(4, 60_000) + " you snarglet" * 5, None)
     given, model = documents(spark, [*odd_rows(), abusive]), ToxicityModel(LEXICON)

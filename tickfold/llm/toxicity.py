@@ -11,7 +11,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ _PRIOR_PRECISION = 0.1
 _ROW_BYTES = 24
 _LONGEST_TERM = 64
 _LEAST_WITNESSES = 3
-_COUNTS = "word string, before string, toxic long, clean long, witness long"
+_COUNTS = "word string, toxic long, clean long, witness long"
 _COUNTING_BYTES = 12 * 1024**2
 
 
@@ -57,7 +56,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Words are counted over all of them. The model holds the lower-case ``seed_terms``, up to
+    Words are counted over all distinct texts. The model holds the lower-case ``seed_terms``, up to
     ``max_terms`` learnt ones, and as many stems and everyday neighbours. The curve is fitted on a
     sample of at most ``calibration_rows``. Null labels and ids teach nothing, and an id with both
     labels is toxic. Without documents of both kinds, no terms are learnt.
@@ -135,36 +134,33 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 
 
 def _word_usage(labelled: DataFrame) -> DataFrame:
-    """For each word, how many ``toxic`` and ``clean`` documents have it.
+    """For each word, how many distinct ``toxic`` and ``clean`` texts have it.
 
-    Copies of one toxic text would make all its rare words look abusive. So a word counts for no
-    more toxic documents than there are different words before it in them. Its ``witness`` is the
-    least checksum of those documents.
+    Copies count once, or those of one toxic text would make all its rare words look abusive. A
+    word's ``witness`` is the least checksum of its toxic texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", _COUNTING_BYTES):
-            toxic, clean, pairs, witnesses = Counter(), Counter(), set(), {}
+            toxic, clean, witnesses = Counter(), Counter(), {}
             for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                words = spelled_words(text.as_py())
-                (toxic if is_toxic else clean).update(set(words))
+                words = set(spelled_words(text.as_py()))
+                (toxic if is_toxic else clean).update(words)
                 if is_toxic:
-                    pairs.update(pairwise(["", *words]))
                     own = zlib.crc32(text.as_buffer())
-                    witnesses |= {word: min(own, witnesses.get(word, own)) for word in set(words)}
+                    witnesses |= {word: min(own, witnesses.get(word, own)) for word in words}
             words = list(toxic.keys() | clean.keys())
             columns = {
-                "word": pa.array(words + [word for _, word in pairs], pa.string()),
-                "before": pa.array([None] * len(words) + [word for word, _ in pairs], pa.string()),
-                "toxic": pa.array([toxic.get(w, 0) for w in words] + [0] * len(pairs), pa.int64()),
-                "clean": pa.array([clean.get(w, 0) for w in words] + [0] * len(pairs), pa.int64()),
-                "witness": pa.array([*map(witnesses.get, words)] + [None] * len(pairs), pa.int64()),
+                "word": pa.array(words, pa.string()),
+                "toxic": pa.array([toxic.get(word, 0) for word in words], pa.int64()),
+                "clean": pa.array([clean.get(word, 0) for word in words], pa.int64()),
+                "witness": pa.array([*map(witnesses.get, words)], pa.int64()),
             }
             yield pa.record_batch(columns)
 
-    counted = labelled.mapInArrow(count, _COUNTS)
+    counted = labelled.select("text", "toxic").distinct().mapInArrow(count, _COUNTS)
     usage = counted.groupBy("word").agg(
-        F.least(F.sum("toxic"), F.count_distinct("before")).alias("toxic"),
+        F.sum("toxic").alias("toxic"),
         F.sum("clean").alias("clean"),
         F.min("witness").alias("witness"),
     )
