@@ -65,6 +65,18 @@ def test_spelling_and_context_weigh_a_term(text, evidence):
     assert AbuseReader(LEXICON).read(text).evidence == pytest.approx(evidence)
 
 
+@pytest.mark.parametrize("opening, closing", ['""', "“”", "„“", "«»"])
+def test_a_quotation_may_have_any_length_within_its_paragraph(opening, closing):
+    reader, long = AbuseReader(LEXICON), prose(0, 500)
+    for text, evidence in [
+        (f"{opening}{long} snarglet{closing}", 0.3),
+        (f"{opening}one line\nand snarglet{closing}", 0.3),
+        (f"{opening}{long}{closing} snarglet {opening}fine{closing}", 1),
+        (f"{opening}left open\r\n \r\nsnarglet {opening}fine{closing}", 1),
+    ]:
+        assert reader.read(text).evidence == pytest.approx(evidence)
+
+
 def test_a_learnt_model_catches_held_out_abuse_and_spares_quotation(spark):
     chance = random.Random(0)
 

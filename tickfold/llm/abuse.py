@@ -15,9 +15,9 @@ _PER_EDIT, _QUOTED, _REPORTED, _AIMED = 0.7, 0.3, 0.3, 2.0
 _MAX_REMEMBERED_WORDS = 500_000
 
 _WORD = re.compile(r"[\w@$]+(?:\*+[\w@$]+)*")
-_QUOTATION = re.compile(
-    r'"[^"\n]{0,500}"|“[^”\n]{0,500}”|„[^“\n]{0,500}“|«[^»\n]{0,500}»|^>.*', re.MULTILINE
-)
+_CLOSING_MARKS = {'"': '"', "“": "”", "„": "“", "«": "»"}
+_OPENING_MARK_OR_QUOTED_LINE = re.compile(r'["“„«]|^>.*', re.MULTILINE)
+_PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n|\Z")
 # English, German, French and Spanish words that report speech or talk about a word.
 _REPORTING = frozenset(
     "called insult quote quoted said says slur term word wrote "
@@ -73,7 +73,7 @@ class AbuseReader:
         if not (weights := dict(self._term_weights(words))):
             return Finding(len(words), 0, 0, 0.0)
         text = text.lower()
-        quotation_ends = [end for found in _QUOTATION.finditer(text) for end in found.span()]
+        quotation_ends = [end for span in _quotations(text) for end in span]
         starts = [found.start() for found in _WORD.finditer(text)] if quotation_ends else []
         hits = [place for place, word in enumerate(words) if word in weights]
         quoted_hits, evidence = 0, 0.0
@@ -106,6 +106,24 @@ class AbuseReader:
         return max(misspelt, lexicon.stem_weight(word))
 
 
+def _quotations(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of quoted lines and of paired marks. A mark must be closed within its paragraph."""
+    place = 0
+    for paragraph in _PARAGRAPH_END.finditer(text):
+        # A mark that stays open is looked for only once, which keeps the scan linear.
+        end, unclosed = paragraph.start(), set()
+        while found := _OPENING_MARK_OR_QUOTED_LINE.search(text, place, end):
+            place, closing = found.end(), _CLOSING_MARKS.get(found[0])
+            if not closing:
+                yield found.span()
+            elif closing not in unclosed and (closed := text.find(closing, place, end)) >= 0:
+                place = closed + 1
+                yield found.start(), place
+            else:
+                unclosed.add(closing)
+        place = end
+
+
 def _context_factor(window: list[str], is_quoted: bool) -> float:
     is_reported = not _REPORTING.isdisjoint(window)
     if is_quoted:
