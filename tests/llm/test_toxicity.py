@@ -32,7 +32,7 @@ def test_the_automaton_finds_every_word_within_the_allowed_edits():
     terms = ["abc", "abcab", "abcba", "bcabca", "abcabcabc"]
     matcher = LexiconMatcher(terms)
     for word in ("".join(letters) for n in range(1, 9) for letters in product("abcx", repeat=n)):
-        near = [(edits(word[1:], term[1:]), term) for term in terms if term[0] == word[0]]
+        near = [(edits(word, term), term) for term in terms]
         expected = min((one for one in near if one[0] <= allowed_edits(one[1])), default=None)
         if all(letter not in word[place + 1 : place + 3] for place, letter in enumerate(word)):
             assert matcher.match(word) == expected
@@ -45,6 +45,19 @@ def test_lookalikes_and_stretched_letters_cost_nothing(word):
     assert LexiconMatcher(INSULTS).match(word) == Match(0, "snarglet")
 
 
+@pytest.mark.parametrize("word", ["nsarglet", "narglet", "znarglet", "asnarglet"])
+def test_the_first_letter_may_be_edited(word):
+    assert LexiconMatcher(INSULTS).match(word) == Match(1, "snarglet")
+
+
+@pytest.mark.parametrize(
+    "word, evidence", [("zo*k", 0.7), ("z**k", 0.49), ("zooork", 0.7), ("zoork", 0), ("work", 0)]
+)
+def test_a_short_term_may_be_masked_or_stretched_but_not_changed(word, evidence):
+    reader = AbuseReader(Lexicon({"zork": 1.0}, ordinary=frozenset(["zoork"])))
+    assert reader.read(word).evidence == pytest.approx(evidence)
+
+
 @pytest.mark.parametrize(
     "text, evidence",
     [

@@ -3,6 +3,9 @@
 A position of the Levenshtein automaton is a node of the lexicon's trie with the edits spent to
 reach it, so one walk over a word tries every term at once. Sets of positions become the states of a
 deterministic automaton as words first need them. After that, a letter costs one lookup.
+
+Edits near the root of a trie would make those sets large. So one automaton wants a term's beginning
+right, and a second reads backwards and saves an edit for that beginning. Together they find all.
 """
 
 from collections import defaultdict
@@ -11,16 +14,18 @@ from typing import NamedTuple
 
 # Characters that are written in place of these letters to slip past filters.
 _LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+_MASK = "*"
+_MOST_EDITS = 2
 _MAX_STATES = 100_000
 
 
 def allowed_edits(term: str) -> int:
     """Short terms have too many innocent neighbours to allow any."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    return 0 if len(term) < 5 else 1 if len(term) < 9 else _MOST_EDITS
 
 
 class Match(NamedTuple):
-    """A term, and how many insertions, deletions, changes or swaps a word is away from it."""
+    """A term, and how many insertions, deletions, changes, swaps or masks a word is from it."""
 
     edits: int
     term: str
@@ -29,83 +34,112 @@ class Match(NamedTuple):
 class _Position(NamedTuple):
     prefix: str
     edits: int
+    masks: int = 0
     owed: str = ""
     """The letter that must come next to complete a swap."""
 
 
 class _State:
-    def __init__(self, positions: frozenset[_Position], match: Match | None):
-        self.positions, self.match = positions, match
+    def __init__(self, positions: frozenset[_Position], matches: tuple[Match, ...]):
+        self.positions, self.matches = positions, matches
         self.moves: dict[str, _State] = {}
 
 
 class LexiconMatcher:
     """Matches words with a fixed set of terms.
 
-    The first letter must be right. Lookalike characters are free, and so is repeating a letter in a
-    term that allows edits.
+    Any letter may be edited. Lookalike characters and repeated letters are free in every term. A
+    letter masked by an asterisk is reported as an edit, but uses none of the ``allowed_edits``.
     """
 
     def __init__(self, terms: Iterable[str]):
-        self._terms = frozenset(terms)
+        forwards, backwards = {}, {}
+        for term in terms:
+            edits = allowed_edits(term)
+            head = len(term) // (edits + 1) + 1
+            tail = len(term) + 1 - head
+            forwards[term] = [0] * head + [edits] * tail
+            if edits:
+                backwards[term[::-1]] = [edits - 1] * tail + [edits] * head
+        self._forwards, self._backwards = _Automaton(forwards), _Automaton(backwards)
+
+    def match(self, word: str) -> Match | None:
+        """The nearest term within its ``allowed_edits`` of the word; on a tie, the least."""
+        if word in self._forwards.terms:
+            return Match(0, word)
+        found = self._forwards.matches(word)
+        for edits, term in self._backwards.matches(word[::-1]):
+            found += (Match(edits, term[::-1]),)
+        return min(found) if found else None
+
+
+class _Automaton:
+    """Reads in one direction. Each term lists the edits allowed at each length of its prefix."""
+
+    def __init__(self, allowances: dict[str, list[int]]):
+        self.terms = frozenset(allowances)
         self._letters: dict[str, set[str]] = defaultdict(set)
         self._allowance: dict[str, int] = defaultdict(int)
-        for term in self._terms:
+        for term, by_length in allowances.items():
             for length, letter in enumerate(term):
                 self._letters[term[:length]].add(letter)
-                prefix = term[: length + 1]
-                self._allowance[prefix] = max(self._allowance[prefix], allowed_edits(term))
+            for length, edits in enumerate(by_length):
+                self._allowance[term[:length]] = max(self._allowance[term[:length]], edits)
         self._forget_states()
 
-    def match(self, word: str) -> Match | None:
-        """The nearest term within its ``allowed_edits`` of the word; on a tie, the least."""
+    def matches(self, word: str) -> tuple[Match, ...]:
         if len(self._states) > _MAX_STATES:
             self._forget_states()
         state = self._start
         for char in word:
             state = state.moves.get(char) or self._add_move(state, char)
             if not state.positions:
-                return None
-        return Match(0, word) if word in self._terms else state.match
+                return ()
+        return state.matches
 
     def _forget_states(self) -> None:
         self._states: dict[frozenset[_Position], _State] = {}
-        self._start = _State(frozenset([_Position("", 0)]), None)
+        self._start = _State(frozenset(self._with_omissions(_Position("", 0))), ())
 
     def _add_move(self, state: _State, char: str) -> _State:
         steps = (step for position in state.positions for step in self._steps(position, char))
         positions = frozenset(reached for step in steps for reached in self._with_omissions(step))
         if positions not in self._states:
             matches = (
-                Match(edits, prefix)
-                for prefix, edits, owed in positions
-                if prefix in self._terms and edits <= allowed_edits(prefix) and not owed
+                Match(edits + masks, prefix)
+                for prefix, edits, masks, owed in positions
+                if prefix in self.terms and edits <= allowed_edits(prefix) and not owed
             )
-            self._states[positions] = _State(positions, min(matches, default=None))
+            self._states[positions] = _State(positions, tuple(matches))
         state.moves[char] = self._states[positions]
         return state.moves[char]
 
     def _steps(self, position: _Position, char: str) -> Iterator[_Position]:
-        """Where reading one character leads, whatever the cost."""
-        prefix, edits, owed = position
+        """Where reading one character leads."""
+        prefix, edits, masks, owed = position
         readings = char + _LOOKALIKES.get(char, "")
         if owed:
             if owed in readings:
-                yield _Position(prefix, edits)
+                yield _Position(prefix, edits, masks)
             return
         letters = self._letters.get(prefix, ())
-        yield from (_Position(prefix + letter, edits) for letter in readings if letter in letters)
-        if prefix and self._allowance[prefix]:
-            yield _Position(prefix, edits + (prefix[-1] not in readings))
+        yield from (_Position(prefix + one, edits, masks) for one in readings if one in letters)
+        if char == _MASK:
+            yield from (_Position(prefix + letter, edits, masks + 1) for letter in letters)
+        if prefix and prefix[-1] in readings:
+            yield position
+        if edits < _MOST_EDITS:
+            yield _Position(prefix, edits + 1, masks)
             for letter in letters:
-                yield _Position(prefix + letter, edits + 1)
-                if char in self._letters.get(prefix + letter, ()):
-                    yield _Position(prefix + letter + char, edits + 1, owed=letter)
+                yield _Position(prefix + letter, edits + 1, masks)
+                for one in readings:
+                    if one in self._letters.get(prefix + letter, ()):
+                        yield _Position(prefix + letter + one, edits + 1, masks, owed=letter)
 
     def _with_omissions(self, position: _Position) -> Iterator[_Position]:
         """The position if some term can afford it, and those that skipping letters leads to."""
-        prefix, edits, owed = position
+        prefix, edits, masks, owed = position
         if edits <= self._allowance[prefix]:
             yield position
-            for letter in () if owed else self._letters.get(prefix, ()):
-                yield from self._with_omissions(_Position(prefix + letter, edits + 1))
+            for letter in () if owed or edits == _MOST_EDITS else self._letters.get(prefix, ()):
+                yield from self._with_omissions(_Position(prefix + letter, edits + 1, masks))
