@@ -149,6 +149,15 @@ def test_a_fixed_phrase_is_learnt_and_copies_count_once_on_both_sides(spark):
     assert lexicon.weights == pytest.approx({"grumk": 20 / 22})
 
 
+def test_every_everyday_neighbour_is_kept_and_a_given_bound_fails_loudly(spark):
+    letters = [chr(0x4E00 + n) for n in range(317)]
+    words = [f"blorthead{one}{other}" for one, other in product(letters, repeat=2)]
+    clean = [" ".join(words), " ".join(reversed(words))]
+    assert len(trained(spark, [], clean, seed_terms=INSULTS).ordinary) == len(words) > 100_000
+    with pytest.raises(ValueError, match="max_terms"):
+        trained(spark, [], ["grump grumm", "grumm grump"], seed_terms=INSULTS, max_terms=1)
+
+
 def test_odd_rows_are_scored_whole_and_only_toxic_ones_are_dropped(spark):
     abusive = (9, prose(4, 60_000) + " you snarglet" * 5, None)
     given, model = documents(spark, [*odd_rows(), abusive]), ToxicityModel(LEXICON)

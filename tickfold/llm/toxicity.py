@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickfold.llm.abuse import (
@@ -51,15 +51,16 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     seed_terms: Iterable[str] = (),
-    max_terms: int = 100_000,
+    max_terms: int | None = None,
     calibration_rows: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Words are counted over all distinct texts. The model holds the lower-case ``seed_terms``, up to
-    ``max_terms`` learnt ones, and as many stems and everyday neighbours. The curve is fitted on a
-    sample of at most ``calibration_rows``. Null labels and ids teach nothing, and an id with both
-    labels is toxic. Without documents of both kinds, no terms are learnt.
+    Words are counted over all distinct texts. The model holds the lower-case ``seed_terms`` and
+    every term, stem and everyday neighbour that qualifies. If ``max_terms`` is given, more than
+    that of one kind is an error. The curve is fitted on a sample of at most ``calibration_rows``.
+    Null labels and ids teach nothing, and an id with both labels is toxic. Without documents of
+    both kinds, no terms are learnt.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     marks = staged(marks.dropna())
@@ -192,7 +193,7 @@ def _stem_usage(usage: DataFrame, least_support: float) -> DataFrame:
 
 
 def _telling_words(
-    usage: DataFrame, labelled: DataFrame, limit: int
+    usage: DataFrame, labelled: DataFrame, limit: int | None
 ) -> tuple[dict[str, float], dict[str, float]]:
     """Words, and stems, that are mostly toxic by more than chance would make any one word."""
     rate = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
@@ -209,14 +210,13 @@ def _telling_words(
 
     def weights(counts: DataFrame) -> dict[str, float]:
         telling = counts.filter((share >= (1 + rate) / 2) & (surprise >= by_chance))
-        best = telling.orderBy(surprise.desc(), "word").limit(limit)
-        return dict(best.select("word", toxic / (toxic + clean + 1)).collect())
+        return dict(_all_words(telling.select("word", toxic / (toxic + clean + 1)), limit))
 
     # With less support, even a stem that no clean document has would be within chance.
     return weights(repeated), weights(_stem_usage(usage, by_chance / -math.log(rate)))
 
 
-def _ordinary_neighbours(usage: DataFrame, lexicon: Lexicon, limit: int) -> frozenset[str]:
+def _ordinary_neighbours(usage: DataFrame, lexicon: Lexicon, limit: int | None) -> frozenset[str]:
     """The words near a term or a stem that several clean documents use, and fewer toxic ones."""
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,6 +224,14 @@ def _ordinary_neighbours(usage: DataFrame, lexicon: Lexicon, limit: int) -> froz
         for batch in batches:
             yield batch.filter([reader.weigh(word) > 0 for word in batch["word"].to_pylist()])
 
-    common = usage.filter(F.col("clean") > F.greatest("toxic", F.lit(1))).select("word", "clean")
+    common = usage.filter(F.col("clean") > F.greatest("toxic", F.lit(1))).select("word")
     near = common.mapInArrow(near_terms, common.schema)
-    return frozenset(row.word for row in near.orderBy(F.desc("clean"), "word").take(limit))
+    return frozenset(row.word for row in _all_words(near, limit))
+
+
+def _all_words(words: DataFrame, limit: int | None) -> list[Row]:
+    """Every row, in order. Leaving any out would change scores, so too many is an error."""
+    rows = words.collect() if limit is None else words.take(limit + 1)
+    if limit is not None and len(rows) > limit:
+        raise ValueError(f"more than max_terms={limit} terms, stems or neighbours qualify")
+    return sorted(rows)
