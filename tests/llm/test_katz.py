@@ -5,13 +5,15 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tickfold.llm import katz, queries, sharded
-from tickfold.llm.arrays import grouped
+from tickfold.llm.arrays import grouped, spread
 from tickfold.llm.katz import KatzModel, good_turing_discounts, train_and_score
 
 START, END = "<start of text>", "<end of text>"
@@ -62,6 +64,12 @@ def test_hashes_are_grouped_exactly_even_if_only_their_low_bits_differ(size, bit
         assert np.array_equal(found, expected)
 
 
+@pytest.mark.parametrize("size, bits", [(0, 64), (1, 64), (5000, 64), (5000, 30), (5000, 3)])
+def test_values_are_spread_over_equal_hashes(size, bits):
+    hashes = np.tile(np.random.default_rng(0).integers(0, 2**bits, size, np.uint64), 2)
+    assert np.array_equal(spread(np.unique(hashes), hashes), hashes)
+
+
 def test_discounts_follow_good_and_turing():
     discounts = good_turing_discounts([0, 1200, 300, 150, 90, 60, 40])
     assert discounts == pytest.approx([0, 0.625, 0.625, 0.75, 5 / 6, 1.25, 0.01])
@@ -99,6 +107,31 @@ def test_the_report_keeps_trigrams_that_were_seen_once(spark, tmp_path):
     assert {row.doc_id: row.score for row in report} == pytest.approx(expected)
 
 
+def test_training_leaves_each_ngram_on_disk_once(spark, tmp_path):
+    texts = [prose(n, 200) for n in range(40)]
+    train_and_score(documents(spark, list(enumerate(texts))), str(tmp_path), F.col("doc_id") < 30)
+    shards = (keys for file in tmp_path.rglob("*.parquet") for keys in pq.read_table(file)["keys"])
+    distinct = {gram for text in texts[:30] for n in (1, 2, 3) for gram in ngrams(text, n)}
+    starts = {(START,), (START, START)}
+    assert sum(len(sharded.unpacked_keys(keys)) for keys in shards) == len(distinct | starts)
+
+
+@pytest.mark.parametrize("values", [[], [0, 255], [256], [1, 2**16], [2**40], [1 / 3, 1e-300]])
+def test_counts_and_doubles_are_packed_without_loss(values):
+    given = np.array(values, type(sum(values)))
+    assert sharded.unpacked_values(pa.scalar(sharded.packed_values(given))).tolist() == values
+
+
+def test_counts_at_the_limit_of_a_byte_do_not_wrap_around(spark, tmp_path):
+    texts = ["a b"] * 255 + [f"w{n}" for n in range(45)]
+    rows, plain = list(enumerate(texts)), PlainKatz(texts, order=3, singleton_orders=3)
+    scores = train_and_score(documents(spark, rows), str(tmp_path), F.lit(True))
+    assert_rows(scores, [plain.row(doc_id, True, text) for doc_id, text in rows])
+    new = [(1, "a b a w1"), (2, "w2 b"), (3, None)]
+    scores = KatzModel(spark, str(tmp_path)).score(documents(spark, new))
+    assert_rows(scores, [plain.row(doc_id, False, text) for doc_id, text in new])
+
+
 def test_many_shards_reached_through_relays_give_the_same_scores(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(katz, "_TASK_TOKENS", 100)
     monkeypatch.setattr(sharded, "FAN_OUT", 3)

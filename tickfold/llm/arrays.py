@@ -40,10 +40,7 @@ def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Sorting values is several times faster than sorting indices, so each hash carries its index in
     its low bits. The few that only those bits tell apart are put right afterwards.
     """
-    bits = len(hashes).bit_length()
-    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-    tagged.sort()
-    order = (tagged & ((1 << bits) - 1)).view(np.int64)
+    _, order = _sorted_by_high_bits(hashes)
     ordered = hashes[order]
     if (ordered[1:] < ordered[:-1]).any():
         exact = np.argsort(ordered, kind="stable")
@@ -55,6 +52,28 @@ def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_first], places
 
 
+def spread(values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The value of each hash, given one for each distinct hash in ascending order."""
+    high, order = _sorted_by_high_bits(hashes)
+    places = np.zeros(len(hashes), np.intp)
+    np.cumsum(high[1:] != high[:-1], out=places[1:])
+    if not len(hashes) or places[-1] + 1 < len(values):
+        return values[grouped(hashes)[1]]
+    result = np.empty(len(hashes), values.dtype)
+    result[order] = values[places]
+    return result
+
+
+def _sorted_by_high_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged, order = hashes & ~low, np.arange(len(hashes), dtype=np.uint64)
+    tagged |= order
+    tagged.sort()
+    np.bitwise_and(tagged, low, out=order)
+    tagged &= ~low
+    return tagged, order.view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mixing of unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

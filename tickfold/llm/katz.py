@@ -4,13 +4,19 @@ An n-gram that was seen has its Good-Turing discounted count over the count of i
 other has the probability of its shorter ending, times the weight that makes its history's
 probabilities add up to one. What the single words leave over goes to the unknown word.
 
-A model is a folder with the sharded tables ``counts`` and ``backoffs``, each partitioned by order.
-Every token of the corpus is counted and scored; only a few totals are ever collected.
+A model is a folder with the sharded table ``ngrams``, partitioned by order. It has each n-gram
+once, with its count and, below the highest order, its weight as a history. Every token of the
+corpus is counted and scored; only a few totals are ever collected.
+
+Most long n-grams occur once, so the model is larger than the compressed corpus. To leave room for
+it, blocks learn their counts from each other instead of from the table, the table is shuffled a
+part at a time, and its highest order is written only once the intermediate results are gone.
 """
 
 import json
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -21,10 +27,19 @@ from pyspark.sql import functions as F
 
 from tickfold.files import Location
 from tickfold.llm import sharded
-from tickfold.llm.arrays import grouped
+from tickfold.llm.arrays import grouped, offsets_of
 from tickfold.llm.ngrams import BLOCK_BYTES, Block, token_blocks
-from tickfold.llm.sharded import Answers, Columns, Route, cells, packed, packed_keys
-from tickfold.llm.steps import staged, store
+from tickfold.llm.sharded import (
+    Answers,
+    Columns,
+    Route,
+    cells,
+    packed_keys,
+    packed_values,
+    unpacked_keys,
+    unpacked_values,
+)
+from tickfold.llm.steps import staged, staged_within, store
 from tickfold.session import shuffle_partitions
 
 RELIABLE_COUNT = 6
@@ -33,9 +48,11 @@ _TOKEN_DISCOUNT = 0.01
 """What even a trusted count gives up, so that no history rules out an unseen word."""
 _FALLBACK_DISCOUNT = 0.5
 _TASK_TOKENS = 1_500_000
+_PARTS_PER_HOP = 2
 _SUMMARY_FILE = "model.json"
-_BACKOFFS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "values": pa.binary()})
-_COUNTS = pa.schema([*_BACKOFFS, ("distinct", pa.int64()), ("spectrum", pa.list_(pa.int64()))])
+_NGRAMS = pa.schema(
+    {"shard": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "weights": pa.binary()}
+)
 _SCORES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,6 +63,11 @@ _SCORES = pa.schema(
         "score": pa.float64(),
     }
 )
+_DRAFTS = pa.schema(
+    {"block": pa.int64()}
+    | {field.name: pa.list_(field.type) for field in _SCORES}
+    | dict.fromkeys(["histories", "places", "owed"], pa.list_(pa.binary()))
+)
 
 
 @dataclass(frozen=True)
@@ -72,8 +94,10 @@ class KatzModel:
         """Score other documents, with the columns that ``train_and_score`` describes."""
         blocks, summary = token_blocks(documents, F.lit(False)), self.summary
         route = Route.to(summary.shards, _sizes(blocks)["tasks"])
-        counts = _ask_counts(blocks, route, self._path, len(summary.discounts))
-        return _scores(blocks, route, counts, self._path, summary)
+        with ExitStack() as scope:
+            counts = _ask_counts(scope, blocks, route, self._path, len(summary.discounts))
+            drafts = staged_within(scope, _with_estimates(blocks, counts, summary, _draft, _DRAFTS))
+            return _scores(drafts, route, self._path, summary)
 
 
 def train_and_score(
@@ -101,14 +125,17 @@ def train_and_score(
     spark = documents.sparkSession
     blocks = token_blocks(documents, learns, block_bytes)
     least_counts = [1 if n <= singleton_orders else 2 for n in range(1, order + 1)]
-    summary, route = _count(blocks, path, least_counts)
-    counts = _ask_counts(blocks, route, path, order)
-    for n in range(2, order + 1):
-        masses = _with_estimates(blocks, counts[:n], summary, partial(_seen_masses, route, n))
-        weights = sharded.sum_by_key(masses, route, _backoff_row, _BACKOFFS)
-        store(weights, f"{path}/backoffs/order={n}")
+    with ExitStack() as scoring:
+        with ExitStack() as counting:
+            summary, route, counts = _count(counting, blocks, least_counts)
+            for n in range(order - 1, 0, -1):
+                _store_ngrams(blocks, route, counts, path, summary, n)
+            drafts = _with_estimates(blocks, counts, summary, _draft, _DRAFTS)
+            drafts = staged_within(scoring, drafts)
+        scores = _scores(drafts, route, path, summary)
+    _store_ngrams(blocks, route, [], path, summary, order)
     (Location(spark, path) / _SUMMARY_FILE).create(json.dumps(asdict(summary)))
-    return _scores(blocks, route, counts, path, summary)
+    return scores
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:
@@ -138,44 +165,50 @@ def _sizes(blocks: DataFrame) -> Row:
     ).first()
 
 
-def _count(blocks: DataFrame, path: str, least_counts: list[int]) -> tuple[Summary, Route]:
-    """Write the count tables, and estimate the discounts."""
-    spark = blocks.sparkSession
+def _count(
+    scope: ExitStack, blocks: DataFrame, least_counts: list[int]
+) -> tuple[Summary, Route, list[DataFrame]]:
+    """Estimate the discounts, and for each order count every block's distinct n-grams."""
+    partitions = shuffle_partitions(blocks.sparkSession)
     documents, tokens, tasks = _sizes(blocks)
-    shards = max(shuffle_partitions(spark), math.ceil(tokens / _TASK_TOKENS))
-    route, spectra = Route.to(shards, tasks), []
-    for order, least in enumerate(least_counts, 1):
-        sent = sharded.map_blocks(blocks, {}, partial(_occurrences, route, order))
-        table = f"{path}/counts/order={order}"
-        store(sharded.sum_by_key(sent, route, partial(_count_row, least=least), _COUNTS), table)
-        columns = ["distinct", *(F.get("spectrum", n) for n in range(RELIABLE_COUNT + 1))]
-        totals = (F.zeroifnull(F.sum(column)) for column in columns)
-        spectra.append(spark.read.parquet(table).agg(*totals).first())
-
-    discounts = [good_turing_discounts(spectrum) for _, *spectrum in spectra]
-    vocabulary, *rare, _ = spectra[0]
+    route, counts, spectra = Route.to(max(partitions, tasks), tasks), [], []
+    # The largest shuffle comes first, while the least is on disk.
+    for order in range(len(least_counts), 0, -1):
+        sent = sharded.map_blocks(blocks, {}, partial(_training_counts, route, order))
+        answers = staged_within(scope, sharded.sum_and_answer(sent, route, _spectrum))
+        totals = (F.zeroifnull(F.sum(F.get("tally", n))) for n in range(RELIABLE_COUNT + 2))
+        counts.insert(0, answers)
+        spectra.insert(0, list(answers.agg(*totals).first()))
+
+    discounts = list(map(good_turing_discounts, spectra))
+    vocabulary, rare = sum(spectra[0]), spectra[0][:RELIABLE_COUNT]
     left_over = float(np.dot([*rare, vocabulary - sum(rare)], discounts[0]))
     unknown = left_over / tokens if tokens else 1.0
-    return Summary(shards, documents, tokens, vocabulary, unknown, discounts, least_counts), route
+    shards = max(partitions, math.ceil(tokens / _TASK_TOKENS))
+    summary = Summary(shards, documents, tokens, vocabulary, unknown, discounts, least_counts)
+    return summary, Route.to(shards, tasks), [answers.drop("tally") for answers in counts]
 
 
-def _occurrences(route: Route, order: int, row: pa.Table, _: Answers) -> Columns:
+def _training_counts(route: Route, order: int, row: pa.Table, _: Answers) -> Columns:
     block = Block(row)
-    counted = np.unique(block.ngrams(order)[block.is_training], return_counts=True)
-    return cells(block.number, route, *counted)
+    return cells(block.number, route, *block.training_counts(order))
 
 
-def _count_row(keys: np.ndarray, counts: np.ndarray, least: int) -> Columns:
-    kept = counts >= least
-    return {
-        "keys": packed_keys(keys[kept]),
-        "values": packed(counts[kept]),
-        "distinct": len(keys),
-        "spectrum": [np.count_nonzero(counts == count) for count in range(RELIABLE_COUNT + 1)],
-    }
+def _spectrum(counts: np.ndarray) -> np.ndarray:
+    """How many seen n-grams have each count up to ``RELIABLE_COUNT``, and last any higher one."""
+    seen = np.minimum(counts[counts > 0], RELIABLE_COUNT + 1)
+    return np.bincount(seen, minlength=RELIABLE_COUNT + 2)
+
 
+def _stored(spark: SparkSession, path: str, order: int, column: str) -> DataFrame:
+    """The counts or weights of one order, as a table to look up."""
+    table = spark.read.parquet(f"{path}/ngrams/order={order}")
+    return table.select("shard", "keys", F.col(column).alias("values"))
 
-def _ask_counts(blocks: DataFrame, route: Route, path: str, orders: int) -> list[DataFrame]:
+
+def _ask_counts(
+    scope: ExitStack, blocks: DataFrame, route: Route, path: str, orders: int
+) -> list[DataFrame]:
     """For each order, the stored counts of every block's distinct n-grams."""
 
     def ask(row: pa.Table, _: Answers, order: int) -> Columns:
@@ -184,9 +217,9 @@ def _ask_counts(blocks: DataFrame, route: Route, path: str, orders: int) -> list
 
     answers = []
     for order in range(1, orders + 1):
-        table = blocks.sparkSession.read.parquet(f"{path}/counts/order={order}")
+        table = _stored(blocks.sparkSession, path, order, "counts")
         asked = sharded.map_blocks(blocks, {}, partial(ask, order=order))
-        answers.append(staged(sharded.look_up(asked, route, table, default=0.0)))
+        answers.append(staged_within(scope, sharded.look_up(asked, route, table, default=0)))
     return answers
 
 
@@ -198,36 +231,46 @@ class _Estimates:
         self._counts: dict[int, np.ndarray] = {}
 
     def count(self, order: int) -> np.ndarray:
-        """How often the n-gram that each token ends was seen."""
+        """How often the n-gram that each token ends was seen, if the model keeps it."""
         if order not in self._counts:
-            self._counts[order] = self.block.per_token(order, self.answers[f"count {order}"])
+            counts, least = self.answers[f"count {order}"], self.summary.least_counts[order - 1]
+            self._counts[order] = self.block.per_token(order, counts * (counts >= least))
         return self._counts[order]
 
-    def history_count(self, order: int) -> np.ndarray | int:
-        """How often anything followed each token's history."""
+    def history_count(self, order: int, tokens: np.ndarray | slice) -> np.ndarray | int:
+        """How often anything followed the history of each of ``tokens``."""
         if order == 1:
             return self.summary.tokens
-        return self.block.previous(self.count(order - 1), self.summary.documents)
+        return self.block.previous(self.count(order - 1), self.summary.documents)[tokens]
+
+    def discount(self, order: int, count: np.ndarray) -> np.ndarray:
+        """What n-grams with these counts give up."""
+        return np.take(self.summary.discounts[order - 1], count.astype(np.intp), mode="clip")
+
+    def discounted(self, order: int, tokens: np.ndarray | slice) -> np.ndarray:
+        """The probability of each of ``tokens`` whose n-gram was seen, and zero for the others."""
+        count = self.count(order)[tokens]
+        kept = count - self.discount(order, count)
+        return kept / np.maximum(self.history_count(order, tokens), 1)
 
-    def discounted(self, order: int) -> np.ndarray:
-        """The probability of each token whose n-gram was seen, and zero for the others."""
-        count, discounts = self.count(order), np.array(self.summary.discounts[order - 1])
-        kept = count - discounts[np.minimum(count, RELIABLE_COUNT).astype(np.int8)]
-        return kept / np.maximum(self.history_count(order), 1)
+    def unseen(self, order: int) -> np.ndarray:
+        """The tokens whose n-gram the model lacks. It then lacks their longer ones too."""
+        return np.flatnonzero(self.count(order) == 0)
 
     def backs_off(self, order: int) -> np.ndarray:
-        """Which tokens are unseen after a history that may have a weight other than 1."""
-        least = self.summary.least_counts[order - 1]
-        return (self.count(order) == 0) & (self.history_count(order) >= least)
+        """The tokens that are unseen after a history that may have a weight other than 1."""
+        tokens, least = self.unseen(order), self.summary.least_counts[order - 1]
+        return tokens[self.history_count(order, tokens) >= least]
 
-    def probability(self, order: int) -> np.ndarray:
-        """Katz's recursion, for all tokens at once."""
-        if order == 1:
-            return np.where(self.count(1) > 0, self.discounted(1), self.summary.unknown)
-        shorter, weighted = self.probability(order - 1), self.backs_off(order)
-        _, places = grouped(self.block.histories(order)[weighted])
-        shorter[weighted] *= self.answers[f"backoff {order}"][places]
-        return np.where(self.count(order) > 0, self.discounted(order), shorter)
+    def unweighted(self) -> np.ndarray:
+        """The probability of each token by its longest seen n-gram, before any backoff weight."""
+        highest = len(self.summary.discounts)
+        chances = self.discounted(highest, slice(None))
+        for order in range(highest - 1, 0, -1):
+            tokens = self.unseen(order + 1)
+            chances[tokens] = self.discounted(order, tokens)
+        chances[self.unseen(1)] = self.summary.unknown
+        return chances
 
 
 def _with_estimates(
@@ -235,60 +278,132 @@ def _with_estimates(
     counts: list[DataFrame],
     summary: Summary,
     function: Callable[[_Estimates], Columns],
-    backoffs: tuple[DataFrame, ...] = (),
     schema: pa.Schema = sharded.CELLS,
 ) -> DataFrame:
     answers = {f"count {order}": rows for order, rows in enumerate(counts, 1)}
-    answers |= {f"backoff {order}": rows for order, rows in enumerate(backoffs, 2)}
     return sharded.map_blocks(
         blocks, answers, lambda row, got: function(_Estimates(row, got, summary)), schema
     )
 
 
-def _seen_masses(route: Route, order: int, estimates: _Estimates) -> Columns:
-    """Per history, the probability of the words seen after it, at this order and the one below.
-
-    Each occurrence of an n-gram adds an equal part, so that all blocks together add it once.
-    """
-    block, count = estimates.block, estimates.count(order)
-    seen = block.is_training & (count > 0)
-    histories, places = grouped(block.histories(order)[seen])
-    parts = (estimates.discounted(n)[seen] / count[seen] for n in (order, order - 1))
-    sums = (np.bincount(places, part) for part in parts)
-    return cells(block.number, route, histories, *sums)
+def _store_ngrams(
+    blocks: DataFrame,
+    route: Route,
+    counts: list[DataFrame],
+    path: str,
+    summary: Summary,
+    order: int,
+) -> None:
+    """Write the table of one order. Each part's shuffle files go before the next part's come."""
+    parts = 1 if order == 1 else _PARTS_PER_HOP * len(route.ranges)
+    finish = partial(_ngram_row, summary.least_counts[order - 1])
+    for part in range(parts):
+        chosen = partial(_in_part, summary.shards, part, parts)
+        if order == len(summary.discounts):
+            sent = sharded.map_blocks(blocks, {}, partial(_occurrences, route, order, chosen))
+        else:
+            send = partial(_continuations, route, order, chosen)
+            sent = _with_estimates(blocks, counts[: order + 1], summary, send)
+        table = sharded.sum_by_key(sent, route, finish, _NGRAMS)
+        store(table, f"{path}/ngrams/order={order}/part={part}")
+
+
+def _in_part(shards: int, part: int, parts: int, keys: np.ndarray) -> np.ndarray:
+    """The places of the keys whose shard belongs to one part of a table."""
+    belongs = np.arange(shards) % parts == part
+    return np.flatnonzero(belongs[sharded.shard_of(keys, shards)])
+
+
+def _occurrences(route: Route, order: int, chosen: Callable, row: pa.Table, _: Answers) -> Columns:
+    block = Block(row)
+    ngrams = block.ngrams(order)[block.is_training]
+    return cells(block.number, route, *np.unique(ngrams[chosen(ngrams)], return_counts=True))
 
 
-def _backoff_row(histories: np.ndarray, seen: np.ndarray, seen_below: np.ndarray) -> Columns:
-    left, left_below = (np.maximum(1 - mass, np.finfo(float).eps) for mass in (seen, seen_below))
-    return {"keys": packed_keys(histories), "values": packed(left / left_below)}
+def _continuations(route: Route, order: int, chosen: Callable, estimates: _Estimates) -> Columns:
+    """Per n-gram: its count, what the words after it give up, and their probability at ``order``.
 
+    Each occurrence of a longer n-gram adds an equal part, so that all blocks together add it once.
+    An occurrence that the model has no word after gives up all of itself.
+    """
+    block = estimates.block
+    histories, ends = block.histories(order + 1), block.training_ends(order)
+    tokens = chosen(histories)
+    tokens = tokens[block.is_training[tokens]]
+    ngrams, places = grouped(np.concatenate([histories[tokens], ends[chosen(ends)]]))
+
+    seen = np.flatnonzero(estimates.count(order + 1)[tokens])
+    tokens = tokens[seen]
+    count = estimates.count(order + 1)[tokens]
+    given_up, below = np.ones(len(places)), np.zeros(len(places))
+    given_up[seen] = estimates.discount(order + 1, count) / count
+    below[seen] = estimates.discounted(order, tokens) / count
+    sums = (np.bincount(places, shares) for shares in (None, given_up, below))
+    return cells(block.number, route, ngrams, *sums)
+
+
+def _ngram_row(least: int, keys: np.ndarray, counts: np.ndarray, *masses: np.ndarray) -> Columns:
+    kept = counts >= least
+    row = {"keys": packed_keys(keys[kept]), "counts": packed_values(counts[kept])}
+    if masses:
+        given_up, seen_below = masses
+        weights = given_up / counts / np.maximum(1 - seen_below, np.finfo(float).eps)
+        row["weights"] = packed_values(weights[kept])
+    return row
 
-def _scores(
-    blocks: DataFrame, route: Route, counts: list[DataFrame], path: str, summary: Summary
-) -> DataFrame:
-    def ask(estimates: _Estimates, order: int) -> Columns:
-        histories = estimates.block.histories(order)[estimates.backs_off(order)]
-        distinct, _ = np.unique(histories, return_counts=True)
-        return cells(estimates.block.number, route, distinct)
-
-    def weights(order: int) -> DataFrame:
-        table = blocks.sparkSession.read.parquet(f"{path}/backoffs/order={order}")
-        asked = _with_estimates(blocks, counts[:order], summary, partial(ask, order=order))
-        return staged(sharded.look_up(asked, route, table, default=1.0))
-
-    backoffs = tuple(map(weights, range(2, len(counts) + 1)))
-    scores = _with_estimates(blocks, counts, summary, _document_scores, backoffs, _SCORES)
-    return scores.withColumn("train_tokens", F.lit(summary.tokens).cast("long"))
 
+def _draft(estimates: _Estimates) -> Columns:
+    """One row with a block's scores before any backoff weight, and the weights that they lack.
 
-def _document_scores(estimates: _Estimates) -> Columns:
+    For each order it has the distinct ``histories`` that tokens back off from, the ``places`` of
+    those tokens' histories among them, and how many of these weights each document is ``owed``.
+    """
     block, summary, count = estimates.block, estimates.summary, estimates.count(1)
-    add_one = (count + 1) / (summary.tokens + summary.vocabulary + 1)
-    return {
-        "doc_id": block.doc_ids,
-        "learnt": block.learns,
-        "n_tokens": block.sizes,
+    add_one = (count + 1.0) / (summary.tokens + summary.vocabulary + 1)
+    row = {
+        "block": block.number,
+        "doc_id": block.doc_ids.to_pylist(),
+        "learnt": block.learns.to_pylist(),
+        "n_tokens": block.sizes.astype(np.int64),
         "n_known": block.per_document((count > 0).astype(np.int64)),
         "base_score": block.per_document(np.log10(add_one)),
-        "score": block.per_document(np.log10(estimates.probability(len(summary.discounts)))),
+        "score": block.per_document(np.log10(estimates.unweighted())),
+        "histories": [],
+        "places": [],
+        "owed": [],
     }
+    for order in range(2, len(summary.discounts) + 1):
+        tokens = estimates.backs_off(order)
+        histories, places = grouped(block.histories(order)[tokens])
+        row["histories"].append(packed_keys(histories))
+        row["places"].append(packed_values(places))
+        row["owed"].append(packed_values(np.diff(tokens.searchsorted(offsets_of(block.sizes)))))
+    return {name: [value] for name, value in row.items()}
+
+
+def _scores(drafts: DataFrame, route: Route, path: str, summary: Summary) -> DataFrame:
+    """Look up the weights that the drafts lack, and apply them."""
+
+    def ask(draft: pa.Table, _: Answers, order: int) -> Columns:
+        histories = unpacked_keys(draft["histories"][0][order - 1])
+        return cells(draft["block"][0].as_py(), route, histories)
+
+    with ExitStack() as scope:
+        weights = {}
+        for order in range(len(summary.discounts) - 1, 0, -1):
+            table = _stored(drafts.sparkSession, path, order, "weights")
+            asked = sharded.map_blocks(drafts, {}, partial(ask, order=order))
+            found = sharded.look_up(asked, route, table, default=1.0)
+            weights[f"weight {order}"] = staged_within(scope, found)
+        scores = staged(sharded.map_blocks(drafts, weights, _weighted, _SCORES))
+    return scores.withColumn("train_tokens", F.lit(summary.tokens).cast("long"))
+
+
+def _weighted(draft: pa.Table, answers: Answers) -> Columns:
+    columns = {name: draft[name][0].values for name in _SCORES.names}
+    score = columns["score"].to_numpy()
+    for order, (places, owed) in enumerate(zip(draft["places"][0], draft["owed"][0]), 1):
+        weights = answers[f"weight {order}"][unpacked_values(places)]
+        documents = np.arange(len(score)).repeat(unpacked_values(owed))
+        score = score + np.bincount(documents, np.log10(weights), len(score))
+    return columns | {"score": score}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tickfold.llm.arrays import chunks, grouped, offsets_of, scramble
+from tickfold.llm.arrays import chunks, grouped, offsets_of, scramble, spread
 from tickfold.llm.sharded import packed, unpacked
 from tickfold.llm.steps import partitioned
 from tickfold.llm.text import whole_text
@@ -71,7 +71,7 @@ class Block:
         self.is_training = self.learns.to_numpy(zero_copy_only=False).repeat(self.sizes)
         self._starts = offsets_of(self.sizes)[:-1]
         self._words = unpacked(row["words"][0], np.uint64)
-        self._ranks = unpacked(row["ranks"][0], np.uint32)
+        self._ranks = unpacked(row["ranks"][0], np.uint32).astype(np.intp)
         self._ngrams = {1: self._words[self._ranks]}
 
     def ngrams(self, order: int) -> np.ndarray:
@@ -88,15 +88,33 @@ class Block:
         """The block's n-grams in ascending order, each once."""
         return np.unique(self._words if order == 1 else self.ngrams(order), return_counts=True)[0]
 
+    def training_counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``distinct_ngrams``, and how often the block's training documents have each."""
+        if order == 1:
+            counts = np.bincount(self._ranks[self.is_training], minlength=len(self._words))
+            distinct, places = grouped(self._words)
+            return distinct, np.bincount(places, counts).astype(int)
+        ngrams = self.ngrams(order)
+        distinct, counts = np.unique(ngrams, return_counts=True)
+        others, other_counts = np.unique(ngrams[~self.is_training], return_counts=True)
+        counts[np.searchsorted(distinct, others)] -= other_counts
+        return distinct, counts
+
+    def training_ends(self, order: int) -> np.ndarray:
+        """The last n-gram of each training document."""
+        ends = self._starts + self.sizes - 1
+        return self.ngrams(order)[ends[self.is_training[ends]]]
+
     def per_token(self, order: int, values: np.ndarray) -> np.ndarray:
         """Spread one value for each of the ``distinct_ngrams`` over the tokens that end them."""
         if order == 1:
-            return values[grouped(self._words)[1]][self._ranks]
-        return values[grouped(self.ngrams(order))[1]]
+            return spread(values, self._words)[self._ranks]
+        return spread(values, self.ngrams(order))
 
     def previous(self, values: np.ndarray, at_start: float) -> np.ndarray:
         """The value at the token before, or ``at_start`` for the first token of a document."""
-        shifted = np.roll(values, 1)
+        shifted = np.empty(len(values), np.result_type(values, np.min_scalar_type(at_start)))
+        shifted[1:] = values[:-1]
         shifted[self._starts] = at_start
         return shifted
 

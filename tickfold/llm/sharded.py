@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickfold.llm.arrays import grouped
+from tickfold.llm.arrays import grouped, offsets_of
 
-CELLS = pa.schema(
-    {"block": pa.int64(), "shard": pa.int32(), "keys": pa.binary(), "values": pa.binary()}
-)
-_ANSWERS = CELLS.remove(CELLS.get_field_index("keys"))
+_ADDRESS = {"block": pa.int64(), "shard": pa.int32()}
+CELLS = pa.schema(_ADDRESS | {"keys": pa.binary(), "values": pa.list_(pa.binary())})
+_ANSWERS = pa.schema(_ADDRESS | {"values": pa.binary()})
+_TALLIED = pa.schema([*_ANSWERS, ("tally", pa.list_(pa.int64()))])
 
 Columns = dict[str, object]
 Answers = Mapping[str, np.ndarray]
@@ -68,10 +68,29 @@ def packed(values: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(planes), level=1)
 
 
-def unpacked(data: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
+def unpacked(data: pa.Scalar, dtype: type) -> np.ndarray:
     """The numbers that ``packed`` was given, flattened."""
-    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8)
-    return np.column_stack(planes.reshape(np.dtype(dtype).itemsize, -1)).ravel().view(dtype)
+    return _from_planes(zstandard.decompress(data.as_buffer()), np.dtype(dtype))
+
+
+def _from_planes(data: bytes, dtype: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1)
+    return np.column_stack(planes).ravel().view(dtype)
+
+
+def packed_values(values: np.ndarray) -> bytes:
+    """Compress counts in as few bytes as hold them, and doubles whole, since many are repeats."""
+    if values.dtype == np.float64:
+        return b"d" + zstandard.compress(np.ascontiguousarray(values), level=1)
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    return narrow.dtype.char.encode() + packed(narrow)
+
+
+def unpacked_values(data: pa.Scalar) -> np.ndarray:
+    """The counts or doubles that ``packed_values`` was given."""
+    content = data.as_buffer()
+    dtype, plain = np.dtype(chr(content[0])), zstandard.decompress(content[1:])
+    return np.frombuffer(plain, dtype) if dtype == np.float64 else _from_planes(plain, dtype)
 
 
 def packed_keys(keys: np.ndarray) -> bytes:
@@ -84,27 +103,48 @@ def unpacked_keys(data: pa.Scalar) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64))
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """In which of so many equal ranges each key lies."""
+    return ((keys >> 32) * shards >> 32).view(np.int64)
+
+
 def cells(block: int, route: Route, keys: np.ndarray, *values: np.ndarray) -> Columns:
     """A block's sorted, distinct keys and any numbers that go with them, as rows of ``CELLS``."""
-    shards = ((keys >> 32) * route.ranges[0] >> 32).view(np.int64)
+    shards = shard_of(keys, route.ranges[0])
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-    stacked = np.array(values, np.float64).reshape(len(values), len(keys))
     return {
         "block": [block] * len(parts),
         "shard": shards[starts],
         "keys": [packed_keys(keys[part]) for part in parts],
-        "values": [packed(stacked[:, part]) for part in parts],
+        "values": [[packed_values(column[part]) for column in values] for part in parts],
     }
 
 
+def _distinct(received: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some cells, and for each cell the places of its keys among them."""
+    parts = [unpacked_keys(cell) for cell in received["keys"]]
+    keys, places = grouped(np.concatenate(parts))
+    return keys, np.split(places, offsets_of(list(map(len, parts)))[1:-1])
+
+
+def _sums(received: pa.Table, places: list[np.ndarray]) -> list[np.ndarray]:
+    all_places = np.concatenate(places, dtype=np.intp)
+    parts = zip(*(map(unpacked_values, cell.values) for cell in received["values"]))
+    return [
+        np.bincount(all_places, column).astype(int if column.dtype.kind == "u" else float)
+        for column in map(np.concatenate, parts)
+    ]
+
+
 def _merged(received: pa.Table) -> list[np.ndarray]:
     """The distinct keys of some cells, followed by the sums of each of their numbers."""
-    key_parts = [unpacked_keys(cell) for cell in received["keys"]]
-    keys, places = grouped(np.concatenate(key_parts))
-    parts = zip(received["values"], key_parts)
-    values = np.hstack([unpacked(cell).reshape(-1, len(some)) for cell, some in parts])
-    return [keys, *(np.bincount(places, column) for column in values)]
+    keys, places = _distinct(received)
+    return [keys, *_sums(received, places)]
+
+
+def _in_key_order(replies: pa.Table) -> np.ndarray:
+    return np.concatenate([unpacked_values(cell) for cell in replies.sort_by("shard")["values"]])
 
 
 def _relayed(sent: DataFrame, route: Route) -> DataFrame:
@@ -130,6 +170,39 @@ def sum_by_key(
     return sent.groupBy("shard").applyInArrow(merge, from_arrow_schema(schema))
 
 
+def sum_and_answer(
+    sent: DataFrame, route: Route, tally: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Answer each cell with what all cells add up to for each of its keys, without a table.
+
+    ``tally`` makes a few integers of a shard's sums. Over all the answers, the column of that name
+    adds up to their totals.
+    """
+
+    def answer(
+        asked: pa.Table, places: list[np.ndarray], sums: np.ndarray, totals: np.ndarray
+    ) -> pa.Table:
+        answers = [packed_values(sums[some]) for some in places]
+        tallies = [totals, *[np.zeros_like(totals)] * (len(answers) - 1)]
+        return pa.table([asked["block"], asked["shard"], answers, tallies], schema=_TALLIED)
+
+    def from_shard(asked: pa.Table) -> pa.Table:
+        _, places = _distinct(asked)
+        (sums,) = _sums(asked, places)
+        return answer(asked, places, sums, tally(sums))
+
+    def from_replies(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        totals = np.sum(replies["tally"].to_pylist(), axis=0)
+        return answer(asked, _distinct(asked)[1], _in_key_order(replies), totals)
+
+    if len(route.ranges) == 1:
+        return sent.groupBy("shard").applyInArrow(from_shard, from_arrow_schema(_TALLIED))
+    replies = sum_and_answer(_relayed(sent, route), route.onward(), tally)
+    sources = replies.withColumnRenamed("block", "receiver")
+    together = route.with_receiver(sent).groupBy("receiver").cogroup(sources.groupBy("receiver"))
+    return together.applyInArrow(from_replies, from_arrow_schema(_TALLIED))
+
+
 def look_up(sent: DataFrame, route: Route, table: DataFrame, default: float) -> DataFrame:
     """Answer each cell with the table's value for each of its keys."""
 
@@ -138,17 +211,17 @@ def look_up(sent: DataFrame, route: Route, table: DataFrame, default: float) ->
         answers = []
         for wanted in map(unpacked_keys, asked["keys"]):
             places = np.searchsorted(keys, wanted)
-            answers.append(packed(np.where(keys[places] == wanted, values[places], default)))
+            found = np.where(keys[places] == wanted, values[places], default)
+            answers.append(packed_values(found))
         return pa.table([asked["block"], asked["shard"], answers], schema=_ANSWERS)
 
     def from_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
         if not (asked.num_rows and shard.num_rows):
             return answer(asked, np.empty(0, np.uint64), np.empty(0))
-        return answer(asked, unpacked_keys(shard["keys"][0]), unpacked(shard["values"][0]))
+        return answer(asked, unpacked_keys(shard["keys"][0]), unpacked_values(shard["values"][0]))
 
     def from_replies(asked: pa.Table, replies: pa.Table) -> pa.Table:
-        values = [unpacked(cell) for cell in replies.sort_by("shard")["values"]]
-        return answer(asked, _merged(asked)[0], np.concatenate(values))
+        return answer(asked, _distinct(asked)[0], _in_key_order(replies))
 
     if len(route.ranges) > 1:
         replies = look_up(_relayed(sent, route), route.onward(), table, default)
@@ -175,9 +248,9 @@ def map_blocks(
                 yield pa.record_batch(function(pa.table(batch.slice(row, 1)), {}), schema=schema)
 
     def answered(block: pa.Table, replies: pa.Table) -> pa.Table:
-        replies, parts = replies.sort_by("shard"), defaultdict(lambda: [np.empty(0)])
+        replies, parts = replies.sort_by("shard"), defaultdict(lambda: [np.empty(0, np.uint8)])
         for name, cell in zip(replies["name"].to_pylist(), replies["values"]):
-            parts[name].append(unpacked(cell))
+            parts[name].append(unpacked_values(cell))
         arrays = {name: np.concatenate(parts[name]) for name in names}
         parts.clear()
         return pa.table(function(block, arrays), schema=schema)

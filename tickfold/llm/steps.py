@@ -1,5 +1,7 @@
 """Running a long job as a series of written tables, with little left on disk in between."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged_within(scope: ExitStack, rows: DataFrame) -> DataFrame:
+    """``staged``, with the space given back as soon as ``scope`` ends."""
+    with overridden(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return scope.enter_context(materialized(rows))
+
+
 def partitioned(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint ``rows`` by the hash of ``key``, so that no later grouping by it shuffles them."""
     spark = rows.sparkSession
