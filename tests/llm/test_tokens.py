@@ -48,6 +48,31 @@ def test_batches_are_encoded_as_the_library_encodes_each_text(file):
     assert encoder.encode(pa.array(["", ""])).to_pylist() == [[END], [END]]
 
 
+def test_any_character_in_or_after_a_word_is_encoded_as_the_library_does(vocabulary, encode):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10100)])
+    texts = [f"{one}. a{one}s {one}'s {one}{one})," for one in characters]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
+
+
+@pytest.mark.parametrize("text", ["a", ".", "é.", "only words", "1 2 ?!", "word\n"])
+def test_a_batch_may_hold_only_words_or_none(vocabulary, encode, text):
+    assert Encoder(vocabulary).encode(pa.array([text])).to_pylist() == [encode(text)]
+
+
+def test_words_are_not_split_a_second_time(vocabulary, encode, monkeypatch):
+    encoder, split = Encoder(vocabulary), []
+    whole = encoder._whole
+
+    def recorded(texts):
+        split.extend(texts.to_pylist())
+        return whole(texts)
+
+    monkeypatch.setattr(encoder, "_whole", recorded)
+    text = "Plain words) café, café. größer, слово. words) 中文"
+    assert encoder.encode(pa.array([text])).to_pylist() == [encode(text)]
+    assert sorted(split) == [")", ",", "."]
+
+
 @pytest.mark.parametrize(
     "encoding, stored_as", [("dictionary", "DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
