@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 from functools import cache
 
 import numpy as np
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tickfold.files import Location
 from tickfold.llm import katz, queries, sharded
 from tickfold.llm.arrays import grouped, spread
 from tickfold.llm.katz import KatzModel, good_turing_discounts, train_and_score
+from tickfold.llm.steps import partitioned
 
 START, END = "<start of text>", "<end of text>"
 
@@ -141,6 +144,44 @@ def test_many_shards_reached_through_relays_give_the_same_scores(spark, tmp_path
     assert_rows(scores, [plain.row(doc_id, doc_id < 20, text) for doc_id, text in rows])
 
 
+def test_no_block_table_or_count_is_shuffled_again(spark, tmp_path):
+    given = documents(spark, [(n, prose(n, 40)) for n in range(30)])
+    next_shuffle = spark.sparkContext._jsc.sc().newShuffleId
+    given.write.parquet(f"{tmp_path}/documents")
+    first = next_shuffle()
+    learns = F.col("doc_id") < 20
+    train_and_score(spark.read.parquet(f"{tmp_path}/documents"), f"{tmp_path}/model", learns)
+    # The corpus is sized. Per order, the counts go out, come back and are tallied. The weights are
+    # summed in three parts, asked for in two orders, and come back together.
+    assert next_shuffle() - first - 1 <= 1 + 3 * 3 + 3 + 2 + 1
+
+
+def test_rows_in_buckets_meet_without_a_shuffle_and_leave_nothing_behind(spark, capsys):
+    names = spark.catalog.listTables()
+    with ExitStack() as scope:
+        one, other = (partitioned(spark.range(n), "id", scope) for n in (2, 3))
+        counts = one.union(other).groupBy("id").count()
+        assert_rows(counts, [(0, 2), (1, 2), (2, 1)])
+        counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert spark.catalog.listTables() == names
+    assert not any(Location(spark, file).exists() for file in counts.inputFiles())
+
+
+@pytest.mark.parametrize("fan_out", [3, sharded.FAN_OUT])
+def test_a_model_of_odd_rows_scores_a_larger_corpus(spark, tmp_path, monkeypatch, fan_out):
+    monkeypatch.setattr(sharded, "FAN_OUT", fan_out)
+    learnt = [(1, None), (2, ""), (None, "a b"), (3, prose(3, 50)), (3, prose(3, 50))]
+    plain = PlainKatz([text for _, text in learnt], order=2)
+    given, path = documents(spark, [*learnt, (4, prose(4, 50))]), f"{tmp_path}/a model"
+    train_and_score(given, path, ~F.col("doc_id").eqNullSafe(4), order=2)
+
+    monkeypatch.setattr(katz, "_TASK_TOKENS", 50)
+    new = learnt + [(n, prose(n, 50)) for n in range(20)]
+    scores = KatzModel(spark, path).score(documents(spark, new))
+    assert_rows(scores, [plain.row(doc_id, False, text) for doc_id, text in new])
+
+
 def test_a_stored_model_scores_new_documents_and_prefers_familiar_order(spark, tmp_path):
     texts = [f"the cat sat on the mat {prose(n, 5)}" for n in range(40)]
     train_and_score(documents(spark, list(enumerate(texts))), str(tmp_path), F.lit(True), order=2)

@@ -8,22 +8,23 @@ A model is a folder with the sharded table ``ngrams``, partitioned by order. It
 once, with its count and, below the highest order, its weight as a history. Every token of the
 corpus is counted and scored; only a few totals are ever collected.
 
-Most long n-grams occur once, so the model is larger than the compressed corpus. To leave room for
-it, blocks learn their counts from each other instead of from the table, the table is shuffled a
-part at a time, and its highest order is written only once the intermediate results are gone.
+Most long n-grams occur once, so the model is larger than the compressed corpus. Blocks therefore
+learn their counts from each other instead of from the table. The highest order is stored from the
+shuffle that counts it, and the others are shuffled a part at a time. Blocks, their counts and the
+weights are written in buckets, so that only questions and answers travel between them.
 """
 
 import json
-import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickfold.files import Location
 from tickfold.llm import sharded
@@ -39,7 +40,7 @@ from tickfold.llm.sharded import (
     unpacked_keys,
     unpacked_values,
 )
-from tickfold.llm.steps import staged, staged_within, store
+from tickfold.llm.steps import partitioned, staged, staged_within, store_in_buckets
 from tickfold.session import shuffle_partitions
 
 RELIABLE_COUNT = 6
@@ -92,12 +93,18 @@ class KatzModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score other documents, with the columns that ``train_and_score`` describes."""
-        blocks, summary = token_blocks(documents, F.lit(False)), self.summary
-        route = Route.to(summary.shards, _sizes(blocks)["tasks"])
+        summary = self.summary
+        tables = {order: self._table(order) for order in range(1, len(summary.discounts) + 1)}
         with ExitStack() as scope:
-            counts = _ask_counts(scope, blocks, route, self._path, len(summary.discounts))
-            drafts = staged_within(scope, _with_estimates(blocks, counts, summary, _draft, _DRAFTS))
-            return _scores(drafts, route, self._path, summary)
+            blocks = token_blocks(documents, F.lit(False), scope=scope)
+            route = Route.to(summary.shards, _sizes(blocks)["tasks"])
+            counts = _ask_counts(scope, blocks, route, tables)
+            drafts = _with_estimates(blocks, counts, summary, _draft, _DRAFTS)
+            return _scores(partitioned(drafts, "block", scope), route, tables, summary)
+
+    def _table(self, order: int) -> DataFrame:
+        reader = self._spark.read.schema(from_arrow_schema(_NGRAMS))
+        return reader.parquet(_folder(self._path, order))
 
 
 def train_and_score(
@@ -123,17 +130,18 @@ def train_and_score(
     if order < 1 or singleton_orders < 1:
         raise ValueError("order and singleton_orders must be at least 1")
     spark = documents.sparkSession
-    blocks = token_blocks(documents, learns, block_bytes)
     least_counts = [1 if n <= singleton_orders else 2 for n in range(1, order + 1)]
     with ExitStack() as scoring:
         with ExitStack() as counting:
-            summary, route, counts = _count(counting, blocks, least_counts)
-            for n in range(order - 1, 0, -1):
-                _store_ngrams(blocks, route, counts, path, summary, n)
+            blocks = token_blocks(documents, learns, block_bytes, counting)
+            summary, route, counts = _count(counting, blocks, path, least_counts)
+            tables = {
+                n: _store_ngrams(blocks, route, counts, path, summary, n)
+                for n in range(order - 1, 0, -1)
+            }
             drafts = _with_estimates(blocks, counts, summary, _draft, _DRAFTS)
-            drafts = staged_within(scoring, drafts)
-        scores = _scores(drafts, route, path, summary)
-    _store_ngrams(blocks, route, [], path, summary, order)
+            drafts = partitioned(drafts, "block", scoring)
+        scores = _scores(drafts, route, tables, summary)
     (Location(spark, path) / _SUMMARY_FILE).create(json.dumps(asdict(summary)))
     return scores
 
@@ -166,16 +174,25 @@ def _sizes(blocks: DataFrame) -> Row:
 
 
 def _count(
-    scope: ExitStack, blocks: DataFrame, least_counts: list[int]
+    scope: ExitStack, blocks: DataFrame, path: str, least_counts: list[int]
 ) -> tuple[Summary, Route, list[DataFrame]]:
-    """Estimate the discounts, and for each order count every block's distinct n-grams."""
-    partitions = shuffle_partitions(blocks.sparkSession)
+    """Estimate the discounts, and for each order count every block's distinct n-grams.
+
+    The highest order has no weights, so its table is stored as soon as it is counted.
+    """
+    partitions, highest = shuffle_partitions(blocks.sparkSession), len(least_counts)
     documents, tokens, tasks = _sizes(blocks)
-    route, counts, spectra = Route.to(max(partitions, tasks), tasks), [], []
+    shards = max(partitions, tasks)
+    route, counts, spectra = Route.to(shards, tasks), [], []
+    finish = partial(_ngram_row, least_counts[-1])
+    longest = sharded.SumTable(f"{_folder(path, highest)}/part=0", finish, _NGRAMS)
     # The largest shuffle comes first, while the least is on disk.
-    for order in range(len(least_counts), 0, -1):
+    for order in range(highest, 0, -1):
         sent = sharded.map_blocks(blocks, {}, partial(_training_counts, route, order))
-        answers = staged_within(scope, sharded.sum_and_answer(sent, route, _spectrum))
+        with ExitStack() as summing:
+            table = longest if order == highest else None
+            answers = sharded.sum_and_answer(summing, sent, route, _spectrum, table)
+            answers = partitioned(answers.repartition(partitions, "block"), "block", scope)
         totals = (F.zeroifnull(F.sum(F.get("tally", n))) for n in range(RELIABLE_COUNT + 2))
         counts.insert(0, answers)
         spectra.insert(0, list(answers.agg(*totals).first()))
@@ -184,9 +201,8 @@ def _count(
     vocabulary, rare = sum(spectra[0]), spectra[0][:RELIABLE_COUNT]
     left_over = float(np.dot([*rare, vocabulary - sum(rare)], discounts[0]))
     unknown = left_over / tokens if tokens else 1.0
-    shards = max(partitions, math.ceil(tokens / _TASK_TOKENS))
     summary = Summary(shards, documents, tokens, vocabulary, unknown, discounts, least_counts)
-    return summary, Route.to(shards, tasks), [answers.drop("tally") for answers in counts]
+    return summary, route, [answers.drop("tally") for answers in counts]
 
 
 def _training_counts(route: Route, order: int, row: pa.Table, _: Answers) -> Columns:
@@ -200,14 +216,17 @@ def _spectrum(counts: np.ndarray) -> np.ndarray:
     return np.bincount(seen, minlength=RELIABLE_COUNT + 2)
 
 
-def _stored(spark: SparkSession, path: str, order: int, column: str) -> DataFrame:
+def _folder(path: str, order: int) -> str:
+    return f"{path}/ngrams/order={order}"
+
+
+def _stored(table: DataFrame, column: str) -> DataFrame:
     """The counts or weights of one order, as a table to look up."""
-    table = spark.read.parquet(f"{path}/ngrams/order={order}")
     return table.select("shard", "keys", F.col(column).alias("values"))
 
 
 def _ask_counts(
-    scope: ExitStack, blocks: DataFrame, route: Route, path: str, orders: int
+    scope: ExitStack, blocks: DataFrame, route: Route, tables: dict[int, DataFrame]
 ) -> list[DataFrame]:
     """For each order, the stored counts of every block's distinct n-grams."""
 
@@ -216,8 +235,8 @@ def _ask_counts(
         return cells(block.number, route, block.distinct_ngrams(order))
 
     answers = []
-    for order in range(1, orders + 1):
-        table = _stored(blocks.sparkSession, path, order, "counts")
+    for order in sorted(tables):
+        table = _stored(tables[order], "counts")
         asked = sharded.map_blocks(blocks, {}, partial(ask, order=order))
         answers.append(staged_within(scope, sharded.look_up(asked, route, table, default=0)))
     return answers
@@ -293,19 +312,17 @@ def _store_ngrams(
     path: str,
     summary: Summary,
     order: int,
-) -> None:
-    """Write the table of one order. Each part's shuffle files go before the next part's come."""
+) -> DataFrame:
+    """Write and return an order with weights. A part's shuffle files go before the next's come."""
     parts = 1 if order == 1 else _PARTS_PER_HOP * len(route.ranges)
-    finish = partial(_ngram_row, summary.least_counts[order - 1])
+    finish, stored = partial(_ngram_row, summary.least_counts[order - 1]), []
     for part in range(parts):
         chosen = partial(_in_part, summary.shards, part, parts)
-        if order == len(summary.discounts):
-            sent = sharded.map_blocks(blocks, {}, partial(_occurrences, route, order, chosen))
-        else:
-            send = partial(_continuations, route, order, chosen)
-            sent = _with_estimates(blocks, counts[: order + 1], summary, send)
+        send = partial(_continuations, route, order, chosen)
+        sent = _with_estimates(blocks, counts[: order + 1], summary, send)
         table = sharded.sum_by_key(sent, route, finish, _NGRAMS)
-        store(table, f"{path}/ngrams/order={order}/part={part}")
+        stored.append(store_in_buckets(table, f"{_folder(path, order)}/part={part}", "shard"))
+    return reduce(DataFrame.union, stored)
 
 
 def _in_part(shards: int, part: int, parts: int, keys: np.ndarray) -> np.ndarray:
@@ -314,12 +331,6 @@ def _in_part(shards: int, part: int, parts: int, keys: np.ndarray) -> np.ndarray
     return np.flatnonzero(belongs[sharded.shard_of(keys, shards)])
 
 
-def _occurrences(route: Route, order: int, chosen: Callable, row: pa.Table, _: Answers) -> Columns:
-    block = Block(row)
-    ngrams = block.ngrams(order)[block.is_training]
-    return cells(block.number, route, *np.unique(ngrams[chosen(ngrams)], return_counts=True))
-
-
 def _continuations(route: Route, order: int, chosen: Callable, estimates: _Estimates) -> Columns:
     """Per n-gram: its count, what the words after it give up, and their probability at ``order``.
 
@@ -381,7 +392,9 @@ def _draft(estimates: _Estimates) -> Columns:
     return {name: [value] for name, value in row.items()}
 
 
-def _scores(drafts: DataFrame, route: Route, path: str, summary: Summary) -> DataFrame:
+def _scores(
+    drafts: DataFrame, route: Route, tables: dict[int, DataFrame], summary: Summary
+) -> DataFrame:
     """Look up the weights that the drafts lack, and apply them."""
 
     def ask(draft: pa.Table, _: Answers, order: int) -> Columns:
@@ -391,7 +404,7 @@ def _scores(drafts: DataFrame, route: Route, path: str, summary: Summary) -> Dat
     with ExitStack() as scope:
         weights = {}
         for order in range(len(summary.discounts) - 1, 0, -1):
-            table = _stored(drafts.sparkSession, path, order, "weights")
+            table = _stored(tables[order], "weights")
             asked = sharded.map_blocks(drafts, {}, partial(ask, order=order))
             found = sharded.look_up(asked, route, table, default=1.0)
             weights[f"weight {order}"] = staged_within(scope, found)

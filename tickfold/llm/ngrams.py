@@ -5,6 +5,7 @@ known by a 64-bit hash. One that would reach back past the start of its document
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,12 @@ _START = np.uint64(xxh64_intdigest(b" "))
 _BLOCKS = "doc_ids array<long>, learns array<boolean>, sizes array<int>, words binary, ranks binary"
 
 
-def token_blocks(documents: DataFrame, learns: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def token_blocks(
+    documents: DataFrame,
+    learns: Column,
+    block_bytes: int = BLOCK_BYTES,
+    scope: ExitStack | None = None,
+) -> DataFrame:
     """Whole documents in numbered blocks. ``learns`` marks those that a model may learn from."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +41,7 @@ def token_blocks(documents: DataFrame, learns: Column, block_bytes: int = BLOCK_
         F.concat(whole_text(), F.lit(" ")).alias("text"),
     )
     blocks = rows.mapInArrow(split, _BLOCKS)
-    return partitioned(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    return partitioned(blocks.withColumn("block", F.monotonically_increasing_id()), "block", scope)
 
 
 def _encode(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ what some blocks have for a wide range and passes it on, like a block, to narrow
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickfold.llm.arrays import grouped, offsets_of
+from tickfold.llm.steps import partitioned, store_in_buckets
 
 _ADDRESS = {"block": pa.int64(), "shard": pa.int32()}
 CELLS = pa.schema(_ADDRESS | {"keys": pa.binary(), "values": pa.list_(pa.binary())})
@@ -62,6 +64,15 @@ class Route:
         return sent.withColumn("receiver", lane * self.ranges[0] + F.col("shard"))
 
 
+@dataclass(frozen=True)
+class SumTable:
+    """A table to store at ``path``, with the columns ``finish(keys, sums)`` for each ``shard``."""
+
+    path: str
+    finish: Callable[[np.ndarray, np.ndarray], Columns]
+    schema: pa.Schema
+
+
 def packed(values: np.ndarray) -> bytes:
     """Compress numbers with their first bytes together, then their second bytes, and so on."""
     planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
@@ -171,12 +182,17 @@ def sum_by_key(
 
 
 def sum_and_answer(
-    sent: DataFrame, route: Route, tally: Callable[[np.ndarray], np.ndarray]
+    scope: ExitStack,
+    sent: DataFrame,
+    route: Route,
+    tally: Callable[[np.ndarray], np.ndarray],
+    table: SumTable | None = None,
 ) -> DataFrame:
-    """Answer each cell with what all cells add up to for each of its keys, without a table.
+    """Answer each cell with what all cells add up to for each of its keys.
 
     ``tally`` makes a few integers of a shard's sums. Over all the answers, the column of that name
-    adds up to their totals.
+    adds up to their totals. A ``table`` of the sums is stored from the same shuffle; the answers
+    can then be read until ``scope`` ends.
     """
 
     def answer(
@@ -187,17 +203,29 @@ def sum_and_answer(
         return pa.table([asked["block"], asked["shard"], answers, tallies], schema=_TALLIED)
 
     def from_shard(asked: pa.Table) -> pa.Table:
-        _, places = _distinct(asked)
+        keys, places = _distinct(asked)
         (sums,) = _sums(asked, places)
-        return answer(asked, places, sums, tally(sums))
+        answers = answer(asked, places, sums, tally(sums))
+        if table is None:
+            return answers
+        row = {"shard": asked["shard"][0].as_py(), **table.finish(keys, sums)}
+        kept = pa.Table.from_pylist([row], table.schema)
+        return pa.concat_tables([answers, kept], promote_options="default")
 
     def from_replies(asked: pa.Table, replies: pa.Table) -> pa.Table:
         totals = np.sum(replies["tally"].to_pylist(), axis=0)
         return answer(asked, _distinct(asked)[1], _in_key_order(replies), totals)
 
     if len(route.ranges) == 1:
-        return sent.groupBy("shard").applyInArrow(from_shard, from_arrow_schema(_TALLIED))
-    replies = sum_and_answer(_relayed(sent, route), route.onward(), tally)
+        schema = pa.unify_schemas([_TALLIED, table.schema]) if table else _TALLIED
+        rows = sent.groupBy("shard").applyInArrow(from_shard, from_arrow_schema(schema))
+        if table is None:
+            return rows
+        rows = partitioned(rows, "shard", scope)
+        shards = rows.filter(F.isnull("block")).select(table.schema.names)
+        store_in_buckets(shards, table.path, "shard")
+        return rows.filter(F.isnotnull("block")).select(_TALLIED.names)
+    replies = sum_and_answer(scope, _relayed(sent, route), route.onward(), tally, table)
     sources = replies.withColumnRenamed("block", "receiver")
     together = route.with_receiver(sent).groupBy("receiver").cogroup(sources.groupBy("receiver"))
     return together.applyInArrow(from_replies, from_arrow_schema(_TALLIED))
@@ -223,6 +251,10 @@ def look_up(sent: DataFrame, route: Route, table: DataFrame, default: float) ->
     def from_replies(asked: pa.Table, replies: pa.Table) -> pa.Table:
         return answer(asked, _distinct(asked)[0], _in_key_order(replies))
 
+    if len(route.ranges) == 1 and route.lanes() == 1:
+        # Grouped by the shard itself, a table in buckets stays where it is.
+        together = sent.groupBy("shard").cogroup(table.groupBy("shard"))
+        return together.applyInArrow(from_shard, from_arrow_schema(_ANSWERS))
     if len(route.ranges) > 1:
         replies = look_up(_relayed(sent, route), route.onward(), table, default)
         sources, respond = replies.withColumnRenamed("block", "receiver"), from_replies

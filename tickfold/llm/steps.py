@@ -1,16 +1,25 @@
 """Running a long job as a series of written tables, with little left on disk in between."""
 
+import uuid
 from contextlib import ExitStack
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.files import Location
 from tickfold.scratch import materialized, scratch_folder
-from tickfold.session import overridden
+from tickfold.session import overridden, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024**2
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Each of these would hold further copies of a large, compressed value in memory, for no gain.
+_PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 
 def store(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
@@ -32,15 +41,35 @@ def staged_within(scope: ExitStack, rows: DataFrame) -> DataFrame:
         return scope.enter_context(materialized(rows))
 
 
-def partitioned(rows: DataFrame, key: str) -> DataFrame:
-    """Checkpoint ``rows`` by the hash of ``key``, so that no later grouping by it shuffles them."""
+def store_in_buckets(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """``store`` in a bucket per shuffle partition, and return the rows as partitioned by ``key``.
+
+    Nothing is shuffled for this: a task writes a file for each bucket that it has rows of. So the
+    rows should be few and large, or partitioned by ``key`` already. Values are stored as they are.
+    """
+    spark, name = rows.sparkSession, f"tickfold_{uuid.uuid4().hex}"
+    writer = rows.write.options(**_PLAIN_PARQUET).bucketBy(shuffle_partitions(spark), key)
+    # With a few files open at once, a task needn't sort its rows by bucket.
+    with overridden(spark, _SHUFFLE_CLEANUP, "true"), overridden(spark, _OPEN_FILES, 8):
+        writer.saveAsTable(name, "parquet", path=unquote(Location(spark, path).uri()))
+    try:
+        # Spark keeps the buckets through a union only if the columns lack the table's name.
+        return spark.table(name).toDF(*rows.columns)
+    finally:
+        # Only a named table can have buckets. Its files and this frame outlive the name.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def partitioned(rows: DataFrame, key: str, scope: ExitStack | None = None) -> DataFrame:
+    """Stage ``rows`` in buckets by ``key``, so that no later grouping by it shuffles them.
+
+    With a ``scope``, the space is given back as soon as that ends.
+    """
     spark = rows.sparkSession
-    with materialized(rows) as written:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-        # The checkpoint of an adaptive plan would not remember how it is partitioned.
-        with overridden(spark, _ADAPTIVE, "false"), overridden(spark, _SHUFFLE_CLEANUP, "true"):
-            return written.repartition(key).checkpoint()
+    folder = Location(spark, scratch_folder(spark, "buckets")).new_temporary_folder("rows")
+    if scope is not None:
+        scope.callback(folder.remove)
+    return store_in_buckets(rows, f"{folder.path}/data", key)
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
