@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows, tuples
 from tickfold.catalog import queries
 from tickfold.operators import asof
 from tickfold.operators.joins import lookup_join
@@ -16,6 +18,7 @@ from tickfold.plans.gold.trading import vwap
 from tickfold.plans.trades import execution
 from tickfold.plans.trades.enrichment import with_snapshot_in_force
 from tickfold.plans.trades.execution import cumulative_vwap, markouts
+from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 from tickfold.sources.records import read_bronze
 
@@ -107,3 +110,26 @@ def test_no_window_holds_the_trades_of_one_busy_instant(spark, monkeypatch, modu
     monkeypatch.setattr(module, "running", measured)
     plan(busy_trades(spark, "timestamp_millis(greatest(id, 18000))", 4))
     assert max(window_sizes) < 3_000
+
+
+def test_trades_get_their_running_sums_without_a_join_back(spark, final_plan):
+    plan = final_plan(cumulative_vwap(busy_trades(spark, "timestamp_millis(id DIV 3)", 4)))
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize("time", ["id DIV 3", "greatest(id, 9000)", "id % 4 * 43200000"])
+def test_running_sums_of_crowded_and_odd_trades_equal_a_plain_window(spark, time):
+    def null_every(nth: int, name: str):
+        return F.when(F.col("trade_id").cast("int") % nth != 1, F.col(name))
+
+    gaps = {"trade_id": 997, "product_id": 101, "trade_timestamp": 103, "price": 7, "size": 11}
+    trades = busy_trades(spark, f"timestamp_millis({time})", 4)
+    trades = trades.withColumns({name: null_every(nth, name) for name, nth in gaps.items()})
+    deliveries = trades.union(trades.filter("trade_id LIKE '%5'"))
+
+    so_far = Window.partitionBy("product_id", "trade_day").orderBy("trade_timestamp")
+    volume, value = (F.sum(F.expr(amount)).over(so_far) for amount in ("size", "price * size"))
+    vwap_so_far = value.cast("double") / volume.cast("double")
+    known = timed_trades(deliveries).filter("product_id IS NOT NULL")
+    plain = known.select("product_id", "trade_id", "trade_timestamp", "price", volume, vwap_so_far)
+    assert_rows(cumulative_vwap(deliveries), tuples(plain))

running_vwap: sum along the trades, without a join back

Symptom: The running VWAP shuffled over six times its input.
Evidence: Trades were summed per instant, which hardly shrinks them, and the sums were joined back to a second deduplication of the trades. That took 14 exchanges and wrote 321 MB for 0.05 GB.
Fix: The trades pass through the sliced window themselves. Only an instant too crowded for one slice is summed first and cut by trade id; those totals are broadcast, and their number is bounded by the number of slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 409 s, shuffle 3.70 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2366 -> 1410 s, shuffle 23.25 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 5.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 520 -> 412 s, shuffle 3.18 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.22 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickfold.scratch import cached
 from tickfold.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -58,6 +59,24 @@ def balanced_slices(population: DataFrame, key: str, *order: Column | str) -> Sl
     return Slices(is_busy | (F.isnull(key) & F.lit(None in busy)), binary_search)
 
 
+def slices_through_ties(
+    population: DataFrame, key: str, order: str, tiebreak: str
+) -> tuple[Slices, Column]:
+    """``balanced_slices`` that cut a tie in ``order`` by ``tiebreak``, if it would fill a slice.
+
+    The column tells whether a row belongs to such a tie. There are at most about ``MAX_SLICES`` of
+    them, however large the population. Every other tie lies within one slice.
+    """
+    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(population.sparkSession), MAX_SLICES)
+    share = min(1.0, wanted * SAMPLES_PER_SLICE / max(population.count(), 1))
+    tie = F.xxhash64(key, order)
+    with cached(population.select(key, order, tiebreak).sample(share, seed=0)) as sample:
+        crowded = sample.groupBy(tie).count().filter(F.col("count") > SAMPLES_PER_SLICE)
+        is_crowded = tie.isin([row[0] for row in crowded.collect()])
+        slices = balanced_slices(sample, key, order, F.when(is_crowded, F.col(tiebreak)))
+    return slices, slices.is_cut & is_crowded
+
+
 def _evenly_spaced(positions: DataFrame) -> list[dict]:
     """Positions in rising order with a slice's worth of rows between them, as JSON values."""
     partitions = shuffle_partitions(positions.sparkSession)

@@ -12,7 +12,7 @@ from tickfold.operators.asof import MATCH, asof_join
 from tickfold.operators.joins import lookup_join
 from tickfold.operators.ranking import greatest_per_key
 from tickfold.operators.running import Running, Span, running
-from tickfold.operators.slices import balanced_slices
+from tickfold.operators.slices import balanced_slices, slices_through_ties
 from tickfold.plans.trades.unique import timed_trades
 from tickfold.sources.dataset import read_table
 
@@ -20,20 +20,30 @@ from tickfold.sources.dataset import read_table
 def cumulative_vwap(deliveries: DataFrame) -> DataFrame:
     """For each trade, the volume and VWAP of its product's UTC day up to and including its time.
 
-    The sums run over instants, not trades, so any number of trades may share one.
+    Any number of trades may share an instant. One that is too crowded for a slice is cut by trade
+    id, and its first trade adds the amounts of them all, so that every slice sees the whole sum.
     """
-    trades, instant = timed_trades(deliveries), ["trade_timestamp", "product_id"]
-    sums = trades.groupBy(*instant, "trade_day").agg(
-        F.sum("size").alias("volume"), F.sum(traded_value()).alias("value")
+    trades = timed_trades(deliveries).filter(is_known("product_id"))
+    instant = ["product_id", "trade_timestamp"]
+    amounts = {"volume": F.col("size"), "value": traded_value()}
+    slices, is_crowded = slices_through_ties(deliveries, *instant, "trade_id")
+    totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    trade, first = F.struct("trade_id"), F.col("first_trade")
+    crowds = (
+        trades.filter(is_crowded).groupBy(instant).agg(F.min(trade).alias("first_trade"), *totals)
     )
-    so_far = running(
-        sums,
+
+    def added(name: str) -> Column:
+        return F.when(first.isNull(), amounts[name]).when(first == trade, F.col(name))
+
+    # There are no more crowded instants than slices, whose number is bounded.
+    return running(
+        lookup_join(trades, F.broadcast(crowds), instant, "left"),
         ["product_id", "trade_day"],
         ["trade_timestamp"],
-        balanced_slices(deliveries, "product_id", "trade_timestamp"),
-        {name: Running(F.sum, F.col(name)) for name in ("volume", "value")},
-    )
-    return lookup_join(trades, so_far, instant).select(
+        slices,
+        {name: Running(F.sum, added(name)) for name in amounts},
+    ).select(
         "product_id",
         "trade_id",
         "trade_timestamp",
