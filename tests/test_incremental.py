@@ -1,5 +1,6 @@
 """Gold and the rule log follow the new rows, and survive stops. The messages are made up."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,40 @@ def test_a_late_trade_rewrites_only_its_day_and_an_idle_run_nothing(spark, wareh
     assert visitor.sql("SELECT * FROM gold_market_summary").count() == 3
 
 
+def test_new_trades_are_added_and_counted_without_further_scans(warehouse, topic, capsys):
+    odd = on_day(1), on_day(1), on_day(1, side=None), wire_trade(time=None, side="SELL")
+    topic.publish(ticker(*odd, on_day(2)), CANDLE)
+    medallion.run(warehouse, topic.stream())
+
+    silver = Path(warehouse.path(TRADES.name))
+    earlier = {file: file.read_bytes() for file in silver.rglob("*.parquet")}
+    # This damage is made up for the test: a refresh that read the earlier trades would fail.
+    for file, content in earlier.items():
+        file.write_bytes(bytes(len(content)))
+    topic.publish(ticker(*odd, best_bid=None, best_ask="12"))
+    medallion.run(warehouse, topic.stream())
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert_gold_is_current(warehouse)
+
+    days = medallion.gold_days(warehouse, 2)
+    days.explain()
+    assert capsys.readouterr().out.count("FileScan") == len(gold.GOLD_TABLES) + len(SILVER_TABLES)
+    first, second = date(2026, 1, 1), date(2026, 1, 2)
+    assert_rows(
+        days,
+        [
+            (2, "gold_trade_summary", first, 3, 1, 40.0),
+            (2, "gold_trade_summary", second, 0, 1, 10.0),
+            (2, "gold_trade_summary", None, 1, 1, None),
+            (2, "gold_dim_time", first, 3, 6, 0.0),
+            (2, "gold_dim_time", second, 0, 1, 0.0),
+            (2, "gold_dim_time", None, 1, 2, None),
+            (2, "gold_ohlc_hourly", first, 0, 1, 1.0),
+        ],
+    )
+
+
 def test_a_stopped_refresh_keeps_the_old_rows_and_is_caught_up_once(warehouse, topic, monkeypatch):
     topic.publish(ticker(on_day(1)), product("AAA-USD", "1"))
     medallion.run(warehouse, topic.stream())

@@ -7,6 +7,7 @@ writes nothing if there are none.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,8 @@ from tickfold.plans.feed.silver import CANDLES, PRODUCTS, SILVER_TABLES, TRADES,
 from tickfold.plans.gold.market import highest_quotes, newest_snapshots
 from tickfold.plans.gold.ohlc import hourly_ohlc
 from tickfold.plans.gold.time_dimensions import trade_times
-from tickfold.plans.gold.trading import daily_summary
+from tickfold.plans.gold.trading import combined_summaries, daily_summary
+from tickfold.scratch import materialized
 from tickfold.sinks.reports import ReportTable
 from tickfold.sinks.tables import partition_values
 from tickfold.sinks.warehouse import Warehouse
@@ -53,10 +55,11 @@ _SNAPSHOTS, _QUOTES = "market_snapshots", "market_quotes"
 
 @dataclass(frozen=True)
 class _Batch:
-    """The ``new`` rows of a silver table, and ``all`` that it holds with them."""
+    """The ``new`` rows of a silver table, the same ``condensed``, and ``all`` that it holds."""
 
     id: int
     new: DataFrame
+    condensed: DataFrame
     all: DataFrame
 
 
@@ -93,6 +96,15 @@ class _Daily(_Follower):
         report.replace_days(self.build(batch.all.filter(is_touched)), self.day(), batch.id)
 
 
+class _Summed(_Follower):
+    """The daily trade summary, to whose touched days the sums of the new trades are added."""
+
+    def advance(self, report: ReportTable, batch: _Batch) -> None:
+        stored = report.read_days(partition_values(batch.condensed, "trade_day"))
+        parts = batch.condensed.select(stored.columns).union(stored)
+        report.replace_days(combined_summaries(parts), TRADE_SUMMARY.report_day(), batch.id)
+
+
 @dataclass(frozen=True)
 class _Folded(_Follower):
     """A report whose own rows, under their ``silver_names``, stand for all earlier silver rows."""
@@ -101,11 +113,11 @@ class _Folded(_Follower):
 
     def advance(self, report: ReportTable, batch: _Batch) -> None:
         earlier = report.read().withColumnsRenamed(self.silver_names)
-        report.replace(self.build(batch.new.select(earlier.columns).union(earlier)), batch.id)
+        report.replace(self.build(batch.condensed.select(earlier.columns).union(earlier)), batch.id)
 
 
 _FOLLOWERS = (
-    _Daily(TRADE_SUMMARY.name, TRADES, daily_summary, TRADE_SUMMARY.report_day),
+    _Summed(TRADE_SUMMARY.name, TRADES, daily_summary),
     _Daily(OHLC_HOURLY.name, CANDLES, hourly_ohlc, OHLC_HOURLY.report_day),
     _Appended(DIM_TIME.name, TRADES, trade_times),
     _Folded(_QUOTES, TRADES, highest_quotes, {"max_bid": "best_bid", "max_ask": "best_ask"}),
@@ -129,6 +141,14 @@ def refresh_gold(warehouse: Warehouse, unavailable: Collection[str] = ()) -> Non
     name_tables(warehouse)
 
 
+def _condensed(source: SilverTable, new: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Trades as their sums and highest quotes per product and day, so that one pass serves both."""
+    if source != TRADES:
+        return nullcontext(new)
+    quotes = (F.max(name).alias(name) for name in ("best_bid", "best_ask"))
+    return materialized(daily_summary(new, *quotes))
+
+
 def _catch_up(warehouse: Warehouse, source: SilverTable) -> None:
     silver = warehouse.read(source.name)
     followers = [one for one in _FOLLOWERS if one.source == source]
@@ -139,9 +159,10 @@ def _catch_up(warehouse: Warehouse, source: SilverTable) -> None:
     def take(batch_id: int, new: DataFrame) -> None:
         if new.isEmpty():
             return
-        batch = _Batch(batch_id, new, warehouse.read(source.name))
         behind = [one for one in followers if reports[one.name].mark() != batch_id]
-        side_by_side(warehouse.spark, lambda one: one.advance(reports[one.name], batch), behind)
+        with _condensed(source, new) as condensed:
+            batch = _Batch(batch_id, new, condensed, warehouse.read(source.name))
+            side_by_side(warehouse.spark, lambda one: one.advance(reports[one.name], batch), behind)
 
     arrivals = warehouse.read_stream(source.name, bounded=False)
     warehouse.for_each_batch(f"gold_from_{source.subject}", arrivals, take).awaitTermination()

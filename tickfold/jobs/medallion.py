@@ -170,29 +170,37 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def gold_days(warehouse: Warehouse, run_number: int) -> DataFrame:
     """Each stored day of each gold table, with its totals and the silver rows that a run added."""
 
-    def days(table: GoldTable) -> DataFrame:
-        stored = warehouse.read(table.name).groupBy(table.report_day().alias("report_day"))
-        totals = stored.agg(
+    def stored(table: GoldTable) -> DataFrame:
+        days = warehouse.read(table.name).groupBy(table.report_day().alias("report_day"))
+        return days.agg(
             F.count("*").alias("row_count"),
             F.sum(F.expr(CONTROL_VALUES[table.name])).cast("double").alias("control_total"),
+        ).withColumn("table_name", F.lit(table.name))
+
+    def added(source: SilverTable) -> DataFrame:
+        """The run's rows are counted once, for all the tables that they feed."""
+        rows = warehouse.read(source.name).filter(F.greatest(RUN_NUMBER, F.lit(1)) == run_number)
+        fed = (
+            F.struct(
+                F.lit(one.name).alias("table_name"), one.day_fed_by(source).alias("report_day")
+            )
+            for one in GOLD_TABLES
+            if source in one.sources
         )
-        arrivals = (
-            warehouse.read(source.name)
-            .filter(F.greatest(RUN_NUMBER, F.lit(1)) == run_number)
-            .select(table.day_fed_by(source).alias("day"))
-            for source in table.sources
-        )
-        new = reduce(DataFrame.union, arrivals).groupBy("day").count()
-        return totals.join(new, F.col("report_day").eqNullSafe(F.col("day")), "left").select(
-            F.lit(run_number).alias(RUN_NUMBER),
-            F.lit(table.name).alias("table_name"),
-            "report_day",
-            F.zeroifnull("count").alias("new_rows"),
-            "row_count",
-            "control_total",
-        )
+        return rows.groupBy(source.day_column).count().select(F.inline(F.array(*fed)), "count")
 
-    return reduce(DataFrame.union, map(days, GOLD_TABLES))
+    totals = reduce(DataFrame.union, map(stored, GOLD_TABLES))
+    arrivals = reduce(DataFrame.union, map(added, SILVER_TABLES))
+    return (
+        totals.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("table_name", "report_day")
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("new_rows"),
+            *(F.max(name).alias(name) for name in ("row_count", "control_total")),
+        )
+        .filter(F.isnotnull("row_count"))
+        .select(F.lit(run_number).alias(RUN_NUMBER), "*")
+    )
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ nothing. Superseded folders stay, for the readers that still use them.
 """
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from tickfold.files import Location
 from tickfold.sinks.tables import ROWS_PER_FILE
 
 _DAY = "report_day"
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ReportTable:
@@ -38,6 +40,13 @@ class ReportTable:
         paths = (f"{self.data.path}/{folder}" for folder in current["folders"].values())
         return self.spark.read.schema(StructType.fromJson(current["schema"])).parquet(*paths)
 
+    def read_days(self, days: Iterable[str | None]) -> DataFrame:
+        """The rows now in force for some days of a report that ``replace_days`` writes."""
+        current, names = self._current(), {f"{_DAY}={day or _NULL_DAY}" for day in days}
+        folders = (folder for name, folder in current["folders"].items() if name in names)
+        paths = (f"{self.data.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(StructType.fromJson(current["schema"])).parquet(*paths)
+
     def declare(self, schema: StructType) -> None:
         """Start the report without rows, unless it exists."""
         if not self.exists():
